@@ -123,9 +123,9 @@ def backfill_quarters(edges: DataFrame, history: str, quarters_per_pass: int = C
     """
     table = quarterly_ranks(edges.sparkSession, history)
     finished = set(table.dates())
-    missing = [quarter for quarter in quarters_with_follows(edges) if quarter.isoformat() not in finished]
+    missing = [quarter for quarter in quarters_with_follows(edges) if quarter not in finished]
     for first in range(0, len(missing), quarters_per_pass):
         quarters = missing[first : first + quarters_per_pass]
-        table.replace(pagerank_by_quarter(edges, quarters), [quarter.isoformat() for quarter in quarters])
+        table.replace(pagerank_by_quarter(edges, quarters), quarters)
         log.info("ranked the quarters from %s to %s", quarters[0], quarters[-1])
     return table.read()

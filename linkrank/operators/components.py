@@ -1,19 +1,20 @@
 """Connected components, strongly connected components and rank traps.
 
-Both kinds of component come from one search, in which every vertex learns the most senior vertex
-that can reach it. Seniority is a pseudo-random order headed by the best connected vertex. Besides
-hearing from its followers, a vertex asks its current label for that vertex's own label. These
-shortcuts cross a long chain or ring in about a logarithmic number of iterations.
-"""
+Both kinds of component come from one search. Every vertex learns the most senior vertex ``above`` it,
+which can reach it, and the most senior one ``below``, which it can reach. Seniority is a pseudo-random
+order headed by the best connected vertex.
 
-from collections.abc import Sequence
+Besides passing labels to its neighbors, a vertex asks its labels for their own labels, and reports a
+new label to its former one on the other side. These shortcuts cross a long chain or ring in about a
+logarithmic number of iterations (after Zhang, Azad and Hu, "FastSV", 2020).
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators.graph import MeasuredGraph, both_directions, links_among, simple_edges
 from linkrank.operators.ties import ties
-from linkrank.plans.checkpoints import checkpoint, checkpoint_and_measure
+from linkrank.plans.checkpoints import checkpoint_and_measure
 from linkrank.plans.loop import Loop, receive
 from linkrank.plans.skew import HotKeys, lookup
 from linkrank.session import empty_frame
@@ -21,50 +22,54 @@ from linkrank.session import empty_frame
 _SMALLEST_LONG = -(2**63)
 
 
-def _senior_ancestors(
-    graph: MeasuredGraph, edges: DataFrame, vertices: DataFrame, scope: Sequence[str] = ()
-) -> DataFrame:
-    """Label each of ``vertices`` with the most senior vertex that reaches it, itself included.
+def _senior_labels(graph: MeasuredGraph, vertices: DataFrame, directed: bool) -> DataFrame:
+    """``id, above, below`` for ``vertices``, some rows of the degrees. Other ids pass nothing on."""
+    backward, vertex = F.col("backward"), F.col("id")
+    above, below, was_above, was_below = map(F.col, ("above", "below", "was_above", "was_below"))
+    label = F.when(backward, below).otherwise(above)
+    is_news = ~label.eqNullSafe(F.when(backward, was_below).otherwise(was_above))
+    has_news = ~(above.eqNullSafe(was_above) & below.eqNullSafe(was_below))
+    former_opposite = F.when(backward, was_above).otherwise(was_below)
+    offer = [backward, label.alias("offer")]
+    each_side = F.explode(F.lit([False, True] if directed else [False]))
 
-    Args:
-        graph: The graph that ``edges`` derive from, for its sizes.
-        vertices: ``id, degree``. Paths through other ids do not count.
-        scope: Columns of ``edges`` and ``vertices`` that separate a few independent searches.
-    """
-    keys, label_keys = [*scope, "id"], [*scope, "label"]
-    label, offer = F.col("label"), F.col("offer")
     with Loop(graph.spark, 2 * graph.edge_count) as loop:
-        pinned = loop.pin(edges, graph.hubs, scope)
+        neighbors = loop.pin(both_directions(graph.edges), graph.hubs)
         state, progress = loop.advance(
-            loop.partitioned(vertices, *keys).withColumns({"label": F.col("id"), "news": F.lit(True)}),
+            loop.partitioned(vertices, "id").selectExpr(
+                "*", "id AS above", "id AS below", "bigint(null) AS was_above", "bigint(null) AS was_below"
+            ),
             news=F.count("*"),
             head=F.max_by("id", F.struct("degree", "id")),
         )
         head = F.lit(progress["head"]).cast("bigint")
+        asks_above, asks_below, asks = ((side != vertex) & (side != head) for side in (above, below, label))
+        metrics = {"news": F.count_if(has_news), "asking": F.count_if(asks_above) + F.count_if(asks_below)}
 
-        def seniority(vertex: Column) -> Column:
+        def seniority(value: Column | str) -> Column:
             # The hash of a 64-bit value is one-to-one, so no two vertices are equally senior.
-            return F.xxhash64(vertex).bitwiseXOR(F.xxhash64(head).bitwiseXOR(_SMALLEST_LONG))
+            return F.xxhash64(value).bitwiseXOR(F.xxhash64(head).bitwiseXOR(_SMALLEST_LONG))
+
+        best_offers, updates = [], [vertex]
+        for side, is_for_side in (("above", ~backward), ("below", backward)):
+            best = F.col(f"best_{side}")
+            rating = F.when(is_for_side | F.lit(not directed), seniority("offer"))
+            best_offers.append(F.min_by("offer", rating).alias(f"best_{side}"))
+            is_better = best.isNotNull() & (seniority(best) < seniority(side))
+            updates += [F.when(is_better, best).otherwise(F.col(side)).alias(side), F.col(side).alias(f"was_{side}")]
 
-        is_asking = (label != F.col("id")) & (label != head)
-        is_better = offer.isNotNull() & (seniority(offer) < seniority(label))
         while progress["news"]:
-            offers = pinned.send(state.where("news")).select(*keys, "label")
+            changed = state.where(has_news)
+            offers = neighbors.send(changed).where(is_news).select(vertex, *offer)
             if progress.get("asking"):
-                asking = state.where(is_asking).select(*keys, "label")
-                answers = state.select(*keys, "label").toDF(*label_keys, "answer")
-                hot = HotKeys.of(asking, label_keys, at_most=progress["asking"])
-                answered = lookup(asking, answers.hint("shuffle_hash"), label_keys, hot=hot)
-                offers = offers.union(answered.select(*keys, "answer"))
-            best_offer = F.min_by(label, seniority(label)).alias("offer")
-            state, progress = loop.advance(
-                receive(state, offers, best_offer, keys=keys).select(
-                    *keys, F.when(is_better, offer).otherwise(label).alias("label"), is_better.alias("news")
-                ),
-                news=F.count_if("news"),
-                asking=F.count_if(is_asking),
-            )
-        return loop.result(state.select(*keys, "label"))
+                reports = changed.withColumn("backward", each_side).select(former_opposite, *offer)
+                questions = state.withColumn("backward", each_side).where(asks).select(vertex, *offer)
+                hot = HotKeys.of(questions, "offer", at_most=progress["asking"])
+                asked = state.withColumnRenamed("id", "offer").hint("shuffle_hash")
+                answers = lookup(questions, asked, "offer", hot=hot).select(vertex, *offer)
+                offers = offers.union(reports).union(answers)
+            state, progress = loop.advance(receive(state, offers, *best_offers).select(updates), **metrics)
+        return loop.result(state.select("id", "above", "below"))
 
 
 def name_groups(vertices: DataFrame, labels: DataFrame) -> DataFrame:
@@ -89,36 +94,26 @@ def name_groups(vertices: DataFrame, labels: DataFrame) -> DataFrame:
 def weak_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``id, component, members``: the pieces that no edge between two vertices connects."""
     graph = MeasuredGraph(ties(links_among(vertices.select("id"), edges)).drop("tie"))
-    undirected = both_directions(graph.edges).drop("backward")
-    labels = _senior_ancestors(graph, undirected, graph.degrees.select("id", "degree"))
-    return name_groups(vertices, labels)
+    labels = _senior_labels(graph, graph.degrees, directed=False)
+    return name_groups(vertices, labels.select("id", F.col("above").alias("label")))
 
 
 def _strong_labels(graph: MeasuredGraph) -> DataFrame:
     """``id, label`` for every vertex on a cycle, and for some of the others.
 
-    The search runs along and against the edges at once. A vertex with the same label both ways lies
-    in that label's component. Two vertices whose labels differ lie in different components, so the
-    edge between them can go. What is left falls apart into small pieces and is searched again.
+    A vertex with the same label above and below lies in that label's component. Two vertices whose
+    labels differ lie in different components, so the edge between them can go. What is left falls
+    apart into small pieces and is searched again.
     """
     settled = empty_frame(graph.spark, "id BIGINT, label BIGINT")
-    backward = F.col("backward")
+    is_settled = F.col("above") == F.col("below")
     while graph.edge_count:
         passable = graph.degrees.where((F.col("followers") > 0) & (F.col("followees") > 0))
-        starts = passable.select("id", "degree", F.explode(F.lit([False, True])).alias("backward"))
-        labels = checkpoint(
-            _senior_ancestors(graph, both_directions(graph.edges), starts, ["backward"])
-            .groupBy("id")
-            .agg(
-                F.max(F.when(~backward, F.col("label"))).alias("above"),
-                F.max(F.when(backward, F.col("label"))).alias("below"),
-            )
-        )
-        is_settled = F.col("above") == F.col("below")
+        labels = _senior_labels(graph, passable, directed=True)
         settled = settled.union(labels.where(is_settled).select("id", "above"))
-        alike = (F.col("src_above") == F.col("dst_above")) & (F.col("src_below") == F.col("dst_below"))
-        undecided = graph.with_both_ends(labels.where(~is_settled)).where(alike)
-        graph = MeasuredGraph(undecided.select("src", "dst"))
+        undecided = graph.with_both_ends(labels.where(~is_settled))
+        alike = undecided.where("src_above = dst_above AND src_below = dst_below")
+        graph = MeasuredGraph(alike.select("src", "dst"))
     return settled
 
 

@@ -9,6 +9,7 @@ import itertools
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -141,7 +142,7 @@ def surf(
         links = loop.pin(graph.links, graph.hot_sources)
         state, totals = loop.advance(graph.first_state(loop), **graph.metrics)
         for number in numbers:
-            mass = totals["mass_0"]
+            mass = totals["_mass_0"]
             state, totals = loop.advance(graph.next_state(links, state, totals), **graph.metrics)
             history.append(IterationReport(number, mass, totals["total"], totals["movement"]))
             log.info("iteration %d: dangling mass %r, total rank %r, movement %r", *history[-1])
@@ -183,9 +184,10 @@ class _RankedGraph:
         self._fixed_columns = kept + list(outflows)
         self._measure(vertices, outflows)
 
-        self._masses = [_total(self._held_mass(surfer)) for surfer in surfers]
-        self.metrics = {f"mass_{index}": mass for index, mass in enumerate(self._masses)}
-        self.metrics.update(total=_total(ranks[0]), movement=_total("_moved"))
+        self._masses = {
+            f"_mass_{index}": _total(self._held_mass(surfer)) for index, surfer in enumerate(surfers)
+        }
+        self.metrics = {**self._masses, "total": _total(ranks[0]), "movement": _total("_moved")}
 
     def _outflows(self) -> dict[str, Column]:
         """The aggregates over a vertex's out-links that the state carries."""
@@ -233,10 +235,10 @@ class _RankedGraph:
             return held
         return held.otherwise(rank * self._per_weight("_sunk", surfer) / divisor)
 
-    def _with_group_totals(self, state: DataFrame, masses: Sequence[Column]) -> DataFrame:
+    def _with_group_totals(self, state: DataFrame, masses: dict[str, Column]) -> DataFrame:
         """Add each group's ``_size`` and ``_mass_i``. Any number of groups may exist."""
         within = self._rules.within
-        named = [mass.alias(f"_mass_{index}") for index, mass in enumerate(masses)]
+        named = [mass.alias(name) for name, mass in masses.items()]
         totals = state.groupBy(within).agg(F.count("*").alias("_size"), *named)
         return lookup(state, totals, within, hot=self._hot_groups, table_rows=self._group_count)
 
@@ -252,40 +254,35 @@ class _RankedGraph:
         """The vertices with their start ranks, partitioned for the loop."""
         state = loop.partitioned(self._vertices, "id")
         if self._rules.within is not None:
-            state = self._with_group_totals(state, [])
+            state = self._with_group_totals(state, {})
         starts = [
             (F.col(surfer.start) if surfer.start else self._teleport(index)).alias(surfer.column)
             for index, surfer in enumerate(self._surfers)
         ]
         return state.select(*self._fixed_columns, *starts, F.lit(None).cast("double").alias("_moved"))
 
-    def next_state(self, links: PinnedEdges, state: DataFrame, totals: dict[str, Any]) -> DataFrame:
-        """The state one iteration after ``state``, whose measured ``metrics`` are ``totals``."""
-        indexes = range(len(self._surfers))
-        shares, sums = [], []
+    @cached_property
+    def _formulas(self) -> tuple[list[Column], list[Column], list[Column]]:
+        """What a vertex sends, how a receiver sums it, and the columns of the next state."""
+        shares, sums, ranks = [], [], []
         for index, surfer in enumerate(self._surfers):
-            share = F.col(surfer.column) / self._per_weight("_divisor", surfer)
-            shares.append(share.alias(surfer.column))
-            sent = F.col(surfer.column) * F.col(surfer.weight) if surfer.weight else surfer.column
+            rank = F.col(surfer.column)
+            shares.append((rank / self._per_weight("_divisor", surfer)).alias(surfer.column))
+            sent = rank * F.col(surfer.weight) if surfer.weight else rank
             sums.append(F.sum(sent).alias(f"_incoming_{index}"))
-        messages = links.send(state.select("id", *shares))
+            incoming = F.coalesce(f"_incoming_{index}", F.lit(0.0))
+            dangling_share = F.col(f"_mass_{index}") * self._landing(index)
+            ranks.append(damped_rank(surfer.alpha, self._teleport(index), incoming, dangling_share))
+        updates = [rank.alias(surfer.column) for rank, surfer in zip(ranks, self._surfers)]
+        moved = F.abs(ranks[0] - F.col(self._surfers[0].column)).alias("_moved")
+        return [F.col("id"), *shares], sums, [*map(F.col, self._fixed_columns), *updates, moved]
 
+    def next_state(self, links: PinnedEdges, state: DataFrame, totals: dict[str, Any]) -> DataFrame:
+        """The state one iteration after ``state``, whose measured ``metrics`` are ``totals``."""
+        shares, sums, updates = self._formulas
+        messages = links.send(state.select(shares))
         if self._rules.within is None:
-            masses = [loop_constant(totals[f"mass_{index}"]) for index in indexes]
+            state = state.withColumns({name: loop_constant(totals[name]) for name in self._masses})
         else:
             state = self._with_group_totals(state, self._masses)
-            masses = [F.col(f"_mass_{index}") for index in indexes]
-
-        ranks = {}
-        for index, surfer in enumerate(self._surfers):
-            incoming = F.coalesce(f"_incoming_{index}", F.lit(0.0))
-            dangling_share = masses[index] * self._landing(index)
-            ranks[surfer.column] = damped_rank(
-                surfer.alpha, self._teleport(index), incoming, dangling_share
-            )
-        lead = self._surfers[0].column
-        return receive(state, messages, *sums).select(
-            *self._fixed_columns,
-            *(rank.alias(name) for name, rank in ranks.items()),
-            F.abs(ranks[lead] - F.col(lead)).alias("_moved"),
-        )
+        return receive(state, messages, *sums).select(updates)

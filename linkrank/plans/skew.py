@@ -68,7 +68,11 @@ class HotKeys:
 
     def match(self, on: Keys) -> Column:
         """True on the rows whose key is hot."""
-        return F.xxhash64(*_names(on)).isin(*self.hashes) if self else F.lit(False)
+        if not self:
+            return F.lit(False)
+        # As text, thousands of values reach the JVM in one call instead of one call each.
+        columns = ", ".join(f"`{name}`" for name in _names(on))
+        return F.expr(f"xxhash64({columns}) IN ({', '.join(f'{key}L' for key in self.hashes)})")
 
 
 def _spark_will_broadcast(table: DataFrame) -> bool:

@@ -7,7 +7,7 @@ from linkrank.jobs import file_ranking, loading
 from linkrank.operators import propagation
 from linkrank.plans.checkpoints import new_work_folder
 from linkrank.queries import sql
-from linkrank.queries.staging import unpack_files
+from linkrank.queries.staging import as_written, unpack_files
 from linkrank.sources.adjacency import neighbor_text, read_adjacency, read_written_adjacency
 from linkrank.sources.tables import read_network
 
@@ -26,11 +26,6 @@ links AS (
 )"""
 
 
-def as_written(spark: SparkSession, path: str) -> DataFrame:
-    """Written adjacency files as ``id, neighbors, rank``, with the neighbors joined by commas."""
-    return read_written_adjacency(spark, path).withColumn("neighbors", neighbor_text())
-
-
 def adjacency_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load adjacency files into a typed table with one record per vertex."""
     records = loading.load_adjacency_files(spark, *unpack_files(spark, data_dir, "adjacency_lines"))

@@ -8,8 +8,7 @@ from linkrank.jobs import file_ranking, table_ranking
 from linkrank.operators import dead_ends
 from linkrank.plans.checkpoints import new_work_folder
 from linkrank.queries import sql
-from linkrank.queries.adjacency_files import as_written
-from linkrank.queries.staging import new_job_folders
+from linkrank.queries.staging import as_written, new_job_folders
 from linkrank.sources import chains
 from linkrank.sources.rank_tuples import read_rank_tuples
 from linkrank.sources.tables import read_table

@@ -155,9 +155,9 @@ PAGERANK_WITHIN_TOPIC_SQL = sql.statement(
         FROM accounts WHERE topic IS NOT NULL
     ),
     weighted AS (
-        SELECT a.topic AS graph, src, dst, 1 AS weight
-        FROM follows JOIN accounts a ON a.id = src JOIN accounts b ON b.id = dst
-        WHERE a.topic = b.topic
+        SELECT topic AS graph, src, dst, 1 AS weight
+        FROM follows JOIN accounts a ON a.id = src
+        SEMI JOIN accounts b ON b.id = dst AND b.topic = a.topic
     )""",
     sql.iterate(),
     "SELECT id, graph AS topic, rank FROM ranks",

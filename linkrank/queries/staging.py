@@ -1,10 +1,11 @@
-"""Giving a file job the folder of text files that a line table stands for."""
+"""Between tables and file jobs: unpacking a line table into files, and reading results back."""
 
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from linkrank.plans.checkpoints import new_work_folder
+from linkrank.sources.adjacency import neighbor_text, read_written_adjacency
 from linkrank.sources.tables import read_table
 from linkrank.sources.text import write_lines
 
@@ -28,3 +29,8 @@ def unpack_files(spark: SparkSession, data_dir: str, table: str) -> JobFolders:
     folders = new_job_folders(spark, table)
     write_lines(read_table(spark, data_dir, table), folders.source)
     return folders
+
+
+def as_written(spark: SparkSession, path: str) -> DataFrame:
+    """Written adjacency files as ``id, neighbors, rank``, with the neighbors joined by commas."""
+    return read_written_adjacency(spark, path).withColumn("neighbors", neighbor_text())

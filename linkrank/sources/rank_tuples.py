@@ -3,11 +3,14 @@
 Delivered runs lie side by side in subfolders named ``run_date=YYYY-MM-DD``.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank import storage
 from linkrank.functions.parsing import to_finite_double, to_integer
+from linkrank.session import empty_frame
 
 _TUPLE = r"\A\(([^,]*+),([^)]*+)\)\z"
 
@@ -50,10 +53,13 @@ def write_run_lines(lines: DataFrame, path: str) -> None:
 
 def read_run_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of all runs under ``path`` as ``run_date, line``."""
+    if storage.exists(spark, path) and not list_runs(spark, path):
+        return empty_frame(spark, "run_date DATE, line STRING")
     lines = spark.read.schema("value STRING, run_date DATE").text(path)
     return lines.select("run_date", F.col("value").alias("line"))
 
 
-def list_runs(spark: SparkSession, path: str) -> list[str]:
+def list_runs(spark: SparkSession, path: str) -> list[date]:
     """The dates of the run folders under ``path``, those without lines included."""
-    return [folder.partition("=")[2] for folder in storage.find(spark, path, "run_date=*")]
+    folders = storage.find(spark, path, "run_date=*")
+    return [date.fromisoformat(folder.partition("=")[2]) for folder in folders]

@@ -8,6 +8,7 @@ time.
 
 import uuid
 from collections.abc import Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,18 +49,20 @@ class _VersionedFolder:
     def _commit(
         self, frame: DataFrame, version: int | None, tag: str = "", subfolders: Iterable[str] = ()
     ) -> str | None:
-        """Write a version, by default the next. Returns its folder, unless it was there before."""
+        """Write a version, by default the next, unless it exists. Returns the folder it made."""
         committed = self._committed()
         if version is None:
             version = max(committed, default=-1) + 1
         if version in committed:
             return None
-        folder = f"{self.path}/version={version}/attempt={uuid.uuid4().hex}{tag}"
+        parent = f"{self.path}/version={version}"
+        folder = f"{parent}/attempt={uuid.uuid4().hex}{tag}"
+        made = folder if storage.exists(self.spark, parent) else parent
         frame.select(*self._columns).write.parquet(folder, partitionBy=self._partition_by)
         for subfolder in subfolders:
             storage.make_folder(self.spark, f"{folder}/{subfolder}")
         storage.touch(self.spark, f"{folder}/{_MARKER}")
-        return folder
+        return made
 
     def _scan(self, folders: Iterable[str]) -> DataFrame:
         """The rows in the given relative folders, each with its ``version``."""
@@ -111,26 +114,25 @@ class AppendTable(_VersionedFolder):
 class HistoryTable(_VersionedFolder):
     """A table partitioned by a date, in which each version replaces whole dates."""
 
-    def replace(self, frame: DataFrame, dates: Iterable[str]) -> None:
-        """Replace the given ISO ``dates`` with the rows of ``frame``, even where it has none."""
-        self._commit(frame, None, subfolders=[f"{self._partition_by}={date}" for date in dates])
+    def replace(self, frame: DataFrame, dates: Iterable[date]) -> None:
+        """Replace the given ``dates`` with the rows of ``frame``, even where it has none."""
+        self._commit(frame, None, subfolders=[f"{self._partition_by}={day}" for day in dates])
 
-    def dates(self) -> list[str]:
-        """The ISO dates that have been written."""
+    def dates(self) -> list[date]:
+        """The dates that have been written."""
         return sorted(self._current())
 
     def read(self) -> DataFrame:
         """The newest rows of every date."""
         return self._scan(self._current().values()).select(*self._columns)
 
-    def _current(self) -> dict[str, str]:
-        return {
-            partition.partition("=")[2]: f"{folder}/{partition}"
-            for folder in self._committed().values()
-            for partition in storage.find(
-                self.spark, f"{self.path}/{folder}", f"{self._partition_by}=*"
-            )
-        }
+    def _current(self) -> dict[date, str]:
+        """The relative folder of each date in the last version that wrote it."""
+        current = {}
+        for folder in self._committed().values():
+            for name in storage.find(self.spark, f"{self.path}/{folder}", f"{self._partition_by}=*"):
+                current[date.fromisoformat(name.partition("=")[2])] = f"{folder}/{name}"
+        return current
 
 
 class UpsertTable(_VersionedFolder):

@@ -54,7 +54,7 @@ class DailyFollowerChange(StreamJob):
             .groupBy("event_date", "dst")
             .agg(gained.alias("gained"), lost.alias("lost"), (gained - lost).alias("net"))
         )
-        self._counts.replace(counts, [day.isoformat() for day in days])
+        self._counts.replace(counts, days)
 
     def result(self) -> DataFrame:
         return self._counts.read()
