@@ -24,8 +24,24 @@ def to_finite_double(text: Column) -> Column:
 
 
 def to_integer_list(text: Column) -> Column:
-    """Comma-separated integers in their given order. Empty items are skipped."""
+    """Comma-separated integers in their given order, without the empty items.
+
+    A bad item makes either itself or the whole list null. :func:`is_complete_list` detects both.
+    """
     values = F.array_remove(F.split(text, ","), "").try_cast("array<bigint>")
-    # An item that fails the cast becomes null, and nulls sort first.
-    complete = (F.size(values) == 0) | F.get(F.sort_array(values), 0).isNotNull()
-    return F.when(text.rlike(_INTEGER_LIST_CHARACTERS) & complete, values)
+    return F.when(text.rlike(_INTEGER_LIST_CHARACTERS), values)
+
+
+def is_complete_list(values: Column) -> Column:
+    """True if neither the list nor any of its items is null."""
+    smallest = F.get(F.sort_array(F.array_append(values, 0)), 0)
+    return smallest.isNotNull()
+
+
+def evaluated_once(**columns: Column) -> Column:
+    """The named ``columns`` as one selectable expression that filters cannot be pushed into.
+
+    The optimizer would otherwise copy a whole parsing expression into every later condition on its
+    result, and each line would be split and matched many times over.
+    """
+    return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from linkrank import storage
 from linkrank.operators.graph import links_among
 from linkrank.operators.triangles import triangle_count, triangle_count_broadcast
+from linkrank.plans.checkpoints import checkpoint_and_measure
 from linkrank.sources.follower_lists import read_follower_lines
 from linkrank.sources.tables import write_table
 
@@ -23,10 +24,13 @@ def count_file_triangles(
         broadcast: Use a map-side join if the graph turns out small enough for one.
     """
     storage.require_absent(spark, output)
-    lines = read_follower_lines(spark, source)
-    log.info("%d invalid lines in %s", lines.where(~F.col("valid")).count(), source)
-    count = triangle_count_broadcast if broadcast else triangle_count
-    return write_table(count(lines), output)
+    edges, measured = checkpoint_and_measure(
+        read_follower_lines(spark, source).select("src", "dst", "valid"),
+        invalid=F.count_if(~F.col("valid")),
+    )
+    log.info("%d invalid lines in %s", measured["invalid"], source)
+    counts = triangle_count_broadcast(edges) if broadcast else triangle_count(edges)
+    return write_table(counts, output)
 
 
 def count_verified_triangles(vertices: DataFrame, edges: DataFrame, output: str) -> DataFrame:

@@ -36,7 +36,7 @@ def _senior_labels(graph: MeasuredGraph, vertices: DataFrame, directed: bool) ->
     with Loop(graph.spark, 2 * graph.edge_count) as loop:
         neighbors = loop.pin(both_directions(graph.edges), graph.hubs)
         state, progress = loop.advance(
-            loop.partitioned(vertices, "id").selectExpr(
+            vertices.selectExpr(
                 "*", "id AS above", "id AS below", "bigint(null) AS was_above", "bigint(null) AS was_below"
             ),
             news=F.count("*"),
@@ -65,7 +65,7 @@ def _senior_labels(graph: MeasuredGraph, vertices: DataFrame, directed: bool) ->
                 reports = changed.withColumn("backward", each_side).select(former_opposite, *offer)
                 questions = state.withColumn("backward", each_side).where(asks).select(vertex, *offer)
                 hot = HotKeys.of(questions, "offer", at_most=progress["asking"])
-                asked = state.withColumnRenamed("id", "offer").hint("shuffle_hash")
+                asked = state.withColumnRenamed("id", "offer")
                 answers = lookup(questions, asked, "offer", hot=hot).select(vertex, *offer)
                 offers = offers.union(reports).union(answers)
             state, progress = loop.advance(receive(state, offers, *best_offers).select(updates), **metrics)

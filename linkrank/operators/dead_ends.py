@@ -40,7 +40,8 @@ def _follow_chains(links: DataFrame) -> DataFrame:
                 F.col("hops") + F.coalesce(F.col("exit_hops") + 1, F.lit(0)),
                 at_exit | F.col("exit_ended"),
             )
-            state, progress = loop.advance(state.where("ended").union(jumped), open=on_the_way)
+            state = state.where("ended").union(jumped).repartition(loop.partitions, "id")
+            state, progress = loop.advance(state, open=on_the_way)
         return loop.result(state)
 
 
@@ -69,7 +70,7 @@ def _peel_junctions(junctions: DataFrame, notices: DataFrame, rows: int) -> Data
     open_links = F.col("open_links") - F.coalesce("closed", F.lit(0))
     with Loop(junctions.sparkSession, rows) as loop:
         pinned = loop.pin(notices, HotKeys.of(notices, "src", at_most=rows))
-        state = loop.partitioned(junctions, "id").select(
+        state = junctions.select(
             "id", "open_links", F.lit(1).cast("bigint").alias("turn"), F.expr("open_links = 0 AS going")
         )
         while True:

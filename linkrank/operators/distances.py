@@ -1,52 +1,30 @@
-"""Shortest follow paths: distances from sets of vertices, and betweenness.
+"""Distances from sets of vertices, by breadth-first searches that run side by side."""
 
-Several breadth-first searches run together as columns of one vertex state: ``hops_<search>`` and
-``paths_<search>``, the length and number of the shortest paths, both null until a vertex is reached.
-"""
-
-import functools
-import itertools
-import operator
-from collections.abc import Iterable, Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.functions.numeric import loop_constant
-from linkrank.operators.graph import MeasuredGraph, both_directions, simple_edges
-from linkrank.operators.vertex_sets import COLUMNS_PER_PASS, for_each_set
-from linkrank.plans.checkpoints import checkpoint
-from linkrank.plans.loop import Loop, PinnedEdges, receive
+from linkrank.operators.graph import MeasuredGraph, simple_edges
+from linkrank.operators.vertex_sets import for_each_set
+from linkrank.plans.loop import Loop, receive
 
 
-def _any(conditions: Iterable[Column]) -> Column:
-    return functools.reduce(operator.or_, conditions)
+def _search(graph: MeasuredGraph, members: DataFrame, sets: list[str]) -> DataFrame:
+    """``id`` and its distance from each of the ``sets``, which are flag columns of ``members``."""
+    starts = [f"if({name}, 0, null) AS {name}" for name in sets]
+    offers = [F.expr(f"min({name}) + 1 AS offer_{name}") for name in sets]
+    updates = [f"coalesce({name}, offer_{name}) AS {name}" for name in sets]
+    is_fresh = " OR ".join(f"{name} IS NULL AND offer_{name} IS NOT NULL" for name in sets)
 
-
-def _search(
-    loop: Loop, edges: PinnedEdges, vertices: DataFrame, searches: Sequence[str], keys: Sequence[str]
-) -> tuple[DataFrame, int]:
-    """Search from the vertices flagged in each of ``searches``. Gives the state and its depth."""
-    state = loop.partitioned(vertices, *keys).select(
-        *keys,
-        *(F.when(F.col(name), 0).alias(f"hops_{name}") for name in searches),
-        *(F.when(F.col(name), 1.0).alias(f"paths_{name}") for name in searches),
-        _any(F.col(name) for name in searches).alias("fresh"),
-    )
-    # An unreached vertex can only hear from the last level, so senders need not filter by search.
-    arrivals = [F.sum(f"paths_{name}").alias(name) for name in searches]
-    is_new = {name: F.col(f"hops_{name}").isNull() & F.col(name).isNotNull() for name in searches}
-    updates = [
-        *(F.coalesce(f"hops_{n}", F.when(is_new[n], F.col("level"))).alias(f"hops_{n}") for n in searches),
-        *(F.coalesce(f"paths_{name}", name).alias(f"paths_{name}") for name in searches),
-        _any(is_new.values()).alias("fresh"),
-    ]
-    for level in itertools.count():
-        state, progress = loop.advance(state, fresh=F.count_if("fresh"))
-        if not progress["fresh"]:
-            return state, level - 1
-        heard = receive(state, edges.send(state.where("fresh")), *arrivals, keys=keys)
-        state = heard.withColumn("level", loop_constant(level + 1).cast("int")).select(*keys, *updates)
+    vertices = graph.degrees.select("id").join(members, "id", "full")
+    state = vertices.selectExpr("id", *starts, f"{' OR '.join(sets)} AS fresh")
+    with Loop(graph.spark, graph.edge_count) as loop:
+        edges = loop.pin(graph.edges, graph.hubs)
+        while True:
+            heard = receive(state, edges.send(state.where("fresh")), *offers)
+            state = heard.selectExpr("id", *updates, f"{is_fresh} AS fresh")
+            state, progress = loop.advance(state, fresh=F.count_if("fresh"))
+            if not progress["fresh"]:
+                return loop.result(state.drop("fresh"))
 
 
 def hops_from_sets(edges: DataFrame, sets: DataFrame) -> DataFrame:
@@ -55,68 +33,5 @@ def hops_from_sets(edges: DataFrame, sets: DataFrame) -> DataFrame:
     Members are at distance 0, whether or not they lie on an edge.
     """
     graph = MeasuredGraph(simple_edges(edges))
-
-    def search_sets(flags: DataFrame, names: list[str]) -> DataFrame:
-        vertices = graph.degrees.select("id").join(flags, "id", "full")
-        with Loop(graph.spark, graph.edge_count) as loop:
-            state, _ = _search(loop, loop.pin(graph.edges, graph.hubs), vertices, names, ["id"])
-            return loop.result(state.select("id", *(F.col(f"hops_{n}").alias(n) for n in names)))
-
-    return for_each_set(sets.select("set_name", "id").dropna(), search_sets, "hops", "INT")
-
-
-def _pivot_credit(graph: MeasuredGraph, pivots: DataFrame, numbers: range) -> DataFrame:
-    """``id, credit`` from the searches along and against the edges of the numbered ``pivots``.
-
-    A vertex's ``pull`` sums, over the shortest paths that continue from it to some target, one over
-    the target's distance and path count. It is filled in from the deepest level upwards.
-    """
-    keys = ["backward", "id"]
-    names = [f"pivot_{number}" for number in numbers]
-    vertices = graph.degrees.join(pivots, "id", "left").select(
-        F.explode(F.lit([False, True])).alias("backward"),
-        "id",
-        *((F.col("number") == number).alias(name) for number, name in zip(numbers, names)),
-    )
-    level = F.col("level")
-    hops, paths, pull = ({n: F.col(f"{part}_{n}") for n in names} for part in ("hops", "paths", "pull"))
-    on_level = _any(hops[name] == level for name in names)
-    sent = [F.when(hops[n] == level, 1 / (level * paths[n]) + pull[n]).alias(n) for n in names]
-    arrivals = [F.sum(name).alias(name) for name in names]
-    updates = {f"pull_{n}": F.coalesce(F.when(hops[n] == level - 1, F.col(n)), pull[n]) for n in names}
-
-    with Loop(graph.spark, 2 * graph.edge_count) as loop:
-        outward = both_directions(graph.edges)
-        state, depth = _search(loop, loop.pin(outward, graph.hubs, keys[:1]), vertices, names, keys)
-        inward = loop.pin(outward.withColumn("backward", ~F.col("backward")), graph.hubs, keys[:1])
-        state = state.drop("fresh").withColumns({f"pull_{name}": F.lit(0.0) for name in names})
-        for deepest in range(depth, 1, -1):
-            state = state.withColumn("level", loop_constant(deepest))
-            messages = inward.send(state.where(on_level).select(*keys, *sent))
-            heard = receive(state, messages, *arrivals, keys=keys)
-            state, _ = loop.advance(heard.withColumns(updates).drop("level", *names))
-        credit = sum(F.coalesce(hops[name] * paths[name] * pull[name], F.lit(0.0)) for name in names)
-        return loop.result(state.select("id", credit.alias("credit")))
-
-
-def approximate_betweenness(edges: DataFrame, pivots: int = COLUMNS_PER_PASS, seed: int = 0) -> DataFrame:
-    """``id, betweenness``: an unbiased estimate of the shortest paths that pass through a vertex.
-
-    Paths are followed from and to a pseudo-random sample of ``pivots`` vertices. A vertex is credited
-    in proportion to its distance from the pivot, which keeps a pivot's neighbors from being
-    overrated (Geisberger, Sanders and Schultes, "Better Approximation of Betweenness Centrality",
-    2008). With every vertex as a pivot, the result is exact.
-    """
-    if pivots < 1:
-        raise ValueError(f"the estimate needs at least one pivot, not {pivots}")
-    graph = MeasuredGraph(simple_edges(edges))
-    count = min(pivots, graph.vertex_count)
-    draw = F.xxhash64("id", F.lit(seed))
-    sample = graph.degrees.select("id").orderBy(draw).limit(count)
-    sample = checkpoint(sample.withColumn("number", F.row_number().over(Window.orderBy(draw)) - 1))
-    credits = graph.degrees.select("id", F.lit(0.0).alias("credit"))
-    for first in range(0, count, COLUMNS_PER_PASS):
-        numbers = range(first, min(first + COLUMNS_PER_PASS, count))
-        credits = credits.union(_pivot_credit(graph, sample, numbers))
-    scale = graph.vertex_count / max(count, 1)
-    return credits.groupBy("id").agg((F.sum("credit") * scale).alias("betweenness"))
+    members = sets.select("set_name", "id").dropna()
+    return for_each_set(members, lambda flags, names: _search(graph, flags, names), "hops", "INT")

@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 from linkrank.functions.numeric import DEFAULT_ALPHA
 from linkrank.operators import propagation
 from linkrank.operators.graph import adjacency_to_edges, edge_vertices
-from linkrank.operators.surfer import DEFAULT_ITERATIONS, Rules, Surfer, check_iterations, surf
+from linkrank.operators.surfer import (
+    DEFAULT_ITERATIONS,
+    IterationReport,
+    Rules,
+    Surfer,
+    check_iterations,
+    surf,
+)
 from linkrank.session import literal_frame
 from linkrank.sources.chains import is_chain_end
 
@@ -124,27 +131,48 @@ def dangling_mass_trace(
     """One row per iteration: the ``dangling_mass`` it used, ``total_rank`` after it, ``movement``."""
     ids = edge_vertices(edges) if vertices is None else vertices.select("id")
     history = surf(edges, ids, [Surfer(alpha=alpha)], iterations=iterations).history
-    schema = "iteration INT, dangling_mass DOUBLE, total_rank DOUBLE, movement DOUBLE"
-    return literal_frame(edges.sparkSession, history, schema)
+    schema = "iteration INT, dangling_mass DOUBLE, total_rank DOUBLE, movement DOUBLE, drift DOUBLE"
+    return literal_frame(edges.sparkSession, history, schema).drop("drift")
 
 
 def pagerank_converged(
     edges: DataFrame, vertices: DataFrame, tolerance: float = 1e-6, *, alpha: float = DEFAULT_ALPHA
 ) -> DataFrame:
-    """``id, rank, iterations`` once an iteration moves the ranks by less than ``tolerance`` in all."""
-    surfer = Surfer(alpha=alpha)
-    run = surf(edges, vertices.select("id"), [surfer], iterations=None, tolerance=tolerance)
+    """``id, rank, iterations`` once the changes of an iteration sum to less than ``tolerance``."""
+    if not tolerance > 0:
+        raise ValueError(f"the tolerance must be above 0, not {tolerance}")
+    run = surf(
+        edges,
+        vertices.select("id"),
+        [Surfer(alpha=alpha)],
+        iterations=None,
+        until=lambda report: report.movement < tolerance,
+    )
     return run.ranks.withColumn("iterations", F.lit(len(run.history)))
 
 
 def approximate_pagerank(
-    edges: DataFrame, vertices: DataFrame, max_error: float = 0.025, *, alpha: float = DEFAULT_ALPHA
+    edges: DataFrame,
+    vertices: DataFrame,
+    max_error: float = 0.025,
+    leader_error: float = 0.15,
+    *,
+    alpha: float = DEFAULT_ALPHA,
 ) -> DataFrame:
     """``id, rank``, with absolute errors that sum to at most ``max_error`` against settled ranks.
 
     Each iteration moves the ranks at most 1 - alpha times as far as the one before. So all later
     ones together move them at most (1 - alpha) / alpha times the last movement, and the run stops
     as soon as that proves the bound.
+
+    Args:
+        leader_error: The relative error allowed for each leading vertex, by the same extrapolation.
+            It keeps the run going while a closed ring is still filling up.
     """
-    tolerance = max_error * alpha / (1.0 - alpha) if alpha < 1 else max_error
-    return pagerank_converged(edges, vertices, tolerance, alpha=alpha).drop("iterations")
+    if not min(max_error, leader_error) > 0:
+        raise ValueError("the allowed errors must be above 0")
+
+    def is_close(report: IterationReport) -> bool:
+        return (1 - alpha) * max(report.movement / max_error, report.drift / leader_error) <= alpha
+
+    return surf(edges, vertices.select("id"), [Surfer(alpha=alpha)], iterations=None, until=is_close).ranks

@@ -1,4 +1,4 @@
-"""One PageRank iteration as separate, lazy steps, for inspecting how a rank comes about.
+"""One PageRank iteration as separate steps, for inspecting how a rank comes about.
 
 With N vertices, teleport probability alpha and m the rank held by vertices without links::
 
@@ -99,13 +99,6 @@ def damped_update(
     return state.withColumn("rank", F.when(F.col("id") == F.lit(sink_id), 0.0).otherwise(rank))
 
 
-def rank_inflow(edges: DataFrame, ranks: DataFrame, n: int, contribution: str = "split") -> DataFrame:
-    """``id, incoming, dangling_share``: what each vertex of ``ranks`` receives in one iteration."""
-    incoming = incoming_rank(edge_contributions(edges, ranks, contribution))
-    mass = total_rank(vertices_without_links(ranks, edges)).toDF("dangling_mass")
-    return spread_dangling_mass(attach_incoming(ranks.select("id"), incoming), mass, n)
-
-
 def pagerank_step(
     edges: DataFrame,
     ranks: DataFrame,
@@ -116,4 +109,7 @@ def pagerank_step(
 ) -> DataFrame:
     """Advance ``ranks`` by one iteration, giving ``id, incoming, dangling_share, rank``."""
     n = num_vertices or max(ranks.count(), 1)
-    return damped_update(rank_inflow(edges, ranks, n, contribution), n, alpha)
+    incoming = incoming_rank(edge_contributions(edges, ranks, contribution))
+    mass = total_rank(vertices_without_links(ranks, edges)).toDF("dangling_mass")
+    state = spread_dangling_mass(attach_incoming(ranks.select("id"), incoming), mass, n)
+    return damped_update(state, n, alpha)

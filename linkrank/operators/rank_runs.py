@@ -55,8 +55,7 @@ def rank_movers(history: DataFrame) -> DataFrame:
 
     A position is null where the vertex is absent, and the earliest run gives no rows.
     """
-    # Adding 0 turns a rank of -0 into 0, so that both hash alike.
-    history = checkpoint(history.withColumn("rank", F.col("rank") + 0.0))
+    history = checkpoint(history)
     # The calendar bounds the number of runs, so they may share a window and be broadcast.
     by_date = Window.orderBy("run_date")
     runs = history.select("run_date").distinct()

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.functions.numeric import DEFAULT_ALPHA, damped_rank, loop_constant
@@ -25,6 +25,9 @@ log = logging.getLogger(__name__)
 
 DEFAULT_ITERATIONS = 10
 
+LEADER_RANK = 20
+"""A vertex is a leader from this multiple of the average rank on."""
+
 
 def check_alpha(alpha: float) -> None:
     """Reject a teleport probability that is none."""
@@ -94,12 +97,20 @@ class Rules:
 
 
 class IterationReport(NamedTuple):
-    """The first surfer's mass before an iteration, total after it, and summed absolute change."""
+    """What an iteration did to the first surfer.
+
+    Attributes:
+        dangling_mass: The mass that it shared out, taken from the ranks before it.
+        total_rank: The sum of the ranks after it.
+        movement: The sum of the absolute changes.
+        drift: The largest change relative to the vertex's rank, or to a leader's if that is more.
+    """
 
     iteration: int
     dangling_mass: float
     total_rank: float
     movement: float
+    drift: float
 
 
 class RankRun(NamedTuple):
@@ -116,21 +127,21 @@ def surf(
     rules: Rules = Rules(),
     *,
     iterations: int | None = DEFAULT_ITERATIONS,
-    tolerance: float = 0.0,
+    until: Callable[[IterationReport], bool] | None = None,
     completed: int = 0,
     after_iteration: Callable[[int, DataFrame], None] | None = None,
 ) -> RankRun:
     """Run the power iteration. Repeated links and self-links count, and unknown targets lose rank.
 
     Args:
-        iterations: The number of the last iteration, or ``None`` to rely on ``tolerance`` alone.
-        tolerance: Stop after an iteration whose movement is below this.
+        iterations: The number of the last iteration, or ``None`` to rely on ``until`` alone.
+        until: Stop after the first iteration whose report meets this condition.
         completed: How many of the iterations the start ranks have been through already.
         after_iteration: Called with each iteration's number and ranks, which it must not keep.
     """
     if iterations is None:
-        if tolerance <= 0 or surfers[0].alpha == 0:
-            raise ValueError("ranks are only sure to settle with a tolerance and an alpha above 0")
+        if until is None or surfers[0].alpha == 0:
+            raise ValueError("a run without a last iteration needs a condition and an alpha above 0")
         numbers = itertools.count(completed + 1)
     else:
         check_iterations(iterations)
@@ -138,17 +149,18 @@ def surf(
 
     graph = _RankedGraph(edges, vertices, surfers, rules)
     history = []
-    with Loop(vertices.sparkSession, graph.rows) as loop:
+    with Loop(vertices.sparkSession, graph.rows * len(surfers)) as loop:
         links = loop.pin(graph.links, graph.hot_sources)
-        state, totals = loop.advance(graph.first_state(loop), **graph.metrics)
+        state, totals = graph.first_state()
         for number in numbers:
             mass = totals["_mass_0"]
             state, totals = loop.advance(graph.next_state(links, state, totals), **graph.metrics)
-            history.append(IterationReport(number, mass, totals["total"], totals["movement"]))
-            log.info("iteration %d: dangling mass %r, total rank %r, movement %r", *history[-1])
+            total, movement = totals["total"], totals["movement"]
+            log.info("iteration %d: dangling mass %r, total rank %r, movement %r", number, mass, total, movement)
+            history.append(IterationReport(number, mass, total, movement, totals["drift"] or 0.0))
             if after_iteration is not None:
                 after_iteration(number, state.select(*graph.result_columns))
-            if totals["movement"] < tolerance:
+            if until is not None and until(history[-1]):
                 break
         return RankRun(loop.result(state.select(*graph.result_columns)), history)
 
@@ -185,9 +197,16 @@ class _RankedGraph:
         self._measure(vertices, outflows)
 
         self._masses = {
-            f"_mass_{index}": _total(self._held_mass(surfer)) for index, surfer in enumerate(surfers)
+            f"_mass_{index}": self._dangling_mass(surfer, F.col(surfer.column))
+            for index, surfer in enumerate(surfers)
+        }
+        yardstick = F.greatest(ranks[0], F.lit(LEADER_RANK / self._home_sizes[0]))
+        self.metrics = {
+            **self._masses,
+            "total": _total(ranks[0]),
+            "movement": _total("_moved"),
+            "drift": F.max(F.col("_moved") / yardstick),
         }
-        self.metrics = {**self._masses, "total": _total(ranks[0]), "movement": _total("_moved")}
 
     def _outflows(self) -> dict[str, Column]:
         """The aggregates over a vertex's out-links that the state carries."""
@@ -206,16 +225,30 @@ class _RankedGraph:
             F.count("*").alias("_links"), *(flow.alias(name) for name, flow in outflows.items())
         )
         # Unknown sources send nothing, but their links take up room and may be hot as well.
-        everyone = vertices.withColumn("_known", F.lit(True)).join(senders, "id", "full")
-        homes = {
-            f"home_{index}": F.count_if(F.col("_known") & _flag(surfer.home))
-            for index, surfer in enumerate(self._surfers)
+        is_first = F.row_number().over(Window.partitionBy("id").orderBy("id")) == 1
+        everyone = vertices.withColumn("_known", is_first).join(senders, "id", "full")
+        metrics = {
+            "ids": F.count("*"),
+            "links": F.sum("_links"),
+            "widest": F.max("_links"),
+            "repeated": F.min(F.when(~F.col("_known"), F.col("id"))),
         }
-        everyone, sizes = checkpoint_and_measure(
-            everyone, ids=F.count("*"), links=F.sum("_links"), widest=F.max("_links"), **homes
-        )
+        for index, surfer in enumerate(self._surfers):
+            is_home = F.col("_known") & _flag(surfer.home)
+            # N is not known yet, so a uniform start is weighed as 1 per vertex and scaled below.
+            start = F.col(surfer.start) if surfer.start else F.when(is_home & _flag(surfer.credited), 1.0)
+            metrics[f"home_{index}"] = F.count_if(is_home)
+            metrics[f"mass_{index}"] = self._dangling_mass(surfer, start)
+        everyone, sizes = checkpoint_and_measure(everyone, **metrics)
+        if sizes["repeated"] is not None:
+            raise ValueError(f"vertex ids must be unique, but {sizes['repeated']} is repeated")
+
         self._vertices = everyone.where("_known")
-        self._home_sizes = [self._rules.num_vertices or max(sizes[name], 1) for name in homes]
+        self._home_sizes, self._first_masses = [], {}
+        for index, surfer in enumerate(self._surfers):
+            size = self._rules.num_vertices or max(sizes[f"home_{index}"], 1)
+            self._home_sizes.append(size)
+            self._first_masses[f"_mass_{index}"] = sizes[f"mass_{index}"] / (1 if surfer.start else size)
         self.rows = max(sizes["ids"], sizes["links"] or 0)
         self.hot_sources = HotKeys.from_counts(everyone, "id", "_links", sizes["widest"] or 0)
         if self._rules.within is not None:
@@ -226,14 +259,14 @@ class _RankedGraph:
     def _per_weight(self, prefix: str, surfer: Surfer) -> Column:
         return F.col(f"{prefix}_{self._weights.index(surfer.weight)}")
 
-    def _held_mass(self, surfer: Surfer) -> Column:
-        """The part of a vertex's rank that the next iteration shares out."""
-        rank, divisor = F.col(surfer.column), self._per_weight("_divisor", surfer)
+    def _dangling_mass(self, surfer: Surfer, rank: Column) -> Column:
+        """The aggregate for how much of ``rank`` the next iteration shares out."""
+        divisor = self._per_weight("_divisor", surfer)
         dangling = divisor.isNull() if self._rules.dangling is None else F.col(self._rules.dangling)
         held = F.when(dangling, rank)
-        if self._rules.sink_id is None:
-            return held
-        return held.otherwise(rank * self._per_weight("_sunk", surfer) / divisor)
+        if self._rules.sink_id is not None:
+            held = held.otherwise(rank * self._per_weight("_sunk", surfer) / divisor)
+        return _total(held)
 
     def _with_group_totals(self, state: DataFrame, masses: dict[str, Column]) -> DataFrame:
         """Add each group's ``_size`` and ``_mass_i``. Any number of groups may exist."""
@@ -250,16 +283,16 @@ class _RankedGraph:
     def _teleport(self, index: int) -> Column:
         return F.when(_flag(self._surfers[index].credited), self._landing(index)).otherwise(0.0)
 
-    def first_state(self, loop: Loop) -> DataFrame:
-        """The vertices with their start ranks, partitioned for the loop."""
-        state = loop.partitioned(self._vertices, "id")
-        if self._rules.within is not None:
-            state = self._with_group_totals(state, {})
+    def first_state(self) -> tuple[DataFrame, dict[str, Any]]:
+        """The vertices with their start ranks, and the dangling masses of those."""
         starts = [
             (F.col(surfer.start) if surfer.start else self._teleport(index)).alias(surfer.column)
             for index, surfer in enumerate(self._surfers)
         ]
-        return state.select(*self._fixed_columns, *starts, F.lit(None).cast("double").alias("_moved"))
+        if self._rules.within is None:
+            return self._vertices.select(*self._fixed_columns, *starts), self._first_masses
+        state = self._with_group_totals(self._vertices, {}).select(*self._fixed_columns, *starts)
+        return checkpoint_and_measure(state, **self._masses)
 
     @cached_property
     def _formulas(self) -> tuple[list[Column], list[Column], list[Column]]:

@@ -67,12 +67,18 @@ class RollingCheckpoint:
     """A series of checkpoints in which each one replaces the one before."""
 
     def __init__(self) -> None:
-        self._files: str | None = None
+        self._current: DataFrame | None = None
 
     def replace(self, frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
-        """Checkpoint and measure ``frame``, then delete the files this series wrote last time."""
+        """Checkpoint and measure ``frame``, and only then discard the previous checkpoint."""
         stored, measured = checkpoint_and_measure(frame, **metrics)
-        if self._files is not None:
-            storage.delete_own(frame.sparkSession, self._files)
-        self._files = stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+        self.discard()
+        self._current = stored
         return stored, measured
+
+    def discard(self) -> None:
+        """Uncache the checkpoint that this series wrote last, and delete its files."""
+        if self._current is not None:
+            files = self._current._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+            storage.delete_own(self._current.unpersist().sparkSession, files)
+            self._current = None

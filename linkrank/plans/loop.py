@@ -1,25 +1,28 @@
 """Support for algorithms that pass values along the same edges many times.
 
-The edges are shuffled once and cached. The vertex state keeps the same hash partitioning from one
+The edges are shuffled only once. The vertex state keeps the same hash partitioning from one
 checkpoint to the next, so an iteration shuffles nothing but its pre-aggregated messages.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.plans.checkpoints import RollingCheckpoint
+from linkrank.plans.checkpoints import RollingCheckpoint, checkpoint_and_measure
 from linkrank.plans.skew import HotKeys, partitions_for
 from linkrank.session import derived_session, in_session
 
-# A checkpoint remembers its partitioning only if it was planned without adaptive execution. Size
-# estimates of iterated joins mean nothing, so they must not lead to a broadcast.
 _LOOP_SETTINGS = {
+    # A checkpoint remembers its partitioning only if it was planned without adaptive execution.
     "spark.sql.adaptive.enabled": "false",
+    # The size estimates of iterated joins mean nothing, so they must not lead to a broadcast.
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    # Equal stages should generate equal code, which is then compiled only once.
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.constraintPropagation.enabled": "false",
 }
 
@@ -43,9 +46,9 @@ class PinnedEdges:
         The result has the sender's and the edge's columns, with the receiver as ``id``.
         """
         senders = senders.withColumnRenamed("id", "src")
-        messages = self.ordinary.join(senders.hint("shuffle_hash"), self.keys)
+        messages = self.ordinary.join(senders, self.keys)
         if self.spread is not None:
-            hot_senders = F.broadcast(senders.where(self.hot.match(self.keys)))
+            hot_senders = F.broadcast(senders.where(self.hot.match("src")))
             messages = messages.union(self.spread.join(hot_senders, self.keys))
         return messages.withColumnRenamed("dst", "id")
 
@@ -64,44 +67,57 @@ class Loop:
             spark, {**_LOOP_SETTINGS, "spark.sql.shuffle.partitions": str(self.partitions)}
         )
         self._state = RollingCheckpoint()
-        self._cached: list[DataFrame] = []
+        self._tables: list[RollingCheckpoint] = []
         self._steps = 0
 
     def __enter__(self) -> "Loop":
         return self
 
     def __exit__(self, *exception) -> None:
-        for frame in self._cached:
-            frame.unpersist()
+        for table in self._tables:
+            table.discard()
 
     def adopt(self, frame: DataFrame) -> DataFrame:
         """``frame`` in the loop's session."""
         return in_session(self._session, frame)
 
-    def partitioned(self, frame: DataFrame, *keys: str) -> DataFrame:
-        """``frame`` hash-partitioned like every other table of the loop, or evenly without keys."""
-        return self.adopt(frame).repartition(self.partitions, *keys)
-
     def cached(self, frame: DataFrame, *keys: str) -> DataFrame:
-        """Partition ``frame`` and cache it until the loop ends. Lost parts are computed again."""
-        self._cached.append(self.partitioned(frame, *keys).persist())
-        return self._cached[-1]
+        """Keep ``frame`` until the loop ends, partitioned and sorted by ``keys`` or else evenly.
+
+        The cache is backed by a checkpoint, so a part that is lost with an executor is read back
+        without another shuffle.
+        """
+        laid_out = self.adopt(frame).repartition(self.partitions, *keys)
+        self._tables.append(RollingCheckpoint())
+        stored, _ = self._tables[-1].replace(laid_out.sortWithinPartitions(*keys) if keys else laid_out)
+        return stored.persist()
 
     def pin(self, edges: DataFrame, hot: HotKeys, scope: Sequence[str] = ()) -> PinnedEdges:
         """Lay out ``edges`` for sending. ``scope`` names further columns of a vertex's key."""
         keys = [*scope, "src"]
-        is_hot = hot.match(keys)
+        is_hot = hot.match("src")
         ordinary = self.cached(edges.where(~is_hot), *keys)
         return PinnedEdges(keys, ordinary, hot, self.cached(edges.where(is_hot)) if hot else None)
 
     def advance(self, state: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
         """Compute, store and measure the next state. The previous state becomes unreadable."""
+        with self._step(state) as planned:
+            return self._state.replace(planned, **metrics)
+
+    def keep(self, state: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Like :meth:`advance`, for a state that is still needed after the next one."""
+        with self._step(state) as planned:
+            return checkpoint_and_measure(planned, **metrics)
+
+    @contextmanager
+    def _step(self, state: DataFrame) -> Iterator[DataFrame]:
         state = self.adopt(state)
         self._steps += 1
         if self._steps % _STEPS_PER_SIZE_RESET:
-            return self._state.replace(state, **metrics)
+            yield state
+            return
         try:
-            return self._state.replace(state.persist().select("*"), **metrics)
+            yield state.persist().select("*")
         finally:
             state.unpersist()
 
@@ -113,4 +129,4 @@ class Loop:
 def receive(state: DataFrame, messages: DataFrame, *totals: Column, keys=("id",)) -> DataFrame:
     """Aggregate ``messages`` per receiver and add the ``totals`` to ``state``, null if none came."""
     inbox = messages.groupBy(*keys).agg(*totals)
-    return state.join(inbox.hint("shuffle_hash"), list(keys), "left")
+    return state.join(inbox, list(keys), "left")

@@ -27,7 +27,7 @@ BROADCAST_ROWS = 1_000_000
 """A table of a few fixed-width columns may be broadcast up to this many rows."""
 
 _SMALLEST_PARTITION_ROWS = 25_000
-_LARGEST_PARTITION_ROWS = 4_000_000
+_LARGEST_PARTITION_ROWS = 16_000_000
 
 Keys = str | Sequence[str]
 
@@ -47,6 +47,7 @@ class HotKeys:
     """At most ``MAX_HOT_KEYS`` heavy keys, held as hashes so that they fit keys of any type."""
 
     hashes: tuple[int, ...] = ()
+    types: tuple[str, ...] = ()
 
     @classmethod
     def of(cls, frame: DataFrame, on: Keys, at_most: int | None = None) -> "HotKeys":
@@ -61,7 +62,8 @@ class HotKeys:
         if at_most is not None and at_most <= HOT_KEY_ROWS:
             return cls()
         heavy = counts.where(F.col(size) > HOT_KEY_ROWS).select(F.xxhash64(*_names(on)), size)
-        return cls(tuple(row[0] for row in heavy.orderBy(F.desc(size)).take(MAX_HOT_KEYS)))
+        hashes = tuple(row[0] for row in heavy.orderBy(F.desc(size)).take(MAX_HOT_KEYS))
+        return cls(hashes, tuple(dict(counts.dtypes)[name] for name in _names(on)))
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -70,8 +72,8 @@ class HotKeys:
         """True on the rows whose key is hot."""
         if not self:
             return F.lit(False)
-        # As text, thousands of values reach the JVM in one call instead of one call each.
-        columns = ", ".join(f"`{name}`" for name in _names(on))
+        # Equal values hash alike only in the same type.
+        columns = ", ".join(f"try_cast(`{name}` AS {kind})" for name, kind in zip(_names(on), self.types))
         return F.expr(f"xxhash64({columns}) IN ({', '.join(f'{key}L' for key in self.hashes)})")
 
 

@@ -10,6 +10,8 @@ from linkrank.sources.tables import read_network, read_stored_ranks, read_table
 
 TELEPORT_PERCENTS = [5, 15, 30, 50]
 
+_ALL_LINKS = "links AS (SELECT src, dst FROM follows WHERE src IS NOT NULL AND dst IS NOT NULL)"
+
 
 def follower_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank every account, and publish the ranks as a table and as rank tuples."""
@@ -35,13 +37,23 @@ DANGLING_MASS_TRACE_SQL = sql.statement(
 )
 
 
+def edge_list_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank every id on the bare edge list, so that no rank is lost to deleted accounts."""
+    return pagerank.pagerank(read_table(spark, data_dir, "follows"))
+
+
+EDGE_LIST_PAGERANK_SQL = sql.statement(
+    _ALL_LINKS, sql.LINK_VERTICES, sql.PAGERANK, "SELECT id, rank FROM ranks"
+)
+
+
 def pagerank_undamped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the bare edge list without teleports, to see where surfers get stuck."""
     return pagerank.pagerank_undamped(read_table(spark, data_dir, "follows"))
 
 
 PAGERANK_UNDAMPED_SQL = sql.statement(
-    "links AS (SELECT src, dst FROM follows WHERE src IS NOT NULL AND dst IS NOT NULL)",
+    _ALL_LINKS,
     sql.LINK_VERTICES,
     "surfers AS (SELECT 0 AS graph, *, rank AS landing, 0 AS teleport, 0 AS alpha FROM vertices)",
     sql.SHARED_LINKS,

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from linkrank.jobs import edge_tables
 from linkrank.operators import degrees, graph, propagation
+from linkrank.operators.rank_reports import lookup_rank
 from linkrank.plans.checkpoints import new_work_folder
 from linkrank.queries import sql
+from linkrank.sources.chains import SINK_ID
 from linkrank.sources.tables import read_network, read_stored_ranks, read_table
 
 _CONTRIBUTIONS = """
@@ -25,6 +27,14 @@ inflow AS (
     LEFT JOIN (SELECT DISTINCT src FROM follows WHERE dst IS NOT NULL) ON src = id
 )"""
 
+_FIRST_CHAIN_INFLOW = """
+links AS (SELECT * FROM chain_links WHERE src <> 0),
+inflow AS (
+    SELECT src AS id, count(*) OVER () AS n, coalesce(in_links, 0) / n AS incoming,
+           count(*) FILTER (dst = 0) OVER () / n / n AS dangling_share
+    FROM links LEFT JOIN (SELECT dst AS src, count(*) AS in_links FROM links GROUP BY dst) USING (src)
+)"""
+
 
 def uniform_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every account the same start rank."""
@@ -118,6 +128,43 @@ RESTORE_SOURCES_SQL = sql.statement(
 )
 
 
+def _first_chain_inflow(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
+    """What the supplied chains' vertices and their sink receive from a uniform start, and N."""
+    links = read_table(spark, data_dir, "chain_links")
+    vertices = propagation.without_sink(links.select(F.col("src").alias("id")), SINK_ID)
+    ranks = propagation.uniform_ranks(vertices, SINK_ID)
+    incoming = propagation.incoming_rank(propagation.edge_contributions(links, ranks))
+    sunk = lookup_rank(incoming.toDF("id", "rank"), [SINK_ID])
+    mass = propagation.total_rank(sunk).toDF("dangling_mass")
+    state, n = propagation.attach_incoming(ranks.select("id"), incoming), max(vertices.count(), 1)
+    return propagation.spread_dangling_mass(state, mass, n), n
+
+
+def spread_dangling_mass(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share out what the supplied chains send to their sink in the first iteration."""
+    state, _ = _first_chain_inflow(spark, data_dir)
+    return propagation.without_sink(state, SINK_ID)
+
+
+SPREAD_DANGLING_MASS_SQL = sql.statement(
+    _FIRST_CHAIN_INFLOW, "SELECT id, incoming, dangling_share FROM inflow"
+)
+
+
+def damped_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the ranks of the supplied chains after one iteration, with the sink reset to zero."""
+    state, n = _first_chain_inflow(spark, data_dir)
+    return propagation.damped_update(state, n, sink_id=SINK_ID).select("id", "rank")
+
+
+DAMPED_UPDATE_SQL = sql.statement(
+    _FIRST_CHAIN_INFLOW,
+    """
+    SELECT id, 0.15 / n + 0.85 * (incoming + dangling_share) AS rank FROM inflow
+    UNION ALL SELECT 0, 0""",
+)
+
+
 def pagerank_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """Advance the stored ranks by one iteration, and show what each new rank is made of."""
     ranks = read_stored_ranks(spark, data_dir).fillna(0.0, ["rank"])

@@ -27,6 +27,14 @@ def triangle_count(spark: SparkSession, data_dir: str) -> DataFrame:
 TRIANGLE_COUNT_SQL = sql.statement(sql.EDGES, _CYCLES, _COUNTS)
 
 
+def triangle_count_broadcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the same triangles by a map-side join, as long as the network is small enough."""
+    return triangles.triangle_count_broadcast(read_table(spark, data_dir, "follows"))
+
+
+TRIANGLE_COUNT_BROADCAST_SQL = TRIANGLE_COUNT_SQL
+
+
 def approx_triangle_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the number of follower triangles from a sample of the work of an exact count."""
     return triangles.approximate_triangle_count(read_table(spark, data_dir, "follows"))

@@ -12,6 +12,8 @@ _STANDALONE_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Loops wait for observed metrics, which arrive through this queue and must not be dropped.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
 }
 
 
@@ -38,14 +40,14 @@ def in_session(spark: SparkSession, frame: DataFrame) -> DataFrame:
     """The rows of ``frame``, planned under the settings of ``spark``."""
     if frame.sparkSession is spark:
         return frame
-    # A union belongs to the session of its left side, and the optimizer removes the empty branch.
-    return empty_frame(spark, frame.schema).union(frame)
+    # A join belongs to the session of its left side, and the optimizer removes an empty side.
+    return empty_frame(spark, StructType()).join(frame, F.lit(False), "right")
 
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows that the optimizer knows to be empty."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in _struct(schema)]
-    return spark.range(0).select(*nulls).limit(0)
+    return spark.range(0).select(*nulls).where(F.lit(False))
 
 
 def literal_frame(spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str) -> DataFrame:

@@ -12,7 +12,13 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.functions.parsing import to_finite_double, to_integer, to_integer_list
+from linkrank.functions.parsing import (
+    evaluated_once,
+    is_complete_list,
+    to_finite_double,
+    to_integer,
+    to_integer_list,
+)
 from linkrank.plans.checkpoints import checkpoint_and_measure
 from linkrank.plans.skew import HotKeys, lookup
 from linkrank.sources.text import MalformedInputError, read_lines
@@ -26,25 +32,20 @@ def parse_adjacency(lines: DataFrame) -> DataFrame:
     ``reason`` is null on a valid line. Otherwise it names the first part that is wrong: ``fields``,
     ``id``, ``neighbor`` or ``rank``.
     """
-    fields = F.col("_fields")
+    values = {
+        "id": to_integer(F.get("_fields", 0)),
+        "neighbors": to_integer_list(F.get("_fields", 1)),
+        "rank": to_finite_double(F.get("_fields", 2)),
+    }
     reason = (
-        F.when(F.size(fields) < 3, "fields")
+        F.when(F.size("_fields") < 3, "fields")
         .when(F.col("id").isNull(), "id")
-        .when(F.col("neighbors").isNull(), "neighbor")
+        .when(~is_complete_list(F.col("neighbors")), "neighbor")
         .when(F.col("rank").isNull(), "rank")
     )
-    return (
-        lines.withColumn("_fields", F.split("line", ":", 4))
-        .withColumns(
-            {
-                "id": to_integer(F.get(fields, 0)),
-                "neighbors": to_integer_list(F.get(fields, 1)),
-                "rank": to_finite_double(F.get(fields, 2)),
-            }
-        )
-        .withColumn("reason", reason)
-        .drop("_fields")
-    )
+    parsed = lines.withColumn("_fields", F.split("line", ":", 4)).withColumns(values)
+    results = {name: F.col(name) for name in values}
+    return parsed.select(*lines.columns, evaluated_once(**results, reason=reason))
 
 
 def neighbor_text() -> Column:
@@ -52,6 +53,15 @@ def neighbor_text() -> Column:
     return F.array_join(F.col("neighbors").cast("array<string>"), ",")
 
 
+def _valid_id() -> Column:
+    return F.when(F.col("reason").isNull(), F.col("id"))
+
+
+def _origin() -> Column:
+    """Tells a kept line from the other lines of its id, without carrying its text around."""
+    return F.xxhash64("line", "file_name")
+
+
 class AdjacencyFiles:
     """A file or folder of adjacency lines, sorted into one record per vertex and faulty lines.
 
@@ -66,21 +76,23 @@ class AdjacencyFiles:
     @cached_property
     def _scan(self) -> tuple[DataFrame, dict[str, Any]]:
         """The kept line of each id and a tally of faults. Invalid lines share the null id."""
-        valid_id = F.when(F.col("reason").isNull(), F.col("id"))
-        groups = self._lines.groupBy(valid_id.alias("id")).agg(
+        groups = self._lines.groupBy(_valid_id()).agg(
             F.min(F.struct("line", "file_name")).alias("kept"), F.count("*").alias("valid_lines")
         )
+        # Parsing the kept line again is cheaper than shuffling it both as text and as numbers.
+        groups = parse_adjacency(groups.select("kept.*", "valid_lines")).select(
+            _valid_id().alias("id"), "neighbors", "rank", "valid_lines", "file_name", _origin().alias("kept")
+        )
         invalid = F.col("id").isNull()
         repeated = ~invalid & (F.col("valid_lines") > 1)
-        groups, tally = checkpoint_and_measure(
+        return checkpoint_and_measure(
             groups,
             invalid_lines=F.coalesce(F.sum(F.when(invalid, F.col("valid_lines"))), F.lit(0)),
-            invalid_example=F.min(F.when(invalid, F.col("kept.file_name"))),
+            invalid_example=F.min(F.when(invalid, F.col("file_name"))),
             repeated_ids=F.count_if(repeated),
             repeated_example=F.min(F.when(repeated, F.col("id"))),
             most_lines=F.coalesce(F.max("valid_lines"), F.lit(0)),
         )
-        return groups, tally
 
     def valid_lines(self) -> DataFrame:
         """``id, neighbors, rank`` for every valid line, repeated ids included."""
@@ -89,8 +101,7 @@ class AdjacencyFiles:
     def records(self) -> DataFrame:
         """``id, neighbors, rank, valid_lines`` for every vertex."""
         groups, _ = self._scan
-        kept = groups.where(F.col("id").isNotNull()).select("kept.line", "valid_lines")
-        return parse_adjacency(kept).select("id", "neighbors", "rank", "valid_lines")
+        return groups.where(F.col("id").isNotNull()).drop("file_name", "kept")
 
     def faults(self) -> DataFrame:
         """``file_name, line, reason, copies, dropped`` for every line that a strict read rejects.
@@ -99,19 +110,17 @@ class AdjacencyFiles:
         of copies that a lenient read leaves out: all of them, except for the one it keeps.
         """
         groups, tally = self._scan
-        repeated = groups.where(F.col("id").isNotNull() & (F.col("valid_lines") > 1)).select(
-            "id", F.xxhash64("kept.line", "kept.file_name").alias("kept")
-        )
+        repeated = groups.where(F.col("id").isNotNull() & (F.col("valid_lines") > 1))
         lines = lookup(
-            self._lines.withColumn("id", F.when(F.col("reason").isNull(), F.col("id"))),
-            repeated,
+            self._lines.withColumn("id", _valid_id()),
+            repeated.select("id", "kept"),
             "id",
             "left",
             hot=HotKeys.from_counts(groups, "id", "valid_lines", tally["most_lines"]),
             table_rows=tally["repeated_ids"],
         )
         reason = F.coalesce("reason", F.when(F.col("kept").isNotNull(), "repeated_id"))
-        is_kept = F.col("kept").eqNullSafe(F.xxhash64("line", "file_name"))
+        is_kept = F.col("kept").eqNullSafe(_origin())
         return (
             lines.withColumn("reason", reason)
             .where(F.col("reason").isNotNull())

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.functions.parsing import to_integer
+from linkrank.functions.parsing import evaluated_once, to_integer
 from linkrank.sources.text import read_lines
 
 
@@ -13,10 +13,10 @@ def read_follower_lines(spark: SparkSession, path: str) -> DataFrame:
     A valid line is exactly two 64-bit integers, which may be surrounded by spaces. On any other
     line at least one of ``src`` and ``dst`` is null.
     """
-    fields = F.split("line", ",", 2)
+    src, dst = (to_integer(F.trim(F.get("fields", index))) for index in range(2))
     return (
         read_lines(spark, path)
-        .withColumn("src", to_integer(F.trim(F.get(fields, 0))))
-        .withColumn("dst", to_integer(F.trim(F.get(fields, 1))))
+        .withColumn("fields", F.split("line", ",", 2))
+        .select("file_name", "line", evaluated_once(src=src, dst=dst))
         .withColumn("valid", F.col("src").isNotNull() & F.col("dst").isNotNull())
     )

@@ -9,20 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank import storage
-from linkrank.functions.parsing import to_finite_double, to_integer
+from linkrank.functions.parsing import evaluated_once, to_finite_double, to_integer
 from linkrank.session import empty_frame
 
-_TUPLE = r"\A\(([^,]*+),([^)]*+)\)\z"
-
 
 def parse_rank_tuples(lines: DataFrame) -> DataFrame:
     """Add ``id``, ``rank`` and ``valid`` to a table with a ``line`` column."""
-    return lines.withColumns(
-        {
-            "id": to_integer(F.regexp_extract("line", _TUPLE, 1)),
-            "rank": to_finite_double(F.regexp_extract("line", _TUPLE, 2)),
-        }
-    ).withColumn("valid", F.col("id").isNotNull() & F.col("rank").isNotNull())
+    line = F.col("line")
+    inside = F.when(line.startswith("(") & line.endswith(")"), F.substring(line, 2, F.length(line) - 2))
+    values = evaluated_once(id=to_integer(F.get("_fields", 0)), rank=to_finite_double(F.get("_fields", 1)))
+    parsed = lines.withColumn("_fields", F.split(inside, ",", 2)).select(*lines.columns, values)
+    return parsed.withColumn("valid", F.col("id").isNotNull() & F.col("rank").isNotNull())
 
 
 def write_rank_tuples(ranks: DataFrame, path: str, single_file: bool = False) -> None:

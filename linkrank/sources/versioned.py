@@ -9,6 +9,7 @@ time.
 import uuid
 from collections.abc import Iterable, Sequence
 from datetime import date
+from posixpath import dirname
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -128,11 +129,11 @@ class HistoryTable(_VersionedFolder):
 
     def _current(self) -> dict[date, str]:
         """The relative folder of each date in the last version that wrote it."""
-        current = {}
-        for folder in self._committed().values():
-            for name in storage.find(self.spark, f"{self.path}/{folder}", f"{self._partition_by}=*"):
-                current[date.fromisoformat(name.partition("=")[2])] = f"{folder}/{name}"
-        return current
+        versions = {folder: version for version, folder in self._committed().items()}
+        written = storage.find(self.spark, self.path, f"version=*/attempt=*/{self._partition_by}=*")
+        committed = [folder for folder in written if dirname(folder) in versions]
+        committed.sort(key=lambda folder: versions[dirname(folder)])
+        return {date.fromisoformat(folder.rpartition("=")[2]): folder for folder in committed}
 
 
 class UpsertTable(_VersionedFolder):

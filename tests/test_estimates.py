@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from linkrank.operators import communities, distances, embeddings, reach, triangles, walks
+from linkrank.operators import betweenness, communities, embeddings, reach, triangles, walks
 from linkrank.operators.rank_reports import rank_quantiles
 from linkrank.queries import catalog
 from tests import brute_force
@@ -119,7 +119,7 @@ def test_a_surfer_returns_from_a_dead_end(spark):
 
 def test_betweenness_is_exact_with_every_vertex_as_a_pivot(spark):
     pairs = random_pairs(9, 20, 70)
-    found = distances.approximate_betweenness(edge_table(spark, pairs + ODD_ROWS), pivots=100)
+    found = betweenness.approximate_betweenness(edge_table(spark, pairs + ODD_ROWS), pivots=100)
     assert by_id(found, "betweenness") == pytest.approx(brute_force.betweenness(pairs))
 
 
@@ -127,7 +127,7 @@ def test_a_few_pivots_find_the_brokers(spark):
     groups = [range(start, start + 40) for start in (0, 100)]
     pairs = [pair for group in groups for pair in itertools.permutations(group, 2)]
     pairs += [*itertools.pairwise([0, 50, 100, 50, 0])]
-    scores = by_id(distances.approximate_betweenness(edge_table(spark, pairs)), "betweenness")
+    scores = by_id(betweenness.approximate_betweenness(edge_table(spark, pairs)), "betweenness")
     assert set(sorted(scores, key=scores.get)[-3:]) == {0, 50, 100}
     assert scores[50] == pytest.approx(2 * 40 * 40, rel=0.2)
 
@@ -141,7 +141,7 @@ def test_communities_of_the_stored_graph_are_modular(spark, small_data):
 def test_planted_communities_are_found_and_measured(spark):
     cliques = [range(start, start + 8) for start in range(0, 40, 10)]
     pairs = [pair for clique in cliques for pair in itertools.combinations(clique, 2)] + [(0, 10), (11, 20)]
-    members, modularity = communities.find_communities(edge_table(spark, pairs + ODD_ROWS), levels=2)
+    members, modularity = communities.find_communities(edge_table(spark, pairs + ODD_ROWS))
     expected = {vertex: clique[0] for clique in cliques for vertex in clique}
     assert by_id(members, "community") == expected
     assert modularity == pytest.approx(brute_force.modularity(pairs, expected))

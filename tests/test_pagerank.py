@@ -138,6 +138,11 @@ def test_bad_options_are_rejected(spark, options):
         linkrank.pagerank(edge_table(spark, [(1, 2)]), **options)
 
 
+def test_a_repeated_vertex_is_rejected(spark):
+    with pytest.raises(ValueError, match="2 is repeated"):
+        linkrank.pagerank(edge_table(spark, [(1, 2)]), vertex_table(spark, [1, 2, 2]))
+
+
 def test_settling_needs_teleports(spark):
     with pytest.raises(ValueError):
         linkrank.pagerank_converged(edge_table(spark, [(1, 2)]), vertex_table(spark, [1, 2]), alpha=0)
@@ -150,6 +155,15 @@ def test_the_error_bound_holds_where_a_ring_fills_slowly(spark):
     assert sum(abs(rank - settled[vertex]) for vertex, rank in by_id(estimate).items()) <= 0.05
 
 
+def test_the_estimate_waits_for_a_small_trap_among_the_leaders(spark):
+    pairs = [(vertex, (vertex + 1) % 3000) for vertex in range(3000)]
+    pairs += [(vertex, 3000) for vertex in range(0, 3001, 300)]
+    estimate = approximate_pagerank(edge_table(spark, pairs), vertex_table(spark, range(3001)))
+    settled = brute_force.pagerank(pairs, range(3001), 100)
+    assert settled[3000] >= 20 / 3001
+    assert by_id(estimate)[3000] == pytest.approx(settled[3000], rel=0.15)
+
+
 def test_sets_beyond_one_pass_are_ranked_too(spark, monkeypatch):
     monkeypatch.setattr(vertex_sets, "COLUMNS_PER_PASS", 2)
     ring = edge_table(spark, [(vertex, (vertex + 1) % 4) for vertex in range(4)])

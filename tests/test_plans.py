@@ -72,7 +72,7 @@ def test_a_loop_leaves_only_its_last_state_behind(spark):
         result = loop.result(state)
     assert rows_of(result) == [(value,) for value in range(3, 13)]
     assert len(set(shared.iterdir()) - files_before) == 1
-    assert not cached.is_cached
+    assert not cached.storageLevel.useMemory
     assert result.sparkSession is spark
     assert spark.conf.getAll == settings_before
 
@@ -103,6 +103,11 @@ def test_lookup_equals_a_join(unassisted, cluster_scale, how):
     assert rows_of(skew.lookup(rows, values, "src", how)) == rows_of(rows.join(values, "src", how))
 
 
+def test_hot_keys_match_across_integer_widths(unassisted, cluster_scale):
+    rows = table(unassisted, [(1,)] * 50, "src INT")
+    assert skew.lookup(rows, edge_table(unassisted, [(1, 7), (2**40, 8)]), "src").count() == 50
+
+
 def test_lookup_spreads_even_copies_of_one_row(unassisted, cluster_scale):
     rows = edge_table(unassisted, [(0, 0)] * 900 + [(key, 0) for key in range(100)]).repartition(8)
     values = unassisted.range(100).toDF("src")
