@@ -14,7 +14,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from linkrank import storage
-from linkrank.jobs import edge_tables, file_ranking, loading, streams, table_ranking, triangle_counts
+from linkrank.jobs import (
+    edge_tables,
+    file_ranking,
+    loading,
+    streams,
+    table_ranking,
+    triangle_counts,
+)
 from linkrank.queries.catalog import ANALYSES
 from linkrank.session import build_session
 
@@ -70,7 +77,9 @@ def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
     if parameter.default is parameter.empty:
         parser.add_argument(parameter.name, **settings)
     else:
-        parser.add_argument(option, default=parameter.default, help="default: %(default)s", **settings)
+        parser.add_argument(
+            option, default=parameter.default, help="default: %(default)s", **settings
+        )
 
 
 def _kind(parameter: inspect.Parameter) -> type:

@@ -29,3 +29,11 @@ def loop_constant(value: float) -> Column:
     """
     item = f"double('{value!r}')"
     return F.expr(f"array({item}, {item})[int(id & 1)]")
+
+
+def per_index(template: str, count: int, separator: str = ", ") -> str:
+    """A SQL fragment spelled out for each index ``{i}`` of an array with ``count`` items.
+
+    Unlike a higher-order function, this stays inside generated code and can be aggregated.
+    """
+    return separator.join(template.format(i=index) for index in range(count))

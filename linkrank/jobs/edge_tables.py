@@ -24,7 +24,9 @@ def edge_table(spark: SparkSession, path: str) -> SnapshotTable:
     return SnapshotTable(spark, path, SCHEMAS["follows"])
 
 
-def merge_follow_changes(events: DataFrame, table: str, edges: DataFrame | None = None) -> DataFrame:
+def merge_follow_changes(
+    events: DataFrame, table: str, edges: DataFrame | None = None
+) -> DataFrame:
     """Merge a log of follows and unfollows into an edge table, and return the table.
 
     Merging the same log again changes nothing, and readers see the old table until the new one is
@@ -51,7 +53,9 @@ def add_sink_edges(
     uses = edges.where((F.col("src") == sink_id) | (F.col("dst") == sink_id)).select("src")
     use_count = uses.union(vertices.where(F.col("id") == sink_id).select("id")).count()
     if use_count:
-        log.warning("the sink id %d is already in use, on %d vertex or edge rows", sink_id, use_count)
+        log.warning(
+            "the sink id %d is already in use, on %d vertex or edge rows", sink_id, use_count
+        )
     return write_table(route_dangling_to_sink(vertices, edges, sink_id), output)
 
 

@@ -9,7 +9,13 @@ from linkrank import storage
 from linkrank.functions.numeric import DEFAULT_ALPHA
 from linkrank.operators.graph import adjacency_to_edges
 from linkrank.operators.pagerank import pagerank_adjacency, pagerank_fixed_rules, with_ranks
-from linkrank.operators.surfer import DEFAULT_ITERATIONS, Surfer, check_alpha, check_iterations, surf
+from linkrank.operators.surfer import (
+    DEFAULT_ITERATIONS,
+    Surfer,
+    check_alpha,
+    check_iterations,
+    surf,
+)
 from linkrank.sources.adjacency import AdjacencyFiles, write_adjacency
 from linkrank.sources.chains import chain_adjacency
 from linkrank.sources.versioned import SnapshotTable
@@ -63,14 +69,20 @@ class ResumableRanking:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
-        self._neighbors = SnapshotTable(spark, f"{folder}/neighbors", "id BIGINT, neighbors ARRAY<BIGINT>")
-        self._ranks = SnapshotTable(spark, f"{folder}/ranks", "id BIGINT, rank DOUBLE, alpha DOUBLE", keep=1)
+        self._neighbors = SnapshotTable(
+            spark, f"{folder}/neighbors", "id BIGINT, neighbors ARRAY<BIGINT>"
+        )
+        self._ranks = SnapshotTable(
+            spark, f"{folder}/ranks", "id BIGINT, rank DOUBLE, alpha DOUBLE", keep=1
+        )
 
     def completed(self) -> int | None:
         """The number of saved iterations, or ``None`` if the input has not been loaded yet."""
         return self._ranks.latest_version()
 
-    def load(self, source: str, quarantine: str | None = None, alpha: float = DEFAULT_ALPHA) -> None:
+    def load(
+        self, source: str, quarantine: str | None = None, alpha: float = DEFAULT_ALPHA
+    ) -> None:
         """Save the records of the adjacency files in ``source`` as iteration 0."""
         files = AdjacencyFiles(self._spark, source)
         if self._neighbors.latest_version() is None:
@@ -82,10 +94,14 @@ class ResumableRanking:
         """Run and save the iterations up to that number which are still missing."""
         completed = self.completed()
         if completed is None or completed > iterations:
-            raise ValueError(f"cannot get to iteration {iterations} from the saved iteration {completed}")
+            raise ValueError(
+                f"cannot get to iteration {iterations} from the saved iteration {completed}"
+            )
         saved = self._ranks.read()
         if not saved.where(F.col("alpha") != alpha).isEmpty():
-            raise ValueError(f"the saved iterations were not run with the teleport probability {alpha}")
+            raise ValueError(
+                f"the saved iterations were not run with the teleport probability {alpha}"
+            )
         surf(
             adjacency_to_edges(self._neighbors.read()),
             saved,

@@ -14,7 +14,9 @@ from linkrank.sources.tables import write_table
 from linkrank.sources.versioned import HistoryTable
 
 
-def _screened_records(spark: SparkSession, source: str, output: str, quarantine: str | None) -> DataFrame:
+def _screened_records(
+    spark: SparkSession, source: str, output: str, quarantine: str | None
+) -> DataFrame:
     storage.require_absent(spark, output, quarantine)
     files = AdjacencyFiles(spark, source)
     files.screen(quarantine)
@@ -38,7 +40,9 @@ def convert_adjacency_files(
 
     Without a ``quarantine`` table for them, an invalid line or a repeated id fails the job.
     """
-    return write_table(adjacency_to_edges(_screened_records(spark, source, output, quarantine)), output)
+    return write_table(
+        adjacency_to_edges(_screened_records(spark, source, output, quarantine)), output
+    )
 
 
 def validate_adjacency_files(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -53,7 +57,9 @@ def export_adjacency_files(vertices: DataFrame, edges: DataFrame, output: str) -
     write_adjacency(edges_to_adjacency(uniform_ranks(vertices), edges), output)
 
 
-def load_follower_lists(spark: SparkSession, source: str, output: str, quarantine: str) -> DataFrame:
+def load_follower_lists(
+    spark: SparkSession, source: str, output: str, quarantine: str
+) -> DataFrame:
     """Load follower lists into a table of ``src, dst, copies``, setting invalid lines aside."""
     storage.require_absent(spark, output, quarantine)
     lines = read_follower_lines(spark, source)
@@ -75,7 +81,8 @@ def rank_quarantine(spark: SparkSession, path: str) -> HistoryTable:
 def load_rank_runs(spark: SparkSession, source: str, history: str, quarantine: str) -> DataFrame:
     """Load one folder of rank files per run into a history table, and return the whole history.
 
-    The runs under ``source`` replace their earlier loads in both tables. Other runs stay as they are.
+    The runs under ``source`` replace their earlier loads in both tables. Other runs stay as they
+    are.
     """
     runs = list_runs(spark, source)
     lines = parse_rank_tuples(read_run_lines(spark, source))

@@ -35,7 +35,7 @@ def stream_adjacency_files(
 ) -> None:
     """Load the adjacency files that land in ``source`` into tables under ``folder``.
 
-    With an ``interval`` such as "1 minute" the job keeps watching. Otherwise it catches up and stops.
+    With an ``interval`` such as "1 minute" the job keeps watching. Otherwise it only catches up.
     """
     _run(AdjacencyLoad(spark, folder), watch_lines(spark, source, files_per_batch), interval)
 
@@ -50,9 +50,11 @@ def stream_follow_events(
 ) -> None:
     """Keep a ``report`` under ``folder`` up to date with the event files that land in ``source``.
 
-    With an ``interval`` such as "1 minute" the job keeps watching. Otherwise it catches up and stops.
+    With an ``interval`` such as "1 minute" the job keeps watching. Otherwise it only catches up.
     """
-    _run(EVENT_REPORTS[report](spark, folder), watch_events(spark, source, files_per_batch), interval)
+    _run(
+        EVENT_REPORTS[report](spark, folder), watch_events(spark, source, files_per_batch), interval
+    )
 
 
 def stream_triangles(
@@ -64,7 +66,7 @@ def stream_triangles(
 ) -> None:
     """Keep under ``folder`` the triangles that the events in ``source`` close on top of ``edges``.
 
-    With an ``interval`` such as "1 minute" the job keeps watching. Otherwise it catches up and stops.
+    With an ``interval`` such as "1 minute" the job keeps watching. Otherwise it only catches up.
     """
     spark = edges.sparkSession
     _run(NewTriangles(spark, folder, edges), watch_events(spark, source, files_per_batch), interval)

@@ -9,7 +9,11 @@ from linkrank import storage
 from linkrank.functions.numeric import DEFAULT_ALPHA
 from linkrank.operators.changes import apply_follow_events, latest_follows, rank_changes
 from linkrank.operators.pagerank import pagerank
-from linkrank.operators.pagerank_variants import pagerank_by_quarter, quarters_with_follows, warm_pagerank
+from linkrank.operators.pagerank_variants import (
+    pagerank_by_quarter,
+    quarters_with_follows,
+    warm_pagerank,
+)
 from linkrank.operators.propagation import total_rank
 from linkrank.operators.surfer import DEFAULT_ITERATIONS
 from linkrank.operators.vertex_sets import COLUMNS_PER_PASS
@@ -70,7 +74,7 @@ def rank_network(
     alpha: float = DEFAULT_ALPHA,
     iterations: int = DEFAULT_ITERATIONS,
 ) -> DataFrame:
-    """Rank a network and publish it as the table ``output/table`` and the files ``output/tuples``."""
+    """Rank a network, and write the table ``output/table`` and the files ``output/tuples``."""
     storage.require_absent(vertices.sparkSession, output)
     ranks = write_table(pagerank(edges, vertices, iterations, alpha=alpha), f"{output}/table")
     _publish_tuples(ranks, f"{output}/tuples")
@@ -116,7 +120,9 @@ def quarterly_ranks(spark: SparkSession, path: str) -> HistoryTable:
     return HistoryTable(spark, path, "quarter_start DATE, id BIGINT, rank DOUBLE", "quarter_start")
 
 
-def backfill_quarters(edges: DataFrame, history: str, quarters_per_pass: int = COLUMNS_PER_PASS) -> DataFrame:
+def backfill_quarters(
+    edges: DataFrame, history: str, quarters_per_pass: int = COLUMNS_PER_PASS
+) -> DataFrame:
     """Rank the graph as of each quarter that ``history`` still lacks, and return the whole history.
 
     Every pass commits its quarters, so a restarted backfill goes on with the first unfinished one.

@@ -1 +1 @@
-"""Models trained on the follower graph with Spark ML. Each is saved and scored from its saved copy."""
+"""Spark ML models of the follower graph. Each is saved, and scores with its saved copy."""

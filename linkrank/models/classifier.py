@@ -1,4 +1,4 @@
-"""Training, saving, scoring and judging a binary classifier on numeric columns."""
+"""Training, saving, scoring and evaluating a binary classifier on numeric columns."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -28,7 +28,10 @@ class Scored(NamedTuple):
 
 def feature_columns(features: dict[str, Column]) -> list[Column]:
     """The named features as doubles without nulls."""
-    return [F.coalesce(value.cast("double"), F.lit(MISSING)).alias(name) for name, value in features.items()]
+    return [
+        F.coalesce(value.cast("double"), F.lit(MISSING)).alias(name)
+        for name, value in features.items()
+    ]
 
 
 def train(examples: DataFrame, key: str, features: Sequence[str], path: str) -> None:
@@ -36,7 +39,9 @@ def train(examples: DataFrame, key: str, features: Sequence[str], path: str) ->
 
     The rows are laid out by their unique ``key``, so the same examples always give the same forest.
     """
-    examples, count = checkpoint_and_count(examples.select(key, F.col("label").cast("double"), *features))
+    examples, count = checkpoint_and_count(
+        examples.select(key, F.col("label").cast("double"), *features)
+    )
     spark = examples.sparkSession
     # One blank example per class makes the forest well defined when labels are few or one-sided.
     blanks = literal_frame(spark, [(0.0,), (1.0,)], "label DOUBLE")
@@ -52,14 +57,14 @@ def train(examples: DataFrame, key: str, features: Sequence[str], path: str) ->
 
 
 def score(rows: DataFrame, path: str, name: str) -> DataFrame:
-    """Add the column ``name``: the probability of a true label under the model saved at ``path``."""
+    """Add the column ``name``: the chance of a true label under the model saved at ``path``."""
     predicted = PipelineModel.load(path).transform(rows)
     return predicted.select(*rows.columns, vector_to_array("probability")[1].alias(name))
 
 
-def area_under_roc(judged: DataFrame, score_column: str) -> float | None:
+def area_under_roc(labeled: DataFrame, score_column: str) -> float | None:
     """The exact chance that a true ``label`` outscores a false one, with ties counting half."""
-    levels = judged.groupBy(score_column).agg(
+    levels = labeled.groupBy(score_column).agg(
         F.count_if("label").cast("double").alias("true"), F.count_if(~F.col("label")).alias("false")
     )
     true, false = F.col("true"), F.col("false")

@@ -18,7 +18,9 @@ from linkrank.plans.skew import HotKeys, lookup
 log = logging.getLogger(__name__)
 
 
-def _with_features(events: DataFrame, accounts: DataFrame, follows: DataFrame) -> tuple[DataFrame, list[str]]:
+def _with_features(
+    events: DataFrame, accounts: DataFrame, follows: DataFrame
+) -> tuple[DataFrame, list[str]]:
     """Add to each event what the stored graph says about its two ends, and name those columns."""
     tied = checkpoint(ties(follows))
     profiles = checkpoint(accounts.join(tie_degrees(tied), "id", "full"))
@@ -54,9 +56,11 @@ def score_follow_backs(
     """``event_id, src, dst, score`` for the follow events from ``cutoff`` on.
 
     The model learns only from follows whose whole answer window lies before the cutoff, so no later
-    event has any part in a label. What became of the scored follows only judges the scores.
+    event has any part in a label. What became of the scored follows only evaluates the scores.
     """
-    outcomes = first_answers(follow_events(events)).withColumn("label", F.col("answered_at").isNotNull())
+    outcomes = first_answers(follow_events(events)).withColumn(
+        "label", F.col("answered_at").isNotNull()
+    )
     described, features = _with_features(outcomes, accounts, follows)
     described = checkpoint(described)
     settled = described.where(F.col("followed_at") < cutoff - ANSWER_WINDOW)

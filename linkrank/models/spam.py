@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.times import utc_date
 from linkrank.models import classifier
+from linkrank.operators.cohesion import trios_per_vertex
 from linkrank.operators.degrees import tie_degrees
 from linkrank.operators.ties import TrioSearch, ties
-from linkrank.operators.cohesion import trios_per_vertex
 from linkrank.plans.checkpoints import checkpoint
 
 log = logging.getLogger(__name__)
@@ -54,14 +54,18 @@ def score_spam_accounts(
 ) -> classifier.Scored:
     """``id, spam_score`` for every account, learned from the moderators' labels before ``cutoff``.
 
-    Later labels only judge the scores.
+    Later labels only evaluate the scores.
     """
     features = checkpoint(account_features(accounts, follows))
     labels = reviews.where(F.col("is_spam").isNotNull()).withColumnRenamed("is_spam", "label")
     is_early = F.col("reviewed_at") < cutoff
-    classifier.train(features.join(labels.where(is_early), "id"), "id", features.columns[1:], model_path)
+    classifier.train(
+        features.join(labels.where(is_early), "id"), "id", features.columns[1:], model_path
+    )
 
-    scores = checkpoint(classifier.score(features, model_path, "spam_score").select("id", "spam_score"))
+    scores = checkpoint(
+        classifier.score(features, model_path, "spam_score").select("id", "spam_score")
+    )
     quality = classifier.area_under_roc(scores.join(labels.where(~is_early), "id"), "spam_score")
     log.info("area under the ROC curve on the later labels: %s", quality)
     return classifier.Scored(scores, quality)

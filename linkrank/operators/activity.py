@@ -36,19 +36,25 @@ def first_answers(follows: DataFrame, window: timedelta = ANSWER_WINDOW) -> Data
             "down": F.when(~rising, time),
         }
     )
+    # Both windows run backwards in time, so the rows before the current one are the later ones.
     slot = ["low", "high", "slot"]
-    earlier_rows = Window.unboundedPreceding, -1
-    later_events = Window.partitionBy(*slot).orderBy(F.unix_micros(time).desc()).rangeBetween(*earlier_rows)
-    later_slots = Window.partitionBy("low", "high").orderBy(F.desc("slot")).rowsBetween(*earlier_rows)
+    slots_of_pair = Window.partitionBy("low", "high").orderBy(F.desc("slot"))
+    events_of_slot = Window.partitionBy(*slot).orderBy(F.unix_micros(time).desc())
+    later_slots = slots_of_pair.rowsBetween(Window.unboundedPreceding, -1)
+    later_events = events_of_slot.rangeBetween(Window.unboundedPreceding, -1)
+
     beyond_slot = events.groupBy(*slot).agg(
-        *(F.min(F.min(way)).over(later_slots).alias(f"next_{way}") for way in ("up", "down"))
-    )
-    next_up, next_down = (
-        F.coalesce(F.min(way).over(later_events), f"next_{way}") for way in ("up", "down")
+        F.min(F.min("up")).over(later_slots).alias("next_up"),
+        F.min(F.min("down")).over(later_slots).alias("next_down"),
     )
-    answered = events.join(beyond_slot, slot).withColumn("answer", F.when(rising, next_down).otherwise(next_up))
+    next_up = F.coalesce(F.min("up").over(later_events), "next_up")
+    next_down = F.coalesce(F.min("down").over(later_events), "next_down")
     in_time = F.when(F.col("answer") <= shifted(time, window), F.col("answer"))
-    return answered.select("event_id", "src", "dst", time.alias("followed_at"), in_time.alias("answered_at"))
+    return (
+        events.join(beyond_slot, slot)
+        .withColumn("answer", F.when(rising, next_down).otherwise(next_up))
+        .select("event_id", "src", "dst", time.alias("followed_at"), in_time.alias("answered_at"))
+    )
 
 
 def follow_bursts(
@@ -66,10 +72,16 @@ def follow_bursts(
     continues = F.col("first") <= shifted(F.lag("last").over(in_order), gap)
     slots, sizes = checkpoint_and_measure(
         events.groupBy(*slot)
-        .agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"), F.count("*").alias("events"))
+        .agg(
+            F.min("event_time").alias("first"),
+            F.max("event_time").alias("last"),
+            F.count("*").alias("events"),
+        )
         .withColumn("opening", F.when(~continues.eqNullSafe(True), F.col("first")))
         .withColumn("started_at", F.max("opening").over(in_order))
-        .withColumns({"ended_at": F.max("last").over(burst), "follow_count": F.sum("events").over(burst)})
+        .withColumns(
+            {"ended_at": F.max("last").over(burst), "follow_count": F.sum("events").over(burst)}
+        )
         .where(F.col("follow_count") >= min_events),
         slots=F.count("*"),
         fullest=F.coalesce(F.max("events"), F.lit(0)),

@@ -10,7 +10,7 @@ from linkrank.operators.graph import complete_links
 
 
 def is_usable_event() -> Column:
-    """True for a complete ``follow`` or ``unfollow`` event, and false, never null, for any other."""
+    """True for a complete ``follow`` or ``unfollow`` event, and false (not null) otherwise."""
     known_kind = F.coalesce(F.col("kind").isin("follow", "unfollow"), F.lit(False))
     complete = F.col("src").isNotNull() & F.col("dst").isNotNull() & F.col("event_time").isNotNull()
     return known_kind & complete
@@ -40,7 +40,8 @@ def last_events(events: DataFrame) -> DataFrame:
 
 def latest_follows(follows: DataFrame) -> DataFrame:
     """An edge table, ``src, dst, followed_at``: each complete pair once, with its latest time."""
-    return complete_links(follows).groupBy("src", "dst").agg(F.max("followed_at").alias("followed_at"))
+    pairs = complete_links(follows).groupBy("src", "dst")
+    return pairs.agg(F.max("followed_at").alias("followed_at"))
 
 
 def apply_follow_events(edges: DataFrame, events: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ def apply_follow_events(edges: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def rank_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """``id, old_rank, new_rank, change``, the last being ``inserted``, ``updated`` or ``deleted``."""
+    """``id, old_rank, new_rank`` and a ``change`` of inserted, updated or deleted."""
     before = old.select("id", F.col("rank").alias("old_rank"), F.lit(True).alias("stored"))
     after = new.select("id", F.col("rank").alias("new_rank"), F.lit(True).alias("fresh"))
     change = (
@@ -60,4 +61,5 @@ def rank_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         .when(F.col("fresh").isNull(), "deleted")
         .otherwise("updated")
     )
-    return before.join(after, "id", "full").select("id", "old_rank", "new_rank", change.alias("change"))
+    compared = before.join(after, "id", "full")
+    return compared.select("id", "old_rank", "new_rank", change.alias("change"))

@@ -16,7 +16,7 @@ def trios_per_vertex(search: TrioSearch) -> DataFrame:
 
 
 def clustering_coefficients(edges: DataFrame) -> DataFrame:
-    """``id, degree, triangles, coefficient``: the share of a vertex's contact pairs that are tied."""
+    """``id, degree, triangles, coefficient``: the share of tied pairs among a vertex's contacts."""
     search = TrioSearch(ties(edges))
     counts = trios_per_vertex(search)
     vertices = search.graph.degrees.join(counts, "id", "left").fillna(0, ["triangles"])
@@ -32,8 +32,8 @@ def _sides(trios: DataFrame) -> DataFrame:
 def triangle_truss(edges: DataFrame) -> DataFrame:
     """``low_id, high_id, support``: the largest set of ties that each lie on two of its triangles.
 
-    Ties on a single triangle are peeled off until none is left. Each tie carries the XOR of the third
-    vertices of its triangles, so a tie that is down to one triangle knows which it is. The
+    Ties on a single triangle are peeled off until none is left. Each tie carries the XOR of the
+    third vertices of its triangles, so a tie that is down to one triangle knows which it is. The
     triangles are therefore searched once and never stored.
     """
     search = TrioSearch(ties(edges))

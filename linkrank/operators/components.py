@@ -1,12 +1,12 @@
 """Connected components, strongly connected components and rank traps.
 
-Both kinds of component come from one search. Every vertex learns the most senior vertex ``above`` it,
-which can reach it, and the most senior one ``below``, which it can reach. Seniority is a pseudo-random
-order headed by the best connected vertex.
+Both kinds of component come from one search. Every vertex learns the most senior vertex ``above``
+it, which can reach it, and the most senior one ``below``, which it can reach. Seniority is a
+pseudo-random order headed by the best connected vertex.
 
-Besides passing labels to its neighbors, a vertex asks its labels for their own labels, and reports a
-new label to its former one on the other side. These shortcuts cross a long chain or ring in about a
-logarithmic number of iterations (after Zhang, Azad and Hu, "FastSV", 2020).
+Besides passing labels to its neighbors, a vertex asks its labels for their own labels, and reports
+a new label to its former one on the other side. These shortcuts cross a long chain or ring in about
+a logarithmic number of iterations (after Zhang, Azad and Hu, "FastSV", 2020).
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,60 +15,75 @@ from pyspark.sql import functions as F
 from linkrank.operators.graph import MeasuredGraph, both_directions, links_among, simple_edges
 from linkrank.operators.ties import ties
 from linkrank.plans.checkpoints import checkpoint_and_measure
-from linkrank.plans.loop import Loop, receive
+from linkrank.plans.loop import Loop, PinnedEdges, receive
 from linkrank.plans.skew import HotKeys, lookup
 from linkrank.session import empty_frame
 
 _SMALLEST_LONG = -(2**63)
 
+# An offer made along an edge is for the label above, and one made against it for the label below.
+_OFFER = ("backward", "if(backward, below, above) AS offer")
+_HAS_NEWS = "NOT (above <=> was_above AND below <=> was_below)"
+
+
+def _neighbor_offers(state: DataFrame, neighbors: PinnedEdges) -> DataFrame:
+    """``id, backward, offer``: the labels that have just changed, passed over the edges."""
+    sent = neighbors.send(state.where(_HAS_NEWS))
+    changed = sent.where("NOT if(backward, below <=> was_below, above <=> was_above)")
+    return changed.selectExpr("id", *_OFFER)
+
+
+def _shortcut_offers(state: DataFrame, sides: list[bool], head: int, asking: int) -> DataFrame:
+    """``id, backward, offer``: the labels' own labels, and the reports to former labels."""
+    by_side = state.withColumn("backward", F.explode(F.lit(sides)))
+    questions = by_side.selectExpr("id", *_OFFER).where(_is_worth_asking("offer", head))
+    hot = HotKeys.of(questions, "offer", at_most=asking)
+    answers = lookup(questions, state.withColumnRenamed("id", "offer"), "offer", hot=hot)
+    reports = by_side.where(_HAS_NEWS).selectExpr("if(backward, was_above, was_below)", *_OFFER)
+    return answers.selectExpr("id", *_OFFER).union(reports)
+
+
+def _is_worth_asking(label: str, head: int) -> Column:
+    return F.expr(f"{label} NOT IN (id, {head})")
+
+
+def _accept_offers(state: DataFrame, offers: DataFrame, head: int, directed: bool) -> DataFrame:
+    """The state in which each label is the most senior of itself and its offers."""
+
+    def seniority(vertex: str) -> str:
+        # The hash of a 64-bit value is one-to-one, so no two vertices are equally senior.
+        return f"(xxhash64({vertex}) ^ (xxhash64({head}L) ^ {_SMALLEST_LONG}L))"
+
+    best_offers, labels = [], []
+    for side, is_for_side in (("above", "NOT backward"), ("below", "backward")):
+        best = f"best_{side}"
+        rating = f"if({is_for_side} OR NOT {directed}, {seniority('offer')}, null)"
+        best_offers.append(F.expr(f"min_by(offer, {rating}) AS {best}"))
+        is_better = f"{best} IS NOT NULL AND {seniority(best)} < {seniority(side)}"
+        labels += [f"if({is_better}, {best}, {side}) AS {side}", f"{side} AS was_{side}"]
+    return receive(state, offers, *best_offers).selectExpr("id", *labels)
+
 
 def _senior_labels(graph: MeasuredGraph, vertices: DataFrame, directed: bool) -> DataFrame:
-    """``id, above, below`` for ``vertices``, some rows of the degrees. Other ids pass nothing on."""
-    backward, vertex = F.col("backward"), F.col("id")
-    above, below, was_above, was_below = map(F.col, ("above", "below", "was_above", "was_below"))
-    label = F.when(backward, below).otherwise(above)
-    is_news = ~label.eqNullSafe(F.when(backward, was_below).otherwise(was_above))
-    has_news = ~(above.eqNullSafe(was_above) & below.eqNullSafe(was_below))
-    former_opposite = F.when(backward, was_above).otherwise(was_below)
-    offer = [backward, label.alias("offer")]
-    each_side = F.explode(F.lit([False, True] if directed else [False]))
+    """``id, above, below`` for ``vertices``, a part of the degrees. Other ids pass nothing on."""
+    state = vertices.selectExpr("id", "id AS above", "id AS below")
+    head = vertices.agg(F.max_by("id", "degree")).first()[0]
+    if head is None:
+        return state
+    state = state.selectExpr("*", "bigint(null) AS was_above", "bigint(null) AS was_below")
+    sides = [False, True] if directed else [False]
+    news = F.count_if(F.expr(_HAS_NEWS))
+    asking = sum(F.count_if(_is_worth_asking(side, head)) for side in ("above", "below"))
 
     with Loop(graph.spark, 2 * graph.edge_count) as loop:
         neighbors = loop.pin(both_directions(graph.edges), graph.hubs)
-        state, progress = loop.advance(
-            vertices.selectExpr(
-                "*", "id AS above", "id AS below", "bigint(null) AS was_above", "bigint(null) AS was_below"
-            ),
-            news=F.count("*"),
-            head=F.max_by("id", F.struct("degree", "id")),
-        )
-        head = F.lit(progress["head"]).cast("bigint")
-        asks_above, asks_below, asks = ((side != vertex) & (side != head) for side in (above, below, label))
-        metrics = {"news": F.count_if(has_news), "asking": F.count_if(asks_above) + F.count_if(asks_below)}
-
-        def seniority(value: Column | str) -> Column:
-            # The hash of a 64-bit value is one-to-one, so no two vertices are equally senior.
-            return F.xxhash64(value).bitwiseXOR(F.xxhash64(head).bitwiseXOR(_SMALLEST_LONG))
-
-        best_offers, updates = [], [vertex]
-        for side, is_for_side in (("above", ~backward), ("below", backward)):
-            best = F.col(f"best_{side}")
-            rating = F.when(is_for_side | F.lit(not directed), seniority("offer"))
-            best_offers.append(F.min_by("offer", rating).alias(f"best_{side}"))
-            is_better = best.isNotNull() & (seniority(best) < seniority(side))
-            updates += [F.when(is_better, best).otherwise(F.col(side)).alias(side), F.col(side).alias(f"was_{side}")]
-
+        progress = {"news": graph.vertex_count, "asking": 0}
         while progress["news"]:
-            changed = state.where(has_news)
-            offers = neighbors.send(changed).where(is_news).select(vertex, *offer)
-            if progress.get("asking"):
-                reports = changed.withColumn("backward", each_side).select(former_opposite, *offer)
-                questions = state.withColumn("backward", each_side).where(asks).select(vertex, *offer)
-                hot = HotKeys.of(questions, "offer", at_most=progress["asking"])
-                asked = state.withColumnRenamed("id", "offer")
-                answers = lookup(questions, asked, "offer", hot=hot).select(vertex, *offer)
-                offers = offers.union(reports).union(answers)
-            state, progress = loop.advance(receive(state, offers, *best_offers).select(updates), **metrics)
+            offers = _neighbor_offers(state, neighbors)
+            if progress["asking"]:
+                offers = offers.union(_shortcut_offers(state, sides, head, progress["asking"]))
+            state = _accept_offers(state, offers, head, directed)
+            state, progress = loop.advance(state, news=news, asking=asking)
         return loop.result(state.select("id", "above", "below"))
 
 
@@ -84,11 +99,8 @@ def name_groups(vertices: DataFrame, labels: DataFrame) -> DataFrame:
     )
     hot = HotKeys.from_counts(groups, "label", "members", sizes["largest"])
     named = lookup(labels, groups, "label", hot=hot, table_rows=sizes["groups"])
-    return vertices.select("id").join(named, "id", "left").select(
-        "id",
-        F.coalesce("component", "id").alias("component"),
-        F.coalesce("members", F.lit(1)).alias("members"),
-    )
+    everyone = vertices.select("id").join(named, "id", "left").fillna(1, ["members"])
+    return everyone.select("id", F.coalesce("component", "id").alias("component"), "members")
 
 
 def weak_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
@@ -130,15 +142,18 @@ def rank_traps(edges: DataFrame, ranks: DataFrame) -> DataFrame:
     """
     graph = MeasuredGraph(simple_edges(edges))
     labels = _strong_labels(graph)
-    labelled = graph.attach(graph.attach(graph.edges, labels, "src", "left"), labels, "dst", "left")
+    labelled = graph.with_both_ends(labels, "left")
     borders = (
         labelled.where(~F.col("src_label").eqNullSafe(F.col("dst_label")))
         .selectExpr("stack(2, src_label, true, dst_label, false) AS (label, leaves)")
         .groupBy("label")
         .agg(F.max("leaves").alias("leaks"), F.count("*").alias("entering_edges"))
     )
-    components = labels.join(ranks, "id", "left").groupBy("label").agg(
-        F.min("id").alias("trap_id"), F.count("*").alias("members"), F.sum("rank").alias("held_rank")
+    ranked = labels.join(ranks, "id", "left")
+    components = ranked.groupBy("label").agg(
+        F.min("id").alias("trap_id"),
+        F.count("*").alias("members"),
+        F.sum("rank").alias("held_rank"),
     )
     return (
         components.where(F.col("members") > 1)

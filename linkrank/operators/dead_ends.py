@@ -48,8 +48,8 @@ def _follow_chains(links: DataFrame) -> DataFrame:
 def chain_ends(links: DataFrame, sink_id: int = SINK_ID) -> DataFrame:
     """``id, end_id, hops, outcome`` for a graph in which every vertex has one link.
 
-    The outcome is ``sink`` if the chain's last vertex points to the sink, ``broken`` if it points to
-    an unknown id, and ``ring``, without an end, if the way never stops.
+    The outcome is ``sink`` if the chain's last vertex points to the sink, ``broken`` if it points
+    to an unknown id, and ``ring``, without an end, if the way never stops.
     """
     ended = F.col("ended")
     outcome = F.when(~ended, "ring").when(F.col("exit").isNull(), "sink").otherwise("broken")
@@ -71,7 +71,10 @@ def _peel_junctions(junctions: DataFrame, notices: DataFrame, rows: int) -> Data
     with Loop(junctions.sparkSession, rows) as loop:
         pinned = loop.pin(notices, HotKeys.of(notices, "src", at_most=rows))
         state = junctions.select(
-            "id", "open_links", F.lit(1).cast("bigint").alias("turn"), F.expr("open_links = 0 AS going")
+            "id",
+            "open_links",
+            F.lit(1).cast("bigint").alias("turn"),
+            F.expr("open_links = 0 AS going"),
         )
         while True:
             state, progress = loop.advance(state, going=F.count_if("going"))
@@ -92,7 +95,7 @@ def _peel_junctions(junctions: DataFrame, notices: DataFrame, rows: int) -> Data
 
 
 def dangling_peel(edges: DataFrame) -> DataFrame:
-    """``id, removed_in``: the pass in which a vertex goes if dangling vertices are removed repeatedly.
+    """``id, removed_in``: when each vertex goes if dangling ones are removed again and again.
 
     It is null for the vertices that stay, which are those that can reach a cycle or a self-link.
     Stretches of vertices with one link each are bridged first, so that a dead-end path costs a
@@ -111,7 +114,9 @@ def dangling_peel(edges: DataFrame) -> DataFrame:
         .select(F.coalesce("dst_exit", "dst"), "src", F.coalesce("dst_length", F.lit(0)))
         .toDF("src", "dst", "delay")
     )
-    junctions = graph.degrees.where(F.col("followees") != 1).selectExpr("id", "followees AS open_links")
+    junctions = graph.degrees.where(F.col("followees") != 1).selectExpr(
+        "id", "followees AS open_links"
+    )
     peeled = _peel_junctions(junctions, notices, graph.edge_count)
     bridged = lookup(bridges, at_end(peeled, "exit"), "exit", "left", table_rows=graph.vertex_count)
     everyone = peeled.union(bridged.select("id", F.col("exit_removed_in") + F.col("length")))

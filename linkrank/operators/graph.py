@@ -68,7 +68,7 @@ def vertices_without_links(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def route_dangling_to_sink(vertices: DataFrame, edges: DataFrame, sink_id: int) -> DataFrame:
-    """``src, dst, added``: the vertices' links, plus one to the sink for each vertex without any."""
+    """``src, dst, added``: the vertices' links, plus one to the sink for each that has none."""
     kept = links_from(vertices, edges).select("src", "dst", F.lit(False).alias("added"))
     dangling = vertices_without_links(vertices, edges)
     return kept.union(dangling.select("id", F.lit(sink_id).cast("bigint"), F.lit(True)))
@@ -92,7 +92,8 @@ def edges_to_adjacency(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     lists = links.where(~hot.match("id")).groupBy("id").agg(targets)
     if hot:
         ranges = links.where(hot.match("id")).repartitionByRange("id", "dst")
-        pieces = ranges.withColumn("piece", F.spark_partition_id()).groupBy("id", "piece").agg(targets)
+        ranges = ranges.withColumn("piece", F.spark_partition_id())
+        pieces = ranges.groupBy("id", "piece").agg(targets)
         whole = F.flatten(F.sort_array(F.collect_list("neighbors")))
         lists = lists.union(pieces.groupBy("id").agg(whole))
     listed = vertices.join(lists, "id", "left")
@@ -137,9 +138,11 @@ class MeasuredGraph:
         return HotKeys.from_counts(self.degrees, "id", "degree", self.largest_degree)
 
     def attach(self, rows: DataFrame, table: DataFrame, end: str, how: str = "inner") -> DataFrame:
-        """Add a narrow vertex ``table`` to one end of some of the edges, named by :func:`at_end`."""
-        return lookup(rows, at_end(table, end), end, how, hot=self.hubs, table_rows=self.vertex_count)
+        """Add a narrow vertex ``table`` to one end of some edges, named by :func:`at_end`."""
+        return lookup(
+            rows, at_end(table, end), end, how, hot=self.hubs, table_rows=self.vertex_count
+        )
 
-    def with_both_ends(self, table: DataFrame) -> DataFrame:
-        """The edges whose two ends are in the narrow vertex ``table``, with its columns for both."""
-        return self.attach(self.attach(self.edges, table, "src"), table, "dst")
+    def with_both_ends(self, table: DataFrame, how: str = "inner") -> DataFrame:
+        """The edges, joined with the narrow vertex ``table`` at each of their ends."""
+        return self.attach(self.attach(self.edges, table, "src", how), table, "dst", how)

@@ -1,4 +1,7 @@
-"""Hub and authority scores (Kleinberg, "Authoritative Sources in a Hyperlinked Environment", 1999)."""
+"""Hub and authority scores.
+
+See Kleinberg, "Authoritative Sources in a Hyperlinked Environment", 1999.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,9 +31,8 @@ def hubs_and_authorities(edges: DataFrame, iterations: int = DEFAULT_ITERATIONS)
     with Loop(graph.spark, graph.edge_count) as loop:
         forward = loop.pin(graph.edges, graph.hubs)
         backward = loop.pin(reversed_edges(graph.edges), graph.hubs)
-        vertices = graph.degrees.select("id")
 
-        authorities = _pass_on(forward, vertices.withColumn("score", F.lit(1.0)))
+        authorities = _pass_on(forward, graph.degrees.select("id", F.lit(1.0).alias("score")))
         for remaining in reversed(range(iterations - 1)):
             authorities = _pass_on(forward, _pass_on(backward, authorities))
             # Hot sources make a pass read its scores twice, so the plan would double each time.
@@ -39,9 +41,10 @@ def hubs_and_authorities(edges: DataFrame, iterations: int = DEFAULT_ITERATIONS)
                 scale = loop_constant(measured["total"] or 1.0)
                 authorities = authorities.withColumn("score", F.col("score") / scale)
 
-        scores = vertices.join(_pass_on(backward, authorities).toDF("id", "hub"), "id", "left").join(
-            authorities.toDF("id", "authority"), "id", "left"
-        )
+        hubs = _pass_on(backward, authorities).toDF("id", "hub")
+        scores = hubs.join(authorities.toDF("id", "authority"), "id", "full")
         scores, totals = loop.advance(scores, hub=F.sum("hub"), authority=F.sum("authority"))
-        scaled = {name: F.coalesce(F.col(name) / total, F.lit(0.0)) for name, total in totals.items()}
+        scaled = {
+            name: F.coalesce(F.col(name) / total, F.lit(0.0)) for name, total in totals.items()
+        }
         return loop.result(scores.withColumns(scaled))

@@ -1,6 +1,7 @@
 """PageRank over an edge list or adjacency records.
 
-The rank of vertices without links is shared out evenly in every iteration. These options are common:
+The rank of vertices without links is shared out evenly in every iteration. These options are
+common:
 
 * ``alpha``: the teleport probability, 0.15 by default.
 * ``contribution``: ``split`` divides a rank among a vertex's links. ``copy`` sends all of it along
@@ -128,7 +129,7 @@ def dangling_mass_trace(
     *,
     alpha: float = DEFAULT_ALPHA,
 ) -> DataFrame:
-    """One row per iteration: the ``dangling_mass`` it used, ``total_rank`` after it, ``movement``."""
+    """``iteration, dangling_mass, total_rank, movement``: the course of a ranking run."""
     ids = edge_vertices(edges) if vertices is None else vertices.select("id")
     history = surf(edges, ids, [Surfer(alpha=alpha)], iterations=iterations).history
     schema = "iteration INT, dangling_mass DOUBLE, total_rank DOUBLE, movement DOUBLE, drift DOUBLE"
@@ -175,4 +176,5 @@ def approximate_pagerank(
     def is_close(report: IterationReport) -> bool:
         return (1 - alpha) * max(report.movement / max_error, report.drift / leader_error) <= alpha
 
-    return surf(edges, vertices.select("id"), [Surfer(alpha=alpha)], iterations=None, until=is_close).ranks
+    run = surf(edges, vertices.select("id"), [Surfer(alpha=alpha)], iterations=None, until=is_close)
+    return run.ranks

@@ -114,7 +114,9 @@ def _links_by_quarter(follows: DataFrame) -> DataFrame:
 
 def quarters_with_follows(follows: DataFrame) -> list[date]:
     """The first days of the UTC quarters that hold a follow, in order: at most four per year."""
-    return sorted(row.quarter for row in _links_by_quarter(follows).select("quarter").distinct().collect())
+    return sorted(
+        row.quarter for row in _links_by_quarter(follows).select("quarter").distinct().collect()
+    )
 
 
 def pagerank_by_quarter(

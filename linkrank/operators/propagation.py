@@ -27,7 +27,9 @@ def with_sink(ranks: DataFrame, sink_id: int | None) -> DataFrame:
     """``ranks`` and, if there is a sink, its row with rank 0."""
     if sink_id is None:
         return ranks
-    return ranks.union(literal_frame(ranks.sparkSession, [(sink_id, 0.0)], "id BIGINT, rank DOUBLE"))
+    return ranks.union(
+        literal_frame(ranks.sparkSession, [(sink_id, 0.0)], "id BIGINT, rank DOUBLE")
+    )
 
 
 def uniform_ranks(vertices: DataFrame, sink_id: int | None = None) -> DataFrame:
@@ -53,7 +55,9 @@ def dangling_mass(adjacency: DataFrame, dangling: Column | None = None) -> DataF
     return total_rank(dangling_vertices(adjacency, dangling)).toDF("dangling_mass")
 
 
-def edge_contributions(edges: DataFrame, ranks: DataFrame, contribution: str = "split") -> DataFrame:
+def edge_contributions(
+    edges: DataFrame, ranks: DataFrame, contribution: str = "split"
+) -> DataFrame:
     """``src, dst, whole_rank, contribution`` for every link whose source has a rank.
 
     Args:
@@ -71,7 +75,9 @@ def edge_contributions(edges: DataFrame, ranks: DataFrame, contribution: str = "
 
 def incoming_rank(contributions: DataFrame) -> DataFrame:
     """``id, incoming``: the contributions summed per target, first within each map task."""
-    return contributions.groupBy(F.col("dst").alias("id")).agg(F.sum("contribution").alias("incoming"))
+    return contributions.groupBy(F.col("dst").alias("id")).agg(
+        F.sum("contribution").alias("incoming")
+    )
 
 
 def attach_incoming(vertices: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ _QUANTILE_ACCURACY = 10_000
 
 
 def lookup_rank(ranks: DataFrame, ids: Iterable[int] | DataFrame) -> DataFrame:
-    """The rows of ``ranks`` for a list of ids, which reaches the scan, or a table with an ``id``."""
+    """The rows of ``ranks`` for a list of ids, which reaches the scan, or for a table of ``id``."""
     if isinstance(ids, DataFrame):
         return ranks.join(ids.select("id").distinct(), "id", "semi")
     return ranks.where(F.col("id").isin(list(ids)))
@@ -35,9 +35,15 @@ def top_ranked_accounts(
     """
     order = F.round(F.col("rank") * accounts.count(), 6).desc(), F.col("id")
     leaders = ranks.orderBy(*order).limit(count)
-    leaders = checkpoint(leaders.withColumn("position", F.row_number().over(Window.orderBy(*order))))
-    to_leaders = lookup(follows, at_end(leaders.select("id"), "dst"), "dst", "semi", table_rows=count)
-    from_accounts = simple_edges(to_leaders).join(at_end(accounts.select("id"), "src"), "src", "semi")
+    leaders = checkpoint(
+        leaders.withColumn("position", F.row_number().over(Window.orderBy(*order)))
+    )
+    to_leaders = lookup(
+        follows, at_end(leaders.select("id"), "dst"), "dst", "semi", table_rows=count
+    )
+    from_accounts = simple_edges(to_leaders).join(
+        at_end(accounts.select("id"), "src"), "src", "semi"
+    )
     return (
         lookup(accounts, leaders, "id", table_rows=count)
         .join(count_links(from_accounts, "dst", "followers"), "id", "left")
@@ -98,7 +104,9 @@ def rank_concentration(ranks: DataFrame) -> DataFrame:
     return percentiles.withColumn("cumulative_share", share)
 
 
-def rank_flow_between_topics(accounts: DataFrame, follows: DataFrame, ranks: DataFrame) -> DataFrame:
+def rank_flow_between_topics(
+    accounts: DataFrame, follows: DataFrame, ranks: DataFrame
+) -> DataFrame:
     """``src_topic, dst_topic, links, flow``: the undamped rank that one iteration moves.
 
     A missing topic is a topic of its own, and a missing rank is 0.
@@ -120,7 +128,7 @@ def rank_flow_between_topics(accounts: DataFrame, follows: DataFrame, ranks: Dat
 
 
 def top_rank_contributors(edges: DataFrame, ranks: DataFrame, count: int = 3) -> DataFrame:
-    """``dst, position, src, contribution, share``: the followers that send a vertex the most rank."""
+    """``dst, position, src, contribution, share``: who sends each vertex the most rank."""
     links = complete_links(edges)
     senders, sender_count = checkpoint_and_count(
         ranks.where(F.col("rank") > 0).join(count_links(links, "src", "links"), "id")

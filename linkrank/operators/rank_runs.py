@@ -1,7 +1,7 @@
 """Checks and comparisons of delivered ranking runs.
 
-The input is parsed rank lines: ``run_date, id, rank, valid``. Where a run gives an id several ranks,
-the largest holds. The sink is no vertex and is left out.
+The input is parsed rank lines: ``run_date, id, rank, valid``. Where a run gives an id several
+ranks, the largest holds. The sink is no vertex and is left out.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -22,7 +22,7 @@ def run_ranks(lines: DataFrame) -> DataFrame:
 
 
 def run_totals(lines: DataFrame) -> DataFrame:
-    """``run_date, invalid_lines, vertices, total_rank, conserved``: does each run still sum to 1?"""
+    """``run_date, invalid_lines, vertices, total_rank``, and ``conserved`` if that total is 1."""
     per_id = lines.groupBy("run_date", F.when(F.col("valid"), F.col("id")).alias("id")).agg(
         F.max("rank").alias("rank"), F.count_if(~F.col("valid")).alias("invalid_lines")
     )

@@ -62,6 +62,10 @@ def hop_plot(edges: DataFrame, max_hops: int = 10, precision: int = 11) -> DataF
         state = _sketch_followers(loop.adopt(links), precision)
         while len(pairs) < max_hops:
             merged = pinned.send(state).groupBy("id").agg(F.hll_union_agg("sketch").alias("sketch"))
-            state, measured = loop.advance(merged, pairs=F.sum(_others("sketch").cast("decimal(28)")))
+            state, measured = loop.advance(
+                merged, pairs=F.sum(_others("sketch").cast("decimal(28)"))
+            )
             pairs.append(max(pairs[-1], float(measured["pairs"] or 0)))
-    return literal_frame(graph.spark, list(enumerate(pairs[:max_hops], 1)), "hops INT, pairs DOUBLE")
+    return literal_frame(
+        graph.spark, list(enumerate(pairs[:max_hops], 1)), "hops INT, pairs DOUBLE"
+    )

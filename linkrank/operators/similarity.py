@@ -25,7 +25,9 @@ def _ordered_entries(edges: DataFrame, min_followees: int) -> DataFrame:
     sharable = graph.degrees.where(F.col("followers") > 1).select("id", "followers")
     entries = graph.attach(graph.attach(graph.edges, long_lists, "src"), sharable, "dst")
     from_the_end = numbered(entries, ["src"], [F.desc("dst_followers"), "dst"])
-    return checkpoint(from_the_end.selectExpr("src", "src_followees AS size", "dst", "position AS rest"))
+    return checkpoint(
+        from_the_end.selectExpr("src", "src_followees AS size", "dst", "position AS rest")
+    )
 
 
 def similar_followee_lists(

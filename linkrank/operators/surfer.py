@@ -30,7 +30,7 @@ LEADER_RANK = 20
 
 
 def check_alpha(alpha: float) -> None:
-    """Reject a teleport probability that is none."""
+    """Reject a teleport probability outside 0 to 1."""
     if not 0.0 <= alpha <= 1.0:
         raise ValueError(f"the teleport probability must lie between 0 and 1, not {alpha}")
 
@@ -139,28 +139,26 @@ def surf(
         completed: How many of the iterations the start ranks have been through already.
         after_iteration: Called with each iteration's number and ranks, which it must not keep.
     """
-    if iterations is None:
-        if until is None or surfers[0].alpha == 0:
-            raise ValueError("a run without a last iteration needs a condition and an alpha above 0")
-        numbers = itertools.count(completed + 1)
-    else:
-        check_iterations(iterations)
-        numbers = range(completed + 1, iterations + 1)
+    if iterations is None and (until is None or surfers[0].alpha == 0):
+        raise ValueError("a run without a last iteration needs a condition and an alpha above 0")
+    check_iterations(iterations or 0)
 
     graph = _RankedGraph(edges, vertices, surfers, rules)
     history = []
     with Loop(vertices.sparkSession, graph.rows * len(surfers)) as loop:
         links = loop.pin(graph.links, graph.hot_sources)
         state, totals = graph.first_state()
-        for number in numbers:
+        for number in itertools.islice(itertools.count(1), completed, iterations):
             mass = totals["_mass_0"]
             state, totals = loop.advance(graph.next_state(links, state, totals), **graph.metrics)
-            total, movement = totals["total"], totals["movement"]
-            log.info("iteration %d: dangling mass %r, total rank %r, movement %r", number, mass, total, movement)
-            history.append(IterationReport(number, mass, total, movement, totals["drift"] or 0.0))
+            report = IterationReport(
+                number, mass, totals["total"], totals["moved"], totals["drift"]
+            )
+            history.append(report)
+            log.info("iteration %d: dangling mass %r, total %r, movement %r, drift %.3g", *report)
             if after_iteration is not None:
                 after_iteration(number, state.select(*graph.result_columns))
-            if until is not None and until(history[-1]):
+            if until is not None and until(report):
                 break
         return RankRun(loop.result(state.select(*graph.result_columns)), history)
 
@@ -194,19 +192,20 @@ class _RankedGraph:
         self.result_columns = kept + ranks
         outflows = self._outflows()
         self._fixed_columns = kept + list(outflows)
-        self._measure(vertices, outflows)
 
-        self._masses = {
-            f"_mass_{index}": self._dangling_mass(surfer, F.col(surfer.column))
-            for index, surfer in enumerate(surfers)
-        }
-        yardstick = F.greatest(ranks[0], F.lit(LEADER_RANK / self._home_sizes[0]))
-        self.metrics = {
-            **self._masses,
-            "total": _total(ranks[0]),
-            "movement": _total("_moved"),
-            "drift": F.max(F.col("_moved") / yardstick),
-        }
+        # Unknown sources send nothing, but their links take up room and may be hot as well.
+        senders = self.links.groupBy(F.col("src").alias("id")).agg(
+            F.count("*").alias("_links"), *(flow.alias(name) for name, flow in outflows.items())
+        )
+        is_first = F.row_number().over(Window.partitionBy("id").orderBy("id")) == 1
+        ids = vertices.withColumn("_vertex", is_first).join(senders, "id", "full")
+        ids, self._census = checkpoint_and_measure(ids, **self._census_metrics())
+        if (repeated := self._census["repeated"]) is not None:
+            raise ValueError(f"vertex ids must be unique, but {repeated} is repeated")
+
+        self._vertices = ids.where("_vertex")
+        self.rows = max(self._census["ids"], self._census["links"] or 0)
+        self.hot_sources = HotKeys.from_counts(ids, "id", "_links", self._census["widest"] or 0)
 
     def _outflows(self) -> dict[str, Column]:
         """The aggregates over a vertex's out-links that the state carries."""
@@ -216,45 +215,29 @@ class _RankedGraph:
             divisor = F.sum(weight) if self._rules.contribution == "split" else F.lit(1.0)
             outflows[f"_divisor_{index}"] = F.when(F.sum(weight) > 0, divisor)
             if self._rules.sink_id is not None:
-                outflows[f"_sunk_{index}"] = F.sum(F.when(F.col("dst") == self._rules.sink_id, weight))
+                to_sink = F.col("dst") == self._rules.sink_id
+                outflows[f"_sunk_{index}"] = F.sum(F.when(to_sink, weight))
         return outflows
 
-    def _measure(self, vertices: DataFrame, outflows: dict[str, Column]) -> None:
-        """Store the vertices with their outflows, and learn the graph's sizes on the way."""
-        senders = self.links.groupBy(F.col("src").alias("id")).agg(
-            F.count("*").alias("_links"), *(flow.alias(name) for name, flow in outflows.items())
-        )
-        # Unknown sources send nothing, but their links take up room and may be hot as well.
-        is_first = F.row_number().over(Window.partitionBy("id").orderBy("id")) == 1
-        everyone = vertices.withColumn("_known", is_first).join(senders, "id", "full")
+    def _census_metrics(self) -> dict[str, Column]:
+        """The graph's sizes, and each surfer's N and first mass with a uniform start taken as 1."""
         metrics = {
             "ids": F.count("*"),
             "links": F.sum("_links"),
             "widest": F.max("_links"),
-            "repeated": F.min(F.when(~F.col("_known"), F.col("id"))),
+            "repeated": F.min(F.when(~F.col("_vertex"), F.col("id"))),
         }
         for index, surfer in enumerate(self._surfers):
-            is_home = F.col("_known") & _flag(surfer.home)
-            # N is not known yet, so a uniform start is weighed as 1 per vertex and scaled below.
-            start = F.col(surfer.start) if surfer.start else F.when(is_home & _flag(surfer.credited), 1.0)
+            is_home = F.col("_vertex") & _flag(surfer.home)
+            uniform = F.when(is_home & _flag(surfer.credited), 1.0)
+            start = F.col(surfer.start) if surfer.start else uniform
             metrics[f"home_{index}"] = F.count_if(is_home)
             metrics[f"mass_{index}"] = self._dangling_mass(surfer, start)
-        everyone, sizes = checkpoint_and_measure(everyone, **metrics)
-        if sizes["repeated"] is not None:
-            raise ValueError(f"vertex ids must be unique, but {sizes['repeated']} is repeated")
+        return metrics
 
-        self._vertices = everyone.where("_known")
-        self._home_sizes, self._first_masses = [], {}
-        for index, surfer in enumerate(self._surfers):
-            size = self._rules.num_vertices or max(sizes[f"home_{index}"], 1)
-            self._home_sizes.append(size)
-            self._first_masses[f"_mass_{index}"] = sizes[f"mass_{index}"] / (1 if surfer.start else size)
-        self.rows = max(sizes["ids"], sizes["links"] or 0)
-        self.hot_sources = HotKeys.from_counts(everyone, "id", "_links", sizes["widest"] or 0)
-        if self._rules.within is not None:
-            groups = self._vertices.groupBy(self._rules.within).count()
-            self._group_count, largest = groups.agg(F.count("*"), F.max("count")).first()
-            self._hot_groups = HotKeys.from_counts(groups, self._rules.within, "count", largest)
+    def _size(self, index: int) -> int:
+        """The N of a surfer."""
+        return self._rules.num_vertices or max(self._census[f"home_{index}"], 1)
 
     def _per_weight(self, prefix: str, surfer: Surfer) -> Column:
         return F.col(f"{prefix}_{self._weights.index(surfer.weight)}")
@@ -268,16 +251,38 @@ class _RankedGraph:
             held = held.otherwise(rank * self._per_weight("_sunk", surfer) / divisor)
         return _total(held)
 
+    @cached_property
+    def _masses(self) -> dict[str, Column]:
+        return {
+            f"_mass_{index}": self._dangling_mass(surfer, F.col(surfer.column))
+            for index, surfer in enumerate(self._surfers)
+        }
+
+    @cached_property
+    def metrics(self) -> dict[str, Column]:
+        """What to measure on each state: every surfer's mass, and the first one's progress."""
+        rank = self._surfers[0].column
+        yardstick = F.greatest(rank, F.lit(LEADER_RANK / self._size(0)))
+        drift = F.coalesce(F.max(F.col("_moved") / yardstick), F.lit(0.0))
+        return {**self._masses, "total": _total(rank), "moved": _total("_moved"), "drift": drift}
+
+    @cached_property
+    def _groups(self) -> tuple[int, HotKeys]:
+        """The number of separate graphs, which may be any, and the large ones among them."""
+        groups = self._vertices.groupBy(self._rules.within).count()
+        count, largest = groups.agg(F.count("*"), F.max("count")).first()
+        return count, HotKeys.from_counts(groups, self._rules.within, "count", largest)
+
     def _with_group_totals(self, state: DataFrame, masses: dict[str, Column]) -> DataFrame:
-        """Add each group's ``_size`` and ``_mass_i``. Any number of groups may exist."""
-        within = self._rules.within
+        """Add the ``_size`` and the ``masses`` of each vertex's own graph."""
+        count, hot = self._groups
         named = [mass.alias(name) for name, mass in masses.items()]
-        totals = state.groupBy(within).agg(F.count("*").alias("_size"), *named)
-        return lookup(state, totals, within, hot=self._hot_groups, table_rows=self._group_count)
+        totals = state.groupBy(self._rules.within).agg(F.count("*").alias("_size"), *named)
+        return lookup(state, totals, self._rules.within, hot=hot, table_rows=count)
 
     def _landing(self, index: int) -> Column:
         """A vertex's share of whatever is spread over the surfer's home."""
-        size = F.lit(self._home_sizes[index]) if self._rules.within is None else F.col("_size")
+        size = F.lit(self._size(index)) if self._rules.within is None else F.col("_size")
         return F.when(_flag(self._surfers[index].home), 1.0 / size).otherwise(0.0)
 
     def _teleport(self, index: int) -> Column:
@@ -285,12 +290,14 @@ class _RankedGraph:
 
     def first_state(self) -> tuple[DataFrame, dict[str, Any]]:
         """The vertices with their start ranks, and the dangling masses of those."""
-        starts = [
-            (F.col(surfer.start) if surfer.start else self._teleport(index)).alias(surfer.column)
-            for index, surfer in enumerate(self._surfers)
-        ]
+        starts, masses = [], {}
+        for index, surfer in enumerate(self._surfers):
+            start = F.col(surfer.start) if surfer.start else self._teleport(index)
+            starts.append(start.alias(surfer.column))
+            scale = 1 if surfer.start else self._size(index)
+            masses[f"_mass_{index}"] = self._census[f"mass_{index}"] / scale
         if self._rules.within is None:
-            return self._vertices.select(*self._fixed_columns, *starts), self._first_masses
+            return self._vertices.select(*self._fixed_columns, *starts), masses
         state = self._with_group_totals(self._vertices, {}).select(*self._fixed_columns, *starts)
         return checkpoint_and_measure(state, **self._masses)
 

@@ -1,10 +1,10 @@
 """Ties, the undirected view of follows, and the trios of vertices that are all tied to each other.
 
 Trios are found without listing the two-step paths, of which one popular account can have trillions.
-Vertices are ordered by degree, and each keeps only the neighbors that come after it. Such a list has
-at most sqrt(2T) entries for T ties, whatever the skew, and those of the hubs are nearly empty. Each
-trio then turns up exactly once, as a common entry in the lists of its first two vertices (Schank and
-Wagner, "Finding, Counting and Listing All Triangles in Large Graphs", 2005).
+Vertices are ordered by degree, and each keeps only the neighbors that come after it. Such a list
+has at most sqrt(2T) entries for T ties, whatever the skew, and those of the hubs are nearly empty.
+Each trio then turns up exactly once, as a common entry in the lists of its first two vertices
+(Schank and Wagner, "Finding, Counting and Listing All Triangles in Large Graphs", 2005).
 """
 
 from pyspark.sql import Column, DataFrame
@@ -37,7 +37,7 @@ class TrioSearch:
     """The neighbor lists of a graph of ties, ready to be intersected."""
 
     def __init__(self, tied: DataFrame, broadcast_ties: int = 0) -> None:
-        """With at most ``broadcast_ties`` ties, the lists go to every executor and none is shuffled."""
+        """Up to ``broadcast_ties`` ties, the lists are broadcast instead of shuffled."""
         self.graph = graph = MeasuredGraph(tied)
         self._broadcast = graph.edge_count <= broadcast_ties
         src_first = F.col("src_degree") <= F.col("dst_degree")

@@ -15,7 +15,7 @@ from linkrank.operators.degrees import tie_degrees
 from linkrank.operators.graph import MeasuredGraph, at_end, both_directions, edge_vertices
 from linkrank.operators.ties import BACKWARD, FORWARD, MUTUAL, TrioSearch, ascending, ties
 from linkrank.plans.checkpoints import checkpoint, checkpoint_and_count
-from linkrank.plans.skew import balanced_join, lookup
+from linkrank.plans.skew import HotKeys, balanced_join, lookup
 from linkrank.session import literal_frame
 
 BROADCAST_TIES = 2_000_000
@@ -68,7 +68,7 @@ def triangle_count(edges: DataFrame) -> DataFrame:
 
 
 def triangle_count_broadcast(edges: DataFrame, max_ties: int = BROADCAST_TIES) -> DataFrame:
-    """The same count by a map-side join. A graph with over ``max_ties`` ties is shuffled instead."""
+    """The same count by a map-side join, unless the graph has more than ``max_ties`` ties."""
     return _count(TrioSearch(ties(edges), max_ties))
 
 
@@ -107,7 +107,8 @@ def triangle_list(edges: DataFrame) -> DataFrame:
         F.struct(rising.alias("closed"), "y", "z"),
         F.struct(falling.alias("closed"), F.col("z").alias("y"), F.col("y").alias("z")),
     )
-    return TrioSearch(ties(edges)).trios().select("x", F.inline(ways)).where("closed").drop("closed")
+    trios = TrioSearch(ties(edges)).trios()
+    return trios.select("x", F.inline(ways)).where("closed").drop("closed")
 
 
 def triangles_per_vertex(edges: DataFrame) -> DataFrame:
@@ -120,7 +121,9 @@ def triangles_per_vertex(edges: DataFrame) -> DataFrame:
         .agg(F.sum("cycles").alias("triangles"))
     )
     vertices = tie_degrees(search.graph.edges).join(counts, "id", "left").fillna(0, ["triangles"])
-    return vertices.select("id", "triangles", F.try_divide("triangles", "through_paths").alias("closure"))
+    return vertices.select(
+        "id", "triangles", F.try_divide("triangles", "through_paths").alias("closure")
+    )
 
 
 def triangles_by_month(follows: DataFrame) -> DataFrame:
@@ -157,7 +160,9 @@ def triangle_census(edges: DataFrame) -> DataFrame:
     mutual_pairs = sum((side == MUTUAL).cast("int") for side in (xy, xz, yz))
     cyclic = _cycle_count() > 0
     third_follows = (
-        F.when(xy == MUTUAL, xz == BACKWARD).when(xz == MUTUAL, yz == FORWARD).otherwise(xy == FORWARD)
+        F.when(xy == MUTUAL, xz == BACKWARD)
+        .when(xz == MUTUAL, yz == FORWARD)
+        .otherwise(xy == FORWARD)
     )
     shape = (
         F.when(mutual_pairs == 0, F.when(cyclic, "cycle").otherwise("transitive"))
@@ -173,35 +178,48 @@ def triangle_census(edges: DataFrame) -> DataFrame:
     return counted.groupBy("shape").agg(F.sum("trios").alias("trios"))
 
 
+def _edges_around(seeds: DataFrame, edges: DataFrame) -> MeasuredGraph:
+    """``src, dst, time`` for the pairs that share an id with a seed, each at its earliest time."""
+    ends, end_count = checkpoint_and_count(edge_vertices(seeds).withColumn("near", F.lit(True)))
+    for end in ("src", "dst"):
+        edges = lookup(edges, at_end(ends, end), end, "left", table_rows=end_count)
+    near = edges.where("src_near OR dst_near")
+    return MeasuredGraph(near.groupBy("src", "dst").agg(F.min("followed_at").alias("time")))
+
+
+def _cycles_from(seeds: DataFrame, graph: MeasuredGraph) -> DataFrame:
+    """Closed walks ``a, b, c`` that start with a seed, along the edges or ``backward``.
+
+    Each seed is followed in the direction that has fewer ways to go on.
+    """
+    sized = graph.edges.join(seeds, ["src", "dst"], "semi")
+    for end in ("src", "dst"):
+        sized = graph.attach(sized, graph.degrees, end)
+    cheaper = both_directions(sized).where("backward = (src_followers < dst_followees)")
+    first = checkpoint(cheaper.selectExpr("backward", "src AS a", "dst AS b", "time AS ab"))
+
+    steps = both_directions(graph.edges)
+    paths = balanced_join(first, steps.toDF("backward", "b", "c", "bc"), ["backward", "b"])
+    last = steps.toDF("backward", "c", "a", "ca")
+    closing = ["backward", "c", "a"]
+    return lookup(paths, last, closing, hot=HotKeys.of(paths, closing, graph.largest_degree))
+
+
 def triangles_through(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """``x, y, z, closed_at`` for the triangles that contain one of the edges ``seeds``.
 
-    Only the edges next to a seed are shuffled, and each seed is followed from the end that has fewer
-    ways to go on. The work thus depends on the seeds, not on the size of the graph or its hubs.
+    The graph is scanned, but only the edges next to a seed are searched.
 
     Args:
         seeds: Distinct ``src, dst`` pairs among the edges.
         edges: ``src, dst, followed_at`` without self-links. A pair's earliest time counts, and a
             triangle closes at the latest time that any of its edges has.
     """
-    ends, end_count = checkpoint_and_count(edge_vertices(seeds).withColumn("near", F.lit(True)))
-    for end in ("src", "dst"):
-        edges = lookup(edges, at_end(ends, end), end, "left", table_rows=end_count)
-    near = edges.where(F.col("src_near") | F.col("dst_near"))
-    graph = MeasuredGraph(near.groupBy("src", "dst").agg(F.min("followed_at").alias("time")))
-
-    sized = graph.attach(graph.attach(graph.edges.join(seeds, ["src", "dst"], "semi"), graph.degrees, "src"), graph.degrees, "dst")
-    is_shorter_way = F.col("backward") == (F.col("src_followers") < F.col("dst_followees"))
-    first = checkpoint(both_directions(sized).where(is_shorter_way).select("backward", "src", "dst", "time"))
-    steps = both_directions(graph.edges)
-    paths = balanced_join(
-        first.toDF("backward", "a", "b", "ab"), steps.toDF("backward", "b", "c", "bc"), ["backward", "b"]
-    )
-    cycles = lookup(paths, steps.toDF("backward", "c", "a", "ca"), ["backward", "c", "a"], table_rows=2 * graph.edge_count)
-
+    cycles = _cycles_from(seeds, _edges_around(seeds, edges))
     a, b, c = F.col("a"), F.col("b"), F.col("c")
     low, middle, high = ascending(a, b, c)
-    rises = (sum(step.cast("int") for step in (a < b, b < c, c < a)) == 2) != F.col("backward")
+    steps_up = sum(step.cast("int") for step in (a < b, b < c, c < a))
+    rises = (steps_up == 2) != F.col("backward")
     return cycles.select(
         low.alias("x"),
         F.when(rises, middle).otherwise(high).alias("y"),

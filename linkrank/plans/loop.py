@@ -89,7 +89,9 @@ class Loop:
         """
         laid_out = self.adopt(frame).repartition(self.partitions, *keys)
         self._tables.append(RollingCheckpoint())
-        stored, _ = self._tables[-1].replace(laid_out.sortWithinPartitions(*keys) if keys else laid_out)
+        stored, _ = self._tables[-1].replace(
+            laid_out.sortWithinPartitions(*keys) if keys else laid_out
+        )
         return stored.persist()
 
     def pin(self, edges: DataFrame, hot: HotKeys, scope: Sequence[str] = ()) -> PinnedEdges:
@@ -127,6 +129,6 @@ class Loop:
 
 
 def receive(state: DataFrame, messages: DataFrame, *totals: Column, keys=("id",)) -> DataFrame:
-    """Aggregate ``messages`` per receiver and add the ``totals`` to ``state``, null if none came."""
+    """Add to ``state`` the ``totals`` of each vertex's ``messages``, null where none came."""
     inbox = messages.groupBy(*keys).agg(*totals)
     return state.join(inbox, list(keys), "left")

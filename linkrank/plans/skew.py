@@ -73,7 +73,9 @@ class HotKeys:
         if not self:
             return F.lit(False)
         # Equal values hash alike only in the same type.
-        columns = ", ".join(f"try_cast(`{name}` AS {kind})" for name, kind in zip(_names(on), self.types))
+        columns = ", ".join(
+            f"try_cast(`{name}` AS {kind})" for name, kind in zip(_names(on), self.types)
+        )
         return F.expr(f"xxhash64({columns}) IN ({', '.join(f'{key}L' for key in self.hashes)})")
 
 

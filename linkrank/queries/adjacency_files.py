@@ -30,7 +30,9 @@ def adjacency_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load adjacency files into a typed table with one record per vertex."""
     records = loading.load_adjacency_files(spark, *unpack_files(spark, data_dir, "adjacency_lines"))
     out_degree = F.size("neighbors").cast("bigint").alias("out_degree")
-    return records.select("id", neighbor_text().alias("neighbors"), out_degree, "rank", "valid_lines")
+    return records.select(
+        "id", neighbor_text().alias("neighbors"), out_degree, "rank", "valid_lines"
+    )
 
 
 ADJACENCY_FILE_LOAD_SQL = sql.statement(
@@ -50,7 +52,7 @@ def adjacency_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 ADJACENCY_FILE_VALIDATION_SQL = sql.statement(
     sql.PARSED_ADJACENCY,
     """
-    judged AS (
+    checked AS (
         SELECT file_name, line,
                CASE WHEN reason IS NOT NULL THEN reason
                     WHEN count(*) OVER (PARTITION BY id, reason) > 1 THEN 'repeated_id' END AS fault
@@ -58,7 +60,7 @@ ADJACENCY_FILE_VALIDATION_SQL = sql.statement(
     )""",
     """
     SELECT file_name, line, fault AS reason, count(*) AS copies
-    FROM judged WHERE fault IS NOT NULL GROUP BY ALL""",
+    FROM checked WHERE fault IS NOT NULL GROUP BY ALL""",
 )
 
 
@@ -92,7 +94,8 @@ def dangling_mass(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DANGLING_MASS_SQL = sql.statement(
-    _RECORDS, "SELECT coalesce(sum(rank), 0) AS dangling_mass FROM vertices WHERE len(neighbors) = 0"
+    _RECORDS,
+    "SELECT coalesce(sum(rank), 0) AS dangling_mass FROM vertices WHERE len(neighbors) = 0",
 )
 
 
@@ -143,7 +146,9 @@ def adjacency_file_pagerank_restart(spark: SparkSession, data_dir: str) -> DataF
     """Pause a file ranking after four iterations, then finish it from its saved state alone."""
     source, output, quarantine = unpack_files(spark, data_dir, "adjacency_lines")
     state = new_work_folder(spark, "ranking-state")
-    file_ranking.rank_adjacency_files_resumably(spark, source, output, state, quarantine, stop_after=STOP_AFTER)
+    file_ranking.rank_adjacency_files_resumably(
+        spark, source, output, state, quarantine, stop_after=STOP_AFTER
+    )
     at_stop = file_ranking.ResumableRanking(spark, state).adjacency()
     file_ranking.rank_adjacency_files_resumably(spark, source, output, state, quarantine)
     finished = read_written_adjacency(spark, output).select("id", "rank")

@@ -52,7 +52,7 @@ CHAIN_EDGES_SQL = sql.statement(
 
 
 def chain_files_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the file benchmark: write the chains as text, read them, rank them and write them again."""
+    """Write the chains as text, read and rank them, and write them again."""
     folders = new_job_folders(spark, "chains")
     file_ranking.generate_chain_files(spark, _chain_length(spark, data_dir), folders.source)
     file_ranking.rank_adjacency_files(spark, folders.source, folders.output)

@@ -20,7 +20,8 @@ parsed AS (
     SELECT run_date, {sql.integer("id_text")} AS id, {sql.decimal("rank_text")} AS rank FROM tuples
 ),
 history AS (
-    SELECT run_date, id, max(rank) AS rank FROM parsed WHERE id <> 0 AND rank IS NOT NULL GROUP BY ALL
+    SELECT run_date, id, max(rank) AS rank
+    FROM parsed WHERE id <> 0 AND rank IS NOT NULL GROUP BY ALL
 )"""
 
 
@@ -57,7 +58,8 @@ def write_rank_tuples(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_tuples.read_rank_tuples(spark, output)
 
 
-WRITE_RANK_TUPLES_SQL = "SELECT id, rank_value AS rank FROM stored_ranks WHERE rank_value IS NOT NULL"
+WRITE_RANK_TUPLES_SQL = """
+SELECT id, rank_value AS rank FROM stored_ranks WHERE rank_value IS NOT NULL"""
 
 
 def top_ranked_per_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,12 +134,14 @@ def top_rank_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
 TOP_RANK_CONTRIBUTORS_SQL = sql.statement(
     """
     sent AS (
-        SELECT src, dst, count(*) / sum(count(*)) OVER (PARTITION BY src) * rank_value AS contribution
+        SELECT src, dst,
+               count(*) / sum(count(*)) OVER (PARTITION BY src) * rank_value AS contribution
         FROM follows JOIN stored_ranks ON id = src
         WHERE dst IS NOT NULL AND rank_value > 0 GROUP BY src, dst, rank_value
     )""",
     """
-    SELECT dst, row_number() OVER (PARTITION BY dst ORDER BY contribution DESC, src)::INT AS position,
+    SELECT dst,
+           row_number() OVER (PARTITION BY dst ORDER BY contribution DESC, src)::INT AS position,
            src, contribution, contribution / sum(contribution) OVER (PARTITION BY dst) AS share
     FROM sent QUALIFY position <= 3""",
 )
@@ -155,7 +159,9 @@ RANK_FILE_LOAD_SQL = sql.statement(_RUN_RANKS, "SELECT * FROM history")
 
 def rank_run_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check for each delivered run that its ranks still sum to one."""
-    return rank_runs.run_totals(rank_tuples.parse_rank_tuples(read_table(spark, data_dir, "rank_lines")))
+    return rank_runs.run_totals(
+        rank_tuples.parse_rank_tuples(read_table(spark, data_dir, "rank_lines"))
+    )
 
 
 RANK_RUN_TOTALS_SQL = sql.statement(

@@ -98,7 +98,8 @@ PERSONALIZED_PAGERANK_SQL = sql.statement(
         FROM (SELECT DISTINCT set_name, id FROM teleport_sets SEMI JOIN accounts USING (id))
     ),
     surfers AS (
-        SELECT graph, id, coalesce(share, 0) AS rank, rank AS landing, rank AS teleport, 0.15 AS alpha
+        SELECT graph, id, coalesce(share, 0) AS rank,
+               rank AS landing, rank AS teleport, 0.15 AS alpha
         FROM (SELECT unnest((SELECT list(DISTINCT graph) FROM members)) AS graph, id FROM accounts)
         LEFT JOIN members USING (graph, id)
     )""",
@@ -187,8 +188,10 @@ RECENCY_WEIGHTED_PAGERANK_SQL = sql.statement(
     sql.PLAIN_SURFER,
     f"""
     weighted AS (
-        SELECT 0 AS graph, src, dst, pow(0.5, (max(day) OVER (PARTITION BY src) - day) / 180) AS weight
-        FROM (SELECT src, dst, {sql.utc_date("followed_at")} AS day FROM links) WHERE day IS NOT NULL
+        SELECT 0 AS graph, src, dst,
+               pow(0.5, (max(day) OVER (PARTITION BY src) - day) / 180) AS weight
+        FROM (SELECT src, dst, {sql.utc_date("followed_at")} AS day FROM links)
+        WHERE day IS NOT NULL
     )""",
     sql.iterate(),
     "SELECT id, rank FROM ranks",
@@ -307,6 +310,7 @@ HUBS_AND_AUTHORITIES_SQL = sql.statement(
         WHERE half_step < 20 GROUP BY half_step, receiver
     )""",
     """
-    SELECT id, sum(if(half_step = 20, score, 0)) AS hub, sum(if(half_step = 19, score, 0)) AS authority
+    SELECT id, sum(if(half_step = 20, score, 0)) AS hub,
+           sum(if(half_step = 19, score, 0)) AS authority
     FROM scores GROUP BY id""",
 )

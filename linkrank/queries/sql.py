@@ -133,7 +133,8 @@ steps AS (
            sum(abs(next_rank - rank)) OVER (PARTITION BY graph)
     FROM (
         SELECT *, sum(if(dangling, rank, 0)) OVER (PARTITION BY graph) AS held,
-               alpha * teleport + (1 - alpha) * (coalesce(incoming, 0) + held * landing) AS next_rank
+               alpha * teleport + (1 - alpha) * (coalesce(incoming, 0) + held * landing)
+               AS next_rank
         FROM steps LEFT JOIN (
             SELECT shares.graph, dst AS id, sum(rank * share) AS incoming
             FROM shares JOIN steps ON steps.graph = shares.graph AND steps.id = shares.src

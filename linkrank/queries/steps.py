@@ -32,7 +32,8 @@ links AS (SELECT * FROM chain_links WHERE src <> 0),
 inflow AS (
     SELECT src AS id, count(*) OVER () AS n, coalesce(in_links, 0) / n AS incoming,
            count(*) FILTER (dst = 0) OVER () / n / n AS dangling_share
-    FROM links LEFT JOIN (SELECT dst AS src, count(*) AS in_links FROM links GROUP BY dst) USING (src)
+    FROM links
+    LEFT JOIN (SELECT dst AS src, count(*) AS in_links FROM links GROUP BY dst) USING (src)
 )"""
 
 

@@ -17,7 +17,9 @@ _STANDALONE_SETTINGS = {
 }
 
 
-def build_session(name: str = "linkrank", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    name: str = "linkrank", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """The running session, or else a new one. Master and memory are left to ``spark-submit``."""
     running = SparkSession.getActiveSession()
     if running is not None:
@@ -50,7 +52,9 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(0).select(*nulls).where(F.lit(False))
 
 
-def literal_frame(spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str) -> DataFrame:
+def literal_frame(
+    spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str
+) -> DataFrame:
     """A few rows of scalars as a table, without starting Python workers for them."""
     if not rows:
         return empty_frame(spark, schema)

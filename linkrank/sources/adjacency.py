@@ -81,7 +81,12 @@ class AdjacencyFiles:
         )
         # Parsing the kept line again is cheaper than shuffling it both as text and as numbers.
         groups = parse_adjacency(groups.select("kept.*", "valid_lines")).select(
-            _valid_id().alias("id"), "neighbors", "rank", "valid_lines", "file_name", _origin().alias("kept")
+            _valid_id().alias("id"),
+            "neighbors",
+            "rank",
+            "valid_lines",
+            "file_name",
+            _origin().alias("kept"),
         )
         invalid = F.col("id").isNull()
         repeated = ~invalid & (F.col("valid_lines") > 1)

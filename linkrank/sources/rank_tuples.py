@@ -16,8 +16,12 @@ from linkrank.session import empty_frame
 def parse_rank_tuples(lines: DataFrame) -> DataFrame:
     """Add ``id``, ``rank`` and ``valid`` to a table with a ``line`` column."""
     line = F.col("line")
-    inside = F.when(line.startswith("(") & line.endswith(")"), F.substring(line, 2, F.length(line) - 2))
-    values = evaluated_once(id=to_integer(F.get("_fields", 0)), rank=to_finite_double(F.get("_fields", 1)))
+    inside = F.when(
+        line.startswith("(") & line.endswith(")"), F.substring(line, 2, F.length(line) - 2)
+    )
+    values = evaluated_once(
+        id=to_integer(F.get("_fields", 0)), rank=to_finite_double(F.get("_fields", 1))
+    )
     parsed = lines.withColumn("_fields", F.split(inside, ",", 2)).select(*lines.columns, values)
     return parsed.withColumn("valid", F.col("id").isNotNull() & F.col("rank").isNotNull())
 
@@ -39,7 +43,10 @@ def read_rank_tuples(spark: SparkSession, path: str) -> DataFrame:
     parsed = parse_rank_tuples(spark.read.text(path).withColumnRenamed("value", "line"))
     failure = F.raise_error(F.concat(F.lit("invalid rank line: "), "line"))
     return parsed.select(
-        *(F.when(parsed.valid, parsed[name]).otherwise(failure).alias(name) for name in ("id", "rank"))
+        *(
+            F.when(parsed.valid, parsed[name]).otherwise(failure).alias(name)
+            for name in ("id", "rank")
+        )
     )
 
 

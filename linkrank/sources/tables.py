@@ -32,7 +32,9 @@ def read_network(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
 
 def read_stored_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rank vector as ``id, rank``."""
-    return read_table(spark, data_dir, "stored_ranks").select("id", F.col("rank_value").alias("rank"))
+    return read_table(spark, data_dir, "stored_ranks").select(
+        "id", F.col("rank_value").alias("rank")
+    )
 
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:

@@ -39,9 +39,9 @@ def watch_lines(spark: SparkSession, path: str, files_per_batch: int | None = No
     return _named_lines(spark, reader, path)
 
 
-def write_lines(lines: DataFrame, path: str, append: bool = False) -> None:
+def write_lines(lines: DataFrame, path: str) -> None:
     """Unpack a table of ``file_name, line`` into a folder of text files, without a shuffle."""
     parts = lines.select(F.url_encode("file_name").alias(_PARTS_COLUMN), "line")
     # A reader would drop a byte order mark at the start of a part, so such lines go last.
     parts = parts.sortWithinPartitions(_PARTS_COLUMN, F.col("line").startswith("\ufeff"))
-    parts.write.mode("append" if append else "error").partitionBy(_PARTS_COLUMN).text(path)
+    parts.write.partitionBy(_PARTS_COLUMN).text(path)

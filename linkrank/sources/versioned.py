@@ -1,8 +1,8 @@
 """Parquet tables that change over time and stay readable when a write is cut short.
 
 Every write goes to a new folder ``version=N/attempt=...`` and counts only once its marker file is
-there. Nothing is overwritten. Writing a version that is already committed does nothing, which lets a
-stream use its batch number as the version and safely replay a batch. A table has one writer at a
+there. Nothing is overwritten. Writing a version that is already committed does nothing, which lets
+a stream use its batch number as the version and safely replay a batch. A table has one writer at a
 time.
 """
 
@@ -152,7 +152,7 @@ class UpsertTable(_VersionedFolder):
         precedence: Sequence[str] = ("version",),
         compact_every: int = 16,
     ) -> None:
-        """Of the rows with one ``key``, the greatest in ``precedence`` wins: by default the last."""
+        """A ``key``'s row with the greatest ``precedence`` wins, by default the last written."""
         super().__init__(spark, path, f"{schema}, deleted BOOLEAN")
         self._key = list(key)
         self._precedence = list(precedence)

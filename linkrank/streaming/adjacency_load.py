@@ -1,7 +1,5 @@
 """Loading adjacency text files as they land."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,7 +52,7 @@ class AdjacencyLoad(StreamJob):
         return entries.groupBy("file_name").sum().toDF(*entries.columns)
 
     def backfill(self, path: str, batches: int = 3) -> DataFrame:
-        """Work off the files already in a folder in about that many batches, and return the ledger."""
+        """Work off a folder's files in about that many batches, and return the ledger."""
         files = len(read_lines(self.spark, path).inputFiles())
-        self.drain(watch_lines(self.spark, path, max(math.floor(files / batches), 1)))
+        self.drain(watch_lines(self.spark, path, max(files // batches, 1)))
         return self.result()

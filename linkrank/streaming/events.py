@@ -1,4 +1,4 @@
-"""The stream of follow events: its source, the replay of a stored log, and a memory of past events."""
+"""The stream of follow events: its source, replays of a stored log, and past events."""
 
 from collections.abc import Iterable
 from datetime import date, timedelta
@@ -40,7 +40,7 @@ def replay_events(events: DataFrame, job: StreamJob, deliveries: int = 3) -> Dat
 
 
 def on_days(column: Column, days: Iterable[date], before: int = 0, after: int = 0) -> Column:
-    """True where a date ``column`` is one of ``days`` or up to that many days before or after one."""
+    """True where a date ``column`` is one of ``days``, or so many days before or after one."""
     spans = {day + timedelta(days=shift) for day in days for shift in range(-before, after + 1)}
     return column.isin(sorted(spans))
 

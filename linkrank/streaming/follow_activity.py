@@ -27,7 +27,9 @@ ALLOWED_DELAY = timedelta(hours=24)
 
 _COUNTS = "event_date DATE, dst BIGINT, gained BIGINT, lost BIGINT, net BIGINT"
 _MATCHES = "event_id BIGINT, src BIGINT, dst BIGINT, followed_at TIMESTAMP, answered_at TIMESTAMP"
-_BURSTS = "src BIGINT, started_at TIMESTAMP, ended_at TIMESTAMP, follow_count BIGINT, targets BIGINT"
+_BURSTS = (
+    "src BIGINT, started_at TIMESTAMP, ended_at TIMESTAMP, follow_count BIGINT, targets BIGINT"
+)
 
 
 class DailyFollowerChange(StreamJob):
@@ -102,13 +104,17 @@ class FollowBursts(StreamJob):
         unseen, _ = self._log.add(follow_events(batch), batch_id)
         sources = unseen.groupBy("src").agg(F.min("event_time").alias("first_new"))
         can_change = shifted("ended_at", BURST_GAP) >= F.col("first_new")
-        outdated = checkpoint(self._bursts.read(before=batch_id).join(sources, "src").where(can_change))
+        outdated = checkpoint(
+            self._bursts.read(before=batch_id).join(sources, "src").where(can_change)
+        )
 
         # A run that is too short to have been stored cannot reach back further than this.
         short_run_start = shifted("first_new", -BURST_GAP * (BURST_EVENTS - 1))
         stored_starts = outdated.groupBy("src").agg(F.min("started_at").alias("since"))
         sources, measured = checkpoint_and_measure(
-            sources.join(stored_starts, "src", "left").withColumn("since", F.least("since", short_run_start)),
+            sources.join(stored_starts, "src", "left").withColumn(
+                "since", F.least("since", short_run_start)
+            ),
             count=F.count("*"),
             first_day=F.min(F.unix_date(utc_date("since"))),
         )
@@ -117,7 +123,9 @@ class FollowBursts(StreamJob):
         bursts = follow_bursts(events.where(F.col("event_time") >= F.col("since")))
         current = checkpoint(bursts.join(sources, "src").where(can_change).drop("since"))
 
-        gone = outdated.join(current, ["src", "started_at"], "anti").withColumn("deleted", F.lit(True))
+        gone = outdated.join(current, ["src", "started_at"], "anti").withColumn(
+            "deleted", F.lit(True)
+        )
         self._bursts.upsert(gone.unionByName(current.withColumn("deleted", F.lit(False))), batch_id)
 
     def result(self) -> DataFrame:

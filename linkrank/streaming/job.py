@@ -9,9 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 class StreamJob(ABC):
     """A job whose tables and stream position live under one folder.
 
-    Creating it again on the same folder resumes it. Spark may then hand it the last batch once more.
-    That is harmless, because every table commits a batch under its number and state is read as it
-    was before that number.
+    Creating it again on the same folder resumes it. Spark may then hand it the last batch once
+    more. That is harmless, because every table commits a batch under its number and state is read
+    as it was before that number.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:

@@ -37,13 +37,19 @@ class NewTriangles(StreamJob):
             follow_events(batch).groupBy(*_PAIR).agg(F.min("event_time").alias("arrival"))
         )
         # A pair has at most one stored row per batch, so none can be hot.
-        stored = lookup(self._graph.read(before=version), arrivals, _PAIR, hot=HotKeys(), table_rows=count)
-        standing = stored.where(F.col("followed_at").isNull() | (F.col("followed_at") <= F.col("arrival")))
+        stored = lookup(
+            self._graph.read(before=version), arrivals, _PAIR, hot=HotKeys(), table_rows=count
+        )
+        standing = stored.where(
+            F.col("followed_at").isNull() | (F.col("followed_at") <= F.col("arrival"))
+        )
         changed = arrivals.join(standing, _PAIR, "anti").withColumnRenamed("arrival", "followed_at")
         self._graph.append(changed, version)
 
         seeds = self._graph.read_version(version)
-        self._triangles.upsert(triangles_through(seeds, self._graph.read(before=version + 1)), batch_id)
+        self._triangles.upsert(
+            triangles_through(seeds, self._graph.read(before=version + 1)), batch_id
+        )
 
     def result(self) -> DataFrame:
         return self._triangles.read()

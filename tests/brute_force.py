@@ -44,7 +44,9 @@ def shortest_paths(lists, start):
 def strong_components(pairs):
     lists = followees(pairs)
     reach = {vertex: shortest_paths(lists, vertex) for vertex in lists}
-    return {vertex: min(other for other in reach[vertex] if vertex in reach[other]) for vertex in lists}
+    return {
+        vertex: min(other for other in reach[vertex] if vertex in reach[other]) for vertex in lists
+    }
 
 
 def betweenness(pairs):
@@ -63,7 +65,9 @@ def peel(pairs):
     removed_in = {vertex: None for pair in pairs for vertex in pair}
     for turn in itertools.count(1):
         linked = {src for src, dst in pairs if removed_in[dst] is None}
-        going = [vertex for vertex, when in removed_in.items() if when is None and vertex not in linked]
+        going = [
+            vertex for vertex, when in removed_in.items() if when is None and vertex not in linked
+        ]
         if not going:
             return removed_in
         removed_in.update(dict.fromkeys(going, turn))

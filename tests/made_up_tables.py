@@ -40,7 +40,15 @@ _ADJACENCY_LINES = [
 ]
 _FOLLOW_LINES = [
     *["", "follower,followee", "1", "1,", ",2", "1,2,3", "1,2,", "1\t2", "\t1,2", "\\N,2", "1,2.0"],
-    *[" 1 , 2 ", "01,+2", "-3,-3", "1 1,2", f"{2**63},1", f"{LARGEST_ID},{SMALLEST_ID}", "1,\u00a02"],
+    *[
+        " 1 , 2 ",
+        "01,+2",
+        "-3,-3",
+        "1 1,2",
+        f"{2**63},1",
+        f"{LARGEST_ID},{SMALLEST_ID}",
+        "1,\u00a02",
+    ],
     *["2,3"] * 12,
 ]
 _RANK_LINES = [
@@ -62,13 +70,30 @@ def write_tables(folder: Path, **tables: list[tuple]) -> str:
 def _follows(draw: random.Random) -> list[tuple]:
     anyone = _ACCOUNTS + _STRANGERS
     pairs = [(draw.choice(anyone[:45] + anyone[58:]), draw.choice(anyone)) for _ in range(170)]
-    pairs += [pair for hub in (0, 1) for other in range(2, 40) for pair in ((other, hub), (hub, other + 5))]
+    pairs += [
+        pair
+        for hub in (0, 1)
+        for other in range(2, 40)
+        for pair in ((other, hub), (hub, other + 5))
+    ]
     pairs += [(2, 3)] * 60 + [(_STRANGERS[0], 4)] * 20 + [(5, 5), (50, 50)]
     pairs += [(None, 1), (51, None), (None, None)]
-    pairs += [(member, target) for member in range(300, 305) for target in range(10 + member % 3, 24)]
+    pairs += [
+        (member, target) for member in range(300, 305) for target in range(10 + member % 3, 24)
+    ]
     pairs += itertools.pairwise([6, *range(400, 412)])
-    pairs += [(403, 405), (7, 500), *itertools.pairwise([*range(500, 509), 500]), (600, 601), (601, 600)]
-    edge_times = [NEW_YEAR - timedelta(microseconds=1), datetime(2023, 10, 1, tzinfo=timezone.utc), None]
+    pairs += [
+        (403, 405),
+        (7, 500),
+        *itertools.pairwise([*range(500, 509), 500]),
+        (600, 601),
+        (601, 600),
+    ]
+    edge_times = [
+        NEW_YEAR - timedelta(microseconds=1),
+        datetime(2023, 10, 1, tzinfo=timezone.utc),
+        None,
+    ]
     times = edge_times + [NEW_YEAR - timedelta(hours=draw.randrange(4000)) for _ in range(12)]
     return [(*pair, draw.choice(times)) for pair in pairs] + [(8, 9, NEW_YEAR.replace(year=1969))]
 
@@ -110,12 +135,19 @@ def awkward_tables(folder: Path, seed: int = 0) -> str:
     rank_lines += [(run, line) for run in runs[:2] for line in _RANK_LINES]
     rank_lines += [(date(2023, 12, 18), "(0,1.0)"), (date(2024, 1, 1), "(5,1.0)")]
     chains = [*itertools.pairwise([*range(140, 100, -1), 0]), *itertools.pairwise([1, 2, 3, 4, 2])]
-    chains += [(5, 5), (6, 999), (7, 6), (0, 7), (LARGEST_ID, 0), *((n, 120) for n in range(10, 25))]
+    chains += [
+        (5, 5), (6, 999), (7, 6), (0, 7), (LARGEST_ID, 0), *((n, 120) for n in range(10, 25))
+    ]
     joined = [date(2020, 1, 1), date(2023, 9, 30), None]
     return write_tables(
         folder,
         accounts=[
-            (account, draw.choice(_TOPICS), draw.choice([True, True, False, None]), draw.choice(joined))
+            (
+                account,
+                draw.choice(_TOPICS),
+                draw.choice([True, True, False, None]),
+                draw.choice(joined),
+            )
             for account in _ACCOUNTS + _ISOLATED + [*range(400, 406), 600, 601]
         ],
         follows=_follows(draw),
@@ -125,7 +157,11 @@ def awkward_tables(folder: Path, seed: int = 0) -> str:
             for vertex in _ACCOUNTS[:55] + _STRANGERS + [500, 501, SMALLEST_ID]
         ],
         account_reviews=[
-            (account, draw.choice([True, False, None]), NEW_YEAR + timedelta(days=draw.randint(-9, 3)))
+            (
+                account,
+                draw.choice([True, False, None]),
+                NEW_YEAR + timedelta(days=draw.randint(-9, 3)),
+            )
             for account in _ACCOUNTS[20:] + _STRANGERS
         ],
         teleport_sets=[

@@ -90,12 +90,16 @@ def database(data_dir):
 
 
 def stored_edges(data_dir):
-    return database(data_dir).sql("SELECT DISTINCT src, dst FROM follows WHERE src <> dst").fetchall()
+    return database(data_dir).sql(
+        "SELECT DISTINCT src, dst FROM follows WHERE src <> dst"
+    ).fetchall()
 
 
 def _sort_key(row):
     """Nulls first, and floats last, as their last digits may differ between two results."""
-    exact = [(False,) if value is None or isinstance(value, float) else (True, value) for value in row]
+    exact = [
+        (False,) if value is None or isinstance(value, float) else (True, value) for value in row
+    ]
     return exact, [value for value in row if isinstance(value, float)]
 
 
@@ -103,7 +107,10 @@ def assert_same_table(actual: pa.Table, expected: pa.Table):
     assert actual.column_names == expected.column_names
     assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]
     assert actual.num_rows == expected.num_rows
-    rows = (sorted((tuple(r.values()) for r in t.to_pylist()), key=_sort_key) for t in (actual, expected))
+    rows = (
+        sorted((tuple(r.values()) for r in t.to_pylist()), key=_sort_key)
+        for t in (actual, expected)
+    )
     for actual_row, expected_row in zip(*rows):
         assert all(map(_same_value, actual_row, expected_row)), f"{actual_row} != {expected_row}"
 

@@ -26,7 +26,9 @@ def test_estimated_ranks_are_close_to_the_settled_ones(spark, small_data):
     estimate = by_id(catalog.ANALYSES["approx_pagerank"](spark, small_data))
     assert sum(abs(estimate[account] - settled[account]) for account in accounts) <= 0.025
     leaders = {account: rank for account, rank in settled.items() if rank >= 20 / len(accounts)}
-    assert leaders and {account: estimate[account] for account in leaders} == pytest.approx(leaders, 0.2)
+    assert leaders and {account: estimate[account] for account in leaders} == pytest.approx(
+        leaders, 0.2
+    )
 
 
 def test_the_triangle_estimate_on_the_stored_graph(spark, medium_data):
@@ -40,7 +42,9 @@ def test_the_triangle_estimate_when_all_triangles_share_one_edge(spark):
     book = [(0, 1)] + [pair for page in range(2, 5002) for pair in ((1, page), (page, 0))]
     estimate = triangles.approximate_triangle_count(edge_table(spark, book + ODD_ROWS)).first()
     assert abs(estimate.triangles - 5000) <= 10 * 5000**0.5
-    assert rows_of(triangles.approximate_triangle_count(edge_table(spark, book[1:]))) == [(10000, 0.0)]
+    assert rows_of(triangles.approximate_triangle_count(edge_table(spark, book[1:]))) == [
+        (10000, 0.0)
+    ]
 
 
 def test_quantiles_hold_their_positions_in_a_large_topic(spark):
@@ -48,12 +52,18 @@ def test_quantiles_hold_their_positions_in_a_large_topic(spark):
     accounts = spark.range(size + 3).withColumn("topic", F.when(F.col("id") != size, ""))
     ranks = spark.range(size + 2).withColumn("rank", F.when(F.col("id") <= size, F.col("id") + 1.0))
     quantiles = rows_of(rank_quantiles(accounts, ranks))
-    assert [row[:3] for row in quantiles] == [("", permille, size) for permille in (500, 900, 990, 999)]
-    assert all(abs(rank - permille * size / 1000) <= size / 10_000 + 1 for _, permille, _, rank in quantiles)
+    assert [row[:3] for row in quantiles] == [
+        ("", permille, size) for permille in (500, 900, 990, 999)
+    ]
+    assert all(
+        abs(rank - permille * size / 1000) <= size / 10_000 + 1
+        for _, permille, _, rank in quantiles
+    )
 
 
 def test_quantiles_of_the_stored_ranks(spark, medium_data):
-    used = "accounts JOIN stored_ranks USING (id) WHERE topic IS NOT NULL AND rank_value IS NOT NULL"
+    used = """accounts JOIN stored_ranks USING (id)
+              WHERE topic IS NOT NULL AND rank_value IS NOT NULL"""
     query = f"SELECT topic, list(rank_value ORDER BY rank_value) FROM {used} GROUP BY topic"
     topics = dict(database(medium_data).sql(query).fetchall())
     rows = catalog.ANALYSES["approx_rank_quantiles"](spark, medium_data).collect()
@@ -97,7 +107,9 @@ def test_the_hop_plot_is_close_and_ignores_the_row_order(spark, small_data):
 def test_personalized_neighbors_are_close_to_the_exact_chances(spark, small_data):
     pairs = stored_edges(small_data)
     found = defaultdict(dict)
-    for src, vertex, score in catalog.ANALYSES["approx_personalized_neighbors"](spark, small_data).collect():
+    for src, vertex, score in catalog.ANALYSES["approx_personalized_neighbors"](
+        spark, small_data
+    ).collect():
         found[src][vertex] = score
     assert set(found) == {src for src, _ in pairs}
     errors, shortfalls = [], []
@@ -106,7 +118,9 @@ def test_personalized_neighbors_are_close_to_the_exact_chances(spark, small_data
         assert all(chances[vertex] > 0 for vertex in found[src])
         errors += [abs(score - chances[vertex]) for vertex, score in found[src].items()]
         lowest = min(chances[vertex] for vertex in found[src]) if len(found[src]) == 5 else 0
-        omitted = max(p for vertex, p in chances.items() if vertex != src and vertex not in found[src])
+        omitted = max(
+            p for vertex, p in chances.items() if vertex != src and vertex not in found[src]
+        )
         shortfalls.append(omitted - lowest)
     assert np.quantile(errors, 0.98) <= 0.05
     assert np.quantile(shortfalls, 0.98) <= 0.05
@@ -140,7 +154,10 @@ def test_communities_of_the_stored_graph_are_modular(spark, small_data):
 
 def test_planted_communities_are_found_and_measured(spark):
     cliques = [range(start, start + 8) for start in range(0, 40, 10)]
-    pairs = [pair for clique in cliques for pair in itertools.combinations(clique, 2)] + [(0, 10), (11, 20)]
+    pairs = [pair for clique in cliques for pair in itertools.combinations(clique, 2)] + [
+        (0, 10),
+        (11, 20),
+    ]
     members, modularity = communities.find_communities(edge_table(spark, pairs + ODD_ROWS))
     expected = {vertex: clique[0] for clique in cliques for vertex in clique}
     assert by_id(members, "community") == expected

@@ -37,12 +37,16 @@ def test_both_joins_count_directed_cycles(spark, count):
 
 def test_triangles_around_hubs(spark, cluster_scale):
     pairs = random_pairs(5, 30, 500)
-    assert rows_of(triangles.triangle_list(edge_table(spark, pairs))) == brute_force.triangles(pairs)
+    assert rows_of(
+        triangles.triangle_list(edge_table(spark, pairs))
+    ) == brute_force.triangles(pairs)
 
 
 def test_a_hub_with_billions_of_two_step_paths_costs_no_more_than_its_edges(spark):
     size = 50_000
-    wheel = spark.range(1, size + 1).selectExpr(f"stack(3, 0L, id, id, 0L, id, id % {size} + 1) AS (src, dst)")
+    wheel = spark.range(1, size + 1).selectExpr(
+        f"stack(3, 0L, id, id, 0L, id, id % {size} + 1) AS (src, dst)"
+    )
     assert rows_of(linkrank.triangle_count(wheel)) == [(3 * size, size)]
     first = suggestions.follow_suggestions(wheel, 3).where("src = 1")
     assert rows_of(first) == [(1, 1, 3, 2), (1, 2, 4, 1), (1, 3, 5, 1)]
@@ -51,7 +55,9 @@ def test_a_hub_with_billions_of_two_step_paths_costs_no_more_than_its_edges(spar
 def test_the_census_of_all_27_ways_to_link_a_trio(spark):
     pairs = []
     for number, ways in enumerate(itertools.product(["up", "down", "both"], repeat=3)):
-        for (low, high), way in zip(itertools.combinations(range(3 * number, 3 * number + 3), 2), ways):
+        for (low, high), way in zip(
+            itertools.combinations(range(3 * number, 3 * number + 3), 2), ways
+        ):
             pairs += [(low, high)] * (way != "down") + [(high, low)] * (way != "up")
     counts = dict(rows_of(triangles.triangle_census(edge_table(spark, pairs))))
     assert [counts[shape] for shape in triangles.TRIO_SHAPES] == [2, 6, 3, 3, 6, 6, 1]
@@ -68,7 +74,9 @@ def test_a_long_ring_and_a_long_path_need_few_iterations(spark, loop_steps):
     ring = list(itertools.pairwise([*range(2000), 0]))
     strong = components.strong_components(edge_table(spark, ring + [(5, -1)]))
     assert rows_of(strong) == [(-1, -1, 1)] + [(vertex, 0, 2000) for vertex in range(2000)]
-    weak = components.weak_components(vertex_table(spark, range(2001)), edge_table(spark, ring[:-1]))
+    weak = components.weak_components(
+        vertex_table(spark, range(2001)), edge_table(spark, ring[:-1])
+    )
     assert rows_of(weak) == [(vertex, 0, 2000) for vertex in range(2000)] + [(2000, 2000, 1)]
     assert len(loop_steps) < 60
 

@@ -77,12 +77,17 @@ def test_failures_exit_with_a_status_and_touch_nothing(run, tmp_path):
 
 
 def test_triangles_in_files_report_the_invalid_lines(run, spark, tmp_path, caplog):
-    source = text_folder(tmp_path / "in", a=["follower,followee", "1,2", "2, 3", "03,1", "1,2", "4"])
+    source = text_folder(
+        tmp_path / "in", a=["follower,followee", "1,2", "2, 3", "03,1", "1,2", "4"]
+    )
     assert run("count-triangles", source, tmp_path / "count", "--broadcast") == 0
     assert rows_of(spark.read.parquet(str(tmp_path / "count"))) == [(3, 1)]
     assert "2 invalid lines" in caplog.text
     assert run("load-followers", source, tmp_path / "edges", tmp_path / "bad") == 0
-    assert rows_of(spark.read.parquet(str(tmp_path / "bad"))) == [("a", "4"), ("a", "follower,followee")]
+    assert rows_of(spark.read.parquet(str(tmp_path / "bad"))) == [
+        ("a", "4"),
+        ("a", "follower,followee"),
+    ]
 
 
 def test_an_analysis_and_a_stream_run_by_name(run, spark, small_data, tmp_path):
@@ -126,7 +131,9 @@ def test_loading_a_run_again_replaces_only_that_run(spark, tmp_path):
     loading.load_rank_runs(spark, str(tmp_path / "first"), history, quarantine)
     loaded = loading.load_rank_runs(spark, str(tmp_path / "again"), history, quarantine)
     assert rows_of(loaded) == [(date(2024, 1, 1), 1, 0.5), (date(2024, 1, 8), 3, 1.0)]
-    assert rows_of(loading.rank_quarantine(spark, quarantine).read()) == [(date(2024, 1, 1), "(1,0")]
+    assert rows_of(loading.rank_quarantine(spark, quarantine).read()) == [
+        (date(2024, 1, 1), "(1,0")
+    ]
 
 
 def test_merging_the_same_events_again_changes_nothing(spark, tmp_path):

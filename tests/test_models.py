@@ -15,16 +15,18 @@ from tests.support import by_id, database, rows_of, stored_edges, table
 
 
 def held_out_quality(scores, labels):
-    true, false = ([scores[key] for key, label in labels if label is kind] for kind in (True, False))
+    true, false = (
+        [scores[key] for key, label in labels if label is kind] for kind in (True, False)
+    )
     assert min(len(true), len(false)) >= 50
     return brute_force.area_under_roc(true, false)
 
 
 def test_the_area_under_the_curve_counts_ties_half(spark):
     rows = [(0.1, False), (0.5, False), (0.5, True), (0.9, True)]
-    judged = table(spark, rows, "score DOUBLE, label BOOLEAN")
-    assert classifier.area_under_roc(judged, "score") == 3.5 / 4
-    assert classifier.area_under_roc(judged.where("label"), "score") is None
+    labeled = table(spark, rows, "score DOUBLE, label BOOLEAN")
+    assert classifier.area_under_roc(labeled, "score") == 3.5 / 4
+    assert classifier.area_under_roc(labeled.where("label"), "score") is None
 
 
 def test_spam_scores_separate_the_later_labels(spark, medium_data, caplog):
@@ -46,7 +48,9 @@ def test_later_labels_do_not_touch_the_spam_scores(spark, tmp_path):
     data_dir, cutoff = awkward_tables(tmp_path), predictions.SPAM_CUTOFF
     labels = read_table(spark, data_dir, "account_reviews")
     first, second = (
-        spam.score_spam_accounts(*read_network(spark, data_dir), given, cutoff, str(tmp_path / name))
+        spam.score_spam_accounts(
+            *read_network(spark, data_dir), given, cutoff, str(tmp_path / name)
+        )
         for name, given in (("all", labels), ("early", labels.where(F.col("reviewed_at") < cutoff)))
     )
     assert rows_of(first.scores) == rows_of(second.scores)
@@ -60,7 +64,8 @@ def test_follow_back_scores_separate_the_later_events(spark, medium_data):
         """SELECT DISTINCT event_id, EXISTS (
                SELECT 1 FROM follow_events b
                WHERE b.kind = 'follow' AND b.src = a.dst AND b.dst = a.src
-                 AND b.event_time > a.event_time AND b.event_time <= a.event_time + INTERVAL 72 HOUR)
+                 AND b.event_time > a.event_time
+                 AND b.event_time <= a.event_time + INTERVAL 72 HOUR)
            FROM follow_events a
            WHERE kind = 'follow' AND src <> dst AND event_time >= '2024-01-21 00:00:00+00'"""
     ).fetchall()
@@ -73,7 +78,9 @@ def test_a_follow_back_score_does_not_depend_on_other_later_events(spark, tmp_pa
     events = read_table(spark, data_dir, "follow_events")
     fewer = events.where((F.col("event_time") < cutoff) | (F.col("src") < F.col("dst")))
     first, second = (
-        follow_back.score_follow_backs(*read_network(spark, data_dir), given, cutoff, str(tmp_path / name))
+        follow_back.score_follow_backs(
+            *read_network(spark, data_dir), given, cutoff, str(tmp_path / name)
+        )
         for name, given in (("all", events), ("fewer", fewer))
     )
     assert set() < set(rows_of(second.scores)) < set(rows_of(first.scores))
@@ -105,7 +112,9 @@ def test_recommendations_beat_plain_popularity(spark, medium_data, tmp_path):
     baseline = [
         (src, candidate)
         for src, followed in lists.items()
-        for candidate in [c for c in popular[: len(followed) + 11] if c not in followed | {src}][:10]
+        for candidate in [
+            c for c in popular[: len(followed) + 11] if c not in followed | {src}
+        ][:10]
         if followed
     ]
     assert result.baseline_hits == len(happened.intersection(baseline))

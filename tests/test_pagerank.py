@@ -11,7 +11,15 @@ from linkrank.operators.pagerank import approximate_pagerank, pagerank_fixed_rul
 from linkrank.operators.pagerank_variants import personalized_pagerank
 from linkrank.operators.surfer import surf
 from tests import brute_force
-from tests.support import adjacency_table, by_id, edge_table, random_pairs, rows_of, table, vertex_table
+from tests.support import (
+    adjacency_table,
+    by_id,
+    edge_table,
+    random_pairs,
+    rows_of,
+    table,
+    vertex_table,
+)
 
 FAN = {1: [2, 3], 2: [3], 3: [1, 4], 4: []}
 UNKNOWN_TARGET = {1: [2], 2: [9]}
@@ -33,7 +41,9 @@ def exactly(expected):
     ],
 )
 def test_chain_ranks_depend_on_the_position_alone(spark, k, alpha, iterations, by_position):
-    ranked = linkrank.pagerank_adjacency(linkrank.chain_adjacency(spark, k), iterations, alpha=alpha)
+    ranked = linkrank.pagerank_adjacency(
+        linkrank.chain_adjacency(spark, k), iterations, alpha=alpha
+    )
     assert by_id(ranked) == exactly(dict(enumerate(by_position * k, 1)))
 
 
@@ -145,7 +155,9 @@ def test_a_repeated_vertex_is_rejected(spark):
 
 def test_settling_needs_teleports(spark):
     with pytest.raises(ValueError):
-        linkrank.pagerank_converged(edge_table(spark, [(1, 2)]), vertex_table(spark, [1, 2]), alpha=0)
+        linkrank.pagerank_converged(
+            edge_table(spark, [(1, 2)]), vertex_table(spark, [1, 2]), alpha=0
+        )
 
 
 def test_the_error_bound_holds_where_a_ring_fills_slowly(spark):
@@ -167,7 +179,11 @@ def test_the_estimate_waits_for_a_small_trap_among_the_leaders(spark):
 def test_sets_beyond_one_pass_are_ranked_too(spark, monkeypatch):
     monkeypatch.setattr(vertex_sets, "COLUMNS_PER_PASS", 2)
     ring = edge_table(spark, [(vertex, (vertex + 1) % 4) for vertex in range(4)])
-    sets = table(spark, [(f"s{vertex}", vertex) for vertex in range(4)], "set_name STRING, id BIGINT")
+    sets = table(
+        spark, [(f"s{vertex}", vertex) for vertex in range(4)], "set_name STRING, id BIGINT"
+    )
     ranks = personalized_pagerank(ring, vertex_table(spark, range(4)), sets, iterations=1)
-    expected = [(f"s{v}", (v + step) % 4, rank) for v in range(4) for step, rank in enumerate((0.15, 0.85))]
+    expected = [
+        (f"s{v}", (v + step) % 4, rank) for v in range(4) for step, rank in enumerate((0.15, 0.85))
+    ]
     assert rows_of(ranks) == sorted(expected)

@@ -153,7 +153,9 @@ def test_the_map_side_triangle_count_checks_its_size(unassisted):
 
 def test_filters_and_projections_reach_the_scan(spark, small_data):
     verbose = derived_session(spark, {"spark.sql.maxMetadataStringLength": "1000"})
-    assert "LessThanOrEqual(id,100)" in executed_plan(rank_reports.ranks_up_to_id(verbose, small_data))
+    assert "LessThanOrEqual(id,100)" in executed_plan(
+        rank_reports.ranks_up_to_id(verbose, small_data)
+    )
     assert "followed_at" not in executed_plan(structure.vertex_degrees(verbose, small_data))
 
 

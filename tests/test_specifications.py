@@ -11,7 +11,9 @@ from tests.support import assert_same_table, database, lower_limits
 
 def run_selected(request, spark, data_dir):
     """Run a class's selected analyses side by side, as a small input keeps only one core busy."""
-    selected = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    selected = [
+        item.callspec.params["name"] for item in request.session.items if item.cls is request.cls
+    ]
     with ThreadPoolExecutor(max_workers=6) as pool:
         return {
             name: pool.submit(lambda analysis: analysis(spark, data_dir).toArrow(), ANALYSES[name])

@@ -77,7 +77,8 @@ def test_shuffled_events_and_a_crash_change_nothing(finished_jobs, data_dir, nam
 
 
 def test_unusable_and_late_events_are_set_aside(finished_jobs, data_dir):
-    usable = "kind IN ('follow', 'unfollow') AND src = src AND dst = dst AND event_time = event_time"
+    usable = """kind IN ('follow', 'unfollow')
+                AND src IS NOT NULL AND dst IS NOT NULL AND event_time IS NOT NULL"""
     tables = database(data_dir)
     unusable = tables.sql(f"SELECT event_id FROM follow_events WHERE ({usable}) IS NOT TRUE")
     late = tables.sql(
@@ -92,7 +93,9 @@ def test_unusable_and_late_events_are_set_aside(finished_jobs, data_dir):
 
 def test_a_late_event_joins_two_bursts(spark, tmp_path):
     def follows(minutes):
-        rows = [(m, 1, 100 + m, "follow", NEW_YEAR + timedelta(minutes=m), NEW_YEAR) for m in minutes]
+        rows = [
+            (m, 1, 100 + m, "follow", NEW_YEAR + timedelta(minutes=m), NEW_YEAR) for m in minutes
+        ]
         return table(spark, rows, SCHEMAS["follow_events"])
 
     job = FollowBursts(spark, str(tmp_path))
@@ -104,7 +107,9 @@ def test_a_late_event_joins_two_bursts(spark, tmp_path):
 
 def test_landing_files_are_loaded_once(spark, tmp_path):
     # The lines are made up, and two of them are damaged on purpose.
-    inbox = text_folder(tmp_path / "inbox", a=["1:2,3:0.5", "2::0.25", "oops"], b=["1:2,3:0.5"], c=[""])
+    inbox = text_folder(
+        tmp_path / "inbox", a=["1:2,3:0.5", "2::0.25", "oops"], b=["1:2,3:0.5"], c=[""]
+    )
     stream = watch_lines(spark, inbox, files_per_batch=1)
     job = drain_with_a_crash(lambda: AdjacencyLoad(spark, str(tmp_path / "job")), stream)
     text_folder(tmp_path / "inbox", d=["4::1"])
@@ -115,5 +120,10 @@ def test_landing_files_are_loaded_once(spark, tmp_path):
         ("c", 0, 1, 0, 0, 0.0),
         ("d", 1, 0, 0, 1, 1.0),
     ]
-    assert rows_of(job.records.read().select("file_name", "id")) == [("a", 1), ("a", 2), ("b", 1), ("d", 4)]
+    assert rows_of(job.records.read().select("file_name", "id")) == [
+        ("a", 1),
+        ("a", 2),
+        ("b", 1),
+        ("d", 4),
+    ]
     assert rows_of(job.quarantine.read()) == [("a", "oops", "fields"), ("c", "", "fields")]

@@ -62,7 +62,9 @@ def test_chains_are_written_with_both_colons(spark, tmp_path):
 
 def test_written_adjacency_reads_back_bit_for_bit(spark, tmp_path):
     rows = [(-1, [5, -1, 5], 1 / 3), (0, [], 5e-324), (2**63 - 1, [2**53 + 1], 1e300)]
-    adjacency = table(spark, rows + [(3, None, 0.1)], "id BIGINT, neighbors ARRAY<BIGINT>, rank DOUBLE")
+    adjacency = table(
+        spark, rows + [(3, None, 0.1)], "id BIGINT, neighbors ARRAY<BIGINT>, rank DOUBLE"
+    )
     path = str(tmp_path / "out")
     linkrank.write_adjacency(adjacency, path)
     assert rows_of(linkrank.read_adjacency(spark, path)) == sorted(rows + [(3, [], 0.1)])
@@ -72,7 +74,9 @@ def test_written_adjacency_reads_back_bit_for_bit(spark, tmp_path):
         linkrank.write_adjacency(adjacency, path, mode="overwrite")
 
 
-@pytest.mark.parametrize("extra, complaint", [("2:x:1", "invalid.*in b"), ("01::9", "repeated.* 1")])
+@pytest.mark.parametrize(
+    "extra, complaint", [("2:x:1", "invalid.*in b"), ("01::9", "repeated.* 1")]
+)
 def test_a_strict_read_says_what_is_wrong(spark, tmp_path, extra, complaint):
     folder = text_folder(tmp_path, a=["1::0.5"], b=[extra])
     with pytest.raises(linkrank.MalformedInputError, match=complaint):
@@ -81,7 +85,9 @@ def test_a_strict_read_says_what_is_wrong(spark, tmp_path, extra, complaint):
 
 
 def test_every_line_is_either_kept_or_quarantined(spark, tmp_path):
-    folder = text_folder(tmp_path / "in", a=["1::1", "1::1", "1::2", "2::1"], b=["1::1", "1:x:1", ""])
+    folder = text_folder(
+        tmp_path / "in", a=["1::1", "1::1", "1::2", "2::1"], b=["1::1", "1:x:1", ""]
+    )
     files = AdjacencyFiles(spark, folder)
     files.screen(str(tmp_path / "quarantine"))
     assert rows_of(files.records()) == [(1, [], 1.0, 4), (2, [], 1.0, 1)]
@@ -101,7 +107,9 @@ def test_plain_files_keep_their_names(spark, tmp_path):
 
 def test_a_line_table_survives_unpacking(spark, tmp_path):
     rows = [("", ""), ("007", " a\t"), ("007", "\ufeffb"), ("_x/y=1+é", '"c\\'), ("_x/y=1+é", "")]
-    write_lines(table(spark, rows[::-1], "file_name STRING, line STRING").coalesce(1), str(tmp_path / "out"))
+    write_lines(
+        table(spark, rows[::-1], "file_name STRING, line STRING").coalesce(1), str(tmp_path / "out")
+    )
     assert rows_of(read_lines(spark, str(tmp_path / "out"))) == sorted(rows)
 
 

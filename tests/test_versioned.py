@@ -14,7 +14,9 @@ def test_a_failed_write_leaves_the_previous_snapshot(spark, tmp_path):
     snapshots = SnapshotTable(spark, str(tmp_path), "id BIGINT")
     assert (snapshots.latest_version(), rows_of(snapshots.read())) == (None, [])
     snapshots.publish(vertex_table(spark, [1]))
-    failing = spark.range(9).select(F.when(F.col("id") < 8, 2).otherwise(F.raise_error("stop")).alias("id"))
+    failing = spark.range(9).select(
+        F.when(F.col("id") < 8, 2).otherwise(F.raise_error("stop")).alias("id")
+    )
     with pytest.raises(SparkRuntimeException):
         snapshots.publish(failing)
     assert rows_of(snapshots.read()) == [(1,)]
