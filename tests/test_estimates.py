@@ -176,4 +176,4 @@ def test_embeddings_predict_held_out_ties(spark, medium_data):
     ids = sorted(vectors)
     tied = [np.dot(vectors[a], vectors[b]) for a, b in held_out if a in vectors and b in vectors]
     strangers = [np.dot(vectors[draw.choice(ids)], vectors[draw.choice(ids)]) for _ in tied]
-    assert brute_force.area_under_roc(tied, strangers) >= 0.7
+    assert brute_force.area_under_roc(tied, strangers) >= 0.78
