@@ -1,12 +1,11 @@
 """Views of an edge list, and conversions between edge lists and adjacency lists."""
 
 from functools import cached_property
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.plans.checkpoints import checkpoint_and_count, checkpoint_and_measure
+from linkrank.plans.checkpoints import Measured, checkpoint_and_count, checkpoint_and_measure
 from linkrank.plans.skew import HotKeys, lookup
 
 
@@ -108,7 +107,7 @@ class MeasuredGraph:
         self.edges, self.edge_count = checkpoint_and_count(edges)
 
     @cached_property
-    def _measured_degrees(self) -> tuple[DataFrame, dict[str, Any]]:
+    def _measured_degrees(self) -> Measured:
         degrees = (
             both_directions(self.edges)
             .groupBy(F.col("src").alias("id"))

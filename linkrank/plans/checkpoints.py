@@ -16,6 +16,9 @@ from linkrank import storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Measured = tuple[DataFrame, dict[str, Any]]
+"""A checkpointed table, and the values of some named aggregates over it."""
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -48,7 +51,7 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def checkpoint_and_measure(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+def checkpoint_and_measure(frame: DataFrame, **metrics: Column) -> Measured:
     """Checkpoint ``frame`` and evaluate the named aggregates over it in the same pass."""
     if not metrics:
         return checkpoint(frame), {}
@@ -69,7 +72,7 @@ class RollingCheckpoint:
     def __init__(self) -> None:
         self._current: DataFrame | None = None
 
-    def replace(self, frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    def replace(self, frame: DataFrame, **metrics: Column) -> Measured:
         """Checkpoint and measure ``frame``, and only then discard the previous checkpoint."""
         stored, measured = checkpoint_and_measure(frame, **metrics)
         self.discard()

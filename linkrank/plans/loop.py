@@ -4,16 +4,14 @@ The edges are shuffled only once. The vertex state keeps the same hash partition
 checkpoint to the next, so an iteration shuffles nothing but its pre-aggregated messages.
 """
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.plans.checkpoints import RollingCheckpoint, checkpoint_and_measure
-from linkrank.plans.skew import HotKeys, partitions_for
+from linkrank.plans.checkpoints import Measured, RollingCheckpoint, checkpoint_and_measure
+from linkrank.plans.skew import HotKeys, estimated_bytes, partitions_for
 from linkrank.session import derived_session, in_session
 
 _LOOP_SETTINGS = {
@@ -23,12 +21,15 @@ _LOOP_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     # Equal stages should generate equal code, which is then compiled only once.
     "spark.sql.codegen.useIdInClassName": "false",
+    # Inferred constraints would pile up from one checkpoint to the next and slow down planning.
     "spark.sql.constraintPropagation.enabled": "false",
+    # Once a step is checkpointed, its shuffle files only take up the executors' disks.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
 # A checkpoint inherits the size estimate of its plan, and joins multiply estimates. Left alone, the
-# number soon has millions of digits and stalls planning. Caching puts the true size in its place.
-_STEPS_PER_SIZE_RESET = 6
+# number can reach millions of digits and stall planning. Caching puts the true size in its place.
+_RUNAWAY_ESTIMATE = 10**300
 
 
 @dataclass(frozen=True)
@@ -68,7 +69,7 @@ class Loop:
         )
         self._state = RollingCheckpoint()
         self._tables: list[RollingCheckpoint] = []
-        self._steps = 0
+        self._estimate = 0
 
     def __enter__(self) -> "Loop":
         return self
@@ -101,27 +102,25 @@ class Loop:
         ordinary = self.cached(edges.where(~is_hot), *keys)
         return PinnedEdges(keys, ordinary, hot, self.cached(edges.where(is_hot)) if hot else None)
 
-    def advance(self, state: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    def advance(self, state: DataFrame, **metrics: Column) -> Measured:
         """Compute, store and measure the next state. The previous state becomes unreadable."""
-        with self._step(state) as planned:
-            return self._state.replace(planned, **metrics)
+        return self._step(self._state.replace, state, metrics)
 
-    def keep(self, state: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    def keep(self, state: DataFrame, **metrics: Column) -> Measured:
         """Like :meth:`advance`, for a state that is still needed after the next one."""
-        with self._step(state) as planned:
-            return checkpoint_and_measure(planned, **metrics)
+        return self._step(checkpoint_and_measure, state, metrics)
 
-    @contextmanager
-    def _step(self, state: DataFrame) -> Iterator[DataFrame]:
+    def _step(self, store: Callable[..., Measured], state: DataFrame, metrics: dict) -> Measured:
         state = self.adopt(state)
-        self._steps += 1
-        if self._steps % _STEPS_PER_SIZE_RESET:
-            yield state
-            return
-        try:
-            yield state.persist().select("*")
-        finally:
-            state.unpersist()
+        if self._estimate < _RUNAWAY_ESTIMATE:
+            stored, measured = store(state, **metrics)
+        else:
+            try:
+                stored, measured = store(state.persist().select("*"), **metrics)
+            finally:
+                state.unpersist()
+        self._estimate = estimated_bytes(stored)
+        return stored, measured
 
     def result(self, frame: DataFrame) -> DataFrame:
         """A table derived from the last state, back in the caller's session."""

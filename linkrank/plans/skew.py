@@ -79,10 +79,14 @@ class HotKeys:
         return F.expr(f"xxhash64({columns}) IN ({', '.join(f'{key}L' for key in self.hashes)})")
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """The optimizer's guess at the size of ``frame``, as ``explain("cost")`` shows it."""
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def _spark_will_broadcast(table: DataFrame) -> bool:
-    execution = table._jdf.queryExecution()
-    limit = execution.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()
-    return limit > 0 and execution.optimizedPlan().stats().sizeInBytes() <= limit
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return limit > 0 and estimated_bytes(table) <= limit
 
 
 def lookup(

@@ -1,7 +1,9 @@
 """Spark sessions: one for stand-alone runs, and private ones with settings of their own."""
 
+import contextlib
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -34,7 +36,10 @@ def derived_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSe
     initial = derived.conf.getAll
     for key, value in {**spark.conf.getAll, **settings}.items():
         if initial.get(key) != value:
-            derived.conf.set(key, value)
+            # A later builder can leave application settings in a session. They have no effect
+            # there.
+            with contextlib.suppress(AnalysisException):
+                derived.conf.set(key, value)
     return derived
 
 

@@ -7,7 +7,6 @@ one ranking can start the next.
 
 import logging
 from functools import cached_property
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from linkrank.functions.parsing import (
     to_integer,
     to_integer_list,
 )
-from linkrank.plans.checkpoints import checkpoint_and_measure
+from linkrank.plans.checkpoints import Measured, checkpoint_and_measure
 from linkrank.plans.skew import HotKeys, lookup
 from linkrank.sources.text import MalformedInputError, read_lines
 
@@ -74,7 +73,7 @@ class AdjacencyFiles:
         self._lines = parse_adjacency(read_lines(spark, path))
 
     @cached_property
-    def _scan(self) -> tuple[DataFrame, dict[str, Any]]:
+    def _scan(self) -> Measured:
         """The kept line of each id and a tally of faults. Invalid lines share the null id."""
         groups = self._lines.groupBy(_valid_id()).agg(
             F.min(F.struct("line", "file_name")).alias("kept"), F.count("*").alias("valid_lines")

@@ -8,6 +8,7 @@ from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 import linkrank
@@ -77,12 +78,20 @@ def test_a_loop_leaves_only_its_last_state_behind(spark):
     assert spark.conf.getAll == settings_before
 
 
-def test_size_estimates_stay_small_in_a_long_loop(spark):
+def test_size_estimates_are_reset_before_they_run_away(spark):
+    digits = []
     with Loop(spark, 10) as loop:
         state = spark.range(10)
         for _ in range(20):
             state, _ = loop.advance(state.join(state, "id"))
-    assert state._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**20
+            digits.append(len(str(skew.estimated_bytes(state))))
+    assert max(digits) < 1000
+    assert min(digits[10:]) < 20
+
+
+def test_a_private_session_copes_with_settings_left_by_a_second_builder(spark):
+    SparkSession.builder.config(map={"spark.task.cpus": "1", "made.up.key": "1"}).getOrCreate()
+    assert derived_session(spark, {}).conf.get("made.up.key") == "1"
 
 
 def test_an_iteration_shuffles_only_its_summed_messages(spark, checkpointed_plans, monkeypatch):
