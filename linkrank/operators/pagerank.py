@@ -1,7 +1,6 @@
 """PageRank over an edge list or adjacency records.
 
-The rank of vertices without links is shared out evenly in every iteration. These options are
-common:
+The rank of vertices without links is shared out evenly in every iteration. Common options:
 
 * ``alpha``: the teleport probability, 0.15 by default.
 * ``contribution``: ``split`` divides a rank among a vertex's links. ``copy`` sends all of it along
@@ -9,6 +8,8 @@ common:
 * ``num_vertices``: a value for N, which is otherwise counted.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,9 +24,12 @@ from linkrank.operators.surfer import (
     check_iterations,
     surf,
 )
+from linkrank.plans.checkpoints import checkpoint_and_measure
 from linkrank.session import literal_frame
 from linkrank.sources.chains import is_chain_end
 
+log = logging.getLogger(__name__)
+
 FIXED_CHAIN_LENGTH = 1000
 """The k of the chain benchmark that the fixed rules assume of every input."""
 
@@ -107,10 +111,13 @@ def pagerank_fixed_rules(
     if iterations == 0:
         return records.select("id", "neighbors", "rank")
     n = k * k
+    held = F.sum(F.when(is_chain_end(k), F.col("rank")))
+    lines, measured = checkpoint_and_measure(lines, mass=F.coalesce(held, F.lit(0.0)))
+    log.info("iteration 1: dangling mass %r", measured["mass"])
     sent = lines.select(F.explode("neighbors").alias("dst"), F.col("rank").alias("contribution"))
     state = propagation.attach_incoming(records.select("id"), propagation.incoming_rank(sent))
-    mass = propagation.dangling_mass(lines, is_chain_end(k))
-    first = propagation.damped_update(propagation.spread_dangling_mass(state, mass, n), n, alpha)
+    state = state.withColumn("dangling_share", F.lit(measured["mass"] / n))
+    first = propagation.damped_update(state, n, alpha)
     run = surf(
         adjacency_to_edges(records),
         first.select("id", "rank", is_chain_end(k).alias("dangling")),

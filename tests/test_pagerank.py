@@ -98,14 +98,18 @@ def test_a_link_to_the_sink_is_like_links_to_everyone(spark):
     assert by_id(ranks) == exactly({-1: 0, **brute_force.pagerank(spelled_out, [1, 2, 3], 3)})
 
 
-def test_the_fixed_rules_are_the_three_overrides(spark):
+def test_the_fixed_rules_are_the_three_overrides(spark, caplog):
     adjacency = adjacency_table(spark, FAN)
     overridden = linkrank.pagerank_adjacency(
         adjacency, 2, F.col("id") % 3 == 0, contribution="copy", num_vertices=9
     )
     first = {v: 0.15 / 9 + 0.85 * (links * 0.25 + 0.25 / 9) for v, links in zip(FAN, (1, 1, 2, 1))}
     assert by_id(overridden)[2] == exactly(0.15 / 9 + 0.85 * (first[1] + first[3] / 9))
-    assert by_id(pagerank_fixed_rules(adjacency, adjacency, 2, k=3)) == exactly(by_id(overridden))
+    with caplog.at_level(logging.INFO, "linkrank"):
+        caplog.clear()
+        fixed = pagerank_fixed_rules(adjacency, adjacency, 2, k=3)
+    assert by_id(fixed) == exactly(by_id(overridden))
+    assert len(caplog.messages) == 2 and caplog.messages[0] == "iteration 1: dangling mass 0.25"
 
 
 def test_hot_vertices_and_many_partitions_change_nothing(spark, cluster_scale, monkeypatch):
