@@ -44,8 +44,8 @@ def rank_adjacency_files(
 
     Args:
         quarantine: A table for the lines that are dropped. Without one, such a line fails the job.
-        fixed_rules: Rank by :func:`~linkrank.operators.pagerank.pagerank_fixed_rules`, under which
-            a repeated id is no fault.
+        fixed_rules: Treat any input like 1000 chains of 1000 vertices. Whole ranks are sent, the
+            multiples of 1000 dangle, N is a million, and a repeated id is no fault.
     """
     check_alpha(alpha)
     check_iterations(iterations)

@@ -89,10 +89,9 @@ class Loop:
         without another shuffle.
         """
         laid_out = self.adopt(frame).repartition(self.partitions, *keys)
-        self._tables.append(RollingCheckpoint())
-        stored, _ = self._tables[-1].replace(
-            laid_out.sortWithinPartitions(*keys) if keys else laid_out
-        )
+        table = RollingCheckpoint()
+        self._tables.append(table)
+        stored, _ = table.replace(laid_out.sortWithinPartitions(*keys) if keys else laid_out)
         return stored.persist()
 
     def pin(self, edges: DataFrame, hot: HotKeys, scope: Sequence[str] = ()) -> PinnedEdges:
@@ -127,7 +126,9 @@ class Loop:
         return in_session(self._caller, frame)
 
 
-def receive(state: DataFrame, messages: DataFrame, *totals: Column, keys=("id",)) -> DataFrame:
+def receive(
+    state: DataFrame, messages: DataFrame, *totals: Column, keys: Sequence[str] = ("id",)
+) -> DataFrame:
     """Add to ``state`` the ``totals`` of each vertex's ``messages``, null where none came."""
     inbox = messages.groupBy(*keys).agg(*totals)
     return state.join(inbox, list(keys), "left")

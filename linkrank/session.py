@@ -11,11 +11,14 @@ from pyspark.sql.types import StructType
 _STANDALONE_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Delete the checkpoints that no DataFrame uses any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "2000",
     # Loops wait for observed metrics, which arrive through this queue and must not be dropped.
     "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
+    # Iterative jobs build many plans, so keep building and compiling them cheap.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 

@@ -78,7 +78,7 @@ class AdjacencyFiles:
         groups = self._lines.groupBy(_valid_id()).agg(
             F.min(F.struct("line", "file_name")).alias("kept"), F.count("*").alias("valid_lines")
         )
-        # Parsing the kept line again is cheaper than shuffling it both as text and as numbers.
+        # The kept line is parsed again, so that it need not be shuffled as text and as numbers.
         groups = parse_adjacency(groups.select("kept.*", "valid_lines")).select(
             _valid_id().alias("id"),
             "neighbors",

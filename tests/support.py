@@ -19,7 +19,7 @@ def lower_limits(monkeypatch):
     monkeypatch.setattr(skew, "HOT_KEY_PAIRS", 25)
     monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
     monkeypatch.setattr(skew, "_spark_will_broadcast", lambda table: False)
-    monkeypatch.setattr(suggestions, "RELAY_DEGREE", 10)
+    monkeypatch.setattr(suggestions, "RELAY_PATHS_PER_EDGE", 0.1)
 
 
 def table(spark, rows, schema):
