@@ -16,7 +16,6 @@ from linkrank.operators.pagerank_variants import (
 )
 from linkrank.operators.propagation import total_rank
 from linkrank.operators.surfer import DEFAULT_ITERATIONS
-from linkrank.operators.vertex_sets import COLUMNS_PER_PASS
 from linkrank.plans.checkpoints import checkpoint
 from linkrank.sources.chains import SINK_ID, chain_edges, chain_vertices
 from linkrank.sources.rank_tuples import write_rank_tuples
@@ -120,9 +119,7 @@ def quarterly_ranks(spark: SparkSession, path: str) -> HistoryTable:
     return HistoryTable(spark, path, "quarter_start DATE, id BIGINT, rank DOUBLE", "quarter_start")
 
 
-def backfill_quarters(
-    edges: DataFrame, history: str, quarters_per_pass: int = COLUMNS_PER_PASS
-) -> DataFrame:
+def backfill_quarters(edges: DataFrame, history: str, quarters_per_pass: int = 4) -> DataFrame:
     """Rank the graph as of each quarter that ``history`` still lacks, and return the whole history.
 
     Every pass commits its quarters, so a restarted backfill goes on with the first unfinished one.

@@ -184,4 +184,5 @@ def approximate_pagerank(
         return (1 - alpha) * max(report.movement / max_error, report.drift / leader_error) <= alpha
 
     run = surf(edges, vertices.select("id"), [Surfer(alpha=alpha)], iterations=None, until=is_close)
-    return run.ranks
+    # Single precision drops the last digits, which depend on the order in which tasks finish.
+    return run.ranks.withColumn("rank", F.col("rank").cast("float").cast("double"))

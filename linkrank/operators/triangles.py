@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from linkrank.functions.numeric import unit_hash
 from linkrank.functions.times import utc_date
 from linkrank.operators.degrees import tie_degrees
-from linkrank.operators.graph import MeasuredGraph, at_end, both_directions, edge_vertices
+from linkrank.operators.graph import MeasuredGraph, both_directions
 from linkrank.operators.ties import BACKWARD, FORWARD, MUTUAL, TrioSearch, ascending, ties
-from linkrank.plans.checkpoints import checkpoint, checkpoint_and_count
+from linkrank.plans.checkpoints import checkpoint
 from linkrank.plans.skew import HotKeys, balanced_join, lookup
 from linkrank.session import literal_frame
 
@@ -79,8 +79,8 @@ def approximate_triangle_count(
 
     For a true count T, the error stays within ``relative_error * T`` or ``root_error * sqrt(T)``,
     whichever is more, at four standard deviations. An opening that could close up to b triangles is
-    tried with probability b / spacing, which bounds the variance by spacing * T on any graph. The
-    spacing starts wide and narrows until the estimate shows that it is fine enough.
+    tried with a chance of at least b / spacing, which bounds the variance by spacing * T on any
+    graph. The spacing starts wide and narrows until the estimate shows that it is fine enough.
     """
     search = TrioSearch(ties(edges))
     finest = (root_error / _STANDARD_DEVIATIONS) ** 2
@@ -90,10 +90,11 @@ def approximate_triangle_count(
 
     spacing = allowed_spacing(search.graph.edge_count / 10)
     while True:
-        chance = F.least(F.lit(1.0), 2 * F.size("a_ids") / spacing)
-        tried = search.openings().withColumn("chance", chance).where(unit_hash("a", "b") < chance)
-        found = search.trios(tried, keep=("chance",))
-        estimate = found.agg(F.round(F.sum(_cycle_count() / F.col("chance")), 3)).first()[0] or 0.0
+        # Whole-number odds keep the sum exact, and so the same in any order.
+        one_in = F.greatest(F.floor(spacing / (2 * F.size("a_ids"))), F.lit(1))
+        openings = search.openings().withColumn("one_in", one_in)
+        found = search.trios(openings.where(unit_hash("a", "b") * one_in < 1), keep=("one_in",))
+        estimate = found.agg(F.sum(_cycle_count() * F.col("one_in"))).first()[0] or 0
         if spacing <= allowed_spacing(estimate):
             result = literal_frame(edges.sparkSession, [(estimate,)], "triangles DOUBLE")
             return result.select(_edge_count(search).alias("edges"), "triangles")
@@ -178,44 +179,32 @@ def triangle_census(edges: DataFrame) -> DataFrame:
     return counted.groupBy("shape").agg(F.sum("trios").alias("trios"))
 
 
-def _edges_around(seeds: DataFrame, edges: DataFrame) -> MeasuredGraph:
-    """``src, dst, time`` for the pairs that share an id with a seed, each at its earliest time."""
-    ends, end_count = checkpoint_and_count(edge_vertices(seeds).withColumn("near", F.lit(True)))
-    for end in ("src", "dst"):
-        edges = lookup(edges, at_end(ends, end), end, "left", table_rows=end_count)
-    near = edges.where("src_near OR dst_near")
-    return MeasuredGraph(near.groupBy("src", "dst").agg(F.min("followed_at").alias("time")))
-
-
-def _cycles_from(seeds: DataFrame, graph: MeasuredGraph) -> DataFrame:
+def _cycles_from_seeds(graph: MeasuredGraph) -> DataFrame:
     """Closed walks ``a, b, c`` that start with a seed, along the edges or ``backward``.
 
     Each seed is followed in the direction that has fewer ways to go on.
     """
-    sized = graph.edges.join(seeds, ["src", "dst"], "semi")
+    seeds = graph.edges.where("is_seed")
     for end in ("src", "dst"):
-        sized = graph.attach(sized, graph.degrees, end)
-    cheaper = both_directions(sized).where("backward = (src_followers < dst_followees)")
+        seeds = graph.attach(seeds, graph.degrees, end)
+    cheaper = both_directions(seeds).where("backward = (src_followers < dst_followees)")
     first = checkpoint(cheaper.selectExpr("backward", "src AS a", "dst AS b", "time AS ab"))
 
-    steps = both_directions(graph.edges)
+    steps = both_directions(graph.edges.select("src", "dst", "time"))
     paths = balanced_join(first, steps.toDF("backward", "b", "c", "bc"), ["backward", "b"])
     last = steps.toDF("backward", "c", "a", "ca")
     closing = ["backward", "c", "a"]
     return lookup(paths, last, closing, hot=HotKeys.of(paths, closing, graph.largest_degree))
 
 
-def triangles_through(seeds: DataFrame, edges: DataFrame) -> DataFrame:
-    """``x, y, z, closed_at`` for the triangles that contain one of the edges ``seeds``.
-
-    The graph is scanned, but only the edges next to a seed are searched.
+def triangles_through_seeds(graph: MeasuredGraph) -> DataFrame:
+    """``x, y, z, closed_at`` for the triangles that contain a marked edge.
 
     Args:
-        seeds: Distinct ``src, dst`` pairs among the edges.
-        edges: ``src, dst, followed_at`` without self-links. A pair's earliest time counts, and a
-            triangle closes at the latest time that any of its edges has.
+        graph: Distinct edges ``src, dst, time, is_seed`` without self-links. A triangle closes at
+            the latest time that any of its edges has.
     """
-    cycles = _cycles_from(seeds, _edges_around(seeds, edges))
+    cycles = _cycles_from_seeds(graph)
     a, b, c = F.col("a"), F.col("b"), F.col("c")
     low, middle, high = ascending(a, b, c)
     steps_up = sum(step.cast("int") for step in (a < b, b < c, c < a))

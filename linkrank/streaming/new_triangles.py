@@ -4,24 +4,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators.changes import follow_events
-from linkrank.operators.graph import simple_edges
-from linkrank.operators.triangles import triangles_through
+from linkrank.operators.graph import MeasuredGraph, at_end, edge_vertices, simple_edges
+from linkrank.operators.triangles import triangles_through_seeds
 from linkrank.plans.checkpoints import checkpoint_and_count
-from linkrank.plans.skew import HotKeys, lookup
+from linkrank.plans.skew import lookup
 from linkrank.sources.tables import SCHEMAS
 from linkrank.sources.versioned import AppendTable, UpsertTable
 from linkrank.streaming.job import StreamJob
 
 _TRIANGLES = "x BIGINT, y BIGINT, z BIGINT, closed_at TIMESTAMP"
-_PAIR = ["src", "dst"]
+
+
+def _edges_next_to(arrivals: DataFrame, edges: DataFrame) -> DataFrame:
+    """The ``edges`` that share an id with an arrival. Only they can be in a triangle with it."""
+    ids, count = checkpoint_and_count(edge_vertices(arrivals).withColumn("near", F.lit(True)))
+    for end in ("src", "dst"):
+        edges = lookup(edges, at_end(ids, end), end, "left", table_rows=count)
+    return edges.where("src_near OR dst_near").drop("src_near", "dst_near")
+
+
+def _with_arrivals(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """``src, dst, time, is_seed`` per pair. A seed is a pair that is new or got an earlier time."""
+    is_old = F.bool_or(F.col("followed_at").isNull() & F.col("arrival").isNull())
+    time = F.when(~is_old, F.least(F.min("followed_at"), F.min("arrival")))
+    return (
+        stored.unionByName(arrivals, allowMissingColumns=True)
+        .groupBy("src", "dst")
+        .agg(time.alias("time"), (~time.eqNullSafe(F.min("followed_at"))).alias("is_seed"))
+    )
 
 
 class NewTriangles(StreamJob):
     """Keeps ``x, y, z, closed_at`` for the triangles with at least one edge from the stream.
 
     The stored graph starts as the distinct edges of ``follows``, which carry no time. A batch adds
-    the pairs that are new, and again those for which a late event brings an earlier time. Only the
-    triangles through these edges are searched. Unfollows are ignored.
+    the pairs that are new, and again those for which a late event brings an earlier time. It scans
+    the stored graph once, and searches only around those edges. Unfollows are ignored.
     """
 
     def __init__(self, spark: SparkSession, folder: str, follows: DataFrame) -> None:
@@ -33,23 +51,12 @@ class NewTriangles(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        arrivals, count = checkpoint_and_count(
-            follow_events(batch).groupBy(*_PAIR).agg(F.min("event_time").alias("arrival"))
-        )
-        # A pair has at most one stored row per batch, so none can be hot.
-        stored = lookup(
-            self._graph.read(before=version), arrivals, _PAIR, hot=HotKeys(), table_rows=count
-        )
-        standing = stored.where(
-            F.col("followed_at").isNull() | (F.col("followed_at") <= F.col("arrival"))
-        )
-        changed = arrivals.join(standing, _PAIR, "anti").withColumnRenamed("arrival", "followed_at")
+        arrivals = follow_events(batch).select("src", "dst", F.col("event_time").alias("arrival"))
+        stored = _edges_next_to(arrivals, self._graph.read(before=version))
+        around = MeasuredGraph(_with_arrivals(stored, arrivals))
+        changed = around.edges.where("is_seed").withColumnRenamed("time", "followed_at")
         self._graph.append(changed, version)
-
-        seeds = self._graph.read_version(version)
-        self._triangles.upsert(
-            triangles_through(seeds, self._graph.read(before=version + 1)), batch_id
-        )
+        self._triangles.upsert(triangles_through_seeds(around), batch_id)
 
     def result(self) -> DataFrame:
         return self._triangles.read()

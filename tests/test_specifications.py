@@ -1,13 +1,35 @@
-"""Every analysis that has a SQL specification returns exactly what that says."""
+"""Every analysis returns exactly what its SQL specification says, and copes with empty tables."""
 
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from linkrank.queries.catalog import ANALYSES, SPECIFICATIONS
-from tests.made_up_tables import awkward_tables
+from tests.made_up_tables import awkward_tables, write_tables
 from tests.support import assert_same_table, database, lower_limits
 
+GENERATED_CHAINS = {
+    "chain_adjacency_files",
+    "chain_edges",
+    "chain_files_pagerank",
+    "chain_sink_pagerank",
+}
+ROWS_WITHOUT_INPUT = {
+    "approx_hop_plot": 10,
+    "approx_triangle_count": 1,
+    "chain_links_pagerank": 1,
+    "damped_update": 1,
+    "dangling_mass": 1,
+    "dangling_mass_trace": 10,
+    "follower_file_triangle_count": 1,
+    "graph_integrity_report": 1,
+    "total_rank": 1,
+    "triangle_census": 7,
+    "triangle_count": 1,
+    "triangle_count_broadcast": 1,
+    "verified_triangle_count": 1,
+}
+
 
 def run_selected(request, spark, data_dir):
     """Run a class's selected analyses side by side, as a small input keeps only one core busy."""
@@ -51,3 +73,19 @@ class TestOnAwkwardTablesWithHotKeys:
         expected = database(data_dir).sql(SPECIFICATIONS[name]).to_arrow_table()
         assert expected.num_rows > 0
         assert_same_table(results[name].result(), expected)
+
+
+@pytest.mark.parametrize("name", ANALYSES)
+class TestOnEmptyTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, request, spark, tmp_path_factory):
+        return run_selected(request, spark, write_tables(tmp_path_factory.mktemp("empty")))
+
+    def test_has_only_its_fixed_rows(self, name, results):
+        if name in GENERATED_CHAINS:
+            with pytest.raises(ValueError, match="k must be at least 1"):
+                results[name].result()
+        else:
+            assert results[name].result().num_rows == ROWS_WITHOUT_INPUT.get(name, 0)
+            assert not any(column.null_count for column in results[name].result().columns)
