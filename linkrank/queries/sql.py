@@ -40,12 +40,6 @@ degrees AS (
     )
 )"""
 
-TIES = """
-ties AS (
-    SELECT DISTINCT least(src, dst) AS low_id, greatest(src, dst) AS high_id
-    FROM follows WHERE src <> dst
-)"""
-
 TIMED_CYCLES = """
 cycles AS (
     SELECT a.src AS x, b.src AS y, c.src AS z, greatest(a.since, b.since, c.since) AS closed_at

@@ -16,6 +16,23 @@ cycles AS (
     WHERE a.src < b.src AND a.src < c.src
 )"""
 
+# Each tie leads from its end with fewer ties to the other, so that no join runs through a hub.
+_TIES = """
+contacts AS (
+    SELECT a, b, count(*) OVER (PARTITION BY a) AS degree, count(*) OVER (PARTITION BY b) AS other
+    FROM (
+        SELECT DISTINCT unnest([src, dst]) AS a, unnest([dst, src]) AS b
+        FROM follows WHERE src <> dst
+    )
+),
+ties AS MATERIALIZED (SELECT a, b FROM contacts WHERE (degree, a) < (other, b))"""
+
+_TRIOS = f"""{_TIES},
+paths AS MATERIALIZED (
+    SELECT xy.a AS x, yz.a AS y, yz.b AS z FROM ties xy JOIN ties yz ON yz.a = xy.b
+),
+trios AS MATERIALIZED (SELECT * FROM paths SEMI JOIN ties ON a = x AND b = z)"""
+
 _COUNTS = "SELECT (SELECT count(*) FROM edges) AS edges, count(*) AS triangles FROM cycles"
 
 
@@ -123,20 +140,21 @@ def triangle_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return triangles.triangle_census(read_table(spark, data_dir, "follows"))
 
 
-# Within a trio, the sorted numbers of followees tell the shapes apart.
+# Within a trio, the sorted numbers of followees and followers tell the shapes apart.
 TRIANGLE_CENSUS_SQL = sql.statement(
     sql.EDGES,
+    _TRIOS,
     """
-    sides AS (
-        SELECT least(src, dst) AS low_id, greatest(src, dst) AS high_id,
-               count(*) FILTER (src < dst) AS up, count(*) FILTER (src > dst) AS down
-        FROM edges GROUP BY ALL
+    inside AS (
+        SELECT * FROM (
+            SELECT x, y, z, unnest([x, x, y, y, z, z]) AS src, unnest([y, z, x, z, x, y]) AS dst
+            FROM trios
+        ) SEMI JOIN edges USING (src, dst)
     ),
-    trios AS (
-        SELECT list_sort([xy.up + xz.up, xy.down + yz.up, xz.down + yz.down]) AS followees,
-               list_sort([xy.down + xz.down, xy.up + yz.down, xz.up + yz.up]) AS followers
-        FROM sides xy JOIN sides yz ON yz.low_id = xy.high_id
-        JOIN sides xz ON xz.low_id = xy.low_id AND xz.high_id = yz.high_id
+    profiles AS (
+        SELECT list_sort([count_if(src = x), count_if(src = y), count_if(src = z)]) AS followees,
+               list_sort([count_if(dst = x), count_if(dst = y), count_if(dst = z)]) AS followers
+        FROM inside GROUP BY x, y, z
     ),
     shapes(shape, followees, followers) AS (
         VALUES ('cycle', [1, 1, 1], [1, 1, 1]), ('transitive', [0, 1, 2], [0, 1, 2]),
@@ -145,8 +163,8 @@ TRIANGLE_CENSUS_SQL = sql.statement(
                ('all_mutual', [2, 2, 2], [2, 2, 2])
     )""",
     """
-    SELECT shape, count(trios.followees) AS trios
-    FROM shapes LEFT JOIN trios USING (followees, followers) GROUP BY shape""",
+    SELECT shape, count(profiles.followees) AS trios
+    FROM shapes LEFT JOIN profiles USING (followees, followers) GROUP BY shape""",
 )
 
 
@@ -156,17 +174,9 @@ def clustering_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CLUSTERING_COEFFICIENTS_SQL = sql.statement(
-    sql.TIES,
-    """
-    corners AS (
-        SELECT unnest([xy.low_id, yz.low_id, yz.high_id]) AS corner
-        FROM ties xy JOIN ties yz ON yz.low_id = xy.high_id
-        JOIN ties xz ON xz.low_id = xy.low_id AND xz.high_id = yz.high_id
-    ),
-    degrees AS (
-        SELECT id, count(*) AS degree FROM (SELECT unnest([low_id, high_id]) AS id FROM ties)
-        GROUP BY id
-    )""",
+    _TRIOS,
+    "corners AS (SELECT unnest([x, y, z]) AS corner FROM trios)",
+    "degrees AS (SELECT DISTINCT a AS id, degree FROM contacts)",
     """
     SELECT id, degree, count(corner) AS triangles,
            if(degree = 1, 0, 2 * count(corner) / (degree * (degree - 1))) AS coefficient
@@ -180,21 +190,19 @@ def triangle_truss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TRIANGLE_TRUSS_SQL = sql.statement(
-    sql.TIES,
+    _TIES,
     """
     kept AS (
-        SELECT low_id, high_id, 0::BIGINT AS support, count(*) OVER () AS size, true AS shrunk
-        FROM ties
+        SELECT a, b, 0::BIGINT AS support, count(*) OVER () AS size, true AS shrunk FROM ties
         UNION ALL
-        SELECT low, high, count(*), count(*) OVER (), count(*) OVER () < size
+        SELECT one, other, count(*), count(*) OVER (), count(*) OVER () < size
         FROM (
-            SELECT xy.size, unnest([xy.low_id, yz.low_id, xz.low_id]) AS low,
-                   unnest([xy.high_id, yz.high_id, xz.high_id]) AS high
-            FROM kept xy JOIN kept yz ON yz.low_id = xy.high_id
-            JOIN kept xz ON xz.low_id = xy.low_id AND xz.high_id = yz.high_id
+            SELECT xy.size, unnest([xy.a, yz.a, xy.a]) AS one, unnest([xy.b, yz.b, yz.b]) AS other
+            FROM kept xy JOIN kept yz ON yz.a = xy.b
+            SEMI JOIN kept xz ON xz.a = xy.a AND xz.b = yz.b
             WHERE xy.shrunk
         )
-        GROUP BY low, high, size HAVING count(*) >= 2
+        GROUP BY one, other, size HAVING count(*) >= 2
     )""",
-    "SELECT low_id, high_id, support FROM kept WHERE NOT shrunk",
+    "SELECT least(a, b) AS low_id, greatest(a, b) AS high_id, support FROM kept WHERE NOT shrunk",
 )

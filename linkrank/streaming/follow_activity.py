@@ -36,7 +36,7 @@ class DailyFollowerChange(StreamJob):
     """Keeps ``event_date, dst, gained, lost, net``, recounting the days that a batch touches.
 
     An event received more than ``ALLOWED_DELAY`` after it happened goes to ``late_events``. That is
-    judged by its own two times, not by a watermark, so batching cannot change the outcome.
+    decided by its own two times, not by a watermark, so batching cannot change the outcome.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
