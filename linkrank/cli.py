@@ -18,10 +18,12 @@ from linkrank.jobs import (
     edge_tables,
     file_ranking,
     loading,
+    scoring,
     streams,
     table_ranking,
     triangle_counts,
 )
+from linkrank.models.recommender import recommend_followees
 from linkrank.queries.catalog import ANALYSES
 from linkrank.session import build_session
 
@@ -55,6 +57,9 @@ COMMANDS: dict[str, Callable] = {
     "merge-follows": edge_tables.merge_follow_changes,
     "add-sink": edge_tables.add_sink_edges,
     "peel-dangling": edge_tables.peel_dangling_vertices,
+    "score-spam": scoring.write_spam_scores,
+    "score-follow-backs": scoring.write_follow_back_scores,
+    "recommend": recommend_followees,
     "stream-adjacency": streams.stream_adjacency_files,
     "stream-events": streams.stream_follow_events,
     "stream-triangles": streams.stream_triangles,

@@ -69,6 +69,7 @@ class ResumableRanking:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
+        self._screened = f"{folder}/_SCREENED"
         self._neighbors = SnapshotTable(
             spark, f"{folder}/neighbors", "id BIGINT, neighbors ARRAY<BIGINT>"
         )
@@ -85,9 +86,11 @@ class ResumableRanking:
     ) -> None:
         """Save the records of the adjacency files in ``source`` as iteration 0."""
         files = AdjacencyFiles(self._spark, source)
-        if self._neighbors.latest_version() is None:
+        # Each of these steps may have been completed by a run that stopped before the last one.
+        if not storage.exists(self._spark, self._screened):
             files.screen(quarantine)
-            self._neighbors.publish(files.records())
+            storage.touch(self._spark, self._screened)
+        self._neighbors.publish(files.records(), version=0)
         self._ranks.publish(files.records().withColumn("alpha", F.lit(float(alpha))), version=0)
 
     def advance(self, iterations: int, alpha: float = DEFAULT_ALPHA) -> None:

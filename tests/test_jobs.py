@@ -2,14 +2,16 @@
 
 import logging
 from datetime import date, datetime, timezone
+from unittest.mock import Mock
 
 import pytest
 
 from linkrank import cli, read_adjacency, read_rank_tuples
 from linkrank.jobs import edge_tables, file_ranking, loading, table_ranking
 from linkrank.sources.tables import SCHEMAS
+from linkrank.sources.versioned import SnapshotTable
 from tests import brute_force
-from tests.made_up_tables import NEW_YEAR
+from tests.made_up_tables import NEW_YEAR, awkward_tables
 from tests.support import (
     by_id,
     edge_table,
@@ -77,6 +79,7 @@ def test_failures_exit_with_a_status_and_touch_nothing(run, tmp_path):
 
 
 def test_triangles_in_files_report_the_invalid_lines(run, spark, tmp_path, caplog):
+    # The stray header and the cut line are made up for the test.
     source = text_folder(
         tmp_path / "in", a=["follower,followee", "1,2", "2, 3", "03,1", "1,2", "4"]
     )
@@ -99,6 +102,37 @@ def test_an_analysis_and_a_stream_run_by_name(run, spark, small_data, tmp_path):
     assert (tmp_path / "job" / "state" / "version=0").exists()
 
 
+@pytest.mark.parametrize(
+    "command, third_table, cutoff, score",
+    [
+        ("score-spam", "account_reviews", "2024-01-01", "spam_score"),
+        ("score-follow-backs", "follow_events", "2024-01-21T01:00+01:00", "score"),
+    ],
+)
+def test_a_model_is_saved_beside_its_scores(
+    run, spark, tmp_path, command, third_table, cutoff, score
+):
+    data_dir = awkward_tables(tmp_path)
+    tables = [f"{data_dir}/{name}.parquet" for name in ("accounts", "follows", third_table)]
+    assert run(command, *tables, "last week", tmp_path / "out") == 1
+    assert run(command, *tables, cutoff, tmp_path / "out") == 0
+    assert (tmp_path / "out" / "model" / "metadata").exists()
+    assert 0 <= spark.read.parquet(str(tmp_path / "out" / "scores")).first()[score] <= 1
+
+
+def test_a_ranking_that_stopped_while_loading_can_start_again(spark, tmp_path, monkeypatch):
+    # The damaged line is made up for the test.
+    source = text_folder(tmp_path / "in", a=[*FAN_LINES, "5:x:1"])
+    output, state, quarantine = (str(tmp_path / name) for name in ("out", "state", "bad"))
+    rank = file_ranking.rank_adjacency_files_resumably
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(SnapshotTable, "publish", Mock(side_effect=RuntimeError("made-up crash")))
+        rank(spark, source, output, state, quarantine, iterations=0)
+    rank(spark, source, output, state, quarantine, iterations=0)
+    assert written_lines(output) == FAN_LINES
+    assert spark.read.parquet(quarantine).count() == 1
+
+
 def test_a_stopped_ranking_goes_on_from_its_saved_state_alone(spark, tmp_path, caplog):
     source = text_folder(tmp_path / "in", a=FAN_LINES)
     output, state = str(tmp_path / "out"), tmp_path / "state"
