@@ -16,6 +16,8 @@ from linkrank.plans.checkpoints import checkpoint
 from linkrank.plans.ordering import numbered
 from linkrank.plans.skew import balanced_join
 
+_PAIR = ["a", "a_size", "b", "b_size"]
+
 
 def _ordered_entries(edges: DataFrame, min_followees: int) -> DataFrame:
     """``src, size, dst, rest``, where ``rest`` counts the list's entries from this one on."""
@@ -30,6 +32,33 @@ def _ordered_entries(edges: DataFrame, min_followees: int) -> DataFrame:
     )
 
 
+def _is_enough(shared: Column, size: str, other_size: str, threshold: Fraction) -> Column:
+    """Whether lists of these sizes are similar if they share that many entries, in integers."""
+    either = F.col(size) + F.col(other_size) - shared
+    return shared * threshold.denominator >= either * threshold.numerator
+
+
+def _proposed_pairs(entries: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs ``a, b`` that share an entry early enough to be similar, the shorter list first.
+
+    From their first shared entry on, two lists can share no more than the rest of either. At best
+    the longer list is just as long, or the shorter one consists of the longer one's rest.
+    """
+    shorter = entries.where(_is_enough(F.col("rest"), "size", "size", threshold))
+    longer = entries.where(_is_enough(F.col("rest"), "size", "rest", threshold))
+    matches = balanced_join(
+        shorter.toDF("a", "a_size", "dst", "a_rest"),
+        longer.toDF("b", "b_size", "dst", "b_rest"),
+        "dst",
+    )
+    return checkpoint(
+        matches.where("a_size < b_size OR (a_size = b_size AND a < b)")
+        .where(_is_enough(F.least("a_rest", "b_rest"), "a_size", "b_size", threshold))
+        .select(*_PAIR)
+        .distinct()
+    )
+
+
 def similar_followee_lists(
     edges: DataFrame, threshold: float = 0.7, min_followees: int = 10
 ) -> DataFrame:
@@ -40,38 +69,18 @@ def similar_followee_lists(
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
     ratio = Fraction(threshold).limit_denominator(10**6)
-
-    def is_enough(shared: Column, size: Column, other_size: Column) -> Column:
-        return shared * ratio.denominator >= (size + other_size - shared) * ratio.numerator
-
     entries = _ordered_entries(edges, min_followees)
-    size, rest = F.col("size"), F.col("rest")
-    # From their first shared entry on, two lists can share no more than the rest of either. At best
-    # the longer list is just as long, or the shorter one consists of that rest.
-    shorter = entries.where(is_enough(rest, size, size)).toDF("a", "a_size", "dst", "a_rest")
-    longer = entries.where(is_enough(rest, size, rest)).toDF("b", "b_size", "dst", "b_rest")
-    sizes = F.col("a_size"), F.col("b_size")
-    pair = ["a", "a_size", "b", "b_size"]
-    proposed = checkpoint(
-        balanced_join(shorter, longer, "dst")
-        .where(F.expr("a_size < b_size OR (a_size = b_size AND a < b)"))
-        .where(is_enough(F.least("a_rest", "b_rest"), *sizes))
-        .select(*pair)
-        .distinct()
-    )
-
-    followees = entries.select("src", "dst")
-    shared = F.col("count")
+    followees, shared = entries.select("src", "dst"), F.col("count")
     return (
-        balanced_join(proposed, followees.toDF("a", "dst"), "a")
+        balanced_join(_proposed_pairs(entries, ratio), followees.toDF("a", "dst"), "a")
         .join(followees.toDF("b", "dst"), ["b", "dst"], "semi")
-        .groupBy(*pair)
+        .groupBy(*_PAIR)
         .count()
-        .where(is_enough(shared, *sizes))
+        .where(_is_enough(shared, "a_size", "b_size", ratio))
         .select(
             F.least("a", "b").alias("low_id"),
             F.greatest("a", "b").alias("high_id"),
             shared.alias("shared"),
-            (shared / (sum(sizes) - shared)).alias("similarity"),
+            (shared / (F.col("a_size") + F.col("b_size") - shared)).alias("similarity"),
         )
     )

@@ -4,13 +4,13 @@ The edges are shuffled only once. The vertex state keeps the same hash partition
 checkpoint to the next, so an iteration shuffles nothing but its pre-aggregated messages.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.plans.checkpoints import Measured, RollingCheckpoint, checkpoint_and_measure
+from linkrank.plans.checkpoints import Measured, RollingCheckpoint
 from linkrank.plans.skew import HotKeys, estimated_bytes, partitions_for
 from linkrank.session import derived_session, in_session
 
@@ -89,9 +89,9 @@ class Loop:
         without another shuffle.
         """
         laid_out = self.adopt(frame).repartition(self.partitions, *keys)
-        table = RollingCheckpoint()
-        self._tables.append(table)
-        stored, _ = table.replace(laid_out.sortWithinPartitions(*keys) if keys else laid_out)
+        if keys:
+            laid_out = laid_out.sortWithinPartitions(*keys)
+        stored, _ = self._new_table().replace(laid_out)
         return stored.persist()
 
     def pin(self, edges: DataFrame, hot: HotKeys, scope: Sequence[str] = ()) -> PinnedEdges:
@@ -103,19 +103,23 @@ class Loop:
 
     def advance(self, state: DataFrame, **metrics: Column) -> Measured:
         """Compute, store and measure the next state. The previous state becomes unreadable."""
-        return self._step(self._state.replace, state, metrics)
+        return self._step(self._state, state, metrics)
 
     def keep(self, state: DataFrame, **metrics: Column) -> Measured:
-        """Like :meth:`advance`, for a state that is still needed after the next one."""
-        return self._step(checkpoint_and_measure, state, metrics)
+        """Like :meth:`advance`, for a state that stays readable until the loop ends."""
+        return self._step(self._new_table(), state, metrics)
 
-    def _step(self, store: Callable[..., Measured], state: DataFrame, metrics: dict) -> Measured:
+    def _new_table(self) -> RollingCheckpoint:
+        self._tables.append(RollingCheckpoint())
+        return self._tables[-1]
+
+    def _step(self, slot: RollingCheckpoint, state: DataFrame, metrics: dict) -> Measured:
         state = self.adopt(state)
         if self._estimate < _RUNAWAY_ESTIMATE:
-            stored, measured = store(state, **metrics)
+            stored, measured = slot.replace(state, **metrics)
         else:
             try:
-                stored, measured = store(state.persist().select("*"), **metrics)
+                stored, measured = slot.replace(state.persist().select("*"), **metrics)
             finally:
                 state.unpersist()
         self._estimate = estimated_bytes(stored)

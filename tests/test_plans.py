@@ -67,7 +67,8 @@ def test_a_loop_leaves_only_its_last_state_behind(spark):
     shared = Path(urlparse(checkpoints.shared_folder(spark)).path)
     files_before, settings_before = set(shared.iterdir()), spark.conf.getAll
     with Loop(spark, 10) as loop:
-        state = cached = loop.cached(spark.range(10), "id")
+        cached = loop.cached(spark.range(10), "id")
+        state, _ = loop.keep(cached)
         for _ in range(3):
             state, _ = loop.advance(state.select((F.col("id") + 1).alias("id")))
         result = loop.result(state)
