@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linkrank import storage
 from linkrank.operators.graph import links_among
 from linkrank.operators.triangles import triangle_count, triangle_count_broadcast
-from linkrank.plans.checkpoints import checkpoint_and_measure
+from linkrank.plans.checkpoints import checkpoint_and_count, checkpoint_and_measure
 from linkrank.sources.follower_lists import read_follower_lines
 from linkrank.sources.tables import write_table
 
@@ -36,5 +36,5 @@ def count_file_triangles(
 def count_verified_triangles(vertices: DataFrame, edges: DataFrame, output: str) -> DataFrame:
     """Count the triangles among the ``verified`` vertices, and write ``edges, triangles``."""
     storage.require_absent(vertices.sparkSession, output)
-    verified = vertices.where("verified").select("id")
-    return write_table(triangle_count_broadcast(links_among(verified, edges)), output)
+    verified, count = checkpoint_and_count(vertices.where("verified").select("id"))
+    return write_table(triangle_count_broadcast(links_among(verified, edges, count)), output)

@@ -103,11 +103,16 @@ def name_groups(vertices: DataFrame, labels: DataFrame) -> DataFrame:
     return everyone.select("id", F.coalesce("component", "id").alias("component"), "members")
 
 
+def linked_labels(edges: DataFrame) -> DataFrame:
+    """``id, label`` for the ids on ``edges``, with one label for all that the edges connect."""
+    graph = MeasuredGraph(edges.select("src", "dst"))
+    labels = _senior_labels(graph, graph.degrees, directed=False)
+    return labels.select("id", F.col("above").alias("label"))
+
+
 def weak_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``id, component, members``: the pieces that no edge between two vertices connects."""
-    graph = MeasuredGraph(ties(links_among(vertices.select("id"), edges)).drop("tie"))
-    labels = _senior_labels(graph, graph.degrees, directed=False)
-    return name_groups(vertices, labels.select("id", F.col("above").alias("label")))
+    return name_groups(vertices, linked_labels(ties(links_among(vertices.select("id"), edges))))
 
 
 def _strong_labels(graph: MeasuredGraph) -> DataFrame:

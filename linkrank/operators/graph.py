@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.plans.checkpoints import Measured, checkpoint_and_count, checkpoint_and_measure
-from linkrank.plans.skew import HotKeys, lookup
+from linkrank.plans.skew import HotKeys, fits_broadcast, hot_keys_against, lookup, salted_lookup
 
 
 def complete_links(edges: DataFrame) -> DataFrame:
@@ -50,10 +50,24 @@ def links_from(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     return lookup(complete_links(edges), at_end(vertices.select("id"), "src"), "src", "semi")
 
 
-def links_among(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """The links with a vertex at both ends, with each vertex column as ``src_x`` and ``dst_x``."""
-    from_vertices = lookup(complete_links(edges), at_end(vertices, "src"), "src")
-    return lookup(from_vertices, at_end(vertices, "dst"), "dst")
+def links_between(sources: DataFrame, targets: DataFrame, edges: DataFrame) -> DataFrame:
+    """The links from one vertex table to another, with their columns as ``src_x`` and ``dst_x``.
+
+    The edges are read twice: to find the hot ids of both ends, and to join them.
+    """
+    links = complete_links(edges)
+    ends = links.select(F.explode(F.array("src", "dst")).alias("id"))
+    hot = hot_keys_against(ends, "id", sources, targets)
+    from_sources = salted_lookup(links, at_end(sources, "src"), "src", hot)
+    return salted_lookup(from_sources, at_end(targets, "dst"), "dst", hot)
+
+
+def links_among(vertices: DataFrame, edges: DataFrame, count: int | None = None) -> DataFrame:
+    """The links with a vertex at both ends. Vertices whose ``count`` is small are broadcast."""
+    if not fits_broadcast(vertices, count):
+        return links_between(vertices, vertices, edges)
+    from_vertices = edges.join(F.broadcast(at_end(vertices, "src")), "src")
+    return from_vertices.join(F.broadcast(at_end(vertices, "dst")), "dst")
 
 
 def source_vertices(vertices: DataFrame, edges: DataFrame) -> DataFrame:

@@ -5,7 +5,13 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkrank.operators.graph import at_end, complete_links, count_links, simple_edges
+from linkrank.operators.graph import (
+    at_end,
+    complete_links,
+    count_links,
+    links_between,
+    simple_edges,
+)
 from linkrank.plans.checkpoints import checkpoint, checkpoint_and_count
 from linkrank.plans.ordering import first_per_group, numbered
 from linkrank.plans.skew import lookup
@@ -114,14 +120,13 @@ def rank_flow_between_topics(
     links = complete_links(follows)
     topics = accounts.select("id", "topic")
     share = F.coalesce("rank", F.lit(0.0)) / F.col("links")
-    senders, sender_count = checkpoint_and_count(
+    senders = checkpoint(
         topics.join(count_links(links, "src", "links"), "id")
         .join(ranks, "id", "left")
         .select("id", "topic", share.alias("share"))
     )
-    sent = lookup(links, at_end(senders, "src"), "src", table_rows=sender_count)
     return (
-        lookup(sent, at_end(topics, "dst"), "dst")
+        links_between(senders, topics, links)
         .groupBy("src_topic", "dst_topic")
         .agg(F.count("*").alias("links"), F.sum("src_share").alias("flow"))
     )

@@ -267,18 +267,22 @@ class _RankedGraph:
         return {**self._masses, "total": _total(rank), "moved": _total("_moved"), "drift": drift}
 
     @cached_property
-    def _groups(self) -> tuple[int, HotKeys]:
-        """The number of separate graphs, which may be any, and the large ones among them."""
-        groups = self._vertices.groupBy(self._rules.within).count()
-        count, largest = groups.agg(F.count("*"), F.max("count")).first()
-        return count, HotKeys.from_counts(groups, self._rules.within, "count", largest)
+    def _groups(self) -> tuple[int, int, HotKeys]:
+        """The number of separate graphs, the bytes of their names, and the large ones of them."""
+        within = self._rules.within
+        groups = self._vertices.groupBy(within).count()
+        name_bytes = F.zeroifnull(F.sum(F.octet_length(F.col(within).cast("string"))))
+        count, size, largest = groups.agg(F.count("*"), name_bytes, F.max("count")).first()
+        return count, size, HotKeys.from_counts(groups, within, "count", largest)
 
     def _with_group_totals(self, state: DataFrame, masses: dict[str, Column]) -> DataFrame:
         """Add the ``_size`` and the ``masses`` of each vertex's own graph."""
-        count, hot = self._groups
+        count, size, hot = self._groups
         named = [mass.alias(name) for name, mass in masses.items()]
         totals = state.groupBy(self._rules.within).agg(F.count("*").alias("_size"), *named)
-        return lookup(state, totals, self._rules.within, hot=hot, table_rows=count)
+        return lookup(
+            state, totals, self._rules.within, hot=hot, table_rows=count, table_bytes=size
+        )
 
     def _landing(self, index: int) -> Column:
         """A vertex's share of whatever is spread over the surfer's home."""

@@ -6,7 +6,11 @@ Nothing here lives on one executor only, so a job goes on when executors are los
 import atexit
 import shutil
 import tempfile
+import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -16,6 +20,11 @@ from linkrank import storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+METRICS_WAIT_SECONDS = 30.0
+"""How long to wait for observed metrics, whose event a busy application may drop."""
+
+_scope: ContextVar[list[str] | None] = ContextVar("checkpoint_scope", default=None)
+
 Measured = tuple[DataFrame, dict[str, Any]]
 """A checkpointed table, and the values of some named aggregates over it."""
 
@@ -48,7 +57,27 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` now, store it in the shared folder and cut its lineage."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    stored = frame.checkpoint()
+    if (written := _scope.get()) is not None:
+        written.append(_files(stored))
+    return stored
+
+
+def _files(stored: DataFrame) -> str:
+    return stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+
+
+@contextmanager
+def checkpoint_scope(spark: SparkSession) -> Iterator[None]:
+    """Delete the checkpoints that this thread writes in the block, once the block ends."""
+    written: list[str] = []
+    outer = _scope.set(written)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        for files in written:
+            storage.delete_own(spark, files)
 
 
 def checkpoint_and_measure(frame: DataFrame, **metrics: Column) -> Measured:
@@ -57,7 +86,17 @@ def checkpoint_and_measure(frame: DataFrame, **metrics: Column) -> Measured:
         return checkpoint(frame), {}
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]
-    return checkpoint(frame.observe(observation, *named)), observation.get
+    stored = checkpoint(frame.observe(observation, *named))
+    return stored, observation.get if _arrives(observation) else stored.agg(*named).first().asDict()
+
+
+def _arrives(observation: Observation) -> bool:
+    arrival, deadline = observation._jo.future(), time.monotonic() + METRICS_WAIT_SECONDS
+    while time.monotonic() < deadline:
+        if arrival.isCompleted():
+            return True
+        time.sleep(0.002)
+    return False
 
 
 def checkpoint_and_count(frame: DataFrame) -> tuple[DataFrame, int]:
@@ -82,6 +121,6 @@ class RollingCheckpoint:
     def discard(self) -> None:
         """Uncache the checkpoint that this series wrote last, and delete its files."""
         if self._current is not None:
-            files = self._current._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+            files = _files(self._current)
             storage.delete_own(self._current.unpersist().sparkSession, files)
             self._current = None

@@ -6,11 +6,12 @@ return exactly what a plain join returns.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from linkrank.plans.checkpoints import checkpoint_and_count
 
@@ -20,12 +21,13 @@ HOT_KEY_ROWS = 100_000
 HOT_KEY_PAIRS = 1_000_000
 """The same limit for the output of one key in a many-to-many join."""
 
-MAX_HOT_KEYS = 4096
-"""Only the heaviest keys are spread. Any other key holds less than 1/4096 of the rows."""
-
 BROADCAST_ROWS = 1_000_000
-"""A table of a few fixed-width columns may be broadcast up to this many rows."""
+"""A table of a few columns may be broadcast up to this many rows."""
+
+BROADCAST_BYTES = 64 << 20
+"""Its strings, lists and other values of varying size must also stay within this many bytes."""
 
+_LEAST_HOT_KEY_LIMIT = 4096
 _SMALLEST_PARTITION_ROWS = 25_000
 _LARGEST_PARTITION_ROWS = 16_000_000
 
@@ -42,9 +44,18 @@ def partitions_for(spark: SparkSession, rows: int) -> int:
     return max(1, busy, math.ceil(rows / _LARGEST_PARTITION_ROWS))
 
 
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def hot_key_limit(spark: SparkSession) -> int:
+    """How many of the heaviest keys are spread. Any other has fewer rows than a mean partition."""
+    return max(_LEAST_HOT_KEY_LIMIT, _shuffle_partitions(spark))
+
+
 @dataclass(frozen=True)
 class HotKeys:
-    """At most ``MAX_HOT_KEYS`` heavy keys, held as hashes so that they fit keys of any type."""
+    """Heavy keys up to :func:`hot_key_limit`, held as hashes so that they fit any key type."""
 
     hashes: tuple[int, ...] = ()
     types: tuple[str, ...] = ()
@@ -62,7 +73,8 @@ class HotKeys:
         if at_most is not None and at_most <= HOT_KEY_ROWS:
             return cls()
         heavy = counts.where(F.col(size) > HOT_KEY_ROWS).select(F.xxhash64(*_names(on)), size)
-        hashes = tuple(row[0] for row in heavy.orderBy(F.desc(size)).take(MAX_HOT_KEYS))
+        heaviest = heavy.orderBy(F.desc(size)).take(hot_key_limit(counts.sparkSession))
+        hashes = tuple(row[0] for row in heaviest)
         return cls(hashes, tuple(dict(counts.dtypes)[name] for name in _names(on)))
 
     def __bool__(self) -> bool:
@@ -89,6 +101,32 @@ def _spark_will_broadcast(table: DataFrame) -> bool:
     return limit > 0 and estimated_bytes(table) <= limit
 
 
+def _varying_sizes(value: Column, kind: DataType) -> Iterator[Column]:
+    """The bytes of each part of a value whose type does not fix them."""
+    if isinstance(kind, StructType):
+        for field in kind:
+            yield from _varying_sizes(value[field.name], field.dataType)
+    elif isinstance(kind, (StringType, BinaryType)):
+        yield F.octet_length(value)
+    elif isinstance(kind, (ArrayType, MapType)):
+        yield F.octet_length(F.to_json(value)) + 8 * F.size(value).cast("long")
+
+
+def fits_broadcast(table: DataFrame, rows: int | None, varying_bytes: int | None = None) -> bool:
+    """Whether a table of so many ``rows`` is small. A job measures any bytes that are not given."""
+    if rows is None or rows > BROADCAST_ROWS:
+        return False
+    if varying_bytes is None:
+        sizes = [F.zeroifnull(F.sum(size)) for size in _varying_sizes(F.struct("*"), table.schema)]
+        varying_bytes = sum(table.agg(*sizes).first()) if sizes and rows else 0
+    return varying_bytes <= BROADCAST_BYTES
+
+
+def hot_keys_against(rows: DataFrame, on: Keys, *tables: DataFrame) -> HotKeys:
+    """The hot keys of ``rows``, or none if Spark broadcasts all the ``tables`` to join anyway."""
+    return HotKeys() if all(map(_spark_will_broadcast, tables)) else HotKeys.of(rows, on)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -97,6 +135,7 @@ def lookup(
     *,
     hot: HotKeys | None = None,
     table_rows: int | None = None,
+    table_bytes: int | None = None,
 ) -> DataFrame:
     """Join ``rows`` with a ``table`` that has at most one row per key.
 
@@ -107,12 +146,13 @@ def lookup(
         how: ``inner``, ``left``, ``semi`` or ``anti``.
         hot: The hot keys of ``rows`` if already known. Otherwise a job finds them.
         table_rows: The counted size of a narrow ``table``. A small one is broadcast whole.
+        table_bytes: The bytes of its values of varying size, if already known.
     """
     keys = _names(on)
-    if table_rows is not None and table_rows <= BROADCAST_ROWS:
+    if fits_broadcast(table, table_rows, table_bytes):
         return rows.join(F.broadcast(table), keys, how)
     if hot is None:
-        hot = HotKeys() if _spark_will_broadcast(table) else HotKeys.of(rows, keys)
+        hot = hot_keys_against(rows, keys, table)
     if not hot:
         return rows.join(table, keys, how)
     is_hot = hot.match(keys)
@@ -120,6 +160,22 @@ def lookup(
     return shuffled.union(rows.where(is_hot).join(F.broadcast(table.where(is_hot)), keys, how))
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, on: Keys, hot: HotKeys) -> DataFrame:
+    """An inner :func:`lookup` that reads ``rows`` only once, which suits a chain of joins.
+
+    Rows with a hot key stay as spread out as they arrive, and their table row is repeated for each
+    partition.
+    """
+    keys, is_hot = _names(on), hot.match(on)
+    if not hot:
+        return rows.join(table, keys)
+    slices = _shuffle_partitions(rows.sparkSession)
+    salt = F.when(is_hot, F.spark_partition_id() % slices).otherwise(0)
+    salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, slices - 1).otherwise(0)))
+    repeated = table.withColumn("_salt", salts)
+    return rows.withColumn("_salt", salt).join(repeated, [*keys, "_salt"]).drop("_salt")
+
+
 def balanced_join(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
     """Inner join of two tables of distinct rows, where a key may repeat on both sides.
 
@@ -133,11 +189,12 @@ def balanced_join(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
         .join(right.groupBy(*keys).agg(F.count("*").alias("right")), keys)
         .withColumn("pairs", F.col("left").cast("double") * F.col("right"))
     )
-    slices = F.least(F.ceil(F.col("pairs") / HOT_KEY_PAIRS), F.lit(MAX_HOT_KEYS))
+    limit = hot_key_limit(left.sparkSession)
+    slices = F.least(F.ceil(F.col("pairs") / HOT_KEY_PAIRS), F.lit(limit))
     heavy, heavy_keys = checkpoint_and_count(
         sizes.where(F.col("pairs") > HOT_KEY_PAIRS)
         .orderBy(F.desc("pairs"), *keys)
-        .limit(MAX_HOT_KEYS)
+        .limit(limit)
         .select(*keys, slices.alias("_slices"), (sizes.left >= sizes.right).alias("_cut_left"))
     )
     if not heavy_keys:

@@ -13,7 +13,7 @@ _STANDALONE_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Delete the checkpoints that no DataFrame uses any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Loops wait for observed metrics, which arrive through this queue and must not be dropped.
+    # Loops wait for observed metrics, which arrive through this queue. A dropped one costs time.
     "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     # Iterative jobs build many plans, so keep building and compiling them cheap.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 import linkrank
+from linkrank.operators.graph import links_among
 from linkrank.plans import checkpoints, skew
 from linkrank.plans.loop import Loop
 from linkrank.plans.ordering import first_per_group, running_total
@@ -126,13 +127,43 @@ def test_lookup_spreads_even_copies_of_one_row(unassisted, cluster_scale):
 
 
 def test_keys_beyond_the_hot_limit_are_still_joined(unassisted, cluster_scale, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 2)
+    monkeypatch.setattr(skew, "hot_key_limit", lambda spark: 2)
     rows = edge_table(unassisted, itertools.product(range(5), range(20)))
     assert len(skew.HotKeys.of(rows, "src").hashes) == 2
     assert skew.lookup(rows, unassisted.range(5).toDF("src"), "src").count() == 100
     assert skew.balanced_join(rows, rows.toDF("src", "other"), "src").count() == 2000
 
 
+def test_more_partitions_spread_more_keys(spark):
+    wide = derived_session(spark, {"spark.sql.shuffle.partitions": "300000"})
+    assert (skew.hot_key_limit(spark), skew.hot_key_limit(wide)) == (4096, 300_000)
+
+
+@pytest.mark.parametrize("value", ["name", "array(name)", "struct(id, name)"])
+def test_broadcasts_of_strings_are_checked_in_bytes(unassisted, monkeypatch, value):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 1000)
+    for length, fits in ((10, True), (200, False)):
+        names = unassisted.range(10).withColumn("name", F.lit("x" * length))
+        names = names.selectExpr("id AS src", f"{value} AS value")
+        joined = skew.lookup(edge_table(unassisted, PAIRS), names, "src", table_rows=10)
+        assert ("Broadcast" in executed_plan(joined)) == fits
+
+
+def test_links_with_two_hot_ends_are_joined_in_one_scan(unassisted, cluster_scale, tmp_path):
+    pairs = PAIRS + [(0, 1)] * 600
+    edge_table(unassisted, pairs).repartition(8).write.parquet(str(tmp_path / "edges"))
+    edges = unassisted.read.parquet(str(tmp_path / "edges"))
+    among = links_among(unassisted.range(40), edges).select("src", "dst")
+    assert executed_plan(among).count("FileScan") == 1
+    assert rows_of(among) == sorted(pair for pair in pairs if max(pair) < 40)
+    assert largest_partition_share(among) < 0.45
+
+
+def test_metrics_that_never_arrive_are_computed_from_the_stored_rows(spark, monkeypatch):
+    monkeypatch.setattr(checkpoints, "METRICS_WAIT_SECONDS", 0)
+    assert checkpoints.checkpoint_and_measure(spark.range(5), total=F.sum("id"))[1] == {"total": 10}
+
+
 def test_balanced_join_spreads_keys_that_are_hot_on_either_side(unassisted, cluster_scale):
     left = edge_table(unassisted, [(0, n) for n in range(400)] + [(1, 0), (1, 1), (2, 0), (3, 0)])
     right = edge_table(unassisted, [(1, n) for n in range(400)] + [(0, 0), (0, 1), (2, 5), (4, 0)])
