@@ -20,6 +20,11 @@ def unit_hash(*columns: Column | str) -> Column:
     return bits / float(1 << _MANTISSA_BITS)
 
 
+def set_digest(column: str) -> Column:
+    """An aggregate that names a set of distinct values by 128 bits, in whatever order they come."""
+    return F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), column)).alias(half) for half in "ab"))
+
+
 def loop_constant(value: float) -> Column:
     """A double that changes with every iteration, for use on a table with an ``id`` column.
 
