@@ -3,7 +3,8 @@
 Every followee list is ordered from the rarest followee to the most popular. Two lists that are
 similar enough must share one of their first few entries, so only those entries propose pairs, and
 the accounts that everyone follows propose none. Proposed pairs are then compared in full (Xiao et
-al., "Efficient Similarity Joins for Near Duplicate Detection", 2008).
+al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). Lists that differ at most in
+followees that nobody else has, like those of a link farm, are compared as one.
 """
 
 from fractions import Fraction
@@ -11,27 +12,36 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.functions.numeric import set_digest
 from linkrank.operators.graph import MeasuredGraph, simple_edges
 from linkrank.plans.checkpoints import checkpoint
 from linkrank.plans.ordering import numbered
-from linkrank.plans.skew import balanced_join
+from linkrank.plans.skew import balanced_join, lookup
 
 _PAIR = ["a", "a_size", "b", "b_size"]
+_PIECE_SIZE = 4096
 
 
-def _ordered_entries(edges: DataFrame, min_followees: int) -> DataFrame:
-    """``src, size, dst, rest``, where ``rest`` counts the list's entries from this one on."""
-    graph = MeasuredGraph(simple_edges(edges))
+def _sharable_entries(graph: MeasuredGraph, min_followees: int) -> DataFrame:
+    """``src, size, dst, followers``. A followee with a single follower is in no two lists."""
     long_lists = graph.degrees.where(F.col("followees") >= min_followees).select("id", "followees")
-    # A followee with a single follower is in no two lists.
     sharable = graph.degrees.where(F.col("followers") > 1).select("id", "followers")
     entries = graph.attach(graph.attach(graph.edges, long_lists, "src"), sharable, "dst")
-    from_the_end = numbered(entries, ["src"], [F.desc("dst_followers"), "dst"])
     return checkpoint(
-        from_the_end.selectExpr("src", "src_followees AS size", "dst", "position AS rest")
+        entries.selectExpr("src", "src_followees AS size", "dst", "dst_followers AS followers")
     )
 
 
+def _twins(graph: MeasuredGraph, entries: DataFrame) -> DataFrame:
+    """``id, size, shared, first``: each list's sharable entries, and its smallest equal list."""
+    content = F.struct("size", set_digest("dst").alias("digest")).alias("content")
+    lists = entries.groupBy(F.col("src").alias("id"), "size")
+    lists = checkpoint(lists.agg(content, F.count("*").alias("shared")))
+    firsts = lists.groupBy("content").agg(F.min("id").alias("first"))
+    twins = lookup(lists, firsts, "content", table_rows=graph.vertex_count)
+    return checkpoint(twins.drop("content"))
+
+
 def _is_enough(shared: Column, size: str, other_size: str, threshold: Fraction) -> Column:
     """Whether lists of these sizes are similar if they share that many entries, in integers."""
     either = F.col(size) + F.col(other_size) - shared
@@ -59,6 +69,24 @@ def _proposed_pairs(entries: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
+def _pieces(size: str) -> Column:
+    """A power of two, so that a piece of a longer list lies within one piece of a shorter one."""
+    return F.expr(f"shiftleft(1L, int(greatest(ceil(log2({size} / {_PIECE_SIZE})), 0)))")
+
+
+def _count_shared(pairs: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add ``shared`` to ``pairs`` by intersecting their lists, in pieces of bounded size."""
+    piece = F.pmod(F.xxhash64("dst"), _pieces("size")).alias("piece")
+    lists = checkpoint(entries.groupBy("src", piece).agg(F.collect_list("dst").alias("ids")))
+    pairs = pairs.withColumn("b_piece", F.explode(F.sequence(F.lit(0), _pieces("b_size") - 1)))
+    pairs = pairs.withColumn("a_piece", F.col("b_piece") % _pieces("a_size"))
+    for end in "ab":
+        keys = [end, f"{end}_piece"]
+        pairs = lookup(pairs, lists.toDF(*keys, f"{end}_ids"), keys)
+    shared = F.sum(F.size(F.array_intersect("a_ids", "b_ids")))
+    return pairs.groupBy(*_PAIR).agg(shared.alias("shared"))
+
+
 def similar_followee_lists(
     edges: DataFrame, threshold: float = 0.7, min_followees: int = 10
 ) -> DataFrame:
@@ -69,18 +97,25 @@ def similar_followee_lists(
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
     ratio = Fraction(threshold).limit_denominator(10**6)
-    entries = _ordered_entries(edges, min_followees)
-    followees, shared = entries.select("src", "dst"), F.col("count")
-    return (
-        balanced_join(_proposed_pairs(entries, ratio), followees.toDF("a", "dst"), "a")
-        .join(followees.toDF("b", "dst"), ["b", "dst"], "semi")
-        .groupBy(*_PAIR)
-        .count()
-        .where(_is_enough(shared, "a_size", "b_size", ratio))
-        .select(
-            F.least("a", "b").alias("low_id"),
-            F.greatest("a", "b").alias("high_id"),
-            shared.alias("shared"),
-            (shared / (F.col("a_size") + F.col("b_size") - shared)).alias("similarity"),
-        )
+    graph = MeasuredGraph(simple_edges(edges))
+    entries = _sharable_entries(graph, min_followees)
+    twins = _twins(graph, entries)
+    firsts = twins.where(F.col("id") == F.col("first"))
+    # An entry's position from the end is the length of the list's rest.
+    entries = graph.attach(entries, firsts.select("id"), "src")
+    entries = numbered(entries, ["src"], [F.desc("followers"), "dst"])
+    entries = checkpoint(entries.selectExpr("src", "size", "dst", "position AS rest"))
+
+    shared = F.col("shared")
+    compared = _count_shared(_proposed_pairs(entries, ratio), entries)
+    compared = compared.union(firsts.select("id", "size", "id", "size", "shared"))
+    similar = compared.where(_is_enough(shared, "a_size", "b_size", ratio))
+    for end in "ab":
+        members = twins.select("first", "id").toDF(end, f"{end}_id")
+        similar = balanced_join(checkpoint(similar), members, end)
+    return similar.where("a <> b OR a_id < b_id").select(
+        F.least("a_id", "b_id").alias("low_id"),
+        F.greatest("a_id", "b_id").alias("high_id"),
+        "shared",
+        (shared / (F.col("a_size") + F.col("b_size") - shared)).alias("similarity"),
     )
