@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators.ties import TrioSearch, ascending, ties
-from linkrank.plans.loop import Loop, receive
+from linkrank.plans.loop import Loop, SparseState
 
 _TIE = ("low_id", "high_id")
 
@@ -38,26 +38,20 @@ def triangle_truss(edges: DataFrame) -> DataFrame:
     """
     search = TrioSearch(ties(edges))
     support, thirds = F.col("support"), F.col("thirds")
+    initial = (
+        _sides(search.trios())
+        .groupBy(*_TIE)
+        .agg(F.count("*").alias("support"), F.bit_xor("third").alias("thirds"))
+    )
+    losses = F.count("*").alias("lost"), F.bit_xor("third").alias("lost_thirds")
+    remaining = {
+        "support": support - F.zeroifnull("lost"),
+        "thirds": thirds.bitwiseXOR(F.zeroifnull("lost_thirds")),
+    }
+    corners = ascending(F.col("low_id"), F.col("high_id"), thirds)
     with Loop(edges.sparkSession, search.graph.edge_count) as loop:
-        state = (
-            _sides(search.trios())
-            .groupBy(*_TIE)
-            .agg(F.count("*").alias("support"), F.bit_xor("third").alias("thirds"))
-        )
-        while True:
-            state, measured = loop.advance(state, weak=F.count_if(support == 1))
-            if not measured["weak"]:
-                return loop.result(state.drop("thirds"))
-            corners = ascending(F.col("low_id"), F.col("high_id"), thirds)
-            broken = state.where(support == 1).select(*corners).toDF("x", "y", "z").distinct()
-            losses = F.count("*").alias("lost"), F.bit_xor("third").alias("lost_thirds")
-            state = (
-                receive(state, _sides(broken), *losses, keys=_TIE)
-                .fillna(0, ["lost", "lost_thirds"])
-                .select(
-                    *_TIE,
-                    (support - F.col("lost")).alias("support"),
-                    thirds.bitwiseXOR(F.col("lost_thirds")).alias("thirds"),
-                )
-                .where(support > 0)
-            )
+        state = SparseState(loop, initial, support == 1, _TIE)
+        while state.active_count:
+            broken = state.active.select(*corners).toDF("x", "y", "z").distinct()
+            state.step(_sides(broken), losses, remaining)
+        return state.result().where(support > 0).drop("thirds")

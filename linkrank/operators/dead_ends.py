@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators.graph import MeasuredGraph, at_end, complete_links
 from linkrank.plans.checkpoints import checkpoint_and_measure
-from linkrank.plans.loop import Loop, receive
+from linkrank.plans.loop import Loop, SparseState
 from linkrank.plans.skew import HotKeys, lookup
 from linkrank.sources.chains import SINK_ID
 
@@ -68,30 +68,19 @@ def _peel_junctions(junctions: DataFrame, notices: DataFrame, rows: int) -> Data
         notices: ``src, dst, delay``: when ``src`` goes, a link of ``dst`` closes that much later.
     """
     open_links = F.col("open_links") - F.coalesce("closed", F.lit(0))
+    closings = F.count("*").alias("closed"), F.expr("max(turn + delay) AS closed_in")
+    updates = {
+        "open_links": open_links,
+        "turn": F.greatest("turn", F.col("closed_in") + 1),
+        "going": F.col("closed").isNotNull() & (open_links == 0),
+    }
+    initial = junctions.selectExpr("id", "open_links", "1L AS turn", "open_links = 0 AS going")
     with Loop(junctions.sparkSession, rows) as loop:
         pinned = loop.pin(notices, HotKeys.of(notices, "src", at_most=rows))
-        state = junctions.select(
-            "id",
-            "open_links",
-            F.lit(1).cast("bigint").alias("turn"),
-            F.expr("open_links = 0 AS going"),
-        )
-        while True:
-            state, progress = loop.advance(state, going=F.count_if("going"))
-            if not progress["going"]:
-                removed_in = F.when(F.col("open_links") == 0, F.col("turn"))
-                return loop.result(state.select("id", removed_in.alias("removed_in")))
-            state = receive(
-                state,
-                pinned.send(state.where("going").select("id", "turn")),
-                F.count("*").alias("closed"),
-                F.max(F.col("turn") + F.col("delay")).alias("closed_in"),
-            ).select(
-                "id",
-                open_links.alias("open_links"),
-                F.greatest("turn", F.col("closed_in") + 1).alias("turn"),
-                (F.col("closed").isNotNull() & (open_links == 0)).alias("going"),
-            )
+        state = SparseState(loop, initial, F.col("going"))
+        while state.active_count:
+            state.step(pinned.send(state.active.select("id", "turn")), closings, updates)
+        return state.result().selectExpr("id", "if(open_links = 0, turn, null) AS removed_in")
 
 
 def dangling_peel(edges: DataFrame) -> DataFrame:

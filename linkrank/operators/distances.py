@@ -5,26 +5,24 @@ from pyspark.sql import functions as F
 
 from linkrank.operators.graph import MeasuredGraph, simple_edges
 from linkrank.operators.vertex_sets import for_each_set
-from linkrank.plans.loop import Loop, receive
+from linkrank.plans.loop import Loop, SparseState
 
 
 def _search(graph: MeasuredGraph, members: DataFrame, sets: list[str]) -> DataFrame:
     """``id`` and its distance from each of the ``sets``, which are flag columns of ``members``."""
     starts = [f"if({name}, 0, null) AS {name}" for name in sets]
     offers = [F.expr(f"min({name}) + 1 AS offer_{name}") for name in sets]
-    updates = [f"coalesce({name}, offer_{name}) AS {name}" for name in sets]
+    updates = {name: F.coalesce(name, f"offer_{name}") for name in sets}
     is_fresh = " OR ".join(f"{name} IS NULL AND offer_{name} IS NOT NULL" for name in sets)
 
     vertices = graph.degrees.select("id").join(members, "id", "full")
-    state = vertices.selectExpr("id", *starts, f"{' OR '.join(sets)} AS fresh")
+    initial = vertices.selectExpr("id", *starts, f"({' OR '.join(sets)}) IS TRUE AS fresh")
     with Loop(graph.spark, graph.edge_count) as loop:
         edges = loop.pin(graph.edges, graph.hubs)
-        while True:
-            heard = receive(state, edges.send(state.where("fresh")), *offers)
-            state = heard.selectExpr("id", *updates, f"{is_fresh} AS fresh")
-            state, progress = loop.advance(state, fresh=F.count_if("fresh"))
-            if not progress["fresh"]:
-                return loop.result(state.drop("fresh"))
+        state = SparseState(loop, initial, F.col("fresh"))
+        while state.active_count:
+            state.step(edges.send(state.active), offers, {**updates, "fresh": F.expr(is_fresh)})
+        return state.result().drop("fresh")
 
 
 def hops_from_sets(edges: DataFrame, sets: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ The edges are shuffled only once. The vertex state keeps the same hash partition
 checkpoint to the next, so an iteration shuffles nothing but its pre-aggregated messages.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -91,7 +91,7 @@ class Loop:
         laid_out = self.adopt(frame).repartition(self.partitions, *keys)
         if keys:
             laid_out = laid_out.sortWithinPartitions(*keys)
-        stored, _ = self._new_table().replace(laid_out)
+        stored, _ = self.new_slot().replace(laid_out)
         return stored.persist()
 
     def pin(self, edges: DataFrame, hot: HotKeys, scope: Sequence[str] = ()) -> PinnedEdges:
@@ -103,17 +103,19 @@ class Loop:
 
     def advance(self, state: DataFrame, **metrics: Column) -> Measured:
         """Compute, store and measure the next state. The previous state becomes unreadable."""
-        return self._step(self._state, state, metrics)
+        return self.store(self._state, state, **metrics)
 
     def keep(self, state: DataFrame, **metrics: Column) -> Measured:
         """Like :meth:`advance`, for a state that stays readable until the loop ends."""
-        return self._step(self._new_table(), state, metrics)
+        return self.store(self.new_slot(), state, **metrics)
 
-    def _new_table(self) -> RollingCheckpoint:
+    def new_slot(self) -> RollingCheckpoint:
+        """A place for one table at a time, which is emptied when the loop ends."""
         self._tables.append(RollingCheckpoint())
         return self._tables[-1]
 
-    def _step(self, slot: RollingCheckpoint, state: DataFrame, metrics: dict) -> Measured:
+    def store(self, slot: RollingCheckpoint, state: DataFrame, **metrics: Column) -> Measured:
+        """Compute and measure ``state``, and put it in ``slot`` in place of what was there."""
         state = self.adopt(state)
         if self._estimate < _RUNAWAY_ESTIMATE:
             stored, measured = slot.replace(state, **metrics)
@@ -136,3 +138,73 @@ def receive(
     """Add to ``state`` the ``totals`` of each vertex's ``messages``, null where none came."""
     inbox = messages.groupBy(*keys).agg(*totals)
     return state.join(inbox, list(keys), "left")
+
+
+class SparseState:
+    """The state of a loop that may take very many steps, most of which change very few rows.
+
+    A step writes only the rows that differ from the last full copy. A new full copy is made before
+    these add up to more rows than it takes, so a long tail costs about what it changes.
+
+    Args:
+        initial: One row for each key. Steps change rows, but add and remove none.
+        is_active: The rows that have something to send. A step must change each of them.
+
+    Attributes:
+        rows: The current state.
+        active, active_count: Its active rows, and their number.
+    """
+
+    def __init__(
+        self, loop: Loop, initial: DataFrame, is_active: Column, keys: Sequence[str] = ("id",)
+    ) -> None:
+        self._loop, self._is_active, self._keys = loop, is_active, list(keys)
+        self._values = initial.drop(*keys).columns
+        self._full_slot, self._changes_slot = loop.new_slot(), loop.new_slot()
+        laid_out = loop.adopt(initial).repartition(loop.partitions, *keys)
+        self._write_in_full(laid_out.sortWithinPartitions(*keys))
+
+    def _write(self, slot: RollingCheckpoint, rows: DataFrame) -> tuple[DataFrame, int]:
+        active = F.count_if(self._is_active)
+        stored, measured = self._loop.store(slot, rows, rows=F.count("*"), active=active)
+        self.active, self.active_count = stored.where(self._is_active), measured["active"]
+        return stored, measured["rows"]
+
+    def _write_in_full(self, rows: DataFrame) -> None:
+        self._full, self._allowance = self._write(self._full_slot, rows)
+        self._changes_slot.discard()
+        self._changed = 0
+        self._marked = self._full.withColumn("_differs", F.lit(False))
+
+    def _write_changes(self, rows: DataFrame) -> None:
+        changes, self._changed = self._write(self._changes_slot, rows)
+        self._allowance -= self._changed
+        newer = changes.select(*self._keys, F.struct(*self._values).alias("_newer"))
+        differs = F.col("_newer").isNotNull()
+        values = {
+            name: F.when(differs, F.col("_newer")[name]).otherwise(F.col(name))
+            for name in self._values
+        }
+        joined = self._full.join(newer, self._keys, "left")
+        self._marked = joined.withColumns({**values, "_differs": differs}).drop("_newer")
+
+    @property
+    def rows(self) -> DataFrame:
+        return self._marked.drop("_differs")
+
+    def step(
+        self, messages: DataFrame, totals: Sequence[Column], updates: Mapping[str, Column]
+    ) -> None:
+        """Apply ``updates`` to all rows, which see the ``totals`` as :func:`receive` gives them."""
+        new, old = F.struct(*updates.values()), F.struct(*updates)
+        differs = F.col("_differs") | ~new.eqNullSafe(old)
+        heard = receive(self._marked, messages, *totals, keys=self._keys)
+        updated = heard.withColumns({**updates, "_differs": differs})
+        if self._allowance > self._changed:
+            self._write_changes(updated.where("_differs").select(*self._keys, *self._values))
+        else:
+            self._write_in_full(updated.select(*self._keys, *self._values))
+
+    def result(self) -> DataFrame:
+        """The current state, stored beyond the end of the loop and in the caller's session."""
+        return self._loop.result(self._loop.advance(self.rows)[0])

@@ -16,13 +16,13 @@ from tests.support import by_id, edge_table, random_pairs, rows_of, vertex_table
 @pytest.fixture
 def loop_steps(monkeypatch):
     """One entry for every step that any loop takes."""
-    steps, advance = [], Loop.advance
+    steps, store = [], Loop.store
 
-    def counting(loop, state, **metrics):
+    def counting(loop, slot, state, **metrics):
         steps.append(loop)
-        return advance(loop, state, **metrics)
+        return store(loop, slot, state, **metrics)
 
-    monkeypatch.setattr(Loop, "advance", counting)
+    monkeypatch.setattr(Loop, "store", counting)
     return steps
 
 
@@ -95,9 +95,9 @@ def test_long_dead_ends_are_peeled_in_few_iterations(spark, loop_steps):
     assert len(loop_steps) < 20
 
 
-@pytest.mark.parametrize("max_relays", [2, 64])
-def test_suggestions_through_relays_are_exact(spark, cluster_scale, monkeypatch, max_relays):
-    monkeypatch.setattr(suggestions, "_MAX_RELAYS", max_relays)
+@pytest.mark.parametrize("budget", [0.1, 8])
+def test_suggestions_through_relays_are_exact(spark, cluster_scale, monkeypatch, budget):
+    monkeypatch.setattr(suggestions, "RELAY_PATHS_PER_EDGE", budget)
     monkeypatch.setattr(suggestions, "_PAGE_SIZE", 4)
     pairs = random_pairs(7, 90, 4000)
     found = suggestions.follow_suggestions(edge_table(spark, pairs))
