@@ -104,12 +104,25 @@ def test_the_hop_plot_is_close_and_ignores_the_row_order(spark, small_data):
     assert rows_of(reach.hop_plot(reordered, max_hops=6)) == plot[:6]
 
 
-def test_personalized_neighbors_are_close_to_the_exact_chances(spark, small_data):
-    pairs = stored_edges(small_data)
+def two_traps_and_a_long_path():
+    """Sources whose surfers end in one of two rings by chance, and a path into a third ring."""
+    draw = random.Random(0)
+    pairs = [(src, dst) for src in range(200) for dst in draw.sample(range(1000, 1600), 300)]
+    pairs += [(middle, 2000 + 2 * (middle % 2)) for middle in range(1000, 1600)]
+    pairs += [(vertex, vertex ^ 1) for vertex in range(2000, 2004)]
+    return pairs + [*itertools.pairwise(range(3000, 3020)), (3019, 3018)]
+
+
+@pytest.mark.parametrize("graph", ["stored", "traps"])
+def test_personalized_neighbors_are_close_to_the_exact_chances(spark, small_data, graph):
+    if graph == "stored":
+        pairs = stored_edges(small_data)
+        neighbors = catalog.ANALYSES["approx_personalized_neighbors"](spark, small_data)
+    else:
+        pairs = two_traps_and_a_long_path()
+        neighbors = walks.personalized_neighbors(edge_table(spark, pairs))
     found = defaultdict(dict)
-    for src, vertex, score in catalog.ANALYSES["approx_personalized_neighbors"](
-        spark, small_data
-    ).collect():
+    for src, vertex, score in neighbors.collect():
         found[src][vertex] = score
     assert set(found) == {src for src, _ in pairs}
     errors, shortfalls = [], []
@@ -133,10 +146,19 @@ def test_a_surfer_returns_from_a_dead_end(spark):
 
 def test_betweenness_is_exact_with_every_vertex_as_a_pivot(spark):
     pairs = random_pairs(9, 20, 70)
-    found = betweenness.approximate_betweenness(edge_table(spark, pairs + ODD_ROWS), pivots=100)
+    found = betweenness.approximate_betweenness(edge_table(spark, pairs + ODD_ROWS))
     assert by_id(found, "betweenness") == pytest.approx(brute_force.betweenness(pairs))
 
 
+def test_betweenness_keeps_its_stated_error(spark, small_data):
+    exact = brute_force.betweenness(stored_edges(small_data))
+    found = by_id(catalog.ANALYSES["approx_betweenness"](spark, small_data), "betweenness")
+    leaders, chosen = (set(sorted(scores, key=scores.get)[-100:]) for scores in (exact, found))
+    errors = [found[vertex] / exact[vertex] - 1 for vertex in leaders]
+    assert 0.01 < np.sqrt(np.mean(np.square(errors))) < 0.2
+    assert len(leaders & chosen) >= 85
+
+
 def test_a_few_pivots_find_the_brokers(spark):
     groups = [range(start, start + 40) for start in (0, 100)]
     pairs = [pair for group in groups for pair in itertools.permutations(group, 2)]
