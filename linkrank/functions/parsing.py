@@ -38,6 +38,14 @@ def is_complete_list(values: Column) -> Column:
     return smallest.isNotNull()
 
 
+def id_and_rank_text() -> tuple[Column, Column]:
+    """``id`` and ``rank`` as they stand in a line. A value that no reader accepts fails the job."""
+    is_writable = F.col("id").isNotNull() & (F.abs("rank") < float("inf"))
+    failure = F.raise_error(F.format_string("cannot write id %s with rank %s", "id", "rank"))
+    rank_text = F.when(is_writable, F.col("rank").cast("string")).otherwise(failure)
+    return F.col("id").cast("string"), rank_text
+
+
 def evaluated_once(**columns: Column) -> Column:
     """The named ``columns`` as one selectable expression that filters cannot be pushed into.
 

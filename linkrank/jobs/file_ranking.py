@@ -123,7 +123,7 @@ def rank_adjacency_files_resumably(
     spark: SparkSession,
     source: str,
     output: str,
-    state: str,
+    state: str | ResumableRanking,
     quarantine: str | None = None,
     *,
     alpha: float = DEFAULT_ALPHA,
@@ -133,13 +133,15 @@ def rank_adjacency_files_resumably(
     """Rank adjacency files, saving each iteration so that the same call can finish a stopped run.
 
     Args:
-        state: The folder for the progress. Once it holds any, ``source`` is no longer read.
+        state: The folder for the progress. Once it holds any, ``source`` is no longer read. To
+            pause and go on within one run, pass the same :class:`ResumableRanking` each time. It
+            then deletes the iteration that it paused at as well, as it wrote that itself.
         stop_after: Pause after this iteration, without writing ``output``.
     """
     check_alpha(alpha)
     check_iterations(iterations)
     storage.require_absent(spark, output)
-    ranking = ResumableRanking(spark, state)
+    ranking = state if isinstance(state, ResumableRanking) else ResumableRanking(spark, state)
     if ranking.completed() is None:
         ranking.load(source, quarantine, alpha)
     else:

@@ -2,7 +2,7 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.plans.checkpoints import Measured, checkpoint_and_count, checkpoint_and_measure
@@ -87,6 +87,11 @@ def route_dangling_to_sink(vertices: DataFrame, edges: DataFrame, sink_id: int)
     return kept.union(dangling.select("id", F.lit(sink_id).cast("bigint"), F.lit(True)))
 
 
+def has_no_neighbors() -> Column:
+    """True on adjacency records whose list is empty or null."""
+    return F.col("neighbors").isNull() | (F.size("neighbors") == 0)
+
+
 def adjacency_to_edges(adjacency: DataFrame) -> DataFrame:
     """``src, position, dst`` for every listed neighbor, with positions from 1."""
     listed = adjacency.select("id", F.posexplode("neighbors").alias("index", "dst"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.numeric import DEFAULT_ALPHA
 from linkrank.operators import propagation
-from linkrank.operators.graph import adjacency_to_edges, edge_vertices
+from linkrank.operators.graph import adjacency_to_edges, edge_vertices, has_no_neighbors
 from linkrank.operators.surfer import (
     DEFAULT_ITERATIONS,
     IterationReport,
@@ -79,7 +79,7 @@ def pagerank_adjacency(
     Args:
         dangling: A condition on the input records that replaces "has no neighbors".
     """
-    dangling = F.size("neighbors") == 0 if dangling is None else dangling
+    dangling = has_no_neighbors() if dangling is None else dangling
     vertices = adjacency.select("id", "rank", dangling.alias("dangling"))
     surfer, rules = Surfer(alpha=alpha, start="rank"), Rules(contribution, "dangling", num_vertices)
     run = surf(adjacency_to_edges(adjacency), vertices, [surfer], rules, iterations=iterations)

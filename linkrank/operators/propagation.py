@@ -11,7 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.numeric import DEFAULT_ALPHA, damped_rank
-from linkrank.operators.graph import at_end, complete_links, count_links, vertices_without_links
+from linkrank.operators.graph import (
+    at_end,
+    complete_links,
+    count_links,
+    has_no_neighbors,
+    vertices_without_links,
+)
 from linkrank.operators.surfer import check_alpha, check_contribution
 from linkrank.plans.checkpoints import checkpoint_and_count
 from linkrank.plans.skew import lookup
@@ -41,7 +47,7 @@ def uniform_ranks(vertices: DataFrame, sink_id: int | None = None) -> DataFrame:
 
 def dangling_vertices(adjacency: DataFrame, dangling: Column | None = None) -> DataFrame:
     """``id, rank`` of the records without neighbors, or of those that meet ``dangling``."""
-    condition = F.size("neighbors") == 0 if dangling is None else dangling
+    condition = has_no_neighbors() if dangling is None else dangling
     return adjacency.where(condition).select("id", "rank")
 
 

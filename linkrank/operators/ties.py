@@ -7,6 +7,8 @@ Each trio then turns up exactly once, as a common entry in the lists of its firs
 (Schank and Wagner, "Finding, Counting and Listing All Triangles in Large Graphs", 2005).
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from linkrank.operators.graph import MeasuredGraph
 from linkrank.plans.checkpoints import checkpoint
 from linkrank.plans.skew import lookup, partitions_for
 
+log = logging.getLogger(__name__)
+
 # The bits of a tie: the smaller id follows the larger, the larger follows the smaller, or both.
 FORWARD = 1
 BACKWARD = 2
@@ -40,6 +44,8 @@ class TrioSearch:
         """Up to ``broadcast_ties`` ties, the lists are broadcast instead of shuffled."""
         self.graph = graph = MeasuredGraph(tied)
         self._broadcast = graph.edge_count <= broadcast_ties
+        if broadcast_ties and not self._broadcast:
+            log.info("%d ties are too many to broadcast, and are shuffled", graph.edge_count)
         src_first = F.col("src_degree") <= F.col("dst_degree")
         later = F.struct(
             F.greatest("src_degree", "dst_degree"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linkrank.jobs import file_ranking, loading
 from linkrank.operators import propagation
-from linkrank.plans.checkpoints import new_work_folder
+from linkrank.plans.checkpoints import checkpoint, new_work_folder
 from linkrank.queries import sql
 from linkrank.queries.staging import as_written, unpack_files
 from linkrank.sources.adjacency import neighbor_text, read_adjacency, read_written_adjacency
@@ -145,14 +145,14 @@ ADJACENCY_FILE_PAGERANK_FIXED_RULES_SQL = sql.statement(
 def adjacency_file_pagerank_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pause a file ranking after four iterations, then finish it from its saved state alone."""
     source, output, quarantine = unpack_files(spark, data_dir, "adjacency_lines")
-    state = new_work_folder(spark, "ranking-state")
+    state = file_ranking.ResumableRanking(spark, new_work_folder(spark, "ranking-state"))
     file_ranking.rank_adjacency_files_resumably(
         spark, source, output, state, quarantine, stop_after=STOP_AFTER
     )
-    at_stop = file_ranking.ResumableRanking(spark, state).adjacency()
+    at_stop = checkpoint(state.adjacency().select("id", F.col("rank").alias("rank_at_stop")))
     file_ranking.rank_adjacency_files_resumably(spark, source, output, state, quarantine)
     finished = read_written_adjacency(spark, output).select("id", "rank")
-    return at_stop.select("id", F.col("rank").alias("rank_at_stop")).join(finished, "id")
+    return at_stop.join(finished, "id")
 
 
 ADJACENCY_FILE_PAGERANK_RESTART_SQL = sql.statement(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.parsing import (
     evaluated_once,
+    id_and_rank_text,
     is_complete_list,
     to_finite_double,
     to_integer,
@@ -178,18 +179,27 @@ def read_adjacency(spark: SparkSession, path: str, on_error: str = "fail") -> Da
 
 
 def read_written_adjacency(spark: SparkSession, path: str) -> DataFrame:
-    """Read the output of :func:`write_adjacency`, which needs no search for repeated ids."""
-    return parse_adjacency(read_lines(spark, path)).select("id", "neighbors", "rank")
+    """Read the output of :func:`write_adjacency`, which needs no search for repeated ids.
+
+    An invalid line fails the reading job.
+    """
+    failure = F.raise_error(F.concat(F.lit("invalid adjacency line: "), F.left("line", F.lit(200))))
+    is_valid = F.when(F.col("reason").isNull(), True).otherwise(failure)
+    records = parse_adjacency(read_lines(spark, path)).where(is_valid)
+    return records.select("id", "neighbors", "rank")
 
 
 def write_adjacency(adjacency: DataFrame, path: str, mode: str = "error") -> None:
     """Write ``id, neighbors, rank`` as adjacency lines, in no set order.
 
+    A null id, or a rank that is null or not finite, fails the job. A null list is written as empty.
+
     Args:
         mode: ``error`` refuses an existing folder, and ``append`` adds files to it.
     """
     if mode not in ("error", "append"):
         raise ValueError(f"mode must be 'error' or 'append', not {mode!r}")
     neighbors = F.coalesce(neighbor_text(), F.lit(""))
-    line = F.concat_ws(":", F.col("id").cast("string"), neighbors, F.col("rank").cast("string"))
+    id_text, rank_text = id_and_rank_text()
+    line = F.concat_ws(":", id_text, neighbors, rank_text)
     adjacency.select(line).write.mode(mode).text(path)

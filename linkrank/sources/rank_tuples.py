@@ -9,7 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank import storage
-from linkrank.functions.parsing import evaluated_once, to_finite_double, to_integer
+from linkrank.functions.parsing import (
+    evaluated_once,
+    id_and_rank_text,
+    to_finite_double,
+    to_integer,
+)
 from linkrank.session import empty_frame
 
 
@@ -29,12 +34,13 @@ def parse_rank_tuples(lines: DataFrame) -> DataFrame:
 def write_rank_tuples(ranks: DataFrame, path: str, single_file: bool = False) -> None:
     """Write ``id, rank`` as rank lines to a new folder, in no set order.
 
+    A null id, or a rank that is null or not finite, fails the job.
+
     Args:
         single_file: For consumers that cannot read a folder. The lines are still made in parallel,
             but one task streams them into the file, so leave it off for large graphs.
     """
-    id_text, rank_text = F.col("id").cast("string"), F.col("rank").cast("string")
-    lines = ranks.select(F.concat(F.lit("("), id_text, F.lit(","), rank_text, F.lit(")")))
+    lines = ranks.select(F.concat(F.lit("("), F.concat_ws(",", *id_and_rank_text()), F.lit(")")))
     (lines.repartition(1) if single_file else lines).write.text(path)
 
 
