@@ -7,7 +7,7 @@ time.
 """
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from posixpath import dirname
 
@@ -170,9 +170,16 @@ class UpsertTable(_VersionedFolder):
         merged = self._winners(self._scan(earlier).drop("attempt").unionByName(stamped))
         self._commit(merged, version, tag=_COMPACTED)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were just before version ``before``."""
-        return self._winners(self._scan(self._live_folders(before))).drop("deleted")
+    def read(
+        self, before: int | None = None, only: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """The current rows, or the rows as they were just before version ``before``.
+
+        Args:
+            only: Picks some keys from the stored rows, so that the others are never merged.
+        """
+        stored = self._scan(self._live_folders(before))
+        return self._winners(stored if only is None else only(stored)).drop("deleted")
 
     def _live_folders(self, before: int | None) -> list[str]:
         folders = list(self._committed(before).values())

@@ -16,7 +16,7 @@ from linkrank.operators.activity import (
 )
 from linkrank.operators.changes import follow_events, is_usable_event
 from linkrank.operators.graph import both_directions
-from linkrank.plans.checkpoints import checkpoint, checkpoint_and_measure
+from linkrank.plans.checkpoints import checkpoint, checkpoint_and_count
 from linkrank.plans.skew import lookup
 from linkrank.sources.tables import SCHEMAS
 from linkrank.sources.versioned import AppendTable, HistoryTable, UpsertTable
@@ -88,11 +88,18 @@ class FollowBacks(StreamJob):
         return self._matches.read()
 
 
+def _by_day(rows: DataFrame, first: str, last: str, margin: timedelta) -> DataFrame:
+    """Each row once for every ``event_date`` that its time span, widened by ``margin``, touches."""
+    ends = shifted(first, -margin), shifted(last, margin)
+    days = F.explode(F.sequence(*(F.unix_date(utc_date(end)) for end in ends)))
+    return rows.withColumn("day", days).withColumn("event_date", F.date_from_unix_date("day"))
+
+
 class FollowBursts(StreamJob):
     """Keeps ``src, started_at, ended_at, follow_count, targets`` for every burst of follows.
 
-    For each source in a batch, the bursts are worked out anew from just before its earliest new
-    event. A late event can thereby lengthen a burst or join two, whose old rows are then deleted.
+    A source's bursts are worked out anew around the days on which it has new events, and no other
+    day is read. A late event can thereby lengthen a burst or join two, whose old rows then go.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -102,26 +109,27 @@ class FollowBursts(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         unseen, _ = self._log.add(follow_events(batch), batch_id)
-        sources = unseen.groupBy("src").agg(F.min("event_time").alias("first_new"))
-        can_change = shifted("ended_at", BURST_GAP) >= F.col("first_new")
-        outdated = checkpoint(
-            self._bursts.read(before=batch_id).join(sources, "src").where(can_change)
-        )
-
-        # A run that is too short to have been stored cannot reach back further than this.
-        short_run_start = shifted("first_new", -BURST_GAP * (BURST_EVENTS - 1))
-        stored_starts = outdated.groupBy("src").agg(F.min("started_at").alias("since"))
-        sources, measured = checkpoint_and_measure(
-            sources.join(stored_starts, "src", "left").withColumn(
-                "since", F.least("since", short_run_start)
-            ),
-            count=F.count("*"),
-            first_day=F.min(F.unix_date(utc_date("since"))),
+        source_day = ["src", "event_date"]
+        touched, count = checkpoint_and_count(unseen.select(*source_day).distinct())
+
+        def of_sources(bursts: DataFrame) -> DataFrame:
+            return lookup(bursts, touched.select("src").distinct(), "src", "semi", table_rows=count)
+
+        def changeable(bursts: DataFrame) -> DataFrame:
+            near = _by_day(bursts, "started_at", "ended_at", BURST_GAP).join(touched, source_day)
+            return checkpoint(near.select(*bursts.columns).distinct())
+
+        outdated = changeable(self._bursts.read(before=batch_id, only=of_sources))
+        # A run that is too short to have been stored cannot reach further from a new event.
+        short_runs = _by_day(unseen, "event_time", "event_time", BURST_GAP * (BURST_EVENTS - 1))
+        stored_runs = _by_day(outdated, "started_at", "ended_at", timedelta(0))
+        needed, needed_count = checkpoint_and_count(
+            short_runs.select(*source_day).union(stored_runs.select(*source_day)).distinct()
         )
-        recent = self._log.read(batch_id).where(F.unix_date("event_date") >= measured["first_day"])
-        events = lookup(recent, sources, "src", table_rows=measured["count"])
-        bursts = follow_bursts(events.where(F.col("event_time") >= F.col("since")))
-        current = checkpoint(bursts.join(sources, "src").where(can_change).drop("since"))
+        days = [row.event_date for row in needed.select("event_date").distinct().collect()]
+        logged = self._log.read(batch_id).where(on_days(F.col("event_date"), days))
+        events = lookup(logged, needed, source_day, "semi", table_rows=needed_count)
+        current = changeable(follow_bursts(events))
 
         gone = outdated.join(current, ["src", "started_at"], "anti").withColumn(
             "deleted", F.lit(True)

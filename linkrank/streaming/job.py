@@ -5,6 +5,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from linkrank.plans.checkpoints import checkpoint_scope
+
 
 class StreamJob(ABC):
     """A job whose tables and stream position live under one folder.
@@ -20,15 +22,19 @@ class StreamJob(ABC):
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply one batch to the job's tables."""
+        """Apply one batch to the job's tables. Its checkpoints are deleted afterwards."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's result over all batches so far."""
 
+    def _process_and_clean_up(self, batch: DataFrame, batch_id: int) -> None:
+        with checkpoint_scope(self.spark):
+            self.process(batch, batch_id)
+
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Process ``stream`` in the background, under the given ``trigger`` arguments if any."""
-        writer = stream.writeStream.foreachBatch(self.process)
+        writer = stream.writeStream.foreachBatch(self._process_and_clean_up)
         writer = writer.option("checkpointLocation", f"{self.folder}/position")
         return (writer.trigger(**trigger) if trigger else writer).start()
 

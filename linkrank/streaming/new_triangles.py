@@ -4,23 +4,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators.changes import follow_events
-from linkrank.operators.graph import MeasuredGraph, at_end, edge_vertices, simple_edges
+from linkrank.operators.graph import MeasuredGraph, both_directions, simple_edges
 from linkrank.operators.triangles import triangles_through_seeds
-from linkrank.plans.checkpoints import checkpoint_and_count
-from linkrank.plans.skew import lookup
+from linkrank.plans.checkpoints import checkpoint, checkpoint_and_count
+from linkrank.plans.skew import balanced_join, lookup
 from linkrank.sources.tables import SCHEMAS
 from linkrank.sources.versioned import AppendTable, UpsertTable
 from linkrank.streaming.job import StreamJob
 
 _TRIANGLES = "x BIGINT, y BIGINT, z BIGINT, closed_at TIMESTAMP"
+_DEGREES = "id BIGINT, followers BIGINT, followees BIGINT"
 
 
-def _edges_next_to(arrivals: DataFrame, edges: DataFrame) -> DataFrame:
-    """The ``edges`` that share an id with an arrival. Only they can be in a triangle with it."""
-    ids, count = checkpoint_and_count(edge_vertices(arrivals).withColumn("near", F.lit(True)))
-    for end in ("src", "dst"):
-        edges = lookup(edges, at_end(ids, end), end, "left", table_rows=count)
-    return edges.where("src_near OR dst_near").drop("src_near", "dst_near")
+def _matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``rows`` that agree with a row of ``wanted``. Against few of those, none is shuffled."""
+    wanted, count = checkpoint_and_count(wanted.distinct())
+    return lookup(rows, wanted, wanted.columns, "semi", table_rows=count)
+
+
+def _degrees(edges: DataFrame) -> DataFrame:
+    counts = F.count_if("backward"), F.count_if(~F.col("backward"))
+    return both_directions(edges).groupBy("src").agg(*counts).toDF("id", "followers", "followees")
+
+
+def _pairs_around(pairs: MeasuredGraph, edges: DataFrame, degrees: DataFrame) -> DataFrame:
+    """The arriving ``pairs``, and the ``src, dst`` pairs that could form a triangle with one.
+
+    A triangle on a→b goes on to a followee of b, which is a follower of a. Only the shorter of
+    these two lists is read, so a follow of a hub does not touch the hub's other followers.
+    """
+    ids = pairs.degrees.select("id")
+    known = _matching(degrees, ids).union(pairs.degrees.select(*degrees.columns))
+    sums = (F.sum(name).alias(name) for name in ("followers", "followees"))
+    sized = pairs.with_both_ends(checkpoint(known.groupBy("id").agg(*sums)))
+    cheaper = both_directions(sized).where("backward = (src_followers < dst_followees)")
+    first = checkpoint(cheaper.selectExpr("backward", "src AS start", "dst AS src"))
+    steps = both_directions(edges.select("src", "dst").union(pairs.edges))
+    second = checkpoint(_matching(steps, first.drop("start")).distinct())
+    sides = balanced_join(first, second, ["backward", "src"]).selectExpr(
+        "backward", "stack(2, src, dst, dst, start) AS (one, other)"
+    )
+    turned_back = sides.selectExpr("if(backward, other, one)", "if(backward, one, other)")
+    return pairs.edges.union(turned_back)
 
 
 def _with_arrivals(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -38,8 +63,8 @@ class NewTriangles(StreamJob):
     """Keeps ``x, y, z, closed_at`` for the triangles with at least one edge from the stream.
 
     The stored graph starts as the distinct edges of ``follows``, which carry no time. A batch adds
-    the pairs that are new, and again those for which a late event brings an earlier time. It scans
-    the stored graph once, and searches only around those edges. Unfollows are ignored.
+    the pairs that are new, and again those for which a late event brings an earlier time. It picks
+    from the stored graph only the edges that can close a triangle with them. Unfollows are ignored.
     """
 
     def __init__(self, spark: SparkSession, folder: str, follows: DataFrame) -> None:
@@ -48,14 +73,19 @@ class NewTriangles(StreamJob):
         self._triangles = UpsertTable(spark, f"{folder}/triangles", _TRIANGLES, ["x", "y", "z"])
         untimed = simple_edges(follows).withColumn("followed_at", F.lit(None).cast("timestamp"))
         self._graph.append(untimed, version=0)
+        # These only steer the search, so it does not matter that they count a retimed edge again.
+        self._degrees = AppendTable(spark, f"{folder}/degrees", _DEGREES)
+        self._degrees.append(_degrees(self._graph.read_version(0)), version=0)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         arrivals = follow_events(batch).select("src", "dst", F.col("event_time").alias("arrival"))
-        stored = _edges_next_to(arrivals, self._graph.read(before=version))
-        around = MeasuredGraph(_with_arrivals(stored, arrivals))
+        pairs, stored = MeasuredGraph(simple_edges(arrivals)), self._graph.read(before=version)
+        wanted = _pairs_around(pairs, stored, self._degrees.read(before=version))
+        around = MeasuredGraph(_with_arrivals(_matching(stored, wanted), arrivals))
         changed = around.edges.where("is_seed").withColumnRenamed("time", "followed_at")
         self._graph.append(changed, version)
+        self._degrees.append(_degrees(changed), version)
         self._triangles.upsert(triangles_through_seeds(around), batch_id)
 
     def result(self) -> DataFrame:
