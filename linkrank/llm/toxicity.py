@@ -110,22 +110,35 @@ def _offences(grammar: Grammar, texts: pa.Array) -> dict:
     }
 
 
+def _whole_and_in_halves(table: pa.Table) -> tuple[SparseRows, np.ndarray, np.ndarray]:
+    """The offences, lengths and labels of the texts, and of two random halves of each.
+
+    Most toxic texts hold more insults than it takes to tell. In a half, each has to carry its own
+    weight. A half of a toxic text that got none of its offences counts as clean.
+    """
+    (terms, owners), (values, _) = flatten(table["terms"]), flatten(table["weights"])
+    halves = 1 + np.random.default_rng(0).integers(2, size=len(terms))
+    rows = np.append(owners, owners + halves * len(table))
+    offences = SparseRows(3 * len(table), rows, np.tile(terms, 2), np.tile(values, 2))
+    lengths = np.outer([1, 0.5, 0.5], table["n_words"].to_numpy()).ravel()
+    labels = np.tile(table["toxic"].to_numpy(), 3)
+    labels[len(table) :] *= np.bincount(rows, minlength=offences.count)[len(table) :] > 0
+    return offences, lengths, labels
+
+
 def _fit_severities(sample: DataFrame, grammar: Grammar) -> ToxicityModel:
     """Weigh all terms together, so that those that merely accompany real insults drop out."""
     schema = "terms ARRAY<INT>, weights ARRAY<DOUBLE>, n_words BIGINT"
     found = map_texts(sample.sparkSession, partial(_offences, grammar), schema, "text")
     rows = sample.select("id", "toxic", found.alias("found")).select("id", "toxic", "found.*")
-    table = rows.toArrow().sort_by("id")
-    (terms, owners), (values, _) = flatten(table["terms"]), flatten(table["weights"])
+    features, lengths, labels = _whole_and_in_halves(rows.toArrow().sort_by("id"))
 
     count, listed = len(grammar.terms), grammar.listed
-    features = SparseRows(len(table), owners, terms, values)
-    features = features.with_column(count, 1.0)
-    features = features.with_column(count + 1, -table["n_words"].to_numpy() / 1000)
+    features = features.with_column(count, 1.0).with_column(count + 1, -lengths / 1000)
     kinds = [listed, count - listed, 1, 1]
     *severities, bias, allowance = fit_logistic(
         features,
-        table["toxic"].to_numpy(),
+        labels,
         prior=np.repeat([_LISTED_SEVERITY, 0.0, _BIAS, 0.0], kinds),
         ridge=np.repeat([0.02, 0.02, 0.1, 1.0], kinds),
         lasso=np.repeat([0.0, 0.3, 0.0, 0.0], kinds),
