@@ -18,7 +18,6 @@ from linkrank.llm.arrays import as_lists, combine, flatten
 from linkrank.llm.batches import map_texts, with_fields
 from linkrank.llm.logistic import SparseRows, fit_logistic, sigmoid
 from linkrank.llm.weak_labels import (
-    ABSTAIN,
     LABELLERS,
     Labeller,
     LabelModel,
@@ -34,6 +33,9 @@ FEATURE_BITS = 16
 MAX_LABELLERS = 12
 """This bounds the patterns of votes, of which there are three to the power of the labellers."""
 
+# Added to every text's length, so that a few words cannot move a score far from the bias.
+_DOUBT_WORDS = 12
+
 
 def hashed_features(words: Words) -> SparseRows:
     """The square roots of each text's feature frequencies.
@@ -50,7 +52,8 @@ def hashed_features(words: Words) -> SparseRows:
     buckets = (np.stack((form, setting)) >> (64 - FEATURE_BITS)).astype(np.int64)
     keys, counts = np.unique((words.owners() << FEATURE_BITS) | buckets, return_counts=True)
     rows, columns = np.divmod(keys, 1 << FEATURE_BITS)
-    return SparseRows(len(words.counts), rows, columns, np.sqrt(counts / words.counts[rows]))
+    frequencies = counts / (words.counts[rows] + _DOUBT_WORDS)
+    return SparseRows(len(words.counts), rows, columns, np.sqrt(frequencies))
 
 
 @dataclass(frozen=True)
@@ -82,11 +85,11 @@ def _count_votes(texts: DataFrame, labellers: Sequence[Labeller]) -> tuple[np.nd
 
 
 def _examples(labellers: Sequence[Labeller], label_model: LabelModel, texts: pa.Array) -> dict:
-    """The features and the posterior label of each text. The label is null without any vote."""
+    """The features and the posterior label of each text. The label is null without a word."""
     words = Words(texts)
     votes, features = cast_votes(labellers, words), hashed_features(words)
     return {
-        "label": pa.array(label_model.posterior(votes), mask=(votes == ABSTAIN).all(axis=1)),
+        "label": pa.array(label_model.posterior(votes), mask=words.counts == 0),
         "buckets": as_lists(features.columns, features.rows, len(texts)),
         "amounts": as_lists(features.values.astype(np.float32), features.rows, len(texts)),
     }
@@ -102,8 +105,8 @@ def fit_quality(
 ) -> QualityModel:
     """Estimate the labellers' accuracies on all documents, and train the scorer on their verdicts.
 
-    Texts on which all labellers abstain, such as null and empty ones, teach nothing. An empty table
-    gives a model that accepts every text with a word.
+    A text on which all labellers abstain is as likely good as any other. Null texts and texts
+    without a word teach nothing. An empty table gives a model that accepts every text with a word.
 
     Args:
         max_training_rows: The most weakly labelled rows that train the scorer, chosen by a hash of
@@ -125,8 +128,9 @@ def fit_quality(
 
     (buckets, rows), (amounts, _) = flatten(table["buckets"]), flatten(table["amounts"])
     features = SparseRows(len(table), rows, buckets, amounts).with_column(1 << FEATURE_BITS, 1.0)
-    prior = np.append(np.zeros(1 << FEATURE_BITS), 1.0)
-    weights = fit_logistic(features, table["label"].to_numpy(), prior, ridge=0.1)
+    # The bias starts out in a text's favour, and is held there more firmly than a weight is at 0.
+    prior, ridge = np.repeat([[0.0, 2.0], [0.1, 3.0]], [1 << FEATURE_BITS, 1], axis=1)
+    weights = fit_logistic(features, table["label"].to_numpy(), prior, ridge)
     return QualityModel(label_model, weights[:-1], weights[-1])
 
 

@@ -34,7 +34,7 @@ def test_expectation_maximisation_recovers_the_accuracies():
 
 
 def test_the_scorer_tells_unseen_junk_from_prose(spark, model):
-    texts = [junk(n) for n in range(1000, 1012)] + [prose(n, n - 995) for n in range(1000, 1040)]
+    texts = [junk(n) for n in range(1000, 1012)] + [prose(n, n - 999) for n in range(1000, 1040)]
     scores = column(score_quality(documents(spark, texts), model), "score")
     assert [score >= 0.5 for score in scores] == [False] * 12 + [True] * 40
 
