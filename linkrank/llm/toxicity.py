@@ -5,7 +5,7 @@ of its offences. The log odds of a document are the sum over its clauses, plus a
 allowance for its length. Labels teach the model further insults and all of these numbers.
 """
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import partial
 
 import numpy as np
@@ -110,40 +110,63 @@ def _offences(grammar: Grammar, texts: pa.Array) -> dict:
     }
 
 
-def _whole_and_in_halves(table: pa.Table) -> tuple[SparseRows, np.ndarray, np.ndarray]:
-    """The offences, lengths and labels of the texts, and of two random halves of each.
-
-    Most toxic texts hold more insults than it takes to tell. In a half, each has to carry its own
-    weight. A half of a toxic text that got none of its offences counts as clean.
-    """
-    (terms, owners), (values, _) = flatten(table["terms"]), flatten(table["weights"])
-    halves = 1 + np.random.default_rng(0).integers(2, size=len(terms))
-    rows = np.append(owners, owners + halves * len(table))
-    offences = SparseRows(3 * len(table), rows, np.tile(terms, 2), np.tile(values, 2))
-    lengths = np.outer([1, 0.5, 0.5], table["n_words"].to_numpy()).ravel()
-    labels = np.tile(table["toxic"].to_numpy(), 3)
-    labels[len(table) :] *= np.bincount(rows, minlength=offences.count)[len(table) :] > 0
-    return offences, lengths, labels
+@dataclass(frozen=True)
+class _Examples:
+    """The offences, the words and the label of some texts."""
+
+    offences: SparseRows
+    lengths: np.ndarray
+    labels: np.ndarray
+
+    def fit(self, grammar: Grammar) -> np.ndarray:
+        """The severity of each term, followed by the bias and the allowance."""
+        count = len(grammar.terms)
+        kinds = [grammar.listed, count - grammar.listed, 1, 1]
+        return fit_logistic(
+            self.offences.with_column(count, 1.0).with_column(count + 1, -self.lengths / 1000),
+            self.labels,
+            prior=np.repeat([_LISTED_SEVERITY, 0.0, _BIAS, 0.0], kinds),
+            ridge=np.repeat([0.02, 0.02, 0.1, 1.0], kinds),
+            lasso=np.repeat([0.0, 0.3, 0.0, 0.0], kinds),
+            lowest=np.repeat([0.0, 0.0, -np.inf, 0.0], kinds),
+        )
+
+    def with_halves(self, severities: np.ndarray) -> "_Examples":
+        """These examples, and random halves of the toxic ones.
+
+        Most toxic texts hold more insults than it takes to tell, so rare ones get no weight. In a
+        half, each has to carry its own. Of texts with the same severe terms only one is halved, or
+        the harmless words of a much copied text would gain weight too.
+        """
+        draw = np.random.default_rng(0)
+        count, rows, terms, values = astuple(self.offences)
+        tags = (severities >= 1) * draw.random(len(severities))
+        toxic = np.flatnonzero(self.labels)
+        _, firsts = np.unique(np.bincount(rows, tags[terms], count)[toxic], return_index=True)
+        dealt = np.flatnonzero(np.isin(rows, toxic[firsts]))
+        sides = 2 * rows[dealt] + draw.integers(2, size=len(dealt))
+        halves, half_rows = np.unique(sides, return_inverse=True)
+        offences = SparseRows(
+            count + len(halves),
+            np.append(rows, count + half_rows),
+            np.append(terms, terms[dealt]),
+            np.append(values, values[dealt]),
+        )
+        lengths = np.append(self.lengths, self.lengths[halves // 2] / 2)
+        return _Examples(offences, lengths, np.append(self.labels, np.ones(len(halves))))
 
 
 def _fit_severities(sample: DataFrame, grammar: Grammar) -> ToxicityModel:
     """Weigh all terms together, so that those that merely accompany real insults drop out."""
     schema = "terms ARRAY<INT>, weights ARRAY<DOUBLE>, n_words BIGINT"
     found = map_texts(sample.sparkSession, partial(_offences, grammar), schema, "text")
-    rows = sample.select("id", "toxic", found.alias("found")).select("id", "toxic", "found.*")
-    features, lengths, labels = _whole_and_in_halves(rows.toArrow().sort_by("id"))
-
-    count, listed = len(grammar.terms), grammar.listed
-    features = features.with_column(count, 1.0).with_column(count + 1, -lengths / 1000)
-    kinds = [listed, count - listed, 1, 1]
-    *severities, bias, allowance = fit_logistic(
-        features,
-        labels,
-        prior=np.repeat([_LISTED_SEVERITY, 0.0, _BIAS, 0.0], kinds),
-        ridge=np.repeat([0.02, 0.02, 0.1, 1.0], kinds),
-        lasso=np.repeat([0.0, 0.3, 0.0, 0.0], kinds),
-        lowest=np.repeat([0.0, 0.0, -np.inf, 0.0], kinds),
-    )
+    table = with_fields(sample, found).drop("text").toArrow().sort_by("id")
+    (terms, owners), (values, _) = flatten(table["terms"]), flatten(table["weights"])
+    offences = SparseRows(len(table), owners, terms, values)
+    examples = _Examples(offences, table["n_words"].to_numpy(), table["toxic"].to_numpy())
+
+    *severities, bias, allowance = examples.with_halves(examples.fit(grammar)).fit(grammar)
+    listed, count = grammar.listed, len(severities)
     learned = [term for term in range(listed, count) if severities[term] >= _LEAST_SEVERITY]
     pruned = Grammar([grammar.terms[term].as_py() for term in learned])
     return ToxicityModel(pruned, np.take(severities, [*range(listed), *learned]), bias, allowance)
