@@ -50,14 +50,18 @@ def strong_components(pairs):
 
 
 def betweenness(pairs):
+    """For each vertex, its share of the shortest paths between every two others, summed."""
     lists = followees(pairs)
-    reach = {vertex: shortest_paths(lists, vertex) for vertex in lists}
-    scores = dict.fromkeys(lists, 0.0)
-    for start, middle, end in itertools.permutations(lists, 3):
-        if middle in reach[start] and end in reach[middle]:
-            first, second, whole = reach[start][middle], reach[middle][end], reach[start][end]
-            if first[0] + second[0] == whole[0]:
-                scores[middle] += first[1] * second[1] / whole[1]
+    place = {vertex: number for number, vertex in enumerate(lists)}
+    hops, paths = np.full((len(place),) * 2, np.nan), np.ones((len(place),) * 2)
+    for start in place:
+        for end, found in shortest_paths(lists, start).items():
+            if end != start:
+                hops[place[start], place[end]], paths[place[start], place[end]] = found
+    scores = {}
+    for vertex, via in place.items():
+        starts, ends = np.nonzero(hops[:, via, None] + hops[via] == hops)
+        scores[vertex] = np.sum(paths[starts, via] * paths[via, ends] / paths[starts, ends])
     return scores
 
 
