@@ -70,6 +70,8 @@ def map_texts(spark: SparkSession, function: TextFunction, schema: str, *columns
                 results = shared.value(*(column[chunk] for column in texts))
                 arrays = [pa.array(results[field.name], field.type) for field in fields]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
+        # A worker outlives its task, and should not sit on memory while it is idle.
+        pa.default_memory_pool().release_unused()
 
     return over_texts(F.struct(*map(text_of, columns)))
 

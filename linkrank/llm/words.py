@@ -104,7 +104,7 @@ class Memo:
     When it is full, the newer half goes: frequent words turn up early, and so they stay.
     """
 
-    def __init__(self, capacity: int = 500_000) -> None:
+    def __init__(self, capacity: int = 250_000) -> None:
         self._capacity = capacity
         self._known: dict = {}
 
