@@ -2,6 +2,9 @@
 
 A text is split into pre-tokens. A minimal perfect hash resolves those that are tokens as a whole.
 The others are merged from their bytes, lowest rank first, with a heap over a linked list.
+
+What counts as a letter follows the Unicode version of the ``regex`` package. A library with older
+tables may split differently around characters that were added since.
 """
 
 import base64
