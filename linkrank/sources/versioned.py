@@ -7,6 +7,7 @@ time.
 """
 
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from posixpath import dirname
@@ -18,6 +19,9 @@ from pyspark.sql.types import StructType
 from linkrank import storage
 from linkrank.session import empty_frame
 
+MERGED_VERSIONS = 16
+"""How many consecutive versions of an append-only table are merged into one."""
+
 _MARKER = "_COMMITTED"
 _COMPACTED = "-compacted"
 
@@ -97,20 +101,43 @@ class SnapshotTable(_VersionedFolder):
 
 
 class AppendTable(_VersionedFolder):
-    """A table to which each version adds rows."""
+    """A table to which each version adds rows.
+
+    Each full run of ``MERGED_VERSIONS`` versions is copied into one version of a coarser table of
+    the same kind, which readers take in its place. So the folders that a reader opens, and the
+    copies of a row, grow only with the logarithm of the number of versions.
+    """
 
     def append(self, frame: DataFrame, version: int | None = None) -> None:
         """Add the rows of ``frame``."""
         self._commit(frame, version)
+        committed = self._committed()
+        runs = Counter(number // MERGED_VERSIONS for number in self._unmerged(committed))
+        for run in (run for run, size in runs.items() if size == MERGED_VERSIONS):
+            rows = self._scan(committed[run * MERGED_VERSIONS + n] for n in range(MERGED_VERSIONS))
+            in_full_files = rows.hint("rebalance", *filter(None, [self._partition_by]))
+            self._coarser().append(in_full_files, run)
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of the versions below ``before``."""
-        return self._scan(self._committed(before).values()).select(*self._columns)
+        committed = self._committed(before)
+        runs = (max(committed, default=0) + 1) // MERGED_VERSIONS
+        recent = self._unmerged(committed, runs)
+        rows = self._scan(recent.values()).select(*self._columns)
+        return rows if recent == committed else rows.union(self._coarser().read(runs))
 
     def read_version(self, version: int) -> DataFrame:
         """The rows that one version added."""
         return self._scan([self._committed()[version]]).select(*self._columns)
 
+    def _coarser(self) -> "AppendTable":
+        return AppendTable(self.spark, f"{self.path}/merged", self._schema, self._partition_by)
+
+    def _unmerged(self, folders: dict[int, str], runs: int | None = None) -> dict[int, str]:
+        """Those of the ``folders`` that the coarser table lacks, or lacks in its first ``runs``."""
+        merged = self._coarser()._committed(runs) if len(folders) >= MERGED_VERSIONS else {}
+        return {n: folder for n, folder in folders.items() if n // MERGED_VERSIONS not in merged}
+
 
 class HistoryTable(_VersionedFolder):
     """A table partitioned by a date, in which each version replaces whole dates."""

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from linkrank.sources import versioned
 from linkrank.sources.versioned import AppendTable, HistoryTable, SnapshotTable, UpsertTable
 from tests.support import rows_of, table, vertex_table
 
@@ -42,6 +43,32 @@ def test_a_replayed_append_adds_nothing(spark, tmp_path):
     assert rows_of(log.read_version(1)) == [(2,)]
 
 
+def test_many_appends_are_read_from_few_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MERGED_VERSIONS", 3)
+    schema = "id BIGINT, day DATE"
+    log = AppendTable(spark, str(tmp_path), schema, "day")
+    rows = [(version, date(2024, 1, 1 + version % 2)) for version in range(10)]
+    for version in (*range(10), 8):
+        log.append(table(spark, [rows[version]], schema), version)
+    assert rows_of(log.read()) == rows
+    assert len(log.read().inputFiles()) == 3
+    assert all(rows_of(log.read(before)) == rows[:before] for before in (0, 2, 3, 8, 9))
+    assert rows_of(log.read_version(4)) == [rows[4]]
+
+
+def test_a_merge_that_was_cut_short_is_made_up_for(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MERGED_VERSIONS", 2)
+    log = AppendTable(spark, str(tmp_path), "id BIGINT")
+    for vertex in (0, 1):
+        log.append(vertex_table(spark, [vertex]))
+    (marker,) = tmp_path.glob("merged/*/*/_COMMITTED")
+    marker.unlink()
+    assert rows_of(log.read()) == [(0,), (1,)]
+    log.append(vertex_table(spark, [99]), version=1)
+    assert rows_of(log.read()) == [(0,), (1,)]
+    assert all("/merged/" in path for path in log.read().inputFiles())
+
+
 def test_history_replaces_whole_dates_even_with_nothing(spark, tmp_path):
     schema = "day DATE, id BIGINT"
     days = [date(2024, 1, day) for day in (1, 2, 3)]
