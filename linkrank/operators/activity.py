@@ -17,7 +17,7 @@ ANSWER_WINDOW = timedelta(hours=72)
 BURST_GAP = timedelta(minutes=5)
 BURST_EVENTS = 10
 
-_ANSWER_SLOT = timedelta(minutes=1)
+_ANSWER_SLOT = timedelta(seconds=5)
 
 
 def first_answers(follows: DataFrame, window: timedelta = ANSWER_WINDOW) -> DataFrame:
@@ -27,33 +27,40 @@ def first_answers(follows: DataFrame, window: timedelta = ANSWER_WINDOW) -> Data
     if there is none within ``window``.
     """
     time, rising = F.col("event_time"), F.col("src") < F.col("dst")
-    events = follows.withColumns(
-        {
-            "low": F.least("src", "dst"),
-            "high": F.greatest("src", "dst"),
-            "slot": time_slot(time, _ANSWER_SLOT),
-            "up": F.when(rising, time),
-            "down": F.when(~rising, time),
-        }
+    events = follows.withColumns({"low": F.least("src", "dst"), "high": F.greatest("src", "dst")})
+    instant, slot = ["low", "high", "event_time"], ["low", "high", "slot"]
+    # A slot has only so many instants, however many events they hold.
+    instants = (
+        events.groupBy(*instant)
+        .agg(
+            F.min(F.when(rising, time)).alias("up"),
+            F.min(F.when(~rising, time)).alias("down"),
+            F.count("*").alias("events"),
+        )
+        .withColumn("slot", time_slot(time, _ANSWER_SLOT))
     )
     # Both windows run backwards in time, so the rows before the current one are the later ones.
-    slot = ["low", "high", "slot"]
-    slots_of_pair = Window.partitionBy("low", "high").orderBy(F.desc("slot"))
-    events_of_slot = Window.partitionBy(*slot).orderBy(F.unix_micros(time).desc())
-    later_slots = slots_of_pair.rowsBetween(Window.unboundedPreceding, -1)
-    later_events = events_of_slot.rangeBetween(Window.unboundedPreceding, -1)
-
-    beyond_slot = events.groupBy(*slot).agg(
-        F.min(F.min("up")).over(later_slots).alias("next_up"),
-        F.min(F.min("down")).over(later_slots).alias("next_down"),
+    later_slots, later_instants = (
+        Window.partitionBy(*group).orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, -1)
+        for group, order in ((["low", "high"], "slot"), (slot, "event_time"))
     )
-    next_up = F.coalesce(F.min("up").over(later_events), "next_up")
-    next_down = F.coalesce(F.min("down").over(later_events), "next_down")
-    in_time = F.when(F.col("answer") <= shifted(time, window), F.col("answer"))
-    return (
-        events.join(beyond_slot, slot)
-        .withColumn("answer", F.when(rising, next_down).otherwise(next_up))
-        .select("event_id", "src", "dst", time.alias("followed_at"), in_time.alias("answered_at"))
+    beyond_slot = instants.groupBy(*slot).agg(
+        *(F.min(F.min(way)).over(later_slots).alias(f"next_{way}") for way in ("up", "down"))
+    )
+    following = (
+        F.coalesce(F.min(way).over(later_instants), f"next_{way}").alias(f"next_{way}")
+        for way in ("up", "down")
+    )
+    answers, sizes = checkpoint_and_measure(
+        instants.join(beyond_slot, slot).select(*instant, "events", *following),
+        instants=F.count("*"),
+        fullest=F.coalesce(F.max("events"), F.lit(0)),
+    )
+    hot = HotKeys.from_counts(answers, instant, "events", sizes["fullest"])
+    answer = F.when(rising, F.col("next_down")).otherwise(F.col("next_up"))
+    in_time = F.when(answer <= shifted(time, window), answer)
+    return lookup(events, answers, instant, hot=hot, table_rows=sizes["instants"]).select(
+        "event_id", "src", "dst", time.alias("followed_at"), in_time.alias("answered_at")
     )
 
 
