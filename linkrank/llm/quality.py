@@ -11,12 +11,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.llm.arrays import as_lists, combine, flatten
 from linkrank.llm.batches import map_texts, with_fields
 from linkrank.llm.logistic import SparseRows, fit_logistic, sigmoid
+from linkrank.llm.tables import read_model, write_model
 from linkrank.llm.weak_labels import (
     LABELLERS,
     Labeller,
@@ -64,6 +65,24 @@ class QualityModel:
     weights: np.ndarray
     bias: float
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, so that later corpora are judged alike."""
+        write_model(
+            spark,
+            path,
+            shares=self.label_model.shares.tolist(),
+            objections=self.label_model.objections.tolist(),
+            weights=self.weights.tolist(),
+            bias=self.bias,
+        )
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        """Read a saved model."""
+        saved = read_model(spark, path)
+        label_model = LabelModel(np.array(saved.shares), np.array(saved.objections))
+        return cls(label_model, np.array(saved.weights), saved.bias)
+
     def score(self, texts: pa.Array) -> dict:
         """The result column of :func:`score_quality` for a chunk of texts."""
         words = Words(texts)

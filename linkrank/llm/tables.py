@@ -1,12 +1,13 @@
-"""The corpus tables of a data folder, each stored as ``<name>.parquet``, and tokenizer files."""
+"""The corpus tables of a data folder, stored models, and tokenizer files."""
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
-    """The given columns of a table, or all of them.
+    """The given columns of the table ``<name>.parquet``, or all of them.
 
     ================  ===========================================
     ``documents``     ``doc_id, text, lang, source, n_chars``
@@ -19,6 +20,16 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str, *columns: s
     return spark.read.parquet(f"{data_dir}/{name}.parquet").select(*columns or "*")
 
 
+def write_model(spark: SparkSession, path: str, **parameters: float | list) -> None:
+    """Write the parameters of a model as one row of Parquet, to a new folder."""
+    spark.createDataFrame(pa.Table.from_pylist([parameters])).write.parquet(path)
+
+
+def read_model(spark: SparkSession, path: str) -> Row:
+    """The parameters that :func:`write_model` wrote."""
+    return spark.read.parquet(path).first()
+
+
 def tokenizer_path(file_name: str, folder: str | None = None) -> str:
     """A file in ``folder``, which defaults to the environment variable ``TOKENIZER_DIR``."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], file_name)

@@ -10,13 +10,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.llm.abuse_grammar import Grammar, stems_of
 from linkrank.llm.arrays import as_lists, flatten
 from linkrank.llm.batches import map_texts, with_fields
 from linkrank.llm.logistic import SparseRows, fit_logistic, sigmoid
+from linkrank.llm.tables import read_model, write_model
 from linkrank.llm.words import Words, fold_unicode
 from linkrank.plans.checkpoints import checkpoint_and_measure
 
@@ -43,6 +44,19 @@ class ToxicityModel:
         grammar = Grammar()
         return cls(grammar, np.full(grammar.listed, _LISTED_SEVERITY))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, so that later corpora are judged alike."""
+        lexicon = {"terms": self.grammar.terms.to_pylist(), "severities": self.severities.tolist()}
+        write_model(spark, path, **lexicon, bias=self.bias, allowance=self.allowance)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        """Read a saved model. A word that was listed only since gets the untrained severity."""
+        saved = read_model(spark, path)
+        grammar, known = Grammar(saved.terms), dict(zip(saved.terms, saved.severities))
+        severities = [known.get(term, _LISTED_SEVERITY) for term in grammar.terms.to_pylist()]
+        return cls(grammar, np.array(severities), saved.bias, saved.allowance)
+
     def learned_insults(self) -> dict[str, float]:
         """The terms that labels added to the lexicon, with their severities."""
         pairs = zip(self.grammar.terms.to_pylist(), self.severities.tolist())
