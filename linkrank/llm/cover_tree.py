@@ -17,6 +17,13 @@ SLACK = 1e-6
 _FEW_POINTS = 16
 _ROWS_AT_ONCE = 128
 
+# Up to this many pairs are cheaper to compare one by one than by a matrix product of their own.
+_FEW_PAIRS = 256
+
+_Pairs = tuple[np.ndarray, np.ndarray]
+_Compared = tuple[np.ndarray, np.ndarray, np.ndarray]
+"""Nodes of the left tree, nodes of the right tree, and the cosine of each pair's centres."""
+
 
 def chord(cosines: np.ndarray | float) -> np.ndarray:
     """The distance between unit vectors that have these cosines."""
@@ -58,6 +65,7 @@ class CoverTree:
         order: The input's rows, arranged so that every node is a run that begins with its centre.
         starts, sizes: The run of each node.
         radii: The distance from each node's centre to its farthest point.
+        child_counts: The number of each node's children.
     """
 
     def __init__(self, vectors: np.ndarray) -> None:
@@ -73,7 +81,7 @@ class CoverTree:
             starts += (start + firsts).tolist()
             sizes += np.diff(firsts, append=size).tolist()
         self.starts, self.sizes = np.array(starts), np.array(sizes)
-        self.radii, self._first_children, self._child_counts = map(np.array, zip(*nodes))
+        self.radii, self._first_children, self.child_counts = map(np.array, zip(*nodes))
         self._points, self._vectors = points[self.order], vectors[self.order]
 
     @staticmethod
@@ -89,7 +97,7 @@ class CoverTree:
 
     def children(self, nodes: np.ndarray) -> np.ndarray:
         """The children of all these nodes. A leaf is its own child."""
-        return ranges(self._first_children[nodes], self._child_counts[nodes])
+        return ranges(self._first_children[nodes], self.child_counts[nodes])
 
     def centres(self, nodes: np.ndarray) -> np.ndarray:
         """The unit vectors at the centres of these nodes."""
@@ -102,9 +110,37 @@ class CoverTree:
         return (x * y).sum(axis=1) / np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))
 
 
-def linked_nodes(
-    left: CoverTree, right: CoverTree, threshold: float
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _near(
+    left: CoverTree, rows: np.ndarray, right: CoverTree, columns: np.ndarray, reach: float
+) -> Iterator[_Compared]:
+    """Of all pairs of these nodes, those whose balls are at most ``reach`` apart."""
+    centres, radii = right.centres(columns).T, right.radii[columns] + reach + SLACK
+    for first in range(0, len(rows), _ROWS_AT_ONCE):
+        some = rows[first : first + _ROWS_AT_ONCE]
+        cosines = left.centres(some) @ centres
+        near = np.flatnonzero(cosines >= 1 - (left.radii[some, None] + radii) ** 2 / 2)
+        yield some[near // len(columns)], columns[near % len(columns)], cosines.take(near)
+
+
+def _descend(
+    left: CoverTree, a: np.ndarray, right: CoverTree, b: np.ndarray, reach: float
+) -> Iterator[_Compared]:
+    """Batches of the pairs of children, below the node pairs ``a, b``, that may be within reach."""
+    order = np.argsort(a, kind="stable")
+    a, b = a[order], b[order]
+    has_few = np.bincount(a, left.child_counts[a] * right.child_counts[b])[a] <= _FEW_PAIRS
+    few = np.flatnonzero(has_few)
+    for some in (few[first : first + _FEW_PAIRS] for first in range(0, len(few), _FEW_PAIRS)):
+        partners = np.repeat(b[some], left.child_counts[a[some]])
+        rows = np.repeat(left.children(a[some]), right.child_counts[partners])
+        columns = right.children(partners)
+        yield rows, columns, np.vecdot(left.centres(rows), right.centres(columns))
+    nodes, firsts = np.unique(a[~has_few], return_index=True)
+    for node, partners in zip(nodes[:, None], np.split(b[~has_few], firsts[1:])):
+        yield from _near(left, left.children(node), right, right.children(partners), reach)
+
+
+def linked_nodes(left: CoverTree, right: CoverTree, threshold: float) -> Iterator[_Pairs]:
     """Batches of node pairs in which all points have a cosine of ``threshold`` or more.
 
     Each such pair of points is in exactly one pair of nodes. Both trees are descended together. Two
@@ -112,26 +148,22 @@ def linked_nodes(
     that meets itself gives each unordered pair once, and may pair a node with itself.
     """
     reach = chord(threshold)
+
+    def below(parents: np.ndarray, partners: np.ndarray) -> Iterator[_Pairs]:
+        for a, b, cosines in _descend(left, parents, right, partners, reach):
+            distances, spreads = chord(cosines), left.radii[a] + right.radii[b] + SLACK
+            near = distances - spreads <= reach
+            if left is right:
+                near &= left.starts[a] <= right.starts[b]
+            linked = near & (distances + spreads <= reach)
+            borderline = near & ~linked & (left.sizes[a] == 1) & (right.sizes[b] == 1)
+            undecided = near & ~linked & ~borderline
+            if borderline.any():
+                linked[borderline] = left.cosines(a[borderline], right, b[borderline]) >= threshold
+            if linked.any():
+                yield a[linked], b[linked]
+            if undecided.any():
+                yield from below(a[undecided], b[undecided])
+
     root = np.zeros(1, int)
-    pending = [(left.children(root), right.children(root))]
-    while pending:
-        rows, columns = pending.pop()
-        if len(rows) > _ROWS_AT_ONCE:
-            pending.append((rows[_ROWS_AT_ONCE:], columns))
-            rows = rows[:_ROWS_AT_ONCE]
-        distances = chord(left.centres(rows) @ right.centres(columns).T)
-        spreads = left.radii[rows, None] + right.radii[columns] + SLACK
-        near = distances - spreads <= reach
-        if left is right:
-            near &= left.starts[rows, None] <= right.starts[columns]
-        a, b = (nodes[places] for nodes, places in zip((rows, columns), np.nonzero(near)))
-        linked = distances[near] + spreads[near] <= reach
-        borderline = ~linked & (left.sizes[a] == 1) & (right.sizes[b] == 1)
-        undecided = ~linked & ~borderline
-        if borderline.any():
-            linked[borderline] = left.cosines(a[borderline], right, b[borderline]) >= threshold
-        if linked.any():
-            yield a[linked], b[linked]
-        nodes, firsts = np.unique(a[undecided], return_index=True)
-        for node, partners in zip(nodes[:, None], np.split(b[undecided], firsts[1:])):
-            pending.append((left.children(node), right.children(partners)))
+    return below(root, root)
