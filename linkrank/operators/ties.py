@@ -24,6 +24,11 @@ BACKWARD = 2
 MUTUAL = FORWARD | BACKWARD
 
 
+def direction_bits() -> Column:
+    """What an edge adds to the bits of its tie."""
+    return F.when(F.col("src") < F.col("dst"), FORWARD).otherwise(BACKWARD).cast("tinyint")
+
+
 def ties(edges: DataFrame, label: Column | None = None) -> DataFrame:
     """``src, dst, tie`` for each pair of different ids with an edge, the smaller id first.
 
@@ -32,7 +37,7 @@ def ties(edges: DataFrame, label: Column | None = None) -> DataFrame:
     """
     src, dst = F.col("src"), F.col("dst")
     if label is None:
-        label = F.bit_or(F.when(src < dst, FORWARD).otherwise(BACKWARD).cast("tinyint"))
+        label = F.bit_or(direction_bits())
     pairs = edges.where(src != dst).groupBy(F.least(src, dst), F.greatest(src, dst))
     return pairs.agg(label).toDF("src", "dst", "tie")
 
@@ -61,7 +66,7 @@ class TrioSearch:
             .select("id", F.col("later.id").alias("ids"), F.col("later.tie").alias("ties"))
         )
 
-    def openings(self) -> DataFrame:
+    def _openings(self) -> DataFrame:
         """Each tie ``a, b`` that could start a trio, with a's neighbors after b as ``a_ids``."""
         rest = F.col("index") + 2, F.size("ids")
         return (
@@ -76,14 +81,9 @@ class TrioSearch:
             )
         )
 
-    def trios(self, openings: DataFrame | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
-        """Every trio as ``x < y < z`` with its ties ``xy, xz, yz``.
-
-        Args:
-            openings: A part of :meth:`openings`, to find only the trios that start there.
-            keep: Further columns of ``openings`` to pass on.
-        """
-        openings = self.openings() if openings is None else openings
+    def trios(self) -> DataFrame:
+        """Every trio as ``x < y < z`` with its ties ``xy, xz, yz``."""
+        openings = self._openings()
         lists = self._lists.toDF("b", "b_ids", "b_ties")
         if self._broadcast:
             paired = openings.join(F.broadcast(lists), "b")
@@ -101,7 +101,7 @@ class TrioSearch:
         x, y, z = ascending(a, b, c)
         corners = x.alias("x"), y.alias("y"), z.alias("z")
         sides = opposite(z).alias("xy"), opposite(y).alias("xz"), opposite(x).alias("yz")
-        return closed.select(*corners, *sides, *keep)
+        return closed.select(*corners, *sides)
 
 
 def ascending(a: Column, b: Column, c: Column) -> tuple[Column, Column, Column]:

@@ -9,7 +9,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkrank.functions.numeric import unit_hash
 from linkrank.functions.times import utc_date
 from linkrank.operators.degrees import tie_degrees
 from linkrank.operators.graph import MeasuredGraph, both_directions
@@ -31,8 +30,6 @@ TRIO_SHAPES = (
     "all_mutual",
 )
 
-_STANDARD_DEVIATIONS = 4
-
 
 def _ways_around(follow: Callable[[str, int], Column]) -> list[list[Column]]:
     """Describe the follows of x→y→z→x and those of x→z→y→x, each given its side and direction."""
@@ -48,7 +45,8 @@ def _cycles() -> list[Column]:
     return [first & second & third for first, second, third in present]
 
 
-def _cycle_count() -> Column:
+def cycle_count() -> Column:
+    """The triangles of a trio: none, one, or one in each direction."""
     rising, falling = _cycles()
     return rising.cast("int") + falling.cast("int")
 
@@ -58,7 +56,7 @@ def _edge_count(search: TrioSearch) -> Column:
 
 
 def _count(search: TrioSearch) -> DataFrame:
-    triangles = search.trios().agg(F.coalesce(F.sum(_cycle_count()), F.lit(0)).alias("triangles"))
+    triangles = search.trios().agg(F.coalesce(F.sum(cycle_count()), F.lit(0)).alias("triangles"))
     return triangles.select(_edge_count(search).alias("edges"), "triangles")
 
 
@@ -72,35 +70,6 @@ def triangle_count_broadcast(edges: DataFrame, max_ties: int = BROADCAST_TIES) -
     return _count(TrioSearch(ties(edges), max_ties))
 
 
-def approximate_triangle_count(
-    edges: DataFrame, relative_error: float = 0.05, root_error: float = 10.0
-) -> DataFrame:
-    """One row: exact ``edges``, and ``triangles`` estimated from a sample of the intersections.
-
-    For a true count T, the error stays within ``relative_error * T`` or ``root_error * sqrt(T)``,
-    whichever is more, at four standard deviations. An opening that could close up to b triangles is
-    tried with a chance of at least b / spacing, which bounds the variance by spacing * T on any
-    graph. The spacing starts wide and narrows until the estimate shows that it is fine enough.
-    """
-    search = TrioSearch(ties(edges))
-    finest = (root_error / _STANDARD_DEVIATIONS) ** 2
-
-    def allowed_spacing(triangles: float) -> float:
-        return max(finest, triangles * (relative_error / _STANDARD_DEVIATIONS) ** 2)
-
-    spacing = allowed_spacing(search.graph.edge_count / 10)
-    while True:
-        # Whole-number odds keep the sum exact, and so the same in any order.
-        one_in = F.greatest(F.floor(spacing / (2 * F.size("a_ids"))), F.lit(1))
-        openings = search.openings().withColumn("one_in", one_in)
-        found = search.trios(openings.where(unit_hash("a", "b") * one_in < 1), keep=("one_in",))
-        estimate = found.agg(F.sum(_cycle_count() * F.col("one_in"))).first()[0] or 0
-        if spacing <= allowed_spacing(estimate):
-            result = literal_frame(edges.sparkSession, [(estimate,)], "triangles DOUBLE")
-            return result.select(_edge_count(search).alias("edges"), "triangles")
-        spacing = allowed_spacing(estimate / 2)
-
-
 def triangle_list(edges: DataFrame) -> DataFrame:
     """Every triangle as ``x, y, z`` in the order of its follows, starting at its smallest id."""
     rising, falling = _cycles()
@@ -117,7 +86,7 @@ def triangles_per_vertex(edges: DataFrame) -> DataFrame:
     search = TrioSearch(ties(edges))
     counts = (
         search.trios()
-        .select(_cycle_count().alias("cycles"), F.explode(F.array("x", "y", "z")).alias("id"))
+        .select(cycle_count().alias("cycles"), F.explode(F.array("x", "y", "z")).alias("id"))
         .groupBy("id")
         .agg(F.sum("cycles").alias("triangles"))
     )
@@ -159,7 +128,7 @@ def triangle_census(edges: DataFrame) -> DataFrame:
     """
     xy, xz, yz = F.col("xy"), F.col("xz"), F.col("yz")
     mutual_pairs = sum((side == MUTUAL).cast("int") for side in (xy, xz, yz))
-    cyclic = _cycle_count() > 0
+    cyclic = cycle_count() > 0
     third_follows = (
         F.when(xy == MUTUAL, xz == BACKWARD)
         .when(xz == MUTUAL, yz == FORWARD)

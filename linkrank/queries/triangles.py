@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from linkrank.jobs import triangle_counts
-from linkrank.operators import cohesion, triangles
+from linkrank.operators import cohesion, triangle_estimate, triangles
 from linkrank.plans.checkpoints import new_work_folder
 from linkrank.queries import sql
 from linkrank.queries.staging import unpack_files
@@ -54,7 +54,7 @@ TRIANGLE_COUNT_BROADCAST_SQL = TRIANGLE_COUNT_SQL
 
 def approx_triangle_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the number of follower triangles from a sample of the work of an exact count."""
-    return triangles.approximate_triangle_count(read_table(spark, data_dir, "follows"))
+    return triangle_estimate.approximate_triangle_count(read_table(spark, data_dir, "follows"))
 
 
 def follower_file_triangle_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from linkrank.operators import betweenness, communities, embeddings, reach, triangles, walks
+from linkrank.operators import betweenness, communities, embeddings, reach, walks
 from linkrank.operators.rank_reports import rank_quantiles
+from linkrank.operators.triangle_estimate import approximate_triangle_count
 from linkrank.queries import catalog
 from tests import brute_force
 from tests.support import by_id, database, edge_table, random_pairs, rows_of, stored_edges
@@ -40,11 +41,9 @@ def test_the_triangle_estimate_on_the_stored_graph(spark, medium_data):
 
 def test_the_triangle_estimate_when_all_triangles_share_one_edge(spark):
     book = [(0, 1)] + [pair for page in range(2, 5002) for pair in ((1, page), (page, 0))]
-    estimate = triangles.approximate_triangle_count(edge_table(spark, book + ODD_ROWS)).first()
+    estimate = approximate_triangle_count(edge_table(spark, book + ODD_ROWS)).first()
     assert abs(estimate.triangles - 5000) <= 10 * 5000**0.5
-    assert rows_of(triangles.approximate_triangle_count(edge_table(spark, book[1:]))) == [
-        (10000, 0.0)
-    ]
+    assert rows_of(approximate_triangle_count(edge_table(spark, book[1:]))) == [(10000, 0.0)]
 
 
 def test_quantiles_hold_their_positions_in_a_large_topic(spark):
