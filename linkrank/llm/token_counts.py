@@ -16,13 +16,22 @@ from tokenizers import Tokenizer
 
 from linkrank.llm.arrays import cut_bytes, list_sums, raw_bytes
 from linkrank.llm.batches import byte_balanced, map_texts, with_fields
-from linkrank.llm.words import Memo, safe_boundaries
+from linkrank.llm.boundaries import mark_boundaries, space_boundaries
+from linkrank.llm.words import Memo
 
 BATCH_BYTES = 1 << 18
 """The bytes of one call to the tokenizer. Each segment counts 16 more than it has."""
 
-# Counts differently in segments and as a whole if tokens span spaces or texts get extra tokens.
-_PROBE = "It's one of the  best , in the U.S. \n as well as 1 2 3 \t été à 東京 x ́y ( a ) "
+SEGMENTS_AT_ONCE = 500_000
+"""How many segments of a long text are looked up together."""
+
+# These count differently in segments if tokens span boundaries, or if each text gets extra tokens.
+_PROBES = [
+    "It's one of the  best , in the U.S. \n as well as 1 2 3 \t été à 東京 x \u0301y ( a ) ",
+    'one\ntwo\r\nthree\tfour\n\n"five" (six); yes! no? well: so, then.',
+    "https://www.example.com/a/b.html?c 3.14 1,000 12:30 e.g. and/or",
+    "首都、都市。是的，好！真的？",
+]
 
 
 class TokenCounter:
@@ -32,8 +41,10 @@ class TokenCounter:
 
     Args:
         path: A ``.json`` file of ``tokenizers`` or a ``.model`` file of ``sentencepiece``.
-        split: Whether to split texts at spaces. By default they are split if that leaves the count
-            of a probe text unchanged. Pass false for a tokenizer with tokens of several words.
+        split: Whether to split texts at spaces. By default they are split if that leaves the counts
+            of some probe texts and of the added tokens unchanged. The same test decides whether
+            they are also split at line breaks and punctuation, which ``sentencepiece`` rules out.
+            Pass false for a tokenizer with tokens of several words.
     """
 
     def __init__(self, path: str, split: bool | None = None) -> None:
@@ -41,11 +52,11 @@ class TokenCounter:
             raise ValueError(f"not a .json or .model tokenizer file: {path}")
         self._is_sentencepiece = Path(path).suffix == ".model"
         self._file = Path(path).read_bytes()
-        self._library = None
+        self._library = self._load()
         self._known = Memo()
-        if split is None:
-            split = self._in_segments(pa.array([_PROBE]))[0] == self._lengths([_PROBE.encode()])[0]
-        self.split = bool(split)
+        self.split = self._can_split(at_marks=False) if split is None else split
+        may_split_finer = self.split and not self._is_sentencepiece
+        self._at_marks = may_split_finer and self._can_split(at_marks=True)
 
     def __getstate__(self) -> dict:
         return {**vars(self), "_library": None}
@@ -73,23 +84,39 @@ class TokenCounter:
             lengths += map(len, encodings)
         return lengths
 
-    def _in_segments(self, texts: pa.Array) -> np.ndarray:
+    def _can_split(self, at_marks: bool) -> bool:
+        added = {} if self._is_sentencepiece else self._library.get_added_tokens_decoder()
+        probes = [*_PROBES, *(f"a {token} b{token}c" for token in added.values())]
+        whole = self._lengths([probe.encode() for probe in probes])
+        return self._in_segments(pa.array(probes), at_marks).tolist() == whole
+
+    def _cached_lengths(self, segments: pa.Array) -> np.ndarray:
+        lengths = np.zeros(len(segments), np.int64)
+        for start in range(0, len(segments), SEGMENTS_AT_ONCE):
+            part = slice(start, start + SEGMENTS_AT_ONCE)
+            encoded = segments[part].dictionary_encode()
+            distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
+            known = np.array(self._known.values(distinct, self._lengths), np.int64)
+            lengths[part] = known[encoded.indices.to_numpy()]
+        return lengths
+
+    def _in_segments(self, texts: pa.Array, at_marks: bool) -> np.ndarray:
         data, offsets = raw_bytes(texts)
-        boundaries = safe_boundaries(data, offsets)
+        boundaries = space_boundaries(data, offsets)
+        if at_marks:
+            boundaries = np.sort(np.append(boundaries, mark_boundaries(data, offsets)))
         cuts = np.sort(np.append(offsets, boundaries))
         first_segments = np.searchsorted(boundaries, offsets) + np.arange(len(offsets))
         if self._is_sentencepiece:
             # The library puts a space before each text, which stands in for the one taken out.
             data, cuts = np.delete(data, boundaries), cuts - np.searchsorted(boundaries, cuts)
-        segments = cut_bytes(data, cuts, pa.large_binary()).dictionary_encode()
-        distinct = segments.dictionary.to_numpy(zero_copy_only=False)
-        lengths = np.array(self._known.values(distinct, self._lengths), np.int64)
-        return list_sums(lengths[segments.indices.to_numpy()], first_segments)
+        segments = cut_bytes(data, cuts, pa.large_binary())
+        return list_sums(self._cached_lengths(segments), first_segments)
 
     def count(self, texts: pa.Array) -> dict:
         """The result columns of :func:`count_tokens` for a chunk of texts."""
         if self.split:
-            counts = self._in_segments(texts)
+            counts = self._in_segments(texts, self._at_marks)
         else:
             counts = self._lengths(texts.cast(pa.large_binary()).to_pylist())
         return {"n_bytes": pc.binary_length(texts), "n_tokens": counts}
