@@ -3,7 +3,8 @@
 A lexicon turns words into symbols. The insult and threat transducers mark offences, negation takes
 marks away again, and the target and reported-speech transducers weigh what is left. The weight of a
 clause is the product of the weights along its path: 1 for a bare insult, more if it is aimed at
-someone, less if it is only quoted.
+someone, less if it is only quoted. The lexicon also knows its listed offences in disguise, with
+digits for letters or with a letter drawn out.
 """
 
 from collections.abc import Sequence
@@ -14,15 +15,24 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from linkrank.llm.arrays import offsets_of, owners_of, positions_in, ranges
+from linkrank.llm.arrays import (
+    cut_bytes,
+    list_sums,
+    offsets_of,
+    owners_of,
+    positions_in,
+    ranges,
+    raw_bytes,
+)
 from linkrank.llm.logistic import SparseRows
 from linkrank.llm.transducers import Arc, Transducer
-from linkrank.llm.words import Words
+from linkrank.llm.words import Words, fold_unicode
 
-SYMBOLS = 12
+SYMBOLS = 13
 (
     WORD,
     PAUSE,
+    UNQUOTE,
     END,
     INSULT,
     VIOLENCE,
@@ -61,6 +71,12 @@ STEM_LENGTH = 5
 
 _INTENSIFIED, _AIMED, _REPORTED = 1.5, 2.5, 0.2
 
+# The quotation marks, sentence ends and commas beyond ASCII, under the mark that they stand for.
+_WIDE_MARKS = {'"': "[“”„«»「」]", ".": "[…。！？；]", ",": "[、，：]"}
+
+# The digits that look like letters.
+_DIGITS_AS_LETTERS = bytes.maketrans(b"013457", b"oieast")
+
 
 def _insult(state: str, symbol: int) -> Arc:
     """Marks insults. The first one after an intensifier makes the clause weigh more."""
@@ -77,13 +93,13 @@ def _insult(state: str, symbol: int) -> Arc:
 def _threat(reach: int, symbol: int) -> Arc:
     """Marks a violent verb that opens its clause, or comes within three words of an intent."""
     output = MENACE if symbol == VIOLENCE and reach else symbol
-    return {END: 1, INTENT: 3}.get(symbol, max(reach - 1, 0)), output, 1.0
+    return {END: 1, UNQUOTE: 1, INTENT: 3}.get(symbol, max(reach - 1, 0)), output, 1.0
 
 
 def _negation(reach: int, symbol: int) -> Arc:
     """Unmarks offences within three words of a negator, unless a comma comes between."""
     output = WORD if symbol in (ABUSE, MENACE) and reach else symbol
-    return {END: 0, PAUSE: 0, NEGATOR: 3}.get(symbol, max(reach - 1, 0)), output, 1.0
+    return {END: 0, PAUSE: 0, UNQUOTE: 0, NEGATOR: 3}.get(symbol, max(reach - 1, 0)), output, 1.0
 
 
 def _target(state: tuple[int, int, str], symbol: int) -> Arc:
@@ -99,13 +115,27 @@ def _target(state: tuple[int, int, str], symbol: int) -> Arc:
     return (person_reach, offence_reach, "abuse" if symbol == ABUSE else seen), symbol, 1.0
 
 
-def _reported_speech(state: str, symbol: int) -> Arc:
-    """Weighs a clause less if a verb of saying comes before its first offence."""
+def _reported_speech(state: tuple[str, int], symbol: int) -> Arc:
+    """Weighs a clause less if it gives its offence to another speaker.
+
+    That takes a verb of saying before the first offence, or within four words of the end of a
+    quotation that holds one. An offence after the quotation is the writer's own, and weighs fully.
+    """
+    voice, reach = state
     if symbol == END:
-        return "own", END, 1.0
+        return ("own", 0), END, 1.0
     if symbol in (ABUSE, MENACE):
-        return "settled", symbol, _REPORTED if state == "quoting" else 1.0
-    return "quoting" if state == "own" and symbol == REPORTER else state, symbol, 1.0
+        if voice in ("introduced", "quoted"):
+            return ("quoted", 0), symbol, _REPORTED if voice == "introduced" else 1.0
+        return ("offended", 0), symbol, 1 / _REPORTED if voice == "excused" else 1.0
+    if symbol == UNQUOTE:
+        after = {"offended": ("offended", 4), "introduced": ("own", 0), "quoted": ("excused", 0)}
+        return after.get(voice, state), symbol, 1.0
+    if symbol == REPORTER and reach:
+        return ("excused", 0), symbol, _REPORTED
+    if symbol == REPORTER and voice == "own":
+        return ("introduced", 0), symbol, 1.0
+    return (voice, max(reach - 1, 0)), symbol, 1.0
 
 
 def clause_transducer() -> Transducer:
@@ -115,11 +145,28 @@ def clause_transducer() -> Transducer:
         (1, _threat),
         (0, _negation),
         ((0, 0, "nothing"), _target),
-        ("own", _reported_speech),
+        (("own", 0), _reported_speech),
     ]
     return reduce(Transducer.compose, (Transducer.from_rule(*rule, SYMBOLS) for rule in rules))
 
 
+def clause_words(texts: pa.Array) -> Words:
+    """The lower-cased words of some texts, with the punctuation of all scripts read as ASCII."""
+    for mark, pattern in _WIDE_MARKS.items():
+        texts = pc.replace_substring_regex(texts, pattern, mark)
+    return Words(fold_unicode(texts))
+
+
+def _skeletons(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Each word with letters for digits and no letter doubled, and whether it looks disguised."""
+    data, offsets = raw_bytes(words)
+    letters = np.frombuffer(data.tobytes().translate(_DIGITS_AS_LETTERS), np.uint8)
+    repeats = (letters == np.roll(letters, 1)) & (letters < 0x80)
+    repeats[offsets[:-1]] = False
+    skeletons = cut_bytes(letters[~repeats], offsets_of(~repeats)[offsets], pa.large_string())
+    return skeletons, list_sums((letters != data) | (repeats & np.roll(repeats, 1)), offsets) > 0
+
+
 def stems_of(words: pa.Array) -> pa.Array:
     """The stem term of each word, null for a word that is no longer than a stem."""
     stems = pc.utf8_replace_slice(words, STEM_LENGTH, 2**31, "*")
@@ -141,15 +188,23 @@ class Grammar:
 
     def __init__(self, insults: Sequence[str] = ()) -> None:
         lexicon = {word: kind for kind, words in WORD_LISTS.items() for word in words.split()}
-        self.listed = len(lexicon)
+        listed, self.listed = pa.array(list(lexicon)), len(lexicon)
         lexicon |= {term: INSULT for term in insults if term not in lexicon}
         self.terms = pa.array(list(lexicon))
         self._symbols = np.array([*lexicon.values(), WORD], np.int8)
         self._transducer = clause_transducer()
+        is_offence = np.isin(self._symbols[: self.listed], (INSULT, VIOLENCE))
+        self._offence_skeletons = pc.if_else(is_offence, _skeletons(listed)[0], None)
+
+    def _whole_terms(self, words: pa.Array) -> np.ndarray:
+        """The term that each word is or disguises, or -1."""
+        plain, (skeletons, disguised) = positions_in(words, self.terms), _skeletons(words)
+        unmasked = positions_in(skeletons, self._offence_skeletons)
+        return np.where(disguised & (plain < 0), unmasked, plain)
 
     def match(self, words: Words) -> Clauses:
         """Run the transducer over each clause of ``words`` that has an insult or a violent verb."""
-        whole = positions_in(words.distinct, self.terms)
+        whole = self._whole_terms(words.distinct)
         stem = positions_in(stems_of(words.distinct), self.terms)
         symbols = self._symbols[np.where(whole >= 0, whole, stem)][words.codes]
         marks = _punctuation(words)
@@ -180,8 +235,15 @@ class Grammar:
 
 
 def _punctuation(words: Words) -> np.ndarray:
-    """What follows each word: ``END``, ``PAUSE`` or just another ``WORD``."""
+    """What follows each word: ``END``, ``PAUSE``, ``UNQUOTE`` or just another ``WORD``.
+
+    ``UNQUOTE`` is a quotation mark that closes direct speech where the sentence may go on.
+    """
+    quotes = words.find(b'"')
+    closes = np.isin(words.data[quotes - 1], list(b",!?")) | (words.data[quotes + 1] == ord(","))
     marks = np.full(len(words.codes) + 1, WORD, np.int8)
     marks[np.searchsorted(words.starts, words.find(b",:"))] = PAUSE
-    marks[np.searchsorted(words.starts, words.find(b".!?;\n"))] = END
+    marks[np.searchsorted(words.starts, words.find(b"!?"))] = END
+    marks[np.searchsorted(words.starts, quotes[closes])] = UNQUOTE
+    marks[np.searchsorted(words.starts, words.find(b".;\n"))] = END
     return marks[1:]

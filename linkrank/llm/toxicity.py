@@ -13,12 +13,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm.abuse_grammar import Grammar, stems_of
+from linkrank.llm.abuse_grammar import Grammar, clause_words, stems_of
 from linkrank.llm.arrays import as_lists, flatten
 from linkrank.llm.batches import map_texts, with_fields
 from linkrank.llm.logistic import SparseRows, fit_logistic, sigmoid
 from linkrank.llm.tables import read_model, write_model
-from linkrank.llm.words import Words, fold_unicode
 from linkrank.plans.checkpoints import checkpoint_and_measure
 
 # Without labels, a text is toxic with two bare insults, or one insult or threat aimed at someone.
@@ -64,7 +63,7 @@ class ToxicityModel:
 
     def score(self, texts: pa.Array) -> dict:
         """The result columns of :func:`score_toxicity` for a chunk of texts."""
-        words = Words(fold_unicode(texts))
+        words = clause_words(texts)
         clauses = self.grammar.match(words)
         scores = clauses.offences.times(self.severities)
         evidence = np.bincount(clauses.owners, scores, len(texts))
@@ -82,7 +81,7 @@ class ToxicityModel:
 
 def _distinct_terms(texts: pa.Array) -> dict:
     """The words and stems of each text, once each."""
-    words = Words(fold_unicode(texts))
+    words = clause_words(texts)
     stems = stems_of(words.distinct).dictionary_encode()
     terms = pa.concat_arrays([words.distinct, stems.dictionary])
     stem_codes = stems.indices.fill_null(-1).to_numpy()[words.codes]
@@ -111,7 +110,7 @@ def _suspect_terms(sample: DataFrame, toxic_share: float, max_terms: int) -> lis
 
 def _offences(grammar: Grammar, texts: pa.Array) -> dict:
     """The offending terms of each text, each with the summed weight of its clauses."""
-    words = Words(fold_unicode(texts))
+    words = clause_words(texts)
     clauses = grammar.match(words)
     found = clauses.offences
     places = clauses.owners[found.rows] * len(grammar.terms) + found.columns

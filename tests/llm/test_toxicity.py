@@ -51,6 +51,13 @@ def test_no_state_outlasts_its_clause():
         "Stupid, worthless people.",
         "You are a loser, they said",
         "Vous êtes un imbécile.",
+        "You are an 1d10t.",
+        "You are so stuuupid",
+        "I will k1ll you.",
+        "It is not。You idiot。",
+        'They said "hello!" You are an idiot.',
+        '"What a clown," they said, and you are an idiot.',
+        '"You are an idiot," and that is that.',
     ],
 )
 def test_abusive_clauses_are_toxic(text):
@@ -68,12 +75,22 @@ def test_abusive_clauses_are_toxic(text):
         'The witness said: "you are an idiot".',
         "The trash is collected on Mondays.",
         "Thank you. The clown was great.",
+        "Thank you… The clown was great.",
+        '"You are an idiot," the witness said.',
+        "“I will kill you!” the robber shouted.",
+        "„Ich töte dich“, sagte der Räuber.",
+        "Your belt is looser.",
+        "You are not an 1d10t.",
     ],
 )
 def test_the_same_words_are_harmless_in_other_clauses(text):
     assert scores(text)[0] < 0.5
 
 
+def test_a_chunk_without_any_word_scores_the_bias():
+    assert scores("", '"') == scores("fine", "fine")
+
+
 def test_clause_weights_order_the_scores():
     rising = scores("not an idiot", "they said idiot", "an idiot", "an utter idiot", "you idiot")
     assert rising == sorted(set(rising))
