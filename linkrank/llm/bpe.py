@@ -1,7 +1,8 @@
 """Byte-level BPE encoding and decoding with a two-tier lookup.
 
 A text is split into pre-tokens. A minimal perfect hash resolves those that are tokens as a whole.
-The others are merged from their bytes, lowest rank first, with a heap over a linked list.
+The others are merged from their bytes, lowest rank first, with a heap over a linked list. A
+long text is split a batch at a time, and a long pre-token is merged a window at a time.
 
 What counts as a letter follows the Unicode version of the ``regex`` package. A library with older
 tables may split differently around characters that were added since.
@@ -9,7 +10,9 @@ tables may split differently around characters that were added since.
 
 import base64
 import heapq
-from collections.abc import Iterator, Mapping
+from array import array
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -20,14 +23,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.llm.arrays import cut_bytes, offsets_of, raw_bytes
-from linkrank.llm.batches import CHUNK_BYTES, byte_balanced, map_texts, share, with_fields
+from linkrank.llm.batches import byte_balanced, map_texts, share, with_fields
 from linkrank.llm.perfect_hash import PerfectHash
-from linkrank.llm.words import Memo, safe_boundaries
+from linkrank.llm.words import Memo
 
 # The pre-tokens: contractions, runs of letters, of digits and of other marks, and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+WINDOW_BYTES = 4096
+"""How much of a pre-token enters the heap at once. It does not affect the ids."""
+
+PRE_TOKENS_AT_ONCE = 250_000
+"""How many pre-tokens of a long text are looked up together."""
+
 _ID = np.dtype("<u4")
+_REOPENED_TOKENS = 4
 
 
 class ByteLevelBpe:
@@ -72,15 +82,37 @@ class ByteLevelBpe:
                 heapq.heappush(heap, (rank, start, ends[end]))
         return [rank_of(piece[start:end]) for start, end in enumerate(ends[:size]) if end > 0]
 
+    def _spell(self, ids: Iterable[int]) -> bytes:
+        return b"".join(self._tokens[token].as_py() for token in ids)
+
+    def merge_in_windows(self, piece: bytes, window_bytes: int = WINDOW_BYTES) -> Sequence[int]:
+        """The result of :meth:`merge`, without holding all pairs of a long pre-token in the heap.
+
+        A merge can cross the seam between two merged runs only if it also does so when the two
+        tokens at the seam stand alone. So each window is merged along with the last tokens before
+        it, and with more of them until the seam holds.
+        """
+        if len(piece) <= window_bytes:
+            return self.merge(piece)
+        ids = array("I")
+        for start in range(0, len(piece), window_bytes):
+            window, reopened = piece[start : start + window_bytes], _REOPENED_TOKENS
+            while True:
+                window = self._spell(ids[-reopened:]) + window
+                del ids[-reopened:]
+                merged = self.merge(window)
+                seam = [*ids[-1:], merged[0]]
+                if not ids or self.merge(self._spell(seam)) == seam:
+                    break
+                reopened *= 2
+            ids.extend(merged)
+        return ids
+
     def _merge_all(self, pieces: list[bytes]) -> list[bytes]:
-        return [np.array(self.merge(piece), _ID).tobytes() for piece in pieces]
+        return [np.asarray(self.merge_in_windows(piece), _ID).tobytes() for piece in pieces]
 
-    def _encode_passages(self, passages: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of some passages, and how many each passage has."""
-        pieces, piece_offsets = [], [0]
-        for passage in passages.to_pylist():
-            pieces += self._pattern.findall(passage, concurrent=False)
-            piece_offsets.append(len(pieces))
+    def _look_up(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of some pre-tokens, and the offsets of each one's ids."""
         encoded = pa.array(pieces, pa.large_string()).cast(pa.large_binary()).dictionary_encode()
         slots = self._whole.find(encoded.dictionary)
         missed = slots < 0
@@ -89,19 +121,28 @@ class ByteLevelBpe:
         slots[missed] = len(self._packed_slot_ids) + np.arange(len(merged))
         both_tiers = pa.concat_arrays([self._packed_slot_ids, merged])
         packed, offsets = raw_bytes(both_tiers.take(slots[encoded.indices.to_numpy()]))
-        return packed.view(_ID), np.diff(offsets[piece_offsets]) // _ID.itemsize
+        return packed.view(_ID), offsets // _ID.itemsize
+
+    def _encode_chunk(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of several short texts or of one of any length, and how many each text has."""
+        if len(texts) == 1:
+            matches, parts = self._pattern.finditer(texts[0], concurrent=False), [np.zeros(0, _ID)]
+            while pieces := [match[0] for match in islice(matches, PRE_TOKENS_AT_ONCE)]:
+                parts.append(self._look_up(pieces)[0])
+            return np.concatenate(parts), np.array([sum(map(len, parts))])
+        pieces, piece_offsets = [], [0]
+        for text in texts:
+            pieces += self._pattern.findall(text, concurrent=False)
+            piece_offsets.append(len(pieces))
+        ids, offsets = self._look_up(pieces)
+        return ids, np.diff(offsets[piece_offsets])
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of one or more texts. Long ones are worked off in passages, to bound memory."""
-        data, offsets = raw_bytes(texts)
-        cuts = offsets
-        if len(data) > CHUNK_BYTES:
-            cuts = np.sort(np.append(offsets, safe_boundaries(data, offsets)[::10_000]))
-        passages = cut_bytes(data, cuts, pa.large_string())
-        parts = [self._encode_passages(passages[part]) for part in byte_balanced(np.diff(cuts))]
+        """The ids of one or more texts."""
+        chunks = byte_balanced(pc.binary_length(texts).to_numpy())
+        parts = (self._encode_chunk(texts[chunk].to_pylist()) for chunk in chunks)
         ids, counts = map(np.concatenate, zip(*parts))
-        id_offsets = offsets_of(counts)[np.searchsorted(cuts, offsets)]
-        return pa.ListArray.from_arrays(id_offsets.astype(np.int32), ids.astype(np.int32))
+        return pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), ids.astype(np.int32))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes of each list of ids. Null for a null list, or one with a null or unknown id."""

@@ -1,4 +1,4 @@
-"""Cutting a chunk of texts into words, or into segments that tokenizers treat separately."""
+"""Cutting a chunk of texts into words, and remembering what was worked out for each."""
 
 from collections.abc import Callable, Sequence
 from itertools import islice
@@ -81,23 +81,6 @@ class Words:
         return " ".join(self.distinct.take(self.codes[start:stop]).to_pylist())
 
 
-def safe_boundaries(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The byte positions inside UTF-8 texts at which a tokenizer starts anew.
-
-    These are the spaces that follow a visible character and do not end their text. A character is
-    taken as visible if its lead byte rules out all white space.
-    """
-    spaces = np.flatnonzero(data == _SPACE)
-    at_edge = np.zeros(len(data) + 1, bool)
-    at_edge[offsets] = True
-    spaces = spaces[~at_edge[spaces] & ~at_edge[spaces + 1]]
-    one, two, three = (data[np.maximum(spaces - back, 0)] for back in (1, 2, 3))
-    after_ascii = (one > _SPACE) & (one < 0x7F)
-    after_alphabet = (two >= 0xC3) & (two <= 0xDF)
-    after_asian_script = (three == 0xE0) | ((three >= 0xE4) & (three <= 0xED))
-    return spaces[after_ascii | after_alphabet | after_asian_script]
-
-
 class Memo:
     """A bounded cache in front of a function of many keys.
 

@@ -13,9 +13,9 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer, models
+from tokenizers import Tokenizer, models, pre_tokenizers
 
-from linkrank.llm import bpe, queries
+from linkrank.llm import bpe, queries, token_counts
 from linkrank.llm.perfect_hash import PerfectHash
 from linkrank.llm.tables import tokenizer_path
 from linkrank.llm.token_counts import TokenCounter, count_tokens
@@ -23,6 +23,7 @@ from tests.llm.support import column, corpus_database, documents, prose, with_cl
 from tests.support import table
 
 _AWKWARD = [*" \n\t\r\0\x1c\x85\xa0\u2003\u3000\u0301▁'.!1٣aéΣß東😀", "  ", "'s", "'ll", " the"]
+_AWKWARD += [*'"),/:;?、。！，？', "b.", "東。"]
 _SPECIAL = ["<|endoftext|>", "<|startoftext|>", "<s>", "</s>"]
 TEXTS = st.lists(st.lists(st.sampled_from(_AWKWARD + _SPECIAL)).map("".join), min_size=1)
 ODD_TEXTS = [None, "", prose(0, 2000) * 200, "a" * 50_000, "tie tie", "tie tie"]
@@ -77,6 +78,37 @@ def test_bpe_equals_the_library_and_decodes_exactly(texts):
     assert own_bpe().decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+@settings(deadline=None, database=None, max_examples=200)
+@given(
+    st.lists(st.text("ab", min_size=2, max_size=5), unique=True, max_size=20),
+    st.text("ab", min_size=1, max_size=200),
+    st.integers(1, 12),
+)
+def test_windows_change_no_merge_whatever_the_vocabulary(tokens, piece, window_bytes):
+    vocabulary = [bytes([byte]) for byte in range(256)] + [token.encode() for token in tokens]
+    tokenizer = bpe.ByteLevelBpe({token: rank for rank, token in enumerate(vocabulary)})
+    in_windows = tokenizer.merge_in_windows(piece.encode(), window_bytes)
+    assert list(in_windows) == tokenizer.merge(piece.encode())
+
+
+def test_a_last_byte_can_undo_the_merges_of_all_earlier_windows():
+    piece = bytes(range(101))
+    later_pairs_first = {piece[start : start + 2]: 400 - start for start in range(100)}
+    tokenizer = bpe.ByteLevelBpe({bytes([byte]): byte for byte in range(256)} | later_pairs_first)
+    assert list(tokenizer.merge_in_windows(piece, 20)) == [0, *range(399, 300, -2)]
+
+
+def test_long_texts_without_spaces_are_encoded_in_small_steps(monkeypatch):
+    tokenizer, sizes = own_bpe(), []
+    merge = tokenizer.merge
+    monkeypatch.setattr(bpe, "PRE_TOKENS_AT_ONCE", 100)
+    monkeypatch.setattr(bpe.ByteLevelBpe, "merge", lambda _, x: sizes.append(len(x)) or merge(x))
+    genome = "".join(random.Random(0).choices("acgt", k=30_000))
+    for text in (genome, "東京都" * 3000, "=" * 20_001, " " * 20_001, "it's,1;" * 1000):
+        assert tokenizer.encode(pa.array([text])).to_pylist() == [library_bpe()(text)]
+    assert max(sizes) < 2 * bpe.WINDOW_BYTES
+
+
 def test_odd_rows_survive_encoding_and_decoding(spark):
     rows = with_clashes(documents(spark, ODD_TEXTS), "token_ids", "decoded")
     result = bpe.decode(bpe.encode(rows, own_bpe()), own_bpe()).toArrow().sort_by("doc_id")
@@ -116,6 +148,33 @@ def test_a_tokenizer_that_reads_across_spaces_gets_whole_texts(tmp_path):
     assert TokenCounter(path).count(pa.array(["all one token", ""]))["n_tokens"] == [1, 0]
 
 
+@pytest.mark.parametrize("unit", ["word\n", '{"key":12},', "今天天气很好。"])
+def test_long_texts_without_spaces_are_counted_in_short_segments(unit, monkeypatch):
+    name, sizes = queries.COUNTING_TOKENIZER, [0]
+    lengths = counter(name)._lengths
+    monkeypatch.setattr(token_counts, "SEGMENTS_AT_ONCE", 999)
+    monkeypatch.setattr(
+        TokenCounter, "_lengths", lambda _, parts: sizes.extend(map(len, parts)) or lengths(parts)
+    )
+    counts = counter(name).count(pa.array([unit * 5000]))["n_tokens"]
+    assert counts.tolist() == [len(library_encoder(name)(unit * 5000))]
+    assert max(sizes) <= len(unit.encode())
+
+
+@pytest.mark.parametrize(
+    "pre_tokenizer, added",
+    [(pre_tokenizers.WhitespaceSplit(), []), (pre_tokenizers.Whitespace(), ["tool.call"])],
+)
+def test_tokens_that_span_punctuation_are_not_split(pre_tokenizer, added, tmp_path):
+    tokenizer, path = Tokenizer(models.WordLevel({"?": 0}, unk_token="?")), tmp_path / "words.json"
+    tokenizer.pre_tokenizer = pre_tokenizer
+    tokenizer.add_tokens(added)
+    tokenizer.save(str(path))
+    at_spaces = TokenCounter(str(path))
+    assert at_spaces.split
+    assert at_spaces.count(pa.array(["one tool.call"]))["n_tokens"].tolist() == [2]
+
+
 def test_odd_rows_are_counted(spark):
     name = queries.COUNTING_TOKENIZER
     counted = count_tokens(with_clashes(documents(spark, ODD_TEXTS), "N_TOKENS"), counter(name))
