@@ -107,4 +107,18 @@ NOTICES = (
     Template("all-rights-reserved", "All rights reserved", ("all rights reserved",)),
 )
 
-TEMPLATES = NAMES + NOTICES
+# The SPDX identifiers with which source files announce the common licences.
+_SPDX_IDENTIFIERS = """
+    AGPL-3.0 Apache-2.0 BSD-2-Clause BSD-3-Clause BSL-1.0 CC0-1.0 EPL-1.0 EPL-2.0 GPL-2.0 GPL-3.0
+    ISC LGPL-2.1 LGPL-3.0 MIT MPL-2.0 Unlicense Zlib""".split()
+
+
+def _tag(identifier: str) -> Template:
+    line = f"SPDX-License-Identifier: {identifier}"
+    return Template(identifier.lower(), line, (line,))
+
+
+TAGS = tuple(map(_tag, _SPDX_IDENTIFIERS + [f"CC-{short}-4.0" for short in _CREATIVE_COMMONS]))
+"""Of an expression such as ``MIT OR Apache-2.0``, a tag finds the first licence."""
+
+TEMPLATES = NAMES + NOTICES + TAGS

@@ -4,7 +4,7 @@ import pyarrow as pa
 import pytest
 
 from linkrank.llm import queries
-from linkrank.llm.license_templates import NOTICES
+from linkrank.llm.license_templates import NOTICES, TAGS
 from linkrank.llm.licenses import build_license_index, scan_licenses
 from tests.llm.support import (
     assert_matches_sql,
@@ -30,12 +30,17 @@ def notices(index, *texts):
 
 
 def test_every_notice_is_found_under_its_own_label_alone(index):
-    for template in NOTICES:
+    for template in NOTICES + TAGS:
         commented = "\n * ".join(template.text.upper().split())
         found = notices(index, f"{prose(1)}\n/* {commented} */\n{prose(2)}")
         assert found == {template.label: pytest.approx(1)}
 
 
+def test_a_tag_needs_its_exact_version(index):
+    assert notices(index, "// SPDX-License-Identifier: GPL-2.0-or-later").keys() == {"gpl-2.0"}
+    assert not notices(index, "// SPDX-License-Identifier: GPL-1.0", "the GPL-2.0 identifier")
+
+
 def test_a_reworded_notice_scores_lower(index):
     reworded = MIT_GRANT.replace("this software", "the Frobnicator tool kit").replace("merge, ", "")
     assert 0.8 < notices(index, reworded)["mit"] < 1
