@@ -63,10 +63,12 @@ def stream_triangles(
     folder: str,
     files_per_batch: int | None = None,
     interval: str | None = None,
+    buckets: int | None = None,
 ) -> None:
     """Keep under ``folder`` the triangles that the events in ``source`` close on top of ``edges``.
 
     With an ``interval`` such as "1 minute" the job keeps watching. Otherwise it only catches up.
+    The first start deals the graph into ``buckets``, by default one for each million edges.
     """
-    spark = edges.sparkSession
-    _run(NewTriangles(spark, folder, edges), watch_events(spark, source, files_per_batch), interval)
+    job = NewTriangles(edges.sparkSession, folder, edges, buckets)
+    _run(job, watch_events(job.spark, source, files_per_batch), interval)

@@ -3,44 +3,60 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkrank import storage
 from linkrank.operators.changes import follow_events
 from linkrank.operators.graph import MeasuredGraph, both_directions, simple_edges
 from linkrank.operators.triangles import triangles_through_seeds
-from linkrank.plans.checkpoints import checkpoint, checkpoint_and_count
-from linkrank.plans.skew import balanced_join, lookup
-from linkrank.sources.tables import SCHEMAS
-from linkrank.sources.versioned import AppendTable, UpsertTable
+from linkrank.plans.checkpoints import checkpoint
+from linkrank.plans.skew import balanced_join
+from linkrank.session import literal_frame
+from linkrank.sources.bucketed import BucketedTable
+from linkrank.sources.versioned import SnapshotTable, UpsertTable
 from linkrank.streaming.job import StreamJob
 
+FOLLOWS_PER_BUCKET = 1_000_000
+
+MAX_BUCKETS = 4096
+"""The most buckets by default. Each is a folder, which every batch lists."""
+
 _TRIANGLES = "x BIGINT, y BIGINT, z BIGINT, closed_at TIMESTAMP"
+_EDGES = "backward BOOLEAN, src BIGINT, dst BIGINT, followed_at TIMESTAMP"
 _DEGREES = "id BIGINT, followers BIGINT, followees BIGINT"
+_LAYOUT = "buckets INT"
 
 
-def _matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The ``rows`` that agree with a row of ``wanted``. Against few of those, none is shuffled."""
-    wanted, count = checkpoint_and_count(wanted.distinct())
-    return lookup(rows, wanted, wanted.columns, "semi", table_rows=count)
+def _bucket_count(folder: str, follows: DataFrame, wish: int | None) -> int:
+    """The number of buckets, which the first start in ``folder`` settles for good."""
+    spark = follows.sparkSession
+    layout = SnapshotTable(spark, f"{folder}/layout", _LAYOUT)
+    if layout.latest_version() is None:
+        storage.require_absent(spark, f"{folder}/graph")
+        buckets = wish or min(follows.count() // FOLLOWS_PER_BUCKET + 1, MAX_BUCKETS)
+        layout.publish(literal_frame(spark, [(buckets,)], _LAYOUT))
+    return layout.read().first().buckets
 
 
-def _degrees(edges: DataFrame) -> DataFrame:
+def _degrees(lists: DataFrame) -> DataFrame:
     counts = F.count_if("backward"), F.count_if(~F.col("backward"))
-    return both_directions(edges).groupBy("src").agg(*counts).toDF("id", "followers", "followees")
+    return lists.groupBy("src").agg(*counts).toDF("id", "followers", "followees")
 
 
-def _pairs_around(pairs: MeasuredGraph, edges: DataFrame, degrees: DataFrame) -> DataFrame:
+def _pairs_around(
+    pairs: MeasuredGraph, edges: BucketedTable, degrees: BucketedTable, version: int
+) -> DataFrame:
     """The arriving ``pairs``, and the ``src, dst`` pairs that could form a triangle with one.
 
     A triangle on a→b goes on to a followee of b, which is a follower of a. Only the shorter of
     these two lists is read, so a follow of a hub does not touch the hub's other followers.
     """
-    ids = pairs.degrees.select("id")
-    known = _matching(degrees, ids).union(pairs.degrees.select(*degrees.columns))
+    stored_degrees = degrees.matching(pairs.degrees.select("id"), before=version)
+    known = stored_degrees.union(pairs.degrees.select(*stored_degrees.columns))
     sums = (F.sum(name).alias(name) for name in ("followers", "followees"))
     sized = pairs.with_both_ends(checkpoint(known.groupBy("id").agg(*sums)))
     cheaper = both_directions(sized).where("backward = (src_followers < dst_followees)")
     first = checkpoint(cheaper.selectExpr("backward", "src AS start", "dst AS src"))
-    steps = both_directions(edges.select("src", "dst").union(pairs.edges))
-    second = checkpoint(_matching(steps, first.drop("start")).distinct())
+    lists = edges.matching(first.drop("start"), before=version).drop("followed_at")
+    second = checkpoint(lists.unionByName(both_directions(pairs.edges)).distinct())
     sides = balanced_join(first, second, ["backward", "src"]).selectExpr(
         "backward", "stack(2, src, dst, dst, start) AS (one, other)"
     )
@@ -65,27 +81,38 @@ class NewTriangles(StreamJob):
     The stored graph starts as the distinct edges of ``follows``, which carry no time. A batch adds
     the pairs that are new, and again those for which a late event brings an earlier time. It picks
     from the stored graph only the edges that can close a triangle with them. Unfollows are ignored.
+
+    Each edge is stored with its follower's followees and with its followee's followers. These lists
+    are dealt into buckets, and a batch reads only the buckets of the lists that it needs.
+
+    Args:
+        buckets: By default one for each ``FOLLOWS_PER_BUCKET`` rows of ``follows``. Give more if
+            the graph will grow a lot. A resumed job keeps the number that it began with.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, follows: DataFrame) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, follows: DataFrame, buckets: int | None = None
+    ) -> None:
         super().__init__(spark, folder)
-        self._graph = AppendTable(spark, f"{folder}/graph", SCHEMAS["follows"])
-        self._triangles = UpsertTable(spark, f"{folder}/triangles", _TRIANGLES, ["x", "y", "z"])
-        untimed = simple_edges(follows).withColumn("followed_at", F.lit(None).cast("timestamp"))
-        self._graph.append(untimed, version=0)
+        buckets, edges = _bucket_count(folder, follows, buckets), simple_edges(follows)
+        self._graph = BucketedTable(spark, f"{folder}/graph", _EDGES, ["backward", "src"], buckets)
         # These only steer the search, so it does not matter that they count a retimed edge again.
-        self._degrees = AppendTable(spark, f"{folder}/degrees", _DEGREES)
-        self._degrees.append(_degrees(self._graph.read_version(0)), version=0)
+        self._degrees = BucketedTable(spark, f"{folder}/degrees", _DEGREES, ["id"], buckets)
+        self._triangles = UpsertTable(spark, f"{folder}/triangles", _TRIANGLES, ["x", "y", "z"])
+        self._add(edges.withColumn("followed_at", F.lit(None).cast("timestamp")), version=0)
+
+    def _add(self, edges: DataFrame, version: int) -> None:
+        self._graph.append(both_directions(edges), version)
+        self._degrees.append(_degrees(self._graph.read_version(version)), version)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         arrivals = follow_events(batch).select("src", "dst", F.col("event_time").alias("arrival"))
-        pairs, stored = MeasuredGraph(simple_edges(arrivals)), self._graph.read(before=version)
-        wanted = _pairs_around(pairs, stored, self._degrees.read(before=version))
-        around = MeasuredGraph(_with_arrivals(_matching(stored, wanted), arrivals))
-        changed = around.edges.where("is_seed").withColumnRenamed("time", "followed_at")
-        self._graph.append(changed, version)
-        self._degrees.append(_degrees(changed), version)
+        pairs = MeasuredGraph(simple_edges(arrivals))
+        wanted = _pairs_around(pairs, self._graph, self._degrees, version)
+        stored = self._graph.matching(wanted.withColumn("backward", F.lit(False)), before=version)
+        around = MeasuredGraph(_with_arrivals(stored.drop("backward"), arrivals))
+        self._add(around.edges.where("is_seed").withColumnRenamed("time", "followed_at"), version)
         self._triangles.upsert(triangles_through_seeds(around), batch_id)
 
     def result(self) -> DataFrame:

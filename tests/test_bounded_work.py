@@ -14,6 +14,7 @@ from linkrank.operators import cohesion, dead_ends, distances, similarity, sugge
 from linkrank.operators.graph import MeasuredGraph
 from linkrank.plans import checkpoints
 from linkrank.plans.loop import Loop
+from linkrank.sources import bucketed
 from linkrank.sources.tables import SCHEMAS
 from linkrank.streaming import new_triangles
 from linkrank.streaming.events import watch_events
@@ -118,12 +119,24 @@ def test_a_strip_does_not_rewrite_the_whole_truss_while_it_unravels(spark, rows_
 def test_a_follow_of_a_hub_leaves_its_other_followers_alone(spark, rows_made, tmp_path):
     stored = [(n, 0) for n in range(10, 5000)] + [(0, 2), (2, 1), (3, 1)]
     job = new_triangles.NewTriangles(spark, str(tmp_path), edge_table(spark, stored))
-    picked = rows_made(new_triangles, "lookup")
+    picked = rows_made(bucketed, "lookup")
     job.process(follow_events(spark, 0, [(1, 0, NEW_YEAR)]), 0)
     assert rows_of(job.result().drop("closed_at")) == [(0, 2, 1)]
     assert sum(picked) < 10
 
 
+def test_a_resumed_triangle_stream_reads_only_the_buckets_it_needs(spark, tmp_path):
+    stored = edge_table(spark, [(n, 0) for n in range(10, 5000)] + [(0, 2), (2, 1)])
+    new_triangles.NewTriangles(spark, str(tmp_path), stored, buckets=32)
+    hub_followers = max(tmp_path.glob("graph/*/*/*/*.parquet"), key=lambda f: f.stat().st_size)
+    assert pq.read_metadata(hub_followers).num_rows >= 4990
+    hub_followers.write_text("corrupted on purpose, so that reading this bucket fails")
+    job = new_triangles.NewTriangles(spark, str(tmp_path), stored, buckets=5)
+    job.process(follow_events(spark, 0, []), 0)
+    job.process(follow_events(spark, 0, [(1, 0, NEW_YEAR)]), 1)
+    assert rows_of(job.result().drop("closed_at")) == [(0, 2, 1)]
+
+
 def test_a_late_event_joins_bursts_without_reading_other_days(spark, tmp_path):
     def run(day, minutes):
         return [(1, 100 + n, NEW_YEAR + timedelta(days=day, minutes=n)) for n in minutes]
