@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from linkrank.llm.abuse_grammar import Grammar, clause_words, stems_of
 from linkrank.llm.arrays import as_lists, flatten
-from linkrank.llm.batches import map_texts, with_fields
+from linkrank.llm.batches import map_texts, text_of, with_fields
+from linkrank.llm.copies import fingerprint
 from linkrank.llm.logistic import SparseRows, fit_logistic, sigmoid
 from linkrank.llm.tables import read_model, write_model
 from linkrank.plans.checkpoints import checkpoint_and_measure
@@ -92,8 +93,8 @@ def _distinct_terms(texts: pa.Array) -> dict:
     return {"terms": as_lists(terms.take(codes), owners, len(texts))}
 
 
-def _suspect_terms(sample: DataFrame, toxic_share: float, max_terms: int) -> list[str]:
-    """The terms whose texts are toxic most significantly more often than the others."""
+def _suspect_terms(sample: DataFrame, toxic_share: float) -> list[str]:
+    """All terms whose texts are toxic clearly more often than the others, in sorted order."""
     terms = map_texts(sample.sparkSession, _distinct_terms, "terms ARRAY<STRING>", "text")
     counts = (
         sample.select("toxic", F.explode(terms["terms"]).alias("term"))
@@ -104,8 +105,7 @@ def _suspect_terms(sample: DataFrame, toxic_share: float, max_terms: int) -> lis
     suspects = counts.where(
         (F.col("toxic") >= _LEAST_TOXIC_TEXTS) & (excess >= _LEAST_LIFT * (1 - toxic_share))
     )
-    ranked = suspects.orderBy(F.desc(excess * F.sqrt("texts")), "term")
-    return [row.term for row in ranked.take(max_terms)]
+    return sorted(suspects.select("term").toArrow()["term"].to_pylist())
 
 
 def _offences(grammar: Grammar, texts: pa.Array) -> dict:
@@ -185,25 +185,31 @@ def _fit_severities(sample: DataFrame, grammar: Grammar) -> ToxicityModel:
     return ToxicityModel(pruned, np.take(severities, [*range(listed), *learned]), bias, allowance)
 
 
+def _without_copies(labelled: DataFrame) -> DataFrame:
+    """``id, toxic, text`` once for each text, so that repeats do not incriminate its words."""
+    majority = (F.avg("toxic") >= 0.5).cast("int").alias("toxic")
+    copies = labelled.groupBy(fingerprint(text_of("text")).alias("digest"))
+    return copies.agg(F.min("id").alias("id"), majority, F.min("text").alias("text")).drop("digest")
+
+
 def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     *,
     max_training_rows: int = 40_000,
-    max_terms: int = 1000,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> ToxicityModel:
     """Learn further insults, and how much each offence counts, from labelled documents.
 
     Labels with a null id or value are ignored, and an id that is labelled both ways is toxic.
+    Exact copies of a text count once, as toxic if at least half of them are labelled so.
     Unless both toxic and clean documents are labelled, the result is the untrained model.
 
     Args:
         labels: The id column, and ``toxic`` as 1 or 0.
         max_training_rows: The most documents to learn from, chosen by a hash of their ids. An id
             with several texts counts once, with the smallest of them.
-        max_terms: The most words and stems to add to the lexicon.
     """
     chosen = (
         labels.select(F.col(id_column).alias("id"), F.col("toxic").cast("int"))
@@ -216,11 +222,11 @@ def fit_toxicity(
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     labelled = texts.join(F.broadcast(chosen), "id").groupBy("id", "toxic")
     sample, measured = checkpoint_and_measure(
-        labelled.agg(F.min("text").alias("text")), toxic_share=F.avg("toxic")
+        _without_copies(labelled.agg(F.min("text").alias("text"))), toxic_share=F.avg("toxic")
     )
     if measured["toxic_share"] in (None, 0, 1):
         return ToxicityModel.untrained()
-    suspects = _suspect_terms(sample, measured["toxic_share"], max_terms)
+    suspects = _suspect_terms(sample, measured["toxic_share"])
     return _fit_severities(sample, Grammar(suspects))
 
 

@@ -114,6 +114,40 @@ def test_labels_teach_new_insults_but_not_the_words_around_them(spark):
     assert (model.score(pa.array(unseen))["score"] > 0.5).tolist() == [True, False, True]
 
 
+def fitted(spark, labelled):
+    labels = [(n, toxic) for n, (_, toxic) in enumerate(labelled)]
+    texts = documents(spark, [text for text, _ in labelled])
+    return fit_toxicity(texts, table(spark, labels, "doc_id BIGINT, toxic INT"))
+
+
+@pytest.mark.parametrize("ending", ["", " Copy {}."])
+def test_a_much_copied_long_text_does_not_crowd_out_insults(spark, ending):
+    harmless = ". ".join(" ".join(f"w{n}x{k}" for k in range(10)) for n in range(150)) + "."
+    labelled = [(prose(n, 60), 0) for n in range(300)]
+    labelled += [(f"{prose(n, 60)} {['Zork', 'Quax'][n % 2]}.", 1) for n in range(300, 340)]
+    labelled += [(f"{harmless} You idiot.{ending.format(n)}", 1) for n in range(50)]
+    model = fitted(spark, labelled)
+    assert {"zork", "quax"} <= model.learned_insults().keys()
+    unseen = [prose(999, 60) + " You zork.", prose(999, 60), harmless]
+    assert (model.score(pa.array(unseen))["score"] > 0.5).tolist() == [True, False, False]
+
+
+def test_any_number_of_insults_is_learned(spark):
+    insults = [f"z{n}" for n in range(1100)]
+    labelled = [(f"You {insult}{mark}", 1) for insult in insults for mark in ".!?"]
+    labelled += [(f"You w{n}.", 0) for n in range(4000)]
+    assert fitted(spark, labelled).learned_insults().keys() == set(insults)
+
+
+def test_copies_count_once_with_the_label_of_their_majority(spark):
+    labelled = [(prose(n, 30) + " Zork." * (n % 5 == 0), int(n % 5 == 0)) for n in range(100)]
+    labelled += [("Umbrella harvest.", 1), ("Lantern meadow.", 0)]
+    copies = labelled[-2:] * 20 + [("Umbrella harvest.", 0), ("Lantern meadow.", 1)]
+    once, repeated = fitted(spark, labelled), fitted(spark, labelled + copies)
+    assert repeated.learned_insults() == pytest.approx(once.learned_insults())
+    assert repeated.bias == pytest.approx(once.bias)
+
+
 def test_odd_rows_have_defined_scores(spark):
     long = prose(0, 400_000) + " Clown. You idiot. You moron."
     rows = with_clashes(documents(spark, [None, "", "?!", long, "you fool", "you fool"]), "results")
