@@ -1,13 +1,14 @@
 """URL filtering by hand-written site rules, and by association rules mined from labelled URLs.
 
-FP-growth finds the token combinations that are frequent among blocked URLs. Those that are rare
-among the others become rules. An inverted index lists each rule under its rarest token, so a URL
-meets only the few rules that it may fit. Everything here runs in the JVM.
+FP-growth finds the token combinations that are frequent among blocked URLs, and those of very long
+URLs are counted level by level. The ones that are rare among other URLs become rules. An inverted
+index lists each rule under its rarest token, so a URL meets only the few rules that it may fit.
+Everything here runs in the JVM.
 """
 
 import math
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.fpm import FPGrowth
@@ -22,8 +23,11 @@ from linkrank.session import empty_frame
 
 ALLOW, BLOCK = "allow", "block"
 
-NEARBY_TOKENS = 6
-"""The tokens of a rule are found together if they lie within this many places in a URL."""
+BASKET_TOKENS = 12
+"""A URL with more frequent tokens than this is mined level by level, which gives the same rules.
+
+FP-growth has no bound on the size of a combination, so n such tokens could give it 2 ** n of them.
+"""
 
 _HOST_PATH_QUERY = r"://([^/?#]*)([^?#]*)([^#]*)"
 _RULES = "tokens ARRAY<STRING>, support DOUBLE, confidence DOUBLE"
@@ -102,20 +106,91 @@ class RuleIndex:
 
 
 def _frequent_combinations(blocked: DataFrame, least_count: int, max_tokens: int) -> DataFrame:
-    """The ``tokens`` that occur near each other in ``least_count`` or more of the URLs.
-
-    A URL with n tokens in one basket could give 2 ** n combinations, so a long one is cut into
-    overlapping baskets. That may count a combination twice, which the exact count later mends.
-    """
-    last_start = F.greatest(F.size("tokens") - NEARBY_TOKENS, F.lit(1))
-    starts = F.explode(F.sequence(F.lit(1), last_start, F.lit(NEARBY_TOKENS))).alias("start")
-    basket = F.slice("tokens", "start", 2 * NEARBY_TOKENS).alias("items")
-    baskets, count = checkpoint_and_count(blocked.select("tokens", starts).select(basket))
+    """The ``tokens`` that occur together in ``least_count`` or more of the URLs, by FP-growth."""
+    baskets, count = checkpoint_and_count(blocked.select(F.col("tokens").alias("items")))
+    if count < least_count:
+        return empty_frame(blocked.sparkSession, "tokens ARRAY<STRING>")
     frequent = FPGrowth(minSupport=(least_count - 0.5) / count).fit(baskets).freqItemsets
     short = frequent.where(F.size("items") <= max_tokens)
     return checkpoint(short.select(F.sort_array("items").alias("tokens")))
 
 
+def _basket_key() -> Column:
+    return fingerprint(F.array_join("tokens", " ")).alias("key")
+
+
+def _baskets(examples: DataFrame, least_count: int) -> DataFrame:
+    """Each example's sorted frequent tokens as ``items``, and if it is blocked and too ``long``."""
+    keyed = examples.select("*", _basket_key())
+    by_token = keyed.select("key", "blocked", "urls", F.explode("tokens").alias("token"))
+    counts = by_token.groupBy("token").agg(F.sum("blocked").alias("blocked"))
+    frequent, count = checkpoint_and_count(counts.where(F.col("blocked") >= least_count))
+    return (
+        lookup(by_token, frequent.select("token"), "token", "semi", table_rows=count)
+        .groupBy("key", "blocked", "urls")
+        .agg(F.sort_array(F.collect_list("token")).alias("items"))
+        .withColumn("long", (F.col("blocked") > 0) & (F.size("items") > BASKET_TOKENS))
+    )
+
+
+def _long_combinations(
+    baskets: DataFrame, least_count: int, min_confidence: float, max_tokens: int
+) -> Iterator[DataFrame]:
+    """For each size, the ``tokens`` of rules that fit a long basket, counted over all baskets.
+
+    A combination grows by one later item at a time. It stops once it is infrequent or a rule, or if
+    its last token excludes no allowed URL: any rule grown from it would be one without that token.
+    """
+    blocked, allowed = F.col("blocked"), F.col("urls") - F.col("blocked")
+    is_rule = blocked / F.col("urls") >= min_confidence
+    growing = baskets.drop("key").withColumns(
+        {"tokens": F.array().cast("array<string>"), "allowed_before": F.lit(None).cast("long")}
+    )
+    for size in range(1, max_tokens + 1):
+        grown = growing.withColumn("token", F.explode("items"))
+        if size > 1:
+            grown = grown.where(F.col("token") > F.element_at("tokens", -1))
+        grown = grown.withColumn("tokens", F.array_append("tokens", F.col("token"))).drop("token")
+        counts = grown.groupBy("tokens", "allowed_before").agg(
+            *(F.sum(name).alias(name) for name in ("blocked", "urls")), F.max("long").alias("long")
+        )
+        narrows = ~allowed.eqNullSafe(F.col("allowed_before"))
+        level, measured = checkpoint_and_measure(
+            counts.where(F.col("long") & (blocked >= least_count) & narrows),
+            undecided=F.count_if(~is_rule),
+        )
+        yield level.where(is_rule).select("tokens")
+        if size == max_tokens or not measured["undecided"]:
+            return
+        undecided = level.where(~is_rule).select("tokens", allowed.alias("allowed_before"))
+        growing = lookup(
+            grown.drop("allowed_before"), undecided, "tokens", table_rows=measured["undecided"]
+        )
+
+
+def _mixed_combinations(
+    blocked: DataFrame,
+    examples: DataFrame,
+    least_count: int,
+    min_confidence: float,
+    max_tokens: int,
+) -> DataFrame:
+    """The ``tokens`` that may make a rule, where some ``blocked`` URLs may be long.
+
+    A rule either fits a long basket, or has all of its support among the short ones.
+    """
+    baskets, measured = checkpoint_and_measure(
+        _baskets(examples, least_count), long=F.count_if("long")
+    )
+    keyed, long = blocked.select("tokens", _basket_key()), baskets.where("long").select("key")
+    short = lookup(keyed, long, "key", "anti", table_rows=measured["long"])
+    found = _frequent_combinations(short, least_count, max_tokens)
+    if measured["long"]:
+        for level in _long_combinations(baskets, least_count, min_confidence, max_tokens):
+            found = found.union(level)
+    return checkpoint(found.distinct())
+
+
 def _anchored(combinations: DataFrame, examples: DataFrame) -> DataFrame:
     """Add as ``anchor`` the token of each combination that the fewest ``examples`` have."""
     frequencies = examples.select(F.explode("tokens").alias("token")).groupBy("token").count()
@@ -134,7 +209,8 @@ def mine_block_rules(
     """Mine rules of ``tokens``, ``support`` and ``confidence`` from all rows of ``url, blocked``.
 
     Rows without a label are ignored, and repeated rows count each time. Fewer than ``min_count``
-    blocked rows give no rule. A rule is left out if some of its tokens make a rule already.
+    blocked rows give no rule. A rule is left out if some of its tokens make a rule already. The
+    tokens of a rule may lie anywhere in a URL, however long it is.
 
     Args:
         min_support: The least share of the blocked rows that a rule must fit.
@@ -149,13 +225,19 @@ def mine_block_rules(
     ).dropna()
     counts = F.count_if("blocked").alias("blocked"), F.count("*").alias("urls")
     examples, total = checkpoint_and_measure(
-        rows.groupBy("tokens").agg(*counts), blocked=F.zeroifnull(F.sum("blocked"))
+        rows.groupBy("tokens").agg(*counts),
+        blocked=F.zeroifnull(F.sum("blocked")),
+        longest=F.max(F.when(F.col("blocked") > 0, F.size("tokens"))),
     )
     least_count = max(min_count, math.ceil(min_support * total["blocked"]))
     if total["blocked"] < least_count:
         return RuleIndex(empty_frame(labelled.sparkSession, f"{_RULES}, anchor STRING"))
 
-    frequent = _frequent_combinations(rows.where("blocked"), least_count, max_tokens)
+    unwanted = rows.where("blocked")
+    if total["longest"] <= BASKET_TOKENS:
+        frequent = _frequent_combinations(unwanted, least_count, max_tokens)
+    else:
+        frequent = _mixed_combinations(unwanted, examples, least_count, min_confidence, max_tokens)
     blocked = F.sum("blocked")
     confident = RuleIndex(
         RuleIndex(_anchored(frequent, examples))

@@ -1,6 +1,7 @@
 """The URLs here are made up for the tests."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -50,6 +51,53 @@ def test_mined_rules_equal_brute_force_and_block_unseen_urls(spark, cluster_scal
     ]
 
 
+def test_a_rule_joins_tokens_around_a_long_varying_path(spark):
+    draw = random.Random(0)
+
+    def url(host, query):
+        path = "/".join("".join(draw.choices("abcdefgh", k=8)) for _ in range(30))
+        return f"http://{host}.test/{path}?{query}=1"
+
+    kinds = [("shop", "aff"), ("shop", "page"), ("news", "aff")]
+    rows = [(url(*kind), kind == kinds[0]) for kind in kinds * 10]
+    mined = mine_block_rules(table(spark, rows, LABELLED))
+    assert judged(spark, [url(*kind) for kind in kinds], mined, [], "verdict", "mined_rule") == [
+        (BLOCK, "host:shop & query:aff"),
+        (ALLOW, None),
+        (ALLOW, None),
+    ]
+
+
+@pytest.mark.parametrize("lengths, max_tokens", [((2, 6, 16), 3), ((14,), 4)])
+def test_rules_of_long_urls_equal_brute_force(spark, cluster_scale, lengths, max_tokens):
+    draw, filler = random.Random(0), [a + b for a in "abcd" for b in "abcde"]
+    labelled = []
+    for _ in range(150):
+        first, middle, last = ([word] * (draw.random() < 0.7) for word in ("win", "big", "now"))
+        between = draw.sample(filler, draw.choice(lengths))
+        path = first + between[:7] + middle + between[7:] + last
+        labelled.append((path, bool(first and middle and last) or draw.random() < 0.05))
+    # A rule that just reaches the least count, and only with URLs of all lengths together.
+    labelled += [(["free", *filler[:length], "cash"], True) for length in (lengths * 5)[:5]]
+    labelled += [([word, *filler], False) for word in ("free", "cash")]
+    rows = [("http:///" + "/".join(path), bad) for path, bad in labelled]
+    mined = mine_block_rules(table(spark, rows, LABELLED), max_tokens=max_tokens)
+
+    def parts(words, most):
+        return (part for size in range(most) for part in combinations(sorted(words), size + 1))
+
+    fits = Counter(part for path, _ in labelled for part in parts(path, max_tokens))
+    blocks = Counter(part for path, bad in labelled if bad for part in parts(path, max_tokens))
+    strong = {rule for rule, count in blocks.items() if count >= 5 and count / fits[rule] >= 0.95}
+    total = sum(bad for _, bad in labelled)
+    expected = [rule for rule in strong if strong.isdisjoint(parts(rule, len(rule) - 1))]
+    assert {("big", "now", "win"), ("cash", "free")} <= set(expected)
+    assert sorted(row[:3] for row in mined.rules.collect()) == sorted(
+        ([f"path:{word}" for word in rule], blocks[rule] / total, blocks[rule] / fits[rule])
+        for rule in expected
+    )
+
+
 def test_a_repeated_url_with_many_tokens_does_not_explode(spark):
     long = "http://x.test/" + "/".join(a + b for a in "abcdefgh" for b in "abcdefgh")
     mined = mine_block_rules(table(spark, [(long, True), ("http://x.test/", False)] * 9, LABELLED))
