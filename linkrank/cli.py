@@ -68,6 +68,9 @@ COMMANDS: dict[str, Callable] = {
 
 _CHOICES = {"analysis": sorted(ANALYSES), "report": sorted(streams.EVENT_REPORTS)}
 
+# This command promises one file, whereas its job writes in parallel unless it is asked not to.
+_DEFAULTS = {"rank-chains": {"single_file": True}}
+
 
 def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind = _kind(parameter)
@@ -107,6 +110,7 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in inspect.signature(job).parameters.values():
             if _kind(parameter) is not SparkSession:
                 _add_argument(command, parameter)
+        command.set_defaults(**_DEFAULTS.get(name, {}))
     return parser
 
 

@@ -39,7 +39,7 @@ def rank_chains(
     *,
     alpha: float = DEFAULT_ALPHA,
     iterations: int = DEFAULT_ITERATIONS,
-    single_file: bool = True,
+    single_file: bool = False,
 ) -> float:
     """Rank k chains of k vertices that end in a sink, write rank tuples and return their sum."""
     edges, vertices = chain_edges(spark, k, SINK_ID), chain_vertices(spark, k)

@@ -67,7 +67,7 @@ CHAIN_FILES_PAGERANK_SQL = sql.statement(
 def chain_sink_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank generated chains that end in a sink, and write a single file of rank tuples."""
     output = new_work_folder(spark, "chain-ranks")
-    table_ranking.rank_chains(spark, _chain_length(spark, data_dir), output)
+    table_ranking.rank_chains(spark, _chain_length(spark, data_dir), output, single_file=True)
     return read_rank_tuples(spark, output)
 
 

@@ -8,6 +8,7 @@ import pytest
 
 from linkrank import cli, read_adjacency, read_rank_tuples
 from linkrank.jobs import edge_tables, file_ranking, loading, table_ranking
+from linkrank.queries import chains
 from linkrank.sources.tables import SCHEMAS
 from linkrank.sources.versioned import SnapshotTable
 from tests import brute_force
@@ -51,6 +52,19 @@ def test_ranked_chains_go_to_one_file_and_their_sum_is_reported(run, tmp_path, c
     assert "sum of the ranks: 1.0" in caplog.text
 
 
+def test_the_chain_job_writes_in_parallel_by_default(spark, tmp_path, monkeypatch):
+    ranks = spark.range(0, 8, 1, 4).selectExpr("id", "0.125D AS rank")
+    monkeypatch.setattr(table_ranking, "pagerank", Mock(return_value=ranks))
+    assert table_ranking.rank_chains(spark, 2, str(tmp_path / "out")) == 1
+    assert len(list((tmp_path / "out").glob("part-*"))) == 4
+
+
+def test_the_chain_analysis_asks_for_one_file(spark, small_data, monkeypatch):
+    ranks = spark.range(0, 8, 1, 4).selectExpr("id", "0.125D AS rank")
+    monkeypatch.setattr(table_ranking, "pagerank", Mock(return_value=ranks))
+    assert len(chains.chain_sink_pagerank(spark, small_data).inputFiles()) == 1
+
+
 def test_a_network_is_published_as_a_table_and_as_tuples(run, spark, tmp_path):
     paths = [str(tmp_path / name) for name in ("vertices", "edges", "out")]
     vertex_table(spark, FAN_IDS).write.parquet(paths[0])
