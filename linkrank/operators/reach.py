@@ -4,14 +4,21 @@ A sketch has a fixed size, so no vertex ever lists whom it reaches (Boldi, Rosa
 "HyperANF", 2011).
 """
 
+import math
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators.graph import MeasuredGraph, at_end, simple_edges
-from linkrank.plans.loop import Loop
+from linkrank.plans.loop import Loop, PinnedEdges
 from linkrank.plans.skew import lookup
 from linkrank.session import literal_frame
 
+SKETCH_BYTES_PER_SLICE = 4 << 30
+"""So many bytes of sketches may be in one shuffle, or one sketch per vertex if that is more."""
+
 
 def _with_self_links(graph: MeasuredGraph) -> DataFrame:
     return graph.edges.union(graph.degrees.select("id", "id"))
@@ -47,25 +54,51 @@ def two_hop_audience(edges: DataFrame, precision: int = 13) -> DataFrame:
     return merged.where(F.col("followers") > 0).select("id", "followers", audience)
 
 
+def _slice_count(graph: MeasuredGraph, precision: int) -> int:
+    """Each slice reads all sketches, so it is not worth making one that sends fewer than that."""
+    messages = max(SKETCH_BYTES_PER_SLICE >> precision, graph.vertex_count, 1)
+    return max(1, math.ceil((graph.edge_count + graph.vertex_count) / messages))
+
+
+def _pin_slice(loop: Loop, graph: MeasuredGraph, index: int, count: int) -> PinnedEdges:
+    """The links into one of ``count`` slices of the vertices."""
+    links = _with_self_links(graph).where(F.pmod(F.xxhash64("dst"), F.lit(count)) == index)
+    pinned = loop.pin(links, graph.hubs)
+    # The links are far smaller than the sketches, which can then stream past them unsorted.
+    return replace(pinned, ordinary=pinned.ordinary.hint("shuffle_hash"))
+
+
 def hop_plot(edges: DataFrame, max_hops: int = 10, precision: int = 11) -> DataFrame:
     """``hops, pairs``: how many ordered pairs of different ids lie within that many edges.
 
+    On a large graph a hop serves one slice of the receivers after another, so the disks never hold
+    a sketch for every edge. The slices do not affect the result.
+
     Args:
         precision: A sketch has 2^precision registers. The default has a standard error of 2.3%.
     """
     graph = MeasuredGraph(simple_edges(edges))
-    links = _with_self_links(graph)
     pairs = [float(graph.edge_count)]
+    count = _slice_count(graph, precision)
+    merged = F.hll_union_agg("sketch").alias("sketch")
+    reached = F.sum(_others("sketch").cast("decimal(28)"))
     # A message is as large as many plain rows, so partitions must hold fewer of them.
-    with Loop(graph.spark, graph.edge_count * 2**precision // 64) as loop:
-        pinned = loop.pin(links, graph.hubs)
-        state = _sketch_followers(loop.adopt(links), precision)
+    with Loop(graph.spark, graph.edge_count * 2**precision // (16 * count)) as loop:
+        slices = [_pin_slice(loop, graph, index, count) for index in range(count)]
+        current, upcoming = ([loop.new_slot() for _ in slices] for _ in range(2))
+        state, _ = loop.store(current[0], _sketch_followers(_with_self_links(graph), precision))
         while len(pairs) < max_hops:
-            merged = pinned.send(state).groupBy("id").agg(F.hll_union_agg("sketch").alias("sketch"))
-            state, measured = loop.advance(
-                merged, pairs=F.sum(_others("sketch").cast("decimal(28)"))
-            )
-            pairs.append(max(pairs[-1], float(measured["pairs"] or 0)))
+            hubs = loop.advance(state.where(graph.hubs.match("id")))[0] if graph.hubs else None
+            parts, total = [], 0
+            for links, slot in zip(slices, upcoming):
+                heard = links.send(state, hubs).groupBy("id").agg(merged)
+                part, measured = loop.store(slot, heard, pairs=reached)
+                parts.append(part)
+                total += int(measured["pairs"] or 0)
+            for slot in current:
+                slot.discard()
+            state, current, upcoming = reduce(DataFrame.union, parts), upcoming, current
+            pairs.append(max(pairs[-1], float(total)))
     return literal_frame(
         graph.spark, list(enumerate(pairs[:max_hops], 1)), "hops INT, pairs DOUBLE"
     )

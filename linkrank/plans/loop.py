@@ -41,15 +41,19 @@ class PinnedEdges:
     hot: HotKeys
     spread: DataFrame | None
 
-    def send(self, senders: DataFrame) -> DataFrame:
+    def send(self, senders: DataFrame, hot_senders: DataFrame | None = None) -> DataFrame:
         """One row per edge out of ``senders``, who have one row per ``id``.
 
         The result has the sender's and the edge's columns, with the receiver as ``id``.
+
+        Args:
+            hot_senders: The rows of ``senders`` with a hot id, if they are at hand without a scan.
         """
-        senders = senders.withColumnRenamed("id", "src")
-        messages = self.ordinary.join(senders, self.keys)
+        messages = self.ordinary.join(senders.withColumnRenamed("id", "src"), self.keys)
         if self.spread is not None:
-            hot_senders = F.broadcast(senders.where(self.hot.match("src")))
+            if hot_senders is None:
+                hot_senders = senders.where(self.hot.match("id"))
+            hot_senders = F.broadcast(hot_senders.withColumnRenamed("id", "src"))
             messages = messages.union(self.spread.join(hot_senders, self.keys))
         return messages.withColumnRenamed("dst", "id")
 

@@ -10,10 +10,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from linkrank.models import recommender
-from linkrank.operators import cohesion, dead_ends, distances, similarity, suggestions
+from linkrank.operators import cohesion, dead_ends, distances, reach, similarity, suggestions
 from linkrank.operators.graph import MeasuredGraph
 from linkrank.plans import checkpoints
-from linkrank.plans.loop import Loop
+from linkrank.plans.loop import Loop, PinnedEdges
 from linkrank.sources import bucketed
 from linkrank.sources.tables import SCHEMAS
 from linkrank.streaming import new_triangles
@@ -22,7 +22,7 @@ from linkrank.streaming.follow_activity import FollowBursts
 from linkrank.streaming.job import StreamJob
 from tests import brute_force
 from tests.made_up_tables import NEW_YEAR
-from tests.support import by_id, edge_table, rows_of, table
+from tests.support import by_id, edge_table, random_pairs, rows_of, table
 
 
 @pytest.fixture
@@ -171,3 +171,13 @@ def test_checkpoints_do_not_pile_up_over_the_batches(spark, tmp_path):
     job.drain(watch_events(spark, str(tmp_path / "inbox"), files_per_batch=1))
     assert job.result() == [1] * 20
     assert set(shared.iterdir()) <= before
+
+
+def test_a_hop_sends_its_sketches_in_slices(spark, monkeypatch, rows_made, cluster_scale):
+    monkeypatch.setattr("linkrank.plans.loop.partitions_for", lambda spark, rows: 3)
+    edges = edge_table(spark, random_pairs(1, 300, 900))
+    at_once = rows_of(reach.hop_plot(edges, max_hops=3))
+    monkeypatch.setattr(reach, "SKETCH_BYTES_PER_SLICE", 0)
+    sent = rows_made(PinnedEdges, "send")
+    assert rows_of(reach.hop_plot(edges, max_hops=3)) == at_once
+    assert max(sent) < 500 < sum(sent) / 2
