@@ -10,7 +10,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from linkrank.models import recommender
-from linkrank.operators import cohesion, dead_ends, distances, reach, similarity, suggestions
+from linkrank.operators import (
+    cohesion,
+    dead_ends,
+    distances,
+    reach,
+    similarity,
+    suggestions,
+    walks,
+)
 from linkrank.operators.graph import MeasuredGraph
 from linkrank.plans import checkpoints
 from linkrank.plans.loop import Loop, PinnedEdges
@@ -181,3 +189,15 @@ def test_a_hop_sends_its_sketches_in_slices(spark, monkeypatch, rows_made, clust
     sent = rows_made(PinnedEdges, "send")
     assert rows_of(reach.hop_plot(edges, max_hops=3)) == at_once
     assert max(sent) < 500 < sum(sent) / 2
+
+
+def test_surfers_walk_in_batches_with_the_same_outcome(spark, monkeypatch, rows_made):
+    edges, leaving = edge_table(spark, random_pairs(2, 90, 200)), rows_made(walks, "_choose_exits")
+    at_once = rows_of(walks.personalized_neighbors(edges, alpha=0.7))
+    most_at_once = max(leaving)
+    leaving.clear()
+    monkeypatch.setattr(walks, "SURFERS_PER_BATCH", 900)
+    monkeypatch.setattr(walks, "_WATCHED_ORIGINS", 20)
+    monkeypatch.setattr("linkrank.plans.skew.HOT_KEY_ROWS", 5)
+    assert rows_of(walks.personalized_neighbors(edges, alpha=0.7)) == at_once
+    assert max(leaving) < 0.6 * most_at_once
