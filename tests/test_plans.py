@@ -12,7 +12,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 import linkrank
-from linkrank.operators.graph import links_among
+from linkrank.models import recommender
+from linkrank.operators.graph import MeasuredGraph, links_among
 from linkrank.plans import checkpoints, skew
 from linkrank.plans.loop import Loop
 from linkrank.plans.ordering import first_per_group, running_total
@@ -203,3 +204,11 @@ def test_filters_and_projections_reach_the_scan(spark, small_data):
 def test_the_dangling_mass_is_shared_out_without_a_cross_join(spark, small_data):
     plan = executed_plan(steps.pagerank_step(spark, small_data))
     assert not re.search("NestedLoop|Cartesian|Python", plan)
+
+
+def test_candidates_are_not_shuffled_to_learn_their_followers(unassisted, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
+    dated = [(src, dst, (src + dst) % 10) for src, dst in set(PAIRS) if src != dst]
+    graph = MeasuredGraph(table(unassisted, dated, "src BIGINT, dst BIGINT, day INT"))
+    plan = executed_plan(recommender._training_counts(graph, 10))
+    assert not re.search(r"hashpartitioning\([^)]*candidate", plan)
