@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 import linkrank
 from linkrank.models import recommender
+from linkrank.operators import communities
 from linkrank.operators.graph import MeasuredGraph, links_among
 from linkrank.plans import checkpoints, skew
 from linkrank.plans.loop import Loop
@@ -212,3 +213,18 @@ def test_candidates_are_not_shuffled_to_learn_their_followers(unassisted, monkey
     graph = MeasuredGraph(table(unassisted, dated, "src BIGINT, dst BIGINT, day INT"))
     plan = executed_plan(recommender._training_counts(graph, 10))
     assert not re.search(r"hashpartitioning\([^)]*candidate", plan)
+
+
+def test_only_offers_to_hubs_take_two_shuffles(spark, checkpointed_plans, monkeypatch):
+    monkeypatch.setattr("linkrank.plans.loop.partitions_for", lambda spark, rows: 3)
+    tied = {(*way, 1) for src, dst in PAIRS if src != dst for way in ((src, dst), (dst, src))}
+
+    def moves():
+        graph = MeasuredGraph(table(spark, tied, "src BIGINT, dst BIGINT, weight BIGINT"))
+        labels = rows_of(communities._move_vertices(graph, len(tied), range(2)))
+        return labels, bool(re.search(r"hashpartitioning\(id\S+ label", checkpointed_plans[-1]))
+
+    labels, shuffled_twice = moves()
+    assert not shuffled_twice
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 50)
+    assert moves() == (labels, True)
