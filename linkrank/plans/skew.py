@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from linkrank.plans.checkpoints import checkpoint_and_count
+from linkrank.plans.checkpoints import checkpoint, checkpoint_and_count
 
 HOT_KEY_ROWS = 100_000
 """A key with more rows than this is spread over several tasks."""
@@ -160,6 +160,30 @@ def lookup(
     return shuffled.union(rows.where(is_hot).join(F.broadcast(table.where(is_hot)), keys, how))
 
 
+def sieved(rows: DataFrame, keys: DataFrame, *places: Keys) -> DataFrame:
+    """The ``rows`` that have a row of ``keys`` in any of the ``places``, and a few others.
+
+    The keys are broadcast as a bitmap of their hashes, whose size does not grow with them. So the
+    rows are not shuffled, and an exact join afterwards has little left to do.
+    """
+
+    def word_and_bit(on: Keys) -> tuple[Column, Column]:
+        # Equal values hash alike only in the same type.
+        fields = zip(_names(on), keys.schema)
+        hashed = F.xxhash64(*(F.col(name).try_cast(field.dataType) for name, field in fields))
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+        return F.shiftrightunsigned(hashed, 6) % max(BROADCAST_ROWS, 1), bit
+
+    word, bit = word_and_bit(keys.columns)
+    bitmap = checkpoint(keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    marked = rows.withColumn("_passes", F.lit(False))
+    for word, bit in map(word_and_bit, places):
+        passes = F.col("_passes") | (F.col("_bits").bitwiseAND(bit) != 0)
+        marked = marked.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+        marked = marked.select(*rows.columns, passes.alias("_passes"))
+    return marked.where("_passes").drop("_passes")
+
+
 def salted_lookup(rows: DataFrame, table: DataFrame, on: Keys, hot: HotKeys) -> DataFrame:
     """An inner :func:`lookup` that reads ``rows`` only once, which suits a chain of joins.
 

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.plans.checkpoints import checkpoint_and_measure
-from linkrank.plans.skew import lookup
+from linkrank.plans.checkpoints import checkpoint_and_count, checkpoint_and_measure
+from linkrank.plans.skew import HotKeys, fits_broadcast, lookup, sieved
 from linkrank.sources.versioned import AppendTable
 
 
@@ -32,14 +32,29 @@ class BucketedTable:
         """The rows that one version added."""
         return self._table.read_version(version).drop("bucket")
 
-    def matching(self, wanted: DataFrame, before: int) -> DataFrame:
+    def matching(
+        self, wanted: DataFrame, before: int, unique: bool = False, only: Column | None = None
+    ) -> DataFrame:
         """The rows of earlier versions that agree with a row of ``wanted``, which has all keys.
 
-        Only the buckets of those keys are read. Against few wanted rows, no stored one is shuffled.
+        Only the buckets of those keys are read, and only once. Against few wanted rows, no stored
+        one is shuffled. Against many, those that cannot match are sieved out before the shuffle.
+
+        Args:
+            unique: No two rows of a version agree in the wanted columns, so no key can be hot.
+            only: A condition that all matches are known to meet.
         """
         wanted, measured = checkpoint_and_measure(
             wanted.distinct(), rows=F.count("*"), buckets=F.collect_set(self._bucket)
         )
         stored = self._table.read(before).where(F.col("bucket").isin(measured["buckets"]))
-        found = lookup(stored, wanted, wanted.columns, "semi", table_rows=measured["rows"])
+        if only is not None:
+            stored = stored.where(only)
+        hot = HotKeys()
+        if not fits_broadcast(wanted, measured["rows"]):
+            stored = sieved(stored, wanted, wanted.columns)
+            if not unique:
+                stored, count = checkpoint_and_count(stored)
+                hot = HotKeys.of(stored, wanted.columns, at_most=count)
+        found = lookup(stored, wanted, wanted.columns, "semi", hot=hot, table_rows=measured["rows"])
         return found.drop("bucket")

@@ -8,7 +8,7 @@ from linkrank.operators.changes import follow_events
 from linkrank.operators.graph import MeasuredGraph, both_directions, simple_edges
 from linkrank.operators.triangles import triangles_through_seeds
 from linkrank.plans.checkpoints import checkpoint
-from linkrank.plans.skew import balanced_join
+from linkrank.plans.skew import balanced_join, sieved
 from linkrank.session import literal_frame
 from linkrank.sources.bucketed import BucketedTable
 from linkrank.sources.versioned import SnapshotTable, UpsertTable
@@ -23,6 +23,7 @@ _TRIANGLES = "x BIGINT, y BIGINT, z BIGINT, closed_at TIMESTAMP"
 _EDGES = "backward BOOLEAN, src BIGINT, dst BIGINT, followed_at TIMESTAMP"
 _DEGREES = "id BIGINT, followers BIGINT, followees BIGINT"
 _LAYOUT = "buckets INT"
+_CLOSING = ["closing_src", "closing_dst"]
 
 
 def _bucket_count(folder: str, follows: DataFrame, wish: int | None) -> int:
@@ -41,27 +42,39 @@ def _degrees(lists: DataFrame) -> DataFrame:
     return lists.groupBy("src").agg(*counts).toDF("id", "followers", "followees")
 
 
-def _pairs_around(
+def _stored_around(
     pairs: MeasuredGraph, edges: BucketedTable, degrees: BucketedTable, version: int
 ) -> DataFrame:
-    """The arriving ``pairs``, and the ``src, dst`` pairs that could form a triangle with one.
+    """The stored rows of the arriving ``pairs`` and of all that could form a triangle with one.
 
     A triangle on a→b goes on to a followee of b, which is a follower of a. Only the shorter of
-    these two lists is read, so a follow of a hub does not touch the hub's other followers.
+    these two lists is read, so a follow of a hub does not touch the hub's other followers. Of the
+    list, little more is kept than the edges whose closing edge exists.
     """
-    stored_degrees = degrees.matching(pairs.degrees.select("id"), before=version)
+    stored_degrees = degrees.matching(pairs.degrees.select("id"), before=version, unique=True)
     known = stored_degrees.union(pairs.degrees.select(*stored_degrees.columns))
     sums = (F.sum(name).alias(name) for name in ("followers", "followees"))
     sized = pairs.with_both_ends(checkpoint(known.groupBy("id").agg(*sums)))
     cheaper = both_directions(sized).where("backward = (src_followers < dst_followees)")
     first = checkpoint(cheaper.selectExpr("backward", "src AS start", "dst AS src"))
-    lists = edges.matching(first.drop("start"), before=version).drop("followed_at")
-    second = checkpoint(lists.unionByName(both_directions(pairs.edges)).distinct())
-    sides = balanced_join(first, second, ["backward", "src"]).selectExpr(
-        "backward", "stack(2, src, dst, dst, start) AS (one, other)"
+    lists = checkpoint(edges.matching(first.drop("start"), before=version))
+    second = lists.withColumn("is_stored", F.lit(True))
+    second = second.unionByName(both_directions(pairs.edges), allowMissingColumns=True)
+    middles = checkpoint(
+        balanced_join(first, second, ["backward", "src"]).selectExpr(
+            "if(backward, start, dst) AS closing_src",
+            "if(backward, dst, start) AS closing_dst",
+            "if(backward, dst, src) AS src",
+            "if(backward, src, dst) AS dst",
+            "followed_at",
+            "is_stored",
+        )
     )
-    turned_back = sides.selectExpr("if(backward, other, one)", "if(backward, one, other)")
-    return pairs.edges.union(turned_back)
+    wanted = pairs.edges.union(middles.select(_CLOSING)).withColumn("backward", F.lit(False))
+    found = edges.matching(wanted, before=version, unique=True, only=~F.col("backward"))
+    found = checkpoint(found.drop("backward"))
+    existing = pairs.edges.union(found.select("src", "dst"))
+    return found.union(sieved(middles.where("is_stored"), existing, _CLOSING).select(found.columns))
 
 
 def _with_arrivals(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -109,9 +122,8 @@ class NewTriangles(StreamJob):
         version = batch_id + 1
         arrivals = follow_events(batch).select("src", "dst", F.col("event_time").alias("arrival"))
         pairs = MeasuredGraph(simple_edges(arrivals))
-        wanted = _pairs_around(pairs, self._graph, self._degrees, version)
-        stored = self._graph.matching(wanted.withColumn("backward", F.lit(False)), before=version)
-        around = MeasuredGraph(_with_arrivals(stored.drop("backward"), arrivals))
+        stored = _stored_around(pairs, self._graph, self._degrees, version)
+        around = MeasuredGraph(_with_arrivals(stored, arrivals))
         self._add(around.edges.where("is_seed").withColumnRenamed("time", "followed_at"), version)
         self._triangles.upsert(triangles_through_seeds(around), batch_id)
 

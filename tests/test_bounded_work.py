@@ -20,7 +20,7 @@ from linkrank.operators import (
     walks,
 )
 from linkrank.operators.graph import MeasuredGraph
-from linkrank.plans import checkpoints
+from linkrank.plans import checkpoints, skew
 from linkrank.plans.loop import Loop, PinnedEdges
 from linkrank.sources import bucketed
 from linkrank.sources.tables import SCHEMAS
@@ -51,6 +51,23 @@ def rows_made(monkeypatch):
     return watch
 
 
+@pytest.fixture
+def rows_joined(monkeypatch):
+    """Watches a module's lookups, and lists how many rows go into each."""
+
+    def watch(module):
+        counts = []
+
+        def counting(rows, *arguments, **options):
+            counts.append(rows.count())
+            return skew.lookup(rows, *arguments, **options)
+
+        monkeypatch.setattr(f"{module}.lookup", counting)
+        return counts
+
+    return watch
+
+
 def follow_events(spark, first_id, follows):
     rows = [(n, *pair, "follow", time, time) for n, (*pair, time) in enumerate(follows, first_id)]
     return table(spark, rows, SCHEMAS["follow_events"])
@@ -201,3 +218,13 @@ def test_surfers_walk_in_batches_with_the_same_outcome(spark, monkeypatch, rows_
     monkeypatch.setattr("linkrank.plans.skew.HOT_KEY_ROWS", 5)
     assert rows_of(walks.personalized_neighbors(edges, alpha=0.7)) == at_once
     assert max(leaving) < 0.6 * most_at_once
+
+
+def test_a_large_batch_does_not_shuffle_the_stored_graph(spark, monkeypatch, rows_joined, tmp_path):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 90)
+    stored, starts = [*itertools.pairwise(range(5001))], range(0, 5000, 50)
+    job = new_triangles.NewTriangles(spark, str(tmp_path), edge_table(spark, stored))
+    joined = rows_joined("linkrank.sources.bucketed")
+    job.process(follow_events(spark, 0, [(n + 2, n, NEW_YEAR) for n in starts]), 0)
+    assert rows_of(job.result().drop("closed_at")) == [(n, n + 1, n + 2) for n in starts]
+    assert sum(joined) < len(stored) / 3
