@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 import linkrank
 from linkrank.models import recommender
-from linkrank.operators import communities
+from linkrank.operators import communities, suggestions
 from linkrank.operators.graph import MeasuredGraph, links_among
 from linkrank.plans import checkpoints, skew
 from linkrank.plans.loop import Loop
@@ -228,3 +228,18 @@ def test_only_offers_to_hubs_take_two_shuffles(spark, checkpointed_plans, monkey
     assert not shuffled_twice
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 50)
     assert moves() == (labels, True)
+
+
+def test_two_step_pairs_are_counted_and_ranked_in_one_shuffle(unassisted, monkeypatch):
+    monkeypatch.setattr(suggestions, "partitions_for", lambda spark, rows: 4)
+    plan = executed_plan(suggestions.follow_suggestions(edge_table(unassisted, PAIRS)))
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["src", "middle", "middle"]
+
+
+def test_the_pairs_of_a_busy_source_are_spread(unassisted, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 600)
+    monkeypatch.setattr(suggestions, "partitions_for", lambda spark, rows: 16)
+    pairs = [(0, 1), (0, 2), (0, 10), (2, 500), *((1, n) for n in range(10, 1000))]
+    edges = edge_table(unassisted, pairs)
+    assert largest_partition_share(suggestions.TwoSteps(MeasuredGraph(edges)).listed) < 0.35
+    assert rows_of(suggestions.follow_suggestions(edges, 2)) == [(0, 1, 500, 2), (0, 2, 11, 1)]
