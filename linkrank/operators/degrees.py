@@ -5,6 +5,12 @@ from pyspark.sql import functions as F
 
 from linkrank.operators.graph import both_directions, complete_links, links_from
 from linkrank.operators.ties import BACKWARD, FORWARD, MUTUAL, ties
+from linkrank.plans.checkpoints import checkpoint
+from linkrank.plans.loop import in_bounded_tasks
+from linkrank.session import in_session
+
+# A task holds hash tables of its ties and of their ends, which take the room of so many rows each.
+_ROWS_PER_TIE = 16
 
 
 def link_degrees(vertices: DataFrame, edges: DataFrame) -> DataFrame:
@@ -53,7 +59,8 @@ def vertex_degrees(edges: DataFrame) -> DataFrame:
 
     ``through_paths`` counts the two-step paths between different ids that pass through a vertex.
     """
-    return tie_degrees(ties(edges))
+    degrees = tie_degrees(ties(in_bounded_tasks(edges, _ROWS_PER_TIE)))
+    return in_session(edges.sparkSession, checkpoint(degrees))
 
 
 def _total(value: Column | str, name: str) -> Column:

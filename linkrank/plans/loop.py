@@ -136,6 +136,23 @@ class Loop:
         return in_session(self._caller, frame)
 
 
+def in_bounded_tasks(frame: DataFrame, weight: int) -> DataFrame:
+    """``frame`` in a private session whose scans and shuffles get more tasks as it grows.
+
+    Args:
+        weight: The room that each of its rows will take in a task, in plain rows.
+    """
+    spark = frame.sparkSession
+    partitions = str(partitions_for(spark, frame.count() * weight))
+    settings = {
+        "spark.sql.files.minPartitionNum": partitions,
+        "spark.sql.shuffle.partitions": partitions,
+        # Coalescing goes by compressed bytes, which say little about the size of a hash table.
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    return in_session(derived_session(spark, settings), frame)
+
+
 def receive(
     state: DataFrame, messages: DataFrame, *totals: Column, keys: Sequence[str] = ("id",)
 ) -> DataFrame:

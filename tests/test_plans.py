@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 import linkrank
 from linkrank.models import recommender
-from linkrank.operators import communities, suggestions
+from linkrank.operators import communities, degrees, suggestions
 from linkrank.operators.graph import MeasuredGraph, links_among
 from linkrank.plans import checkpoints, skew
 from linkrank.plans.loop import Loop
@@ -243,3 +243,16 @@ def test_the_pairs_of_a_busy_source_are_spread(unassisted, monkeypatch):
     edges = edge_table(unassisted, pairs)
     assert largest_partition_share(suggestions.TwoSteps(MeasuredGraph(edges)).listed) < 0.35
     assert rows_of(suggestions.follow_suggestions(edges, 2)) == [(0, 1, 500, 2), (0, 2, 11, 1)]
+
+
+def test_more_edges_are_counted_by_more_tasks(spark, checkpointed_plans, monkeypatch, tmp_path):
+    monkeypatch.setattr(skew, "_LARGEST_PARTITION_ROWS", 1600)
+    monkeypatch.setattr(degrees, "checkpoint", checkpoints.checkpoint)
+    for size in (200, 2000):
+        path = str(tmp_path / str(size))
+        ring = spark.range(size).selectExpr("id AS src", f"(id + 1) % {size} AS dst")
+        ring.withColumn("followed_at", F.timestamp_seconds("src")).write.parquet(path)
+        found = degrees.vertex_degrees(spark.read.parquet(path))
+        assert rows_of(found) == [(vertex, 1, 1, 0, 1) for vertex in range(size)]
+        assert largest_partition_share(found) * size < 150
+        assert "followed_at" not in checkpointed_plans[-1]
