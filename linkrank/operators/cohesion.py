@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators.ties import TrioSearch, ascending, ties
-from linkrank.plans.loop import Loop, SparseState
+from linkrank.plans.loop import Loop, SparseState, in_bounded_tasks
 
 _TIE = ("low_id", "high_id")
 
+# The search sorts a neighbor list for each tie and counts its sides, in the room of so many rows.
+_ROWS_PER_TIE = 32
+
 
 def trios_per_vertex(search: TrioSearch) -> DataFrame:
     """``id, triangles`` for the vertices that belong to a fully tied trio."""
@@ -36,7 +39,7 @@ def triangle_truss(edges: DataFrame) -> DataFrame:
     third vertices of its triangles, so a tie that is down to one triangle knows which it is. The
     triangles are therefore searched once and never stored.
     """
-    search = TrioSearch(ties(edges))
+    search = TrioSearch(ties(in_bounded_tasks(edges, _ROWS_PER_TIE)))
     support, thirds = F.col("support"), F.col("thirds")
     initial = (
         _sides(search.trios())
@@ -49,7 +52,7 @@ def triangle_truss(edges: DataFrame) -> DataFrame:
         "thirds": thirds.bitwiseXOR(F.zeroifnull("lost_thirds")),
     }
     corners = ascending(F.col("low_id"), F.col("high_id"), thirds)
-    with Loop(edges.sparkSession, search.graph.edge_count) as loop:
+    with Loop(edges.sparkSession, search.graph.edge_count * _ROWS_PER_TIE) as loop:
         state = SparseState(loop, initial, support == 1, _TIE)
         while state.active_count:
             broken = state.active.select(*corners).toDF("x", "y", "z").distinct()

@@ -23,6 +23,9 @@ FORWARD = 1
 BACKWARD = 2
 MUTUAL = FORWARD | BACKWARD
 
+# A tie is sorted into its list along with both degrees, which takes the room of so many rows.
+_ROWS_PER_ENTRY = 8
+
 
 def direction_bits() -> Column:
     """What an edge adds to the bits of its tie."""
@@ -60,7 +63,7 @@ class TrioSearch:
         self._lists = checkpoint(
             graph.with_both_ends(graph.degrees.select("id", "degree"))
             .withColumn("id", F.when(src_first, F.col("src")).otherwise(F.col("dst")))
-            .repartition(partitions_for(graph.spark, graph.edge_count), "id")
+            .repartition(partitions_for(graph.spark, graph.edge_count * _ROWS_PER_ENTRY), "id")
             .groupBy("id")
             .agg(F.sort_array(F.collect_list(later)).alias("later"))
             .select("id", F.col("later.id").alias("ids"), F.col("later.tie").alias("ties"))

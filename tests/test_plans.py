@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 import linkrank
 from linkrank.models import recommender
-from linkrank.operators import communities, degrees, suggestions
+from linkrank.operators import cohesion, communities, degrees, suggestions
 from linkrank.operators.graph import MeasuredGraph, links_among
 from linkrank.plans import checkpoints, skew
 from linkrank.plans.loop import Loop
@@ -256,3 +256,11 @@ def test_more_edges_are_counted_by_more_tasks(spark, checkpointed_plans, monkeyp
         assert rows_of(found) == [(vertex, 1, 1, 0, 1) for vertex in range(size)]
         assert largest_partition_share(found) * size < 150
         assert "followed_at" not in checkpointed_plans[-1]
+
+
+def test_the_truss_search_gets_more_tasks_than_its_bare_ties_would(spark, monkeypatch):
+    monkeypatch.setattr(skew, "_LARGEST_PARTITION_ROWS", 4000)
+    clique = list(itertools.combinations(range(50), 2))
+    truss = cohesion.triangle_truss(edge_table(spark, clique))
+    assert rows_of(truss) == [(*tie, 48) for tie in clique]
+    assert largest_partition_share(truss) < 0.2
