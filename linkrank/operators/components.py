@@ -64,6 +64,25 @@ def _accept_offers(state: DataFrame, offers: DataFrame, head: int, directed: boo
     return receive(state, offers, *best_offers).selectExpr("id", *labels)
 
 
+def _head_start(
+    loop: Loop, neighbors: PinnedEdges, state: DataFrame, head: int, vertices: int
+) -> DataFrame:
+    """The first ``state`` after the head's label has spread alone, for as long as it spreads fast.
+
+    That label beats all others, so the vertices it reaches need never pass on a junior one.
+    """
+    sides = ("above", "below")
+    state = state.withColumns({f"was_{side}": F.nullif("id", F.lit(head)) for side in sides})
+    waves = {side: F.count_if(F.col(side) != F.col(f"was_{side}")) for side in sides}
+    before, reached = dict.fromkeys(sides, 0), dict.fromkeys(sides, 1)
+    while any(reached[side] > min(1.5 * before[side], vertices / 10) for side in sides):
+        state = _accept_offers(state, _neighbor_offers(state, neighbors), head, directed=True)
+        before, (state, reached) = reached, loop.advance(state, **waves)
+    return state.withColumns(
+        {f"was_{side}": F.when(F.col(side) == head, F.col(f"was_{side}")) for side in sides}
+    )
+
+
 def _senior_labels(graph: MeasuredGraph, vertices: DataFrame, directed: bool) -> DataFrame:
     """``id, above, below`` for ``vertices``, a part of the degrees. Other ids pass nothing on."""
     state = vertices.selectExpr("id", "id AS above", "id AS below")
@@ -77,6 +96,8 @@ def _senior_labels(graph: MeasuredGraph, vertices: DataFrame, directed: bool) ->
 
     with Loop(graph.spark, 2 * graph.edge_count) as loop:
         neighbors = loop.pin(both_directions(graph.edges), graph.hubs)
+        if directed:
+            state = _head_start(loop, neighbors, state, head, graph.vertex_count)
         progress = {"news": graph.vertex_count, "asking": 0}
         while progress["news"]:
             offers = _neighbor_offers(state, neighbors)
@@ -128,7 +149,8 @@ def _strong_labels(graph: MeasuredGraph) -> DataFrame:
         passable = graph.degrees.where((F.col("followers") > 0) & (F.col("followees") > 0))
         labels = _senior_labels(graph, passable, directed=True)
         settled = settled.union(labels.where(is_settled).select("id", "above"))
-        undecided = graph.with_both_ends(labels.where(~is_settled))
+        unsettled = labels.where(~is_settled)
+        undecided = graph.with_both_ends(unsettled, edges=graph.edges_near(unsettled, "src"))
         alike = undecided.where("src_above = dst_above AND src_below = dst_below")
         graph = MeasuredGraph(alike.select("src", "dst"))
     return settled
@@ -147,7 +169,10 @@ def rank_traps(edges: DataFrame, ranks: DataFrame) -> DataFrame:
     """
     graph = MeasuredGraph(simple_edges(edges))
     labels = _strong_labels(graph)
-    labelled = graph.with_both_ends(labels, "left")
+    # Most edges tend to lie inside the largest component, where they cross no border.
+    largest = labels.groupBy("label").count().agg(F.max_by("label", "count")).first()[0]
+    outside = graph.degrees.join(labels.where(F.col("label") == largest), "id", "anti")
+    labelled = graph.with_both_ends(labels, "left", graph.edges_near(outside, "src", "dst"))
     borders = (
         labelled.where(~F.col("src_label").eqNullSafe(F.col("dst_label")))
         .selectExpr("stack(2, src_label, true, dst_label, false) AS (label, leaves)")

@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.plans.checkpoints import Measured, checkpoint_and_count, checkpoint_and_measure
-from linkrank.plans.skew import HotKeys, fits_broadcast, hot_keys_against, lookup, salted_lookup
+from linkrank.plans.skew import (
+    HotKeys,
+    fits_broadcast,
+    hot_keys_against,
+    lookup,
+    salted_lookup,
+    sieved,
+)
 
 
 def complete_links(edges: DataFrame) -> DataFrame:
@@ -161,6 +168,18 @@ class MeasuredGraph:
             rows, at_end(table, end), end, how, hot=self.hubs, table_rows=self.vertex_count
         )
 
-    def with_both_ends(self, table: DataFrame, how: str = "inner") -> DataFrame:
-        """The edges, joined with the narrow vertex ``table`` at each of their ends."""
-        return self.attach(self.attach(self.edges, table, "src", how), table, "dst", how)
+    def edges_near(self, vertices: DataFrame, *ends: str) -> DataFrame:
+        """At least the edges with one of ``vertices`` at one of the ``ends``, without a shuffle.
+
+        Most others are left out if :meth:`attach` would have to shuffle them.
+        """
+        if fits_broadcast(vertices.select("id"), self.vertex_count):
+            return self.edges
+        return sieved(self.edges, vertices.select("id"), *ends)
+
+    def with_both_ends(
+        self, table: DataFrame, how: str = "inner", edges: DataFrame | None = None
+    ) -> DataFrame:
+        """Some ``edges``, by default all, joined with the narrow vertex ``table`` at each end."""
+        edges = self.edges if edges is None else edges
+        return self.attach(self.attach(edges, table, "src", how), table, "dst", how)

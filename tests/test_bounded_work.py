@@ -12,6 +12,7 @@ import pytest
 from linkrank.models import recommender
 from linkrank.operators import (
     cohesion,
+    components,
     dead_ends,
     distances,
     reach,
@@ -228,3 +229,15 @@ def test_a_large_batch_does_not_shuffle_the_stored_graph(spark, monkeypatch, row
     job.process(follow_events(spark, 0, [(n + 2, n, NEW_YEAR) for n in starts]), 0)
     assert rows_of(job.result().drop("closed_at")) == [(n, n + 1, n + 2) for n in starts]
     assert sum(joined) < len(stored) / 3
+
+
+def test_a_giant_component_is_crossed_once_each_way(spark, monkeypatch, rows_made, rows_joined):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 100)
+    giant = [(n, (6 * n + k) % 216) for n in range(216) for k in range(6)]
+    pairs = giant + [(5, -1), (6, -1), (-1, -2), (-2, -1), (-3, -4), (-4, -3), (-4, 7)]
+    offers = rows_made(components, "_neighbor_offers")
+    joined = rows_joined("linkrank.operators.graph")
+    ranks = table(spark, [(-1, 0.25)], "id BIGINT, rank DOUBLE")
+    assert rows_of(components.rank_traps(edge_table(spark, pairs), ranks)) == [(-2, 2, 2, 0.25)]
+    assert sum(offers) < 2.1 * len(pairs)
+    assert sum(joined) < len(pairs) / 4
