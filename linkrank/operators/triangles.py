@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 from linkrank.functions.times import utc_date
 from linkrank.operators.degrees import tie_degrees
 from linkrank.operators.graph import MeasuredGraph, both_directions
-from linkrank.operators.ties import BACKWARD, FORWARD, MUTUAL, TrioSearch, ascending, ties
+from linkrank.operators.ties import (
+    BACKWARD,
+    FORWARD,
+    MUTUAL,
+    TrioSearch,
+    ascending,
+    direction_bits,
+    ties,
+)
 from linkrank.plans.checkpoints import checkpoint
 from linkrank.plans.skew import HotKeys, balanced_join, lookup
 from linkrank.session import literal_frame
@@ -30,6 +38,9 @@ TRIO_SHAPES = (
     "all_mutual",
 )
 
+# Added to the day number of any timestamp, this gives a positive number of 31 bits.
+_DAY_OFFSET = 2**30
+
 
 def _ways_around(follow: Callable[[str, int], Column]) -> list[list[Column]]:
     """Describe the follows of x→y→z→x and those of x→z→y→x, each given its side and direction."""
@@ -96,22 +107,38 @@ def triangles_per_vertex(edges: DataFrame) -> DataFrame:
     )
 
 
+def _first_months() -> Column:
+    """A tie's label: the month of the first follow each way in 32 bits, or 0 if there is none.
+
+    Labels are copied along with the neighbor lists, where two timestamps would outweigh the ids.
+    """
+    halves = []
+    for direction in (FORWARD, BACKWARD):
+        earliest = F.min(F.when(direction_bits() == direction, F.col("followed_at")))
+        month = F.unix_date(F.trunc(utc_date(earliest), "month")).cast("long") + _DAY_OFFSET
+        halves.append(F.coalesce(month, F.lit(0)))
+    return F.shiftleft(halves[0], 32) + halves[1]
+
+
+def _first_month(side: str, direction: int) -> Column:
+    return F.shiftright(side, 32) if direction == FORWARD else F.col(side) % 2**32
+
+
 def triangles_by_month(follows: DataFrame) -> DataFrame:
     """``month_start, new_triangles, total_triangles`` for each UTC month in which one closed.
 
     An edge dates from its earliest ``followed_at``, and a triangle from its latest edge.
     """
-    forward, time = F.col("src") < F.col("dst"), F.col("followed_at")
-    earliest = F.array(F.min(F.when(forward, time)), F.min(F.when(~forward, time)))
-    trios = TrioSearch(ties(follows.where(time.isNotNull()), earliest)).trios()
-    closing_times = [
-        F.when(a.isNotNull() & b.isNotNull() & c.isNotNull(), F.greatest(a, b, c))
-        for a, b, c in _ways_around(F.element_at)
+    dated = follows.where(F.col("followed_at").isNotNull())
+    trios = TrioSearch(ties(dated, _first_months())).trios()
+    closing_months = [
+        F.when(F.least(*sides) > 0, F.greatest(*sides) - _DAY_OFFSET).cast("int")
+        for sides in _ways_around(_first_month)
     ]
     months = (
-        trios.select(F.explode(F.array(*closing_times)).alias("closed_at"))
+        trios.select(F.explode(F.array(*closing_months)).alias("month"))
         .dropna()
-        .groupBy(F.trunc(utc_date("closed_at"), "month").alias("month_start"))
+        .groupBy(F.date_from_unix_date("month").alias("month_start"))
         .agg(F.count("*").alias("new_triangles"))
     )
     # Twelve rows a year are few enough for a window without partitions.

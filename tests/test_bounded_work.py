@@ -2,7 +2,7 @@
 
 import itertools
 import random
-from datetime import timedelta
+from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -18,6 +18,7 @@ from linkrank.operators import (
     reach,
     similarity,
     suggestions,
+    triangles,
     walks,
 )
 from linkrank.operators.graph import MeasuredGraph
@@ -241,3 +242,20 @@ def test_a_giant_component_is_crossed_once_each_way(spark, monkeypatch, rows_mad
     assert rows_of(components.rank_traps(edge_table(spark, pairs), ranks)) == [(-2, 2, 2, 0.25)]
     assert sum(offers) < 2.1 * len(pairs)
     assert sum(joined) < len(pairs) / 4
+
+
+def test_a_dated_tie_carries_a_single_number(spark, monkeypatch):
+    labels, search = [], triangles.TrioSearch
+
+    def recording(tied):
+        labels.append(dict(tied.dtypes)["tie"])
+        return search(tied)
+
+    monkeypatch.setattr(triangles, "TrioSearch", recording)
+    epoch, late = (datetime(year, 1, 1, tzinfo=timezone.utc) for year in (1970, 9999))
+    early = epoch - timedelta(microseconds=1)
+    rows = [(1, 2, early), (2, 3, early), (3, 1, early), (3, 1, late)]
+    rows += [(2, 1, epoch), (3, 2, late), (1, 3, early), (2, 4, epoch), (4, 1, epoch), (1, 4, None)]
+    months = rows_of(triangles.triangles_by_month(table(spark, rows, SCHEMAS["follows"])))
+    assert months == [(date(1969, 12, 1), 1, 1), (epoch.date(), 1, 2), (late.date(), 1, 3)]
+    assert labels == ["bigint"]
