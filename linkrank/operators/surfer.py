@@ -3,12 +3,16 @@
 Several rank vectors, called surfers, can travel over one graph together. Each is a column of the
 vertex state, so they share every join and the single shuffle of an iteration. The dangling mass is
 measured while the state is written, so an iteration is one Spark job.
+
+Surfers that differ only in their teleport probability send one message between them. Their changes
+in step k are the same but for a factor of (1 - alpha) ** k (Boldi, Santini and Vigna, "PageRank as
+a Function of the Damping Factor", 2005).
 """
 
 import itertools
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Any, NamedTuple
 
@@ -145,12 +149,13 @@ def surf(
 
     graph = _RankedGraph(edges, vertices, surfers, rules)
     history = []
-    with Loop(vertices.sparkSession, graph.rows * len(surfers)) as loop:
+    with Loop(vertices.sparkSession, graph.rows * len(set(graph.guides))) as loop:
         links = loop.pin(graph.links, graph.hot_sources)
         state, totals = graph.first_state()
         for number in itertools.islice(itertools.count(1), completed, iterations):
             mass = totals["_mass_0"]
-            state, totals = loop.advance(graph.next_state(links, state, totals), **graph.metrics)
+            state = graph.next_state(links, state, totals, number - completed)
+            state, totals = loop.advance(state, **graph.metrics)
             report = IterationReport(
                 number, mass, totals["total"], totals["moved"], totals["drift"]
             )
@@ -171,6 +176,21 @@ def _total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0.0))
 
 
+def _guides(surfers: Sequence[Surfer], rules: Rules) -> list[int]:
+    """For each surfer, the index of the one whose messages it goes by, which may be its own."""
+
+    def guide(own: int, surfer: Surfer) -> int:
+        if surfer.start or rules.contribution != "split" or not 0 < surfer.alpha < 1:
+            return own
+        return min(
+            (other.alpha, index)
+            for index, other in enumerate(surfers)
+            if other.alpha > 0 and other == replace(surfer, column=other.column, alpha=other.alpha)
+        )[1]
+
+    return [guide(index, surfer) for index, surfer in enumerate(surfers)]
+
+
 class _RankedGraph:
     """A graph measured for ranking, and the plans for its first and following states.
 
@@ -184,6 +204,7 @@ class _RankedGraph:
     ) -> None:
         self._surfers = list(surfers)
         self._rules = rules
+        self.guides = _guides(surfers, rules)
         self._weights = list(dict.fromkeys(surfer.weight for surfer in surfers))
         self.links = complete_links(edges).select("src", "dst", *filter(None, self._weights))
 
@@ -308,23 +329,44 @@ class _RankedGraph:
     @cached_property
     def _formulas(self) -> tuple[list[Column], list[Column], list[Column]]:
         """What a vertex sends, how a receiver sums it, and the columns of the next state."""
-        shares, sums, ranks = [], [], []
-        for index, surfer in enumerate(self._surfers):
+        shares, sums, ranks = [], [], {}
+        for index in sorted(set(self.guides)):
+            surfer = self._surfers[index]
             rank = F.col(surfer.column)
             shares.append((rank / self._per_weight("_divisor", surfer)).alias(surfer.column))
             sent = rank * F.col(surfer.weight) if surfer.weight else rank
             sums.append(F.sum(sent).alias(f"_incoming_{index}"))
             incoming = F.coalesce(f"_incoming_{index}", F.lit(0.0))
             dangling_share = F.col(f"_mass_{index}") * self._landing(index)
-            ranks.append(damped_rank(surfer.alpha, self._teleport(index), incoming, dangling_share))
-        updates = [rank.alias(surfer.column) for rank, surfer in zip(ranks, self._surfers)]
+            teleport = self._teleport(index)
+            ranks[index] = damped_rank(surfer.alpha, teleport, incoming, dangling_share)
+        for index, (surfer, guide) in enumerate(zip(self._surfers, self.guides)):
+            if index != guide:
+                change = ranks[guide] - F.col(self._surfers[guide].column)
+                rank = F.col(surfer.column) + F.col(f"_pace_{index}") * change
+                # Rounding must not take a rank below what the teleports alone bring.
+                ranks[index] = F.greatest(rank, surfer.alpha * self._teleport(index))
+        updates = [ranks[index].alias(surfer.column) for index, surfer in enumerate(self._surfers)]
         moved = F.abs(ranks[0] - F.col(self._surfers[0].column)).alias("_moved")
         return [F.col("id"), *shares], sums, [*map(F.col, self._fixed_columns), *updates, moved]
 
-    def next_state(self, links: PinnedEdges, state: DataFrame, totals: dict[str, Any]) -> DataFrame:
-        """The state one iteration after ``state``, whose measured ``metrics`` are ``totals``."""
+    def _paces(self, step: int) -> dict[str, Column]:
+        """For each guided surfer, its change in a step as a share of its guide's."""
+        damping = [1 - surfer.alpha for surfer in self._surfers]
+        return {
+            f"_pace_{index}": loop_constant((damping[index] / damping[guide]) ** step)
+            for index, guide in enumerate(self.guides)
+            if index != guide
+        }
+
+    def next_state(
+        self, links: PinnedEdges, state: DataFrame, totals: dict[str, Any], step: int
+    ) -> DataFrame:
+        """The state after a run's ``step``, from the one before and its measured ``totals``."""
         shares, sums, updates = self._formulas
         messages = links.send(state.select(shares))
+        if paces := self._paces(step):
+            state = state.withColumns(paces)
         if self._rules.within is None:
             state = state.withColumns({name: loop_constant(totals[name]) for name in self._masses})
         else:

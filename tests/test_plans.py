@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 import linkrank
 from linkrank.models import recommender
-from linkrank.operators import cohesion, communities, degrees, suggestions
+from linkrank.operators import cohesion, communities, degrees, pagerank_variants, suggestions
 from linkrank.operators.graph import MeasuredGraph, links_among
 from linkrank.plans import checkpoints, skew
 from linkrank.plans.loop import Loop
 from linkrank.plans.ordering import first_per_group, running_total
 from linkrank.queries import rank_reports, steps, structure
 from linkrank.session import derived_session
-from tests.support import edge_table, executed_plan, random_pairs, rows_of, table
+from tests.support import by_id, edge_table, executed_plan, random_pairs, rows_of, table
 
 PAIRS = random_pairs(4, 60, 600)
 
@@ -264,3 +264,13 @@ def test_the_truss_search_gets_more_tasks_than_its_bare_ties_would(spark, monkey
     truss = cohesion.triangle_truss(edge_table(spark, clique))
     assert rows_of(truss) == [(*tie, 48) for tie in clique]
     assert largest_partition_share(truss) < 0.2
+
+
+def test_a_teleport_sweep_sends_a_single_rank_vector(spark, checkpointed_plans):
+    edges, vertices = edge_table(spark, PAIRS + [(3, 99)]), spark.range(65)
+    swept = pagerank_variants.teleport_sweep(edges, vertices, [30, 5, 90], iterations=3)
+    assert checkpointed_plans[-1].count("partial_sum") == 1
+    for percent in (30, 5, 90):
+        alone = by_id(linkrank.pagerank(edges, vertices, 3, alpha=percent / 100))
+        together = by_id(swept.where(F.col("teleport_percent") == percent))
+        assert together == pytest.approx(alone, rel=1e-12, abs=0)
