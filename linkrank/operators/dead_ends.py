@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators.graph import MeasuredGraph, at_end, complete_links
-from linkrank.plans.checkpoints import checkpoint_and_measure
+from linkrank.plans.checkpoints import checkpoint, checkpoint_and_measure
 from linkrank.plans.loop import Loop, SparseState
 from linkrank.plans.skew import HotKeys, lookup
 from linkrank.sources.chains import SINK_ID
@@ -91,14 +91,14 @@ def dangling_peel(edges: DataFrame) -> DataFrame:
     logarithmic number of iterations instead of one per vertex.
     """
     graph = MeasuredGraph(complete_links(edges).select("src", "dst").distinct())
-    links = graph.attach(graph.edges, graph.degrees.select("id", "followees"), "src")
-    is_only_link = F.col("src_followees") == 1
-    bridges = _follow_chains(links.where(is_only_link)).select(
+    one_way = graph.degrees.where(F.col("followees") == 1).select("id")
+    only_links = graph.attach(graph.edges_near(one_way, "src"), one_way, "src")
+    bridges = _follow_chains(only_links).select(
         "id", "exit", "ended", (F.col("hops") + 1).alias("length")
     )
-    # A link into a ring never closes, so nothing needs to be sent over it.
-    notices = (
-        graph.attach(links.where(~is_only_link), bridges, "dst", "left")
+    # A link into a ring never closes, so nothing needs to be sent over it. Only junctions listen.
+    notices = checkpoint(
+        graph.attach(graph.edges, bridges, "dst", "left")
         .where(~F.col("dst_ended").eqNullSafe(False))
         .select(F.coalesce("dst_exit", "dst"), "src", F.coalesce("dst_length", F.lit(0)))
         .toDF("src", "dst", "delay")

@@ -259,3 +259,12 @@ def test_a_dated_tie_carries_a_single_number(spark, monkeypatch):
     months = rows_of(triangles.triangles_by_month(table(spark, rows, SCHEMAS["follows"])))
     assert months == [(date(1969, 12, 1), 1, 1), (epoch.date(), 1, 2), (late.date(), 1, 3)]
     assert labels == ["bigint"]
+
+
+def test_peeling_joins_the_links_of_junctions_once(spark, monkeypatch, rows_joined):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 20)
+    pairs = [*itertools.permutations(range(30), 2), (0, -1), (-1, -2), (-2, -3), (-4, -1), (-4, -3)]
+    joined = rows_joined("linkrank.operators.graph")
+    peeled = by_id(dead_ends.dangling_peel(edge_table(spark, pairs)), "removed_in")
+    assert peeled == brute_force.peel(pairs)
+    assert sum(joined) < 1.2 * len(pairs)
