@@ -2,7 +2,8 @@
 
 Several rank vectors, called surfers, can travel over one graph together. Each is a column of the
 vertex state, so they share every join and the single shuffle of an iteration. The dangling mass is
-measured while the state is written, so an iteration is one Spark job.
+measured while the state is written, so an iteration is one Spark job. A large graph that is ranked
+for a fixed number of iterations keeps its edges and ranks in blocks of arrays instead.
 
 Surfers that differ only in their teleport probability send one message between them. Their changes
 in step k are the same but for a factor of (1 - alpha) ** k (Boldi, Santini and Vigna, "PageRank as
@@ -16,11 +17,13 @@ from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Any, NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.functions.numeric import DEFAULT_ALPHA, damped_rank, loop_constant
 from linkrank.operators.graph import complete_links
+from linkrank.plans.blocks import BLOCK_ROW_WEIGHT, BlockedGraph, Start, Step, Update
 from linkrank.plans.checkpoints import checkpoint_and_measure
 from linkrank.plans.loop import Loop, PinnedEdges, receive
 from linkrank.plans.packed import PACKED_ROW_WEIGHT, PackedEdges, worth_packing
@@ -33,6 +36,9 @@ DEFAULT_ITERATIONS = 10
 LEADER_RANK = 20
 """A vertex is a leader from this multiple of the average rank on."""
 
+# Fewer iterations do not pay for building the blocks.
+_BLOCKS_FROM_ITERATIONS = 4
+
 
 def check_alpha(alpha: float) -> None:
     """Reject a teleport probability outside 0 to 1."""
@@ -151,8 +157,12 @@ def surf(
     graph = _RankedGraph(edges, vertices, surfers, rules)
     history = []
     messages = graph.rows * len(graph.sent)
+    large = worth_packing(graph.links, vertices, messages)
+    unwatched = until is None and after_iteration is None
+    if large and unwatched and graph.suits_blocks(iterations - completed):
+        return graph.rank_in_blocks(completed, iterations)
     # Packing takes about ten iterations to pay for itself.
-    packed = iterations is None and worth_packing(graph.links, vertices, messages)
+    packed = iterations is None and large
     rows = max(messages, graph.rows * PACKED_ROW_WEIGHT) if packed else messages
     with Loop(vertices.sparkSession, rows) as loop:
         if packed:
@@ -168,7 +178,7 @@ def surf(
                 number, mass, totals["total"], totals["moved"], totals["drift"]
             )
             history.append(report)
-            log.info("iteration %d: dangling mass %r, total %r, movement %r, drift %.3g", *report)
+            _log_report(report)
             if after_iteration is not None:
                 after_iteration(number, state.select(*graph.result_columns))
             if until is not None and until(report):
@@ -176,6 +186,10 @@ def surf(
         return RankRun(loop.result(state.select(*graph.result_columns)), history)
 
 
+def _log_report(report: IterationReport) -> None:
+    log.info("iteration %d: dangling mass %r, total %r, movement %r, drift %.3g", *report)
+
+
 def _flag(column: str | None) -> Column:
     return F.lit(True) if column is None else F.col(column)
 
@@ -199,6 +213,47 @@ def _guides(surfers: Sequence[Surfer], rules: Rules) -> list[int]:
     return [guide(index, surfer) for index, surfer in enumerate(surfers)]
 
 
+def _block_steps(
+    surfers: Sequence[Surfer], sizes: list[int], first_masses: list[float], iterations: int
+) -> tuple[Start, Update]:
+    """The iteration on a block's arrays. At the end, it keeps its part of every report.
+
+    The functions are nested, so they reach executors that lack this package.
+    """
+    alphas = [surfer.alpha for surfer in surfers]
+
+    def sending(columns, ranks, reports):
+        shares, masses = np.zeros_like(ranks), np.zeros(len(ranks))
+        for index, rank in enumerate(ranks):
+            divisor, held = columns[f"divisor_{index}"], columns[f"held_{index}"]
+            np.divide(rank, divisor, out=shares[index], where=divisor != 0)
+            masses[index] = (rank * held)[held != 0].sum()
+        return Step(shares, masses, (ranks[0], reports))
+
+    def start(columns):
+        ranks = [
+            columns.get(f"start_{index}", columns[f"credited_{index}"] / size)
+            for index, size in enumerate(sizes)
+        ]
+        return sending(columns, np.array(ranks, "f8"), [])
+
+    def update(columns, number, arrived):
+        masses = first_masses if number == 1 else arrived.totals
+        ranks, (before, reports) = arrived.vectors, arrived.kept
+        for index, (alpha, size) in enumerate(zip(alphas, sizes)):
+            landing, teleport = columns[f"home_{index}"] / size, columns[f"credited_{index}"] / size
+            followed = ranks[index] + masses[index] * landing
+            ranks[index] = np.where(columns["known"], alpha * teleport + (1 - alpha) * followed, 0)
+        moved = np.where(columns["started" if number == 1 else "known"], abs(ranks[0] - before), 0)
+        drift = (moved / np.maximum(ranks[0], LEADER_RANK / sizes[0])).max(initial=0.0)
+        reports = [*reports, [float(x) for x in (masses[0], ranks[0].sum(), moved.sum(), drift)]]
+        if number == iterations:
+            return Step(ranks, kept=reports)
+        return sending(columns, ranks, reports)
+
+    return start, update
+
+
 class _RankedGraph:
     """A graph measured for ranking, and the plans for its first and following states.
 
@@ -210,6 +265,7 @@ class _RankedGraph:
     def __init__(
         self, edges: DataFrame, vertices: DataFrame, surfers: Sequence[Surfer], rules: Rules
     ) -> None:
+        self._caller = vertices.sparkSession
         self._surfers = list(surfers)
         self._rules = rules
         self.guides = _guides(surfers, rules)
@@ -272,14 +328,17 @@ class _RankedGraph:
     def _per_weight(self, prefix: str, surfer: Surfer) -> Column:
         return F.col(f"{prefix}_{self._weights.index(surfer.weight)}")
 
-    def _dangling_mass(self, surfer: Surfer, rank: Column) -> Column:
-        """The aggregate for how much of ``rank`` the next iteration shares out."""
+    def _held(self, surfer: Surfer, rank: Column) -> Column:
+        """How much of a vertex's ``rank`` the next iteration shares out."""
         divisor = self._per_weight("_divisor", surfer)
         dangling = divisor.isNull() if self._rules.dangling is None else F.col(self._rules.dangling)
         held = F.when(dangling, rank)
         if self._rules.sink_id is not None:
             held = held.otherwise(rank * self._per_weight("_sunk", surfer) / divisor)
-        return _total(held)
+        return held
+
+    def _dangling_mass(self, surfer: Surfer, rank: Column) -> Column:
+        return _total(self._held(surfer, rank))
 
     @cached_property
     def _masses(self) -> dict[str, Column]:
@@ -385,3 +444,40 @@ class _RankedGraph:
         names = [f"_incoming_{index}" for index in sorted(set(self.guides))]
         inbox = links.sums(senders).toDF("id", *names)
         return state.join(inbox, "id", "left").select(updates)
+
+    def suits_blocks(self, iterations: int) -> bool:
+        """Whether the run is long enough, on one graph, and every surfer sends its own ranks."""
+        plain = self._rules.within is None and len(self.sent) == len(self._surfers)
+        return plain and iterations >= _BLOCKS_FROM_ITERATIONS
+
+    def _block_columns(self) -> DataFrame:
+        """What :func:`_block_steps` needs to know of each vertex."""
+        started = _flag(self._surfers[0].start).isNotNull()
+        columns = {"id": F.col("id"), "known": F.lit(True), "started": started}
+        for index, surfer in enumerate(self._surfers):
+            columns[f"home_{index}"] = _flag(surfer.home)
+            columns[f"credited_{index}"] = _flag(surfer.home) & _flag(surfer.credited)
+            columns[f"divisor_{index}"] = self._per_weight("_divisor", surfer)
+            columns[f"held_{index}"] = self._held(surfer, F.lit(1.0))
+            if surfer.start:
+                columns[f"start_{index}"] = F.col(surfer.start).cast("double")
+        return self._vertices.where("id IS NOT NULL").select(*columns.values()).toDF(*columns)
+
+    def rank_in_blocks(self, completed: int, iterations: int) -> RankRun:
+        """The iterations after the ``completed`` ones, without vertex rows in between."""
+        sizes = [self._size(index) for index in range(len(self._surfers))]
+        masses = [float(mass) for mass in self.first_state()[1].values()]
+        steps = _block_steps(self._surfers, sizes, masses, iterations - completed)
+        columns, weights = list(self.sent), list(self.sent.values())
+        rows = self.rows * max(len(columns), BLOCK_ROW_WEIGHT)
+        with Loop(self._caller, rows) as loop:
+            graph = BlockedGraph(loop, self.links, self.hot_sources, weights, self._block_columns())
+            ranks, reports = graph.run(*steps, [False] * (iterations - completed), columns)
+            ranks = loop.adopt(self._vertices).drop(*columns).join(ranks, "id", "left")
+            ranks = loop.result(loop.advance(ranks.select(*self.result_columns))[0])
+        history = []
+        for step, number in enumerate(range(completed + 1, iterations + 1)):
+            mass, total, moved, drift = zip(*([own[step] for own in reports] or [[0.0] * 4]))
+            history.append(IterationReport(number, mass[0], sum(total), sum(moved), max(drift)))
+            _log_report(history[-1])
+        return RankRun(ranks, history)
