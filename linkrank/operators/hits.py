@@ -3,21 +3,17 @@
 See Kleinberg, "Authoritative Sources in a Hyperlinked Environment", 1999.
 """
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.functions.numeric import loop_constant
-from linkrank.operators.graph import MeasuredGraph, reversed_edges, simple_edges
+from linkrank.operators.graph import MeasuredGraph, simple_edges
 from linkrank.operators.surfer import DEFAULT_ITERATIONS
-from linkrank.plans.loop import Loop, PinnedEdges
+from linkrank.plans.blocks import BLOCK_ROW_WEIGHT, BlockedGraph, Step
+from linkrank.plans.loop import Loop
+from linkrank.plans.skew import HotKeys
 
-# Scaling commutes with the sums, so it can wait for the next checkpoint. Scores grow by at most the
-# number of edges per pass, which leaves doubles far from overflowing.
-_ITERATIONS_PER_CHECKPOINT = 3
-
-
-def _pass_on(edges: PinnedEdges, scores: DataFrame) -> DataFrame:
-    return edges.send(scores).groupBy("id").agg(F.sum("score").alias("score"))
+_SCORES = ["hub", "authority"]
 
 
 def hubs_and_authorities(edges: DataFrame, iterations: int = DEFAULT_ITERATIONS) -> DataFrame:
@@ -27,24 +23,22 @@ def hubs_and_authorities(edges: DataFrame, iterations: int = DEFAULT_ITERATIONS)
     """
     if iterations < 1:
         raise ValueError(f"scores need at least one iteration, not {iterations}")
+    backward = [False, True] * iterations
+
+    def start(columns):
+        return Step(np.ones((1, len(columns["id"]))), len(columns["id"]))
+
+    def update(columns, number, arrived):
+        # Scaling commutes with the sums, so it can wait until all blocks have sent their totals.
+        scores = arrived.vectors / arrived.totals
+        if number < len(backward):
+            return Step(scores, scores.sum(), scores if number == len(backward) - 1 else None)
+        both = np.vstack([scores, arrived.kept])
+        return Step(both, kept=both.sum(axis=1).tolist())
+
     graph = MeasuredGraph(simple_edges(edges))
-    with Loop(graph.spark, graph.edge_count) as loop:
-        forward = loop.pin(graph.edges, graph.hubs)
-        backward = loop.pin(reversed_edges(graph.edges), graph.hubs)
-
-        authorities = _pass_on(forward, graph.degrees.select("id", F.lit(1.0).alias("score")))
-        for remaining in reversed(range(iterations - 1)):
-            authorities = _pass_on(forward, _pass_on(backward, authorities))
-            # Hot sources make a pass read its scores twice, so the plan would double each time.
-            if graph.hubs or remaining % _ITERATIONS_PER_CHECKPOINT == 0:
-                authorities, measured = loop.advance(authorities, total=F.sum("score"))
-                scale = loop_constant(measured["total"] or 1.0)
-                authorities = authorities.withColumn("score", F.col("score") / scale)
-
-        hubs = _pass_on(backward, authorities).toDF("id", "hub")
-        scores = hubs.join(authorities.toDF("id", "authority"), "id", "full")
-        scores, totals = loop.advance(scores, hub=F.sum("hub"), authority=F.sum("authority"))
-        scaled = {
-            name: F.coalesce(F.col(name) / total, F.lit(0.0)) for name, total in totals.items()
-        }
+    with Loop(graph.spark, graph.edge_count * BLOCK_ROW_WEIGHT) as loop:
+        blocks = BlockedGraph(loop, graph.edges, HotKeys.of(graph.edges, "src", graph.edge_count))
+        scores, sums = blocks.run(start, update, backward, _SCORES)
+        scaled = {name: F.col(name) / sum(parts) for name, parts in zip(_SCORES, zip(*sums))}
         return loop.result(scores.withColumns(scaled))
